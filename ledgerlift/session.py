@@ -1,0 +1,13 @@
+"""A Spark session for running the jobs outside an existing application."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session. Master, memory and partition counts are left to `spark-submit`.
+
+    The jobs depend on no particular setting, the session time zone and ANSI mode included.
+    """
+    return SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
