@@ -31,7 +31,8 @@ class HoldingArea:
         waiting = batch.where(F.col("customer_id").isNotNull())
         waiting = without_keys(waiting, customers, "customer_id")
         if self.target.partitions():
-            waiting = without_keys(waiting, self.target.read(), "transaction_id")
+            released = self.target.read().select(TRANSACTION.names)
+            waiting = waiting.select(TRANSACTION.names).exceptAll(released)
         self.held.write(waiting, OVERWRITE)
 
     def replay(self, changes: DataFrame) -> None:

@@ -51,10 +51,10 @@ def _with_standardised_features(customers: DataFrame) -> DataFrame:
 
 def _fit(points: DataFrame, count: int, seed: int, good_cost: float) -> KMeansModel:
     """Start k-means anew while it settles on segments that explain under half the variance."""
+    kmeans = KMeans(k=count, maxIter=100, tol=0.01, solver="row", predictionCol="segment")
     models = []
     for start in range(_MAX_STARTS):
-        kmeans = KMeans(k=count, seed=seed + start, maxIter=100, tol=0.01, predictionCol="segment")
-        models.append(kmeans.fit(points))
+        models.append(kmeans.setSeed(seed + start).fit(points))
         if models[-1].summary.trainingCost <= good_cost:
             break
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -8,7 +8,7 @@ from ledgerlift.functions.ids import salt
 from ledgerlift.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, declare
 from ledgerlift.sources.files import CORRECTIONS, TRANSACTIONS
 from ledgerlift.sources.tables import ParquetTable
-from ledgerlift.streaming.runner import Pace, StreamJob, append_to
+from ledgerlift.streaming.runner import Pace, StreamJob, append_to, default_settings
 
 MATCH = declare(
     correction_id=LONG,
@@ -56,9 +56,12 @@ def match_corrections(transactions: DataFrame, corrections: DataFrame) -> DataFr
         .dropDuplicates(["correction_id", "made"])
         .withColumn("corrected_lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
     )
+    # Intervals added to event times follow the session's daylight saving. So the exact limit is
+    # put on the wall-clock columns, and a slightly wider one on event time frees the state.
     belongs = F.expr(
         "transaction_id = corrected_id AND lane = corrected_lane "
-        f"AND made >= delivered AND made <= delivered + INTERVAL {MATCH_HOURS} HOURS"
+        f"AND corrected_at - loaded_at <= INTERVAL {MATCH_HOURS} HOURS "
+        f"AND made >= delivered AND made <= delivered + INTERVAL {MATCH_HOURS + 2} HOURS"
     )
     return delivered.join(made, belongs).select(MATCH.names)
 
@@ -70,6 +73,9 @@ def stream_correction_matches(
     job = StreamJob(spark, source_dir, work_dir, pace)
     table = ParquetTable(spark, job.uri("correction_matches"), MATCH)
     streams = [job.read(source, watermarked=True) for source in (TRANSACTIONS, CORRECTIONS)]
-    job.start("correction_matches", match_corrections(*streams), append_to(table))
+    # Spark would infer that the join keys are not null, but only in batches where both streams
+    # have rows. Restarted on any other batch, it would refuse the saved state's schema.
+    with default_settings(spark, {"spark.sql.constraintPropagation.enabled": "false"}):
+        job.start("correction_matches", match_corrections(*streams), append_to(table))
     job.finish()
     return table.read()

@@ -79,7 +79,7 @@ class StreamJob:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(handle)
         )
-        with _default_settings(self.spark, _STREAM_SETTINGS):
+        with default_settings(self.spark, _STREAM_SETTINGS):
             self._queries.append(writer.start())
 
     def finish(self) -> None:
@@ -126,8 +126,8 @@ def _require_nothing_dropped(query: StreamingQuery) -> None:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be withdrawn right after."""
+def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Apply those settings that the session leaves unset. A query started inside keeps them."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -2,11 +2,13 @@
 
 import inspect
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 TABLES = (
     "source_transactions",
@@ -29,7 +31,8 @@ def database(source_dir, **results) -> duckdb.DuckDBPyConnection:
     tables = {name: pq.read_table(path) for name, path in paths.items() if path.exists()}
     tables.update({name: rows.toArrow() for name, rows in results.items()})
     for name, table in tables.items():
-        connection.from_arrow(table).create(name)
+        if table.num_columns:
+            connection.from_arrow(table).create(name)
     return connection
 
 
@@ -58,6 +61,17 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def physical_plan(rows) -> str:
+    """The plan that Spark runs, or has run, for a DataFrame."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_partition_share(rows) -> float:
+    """The share of all rows that the busiest task of the last stage puts out."""
+    placed = rows.withColumn("_task", F.spark_partition_id()).toArrow()
+    return max(Counter(placed["_task"].to_pylist()).values()) / placed.num_rows
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
