@@ -1,6 +1,6 @@
 """Samples for manual audit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.amounts import validity
@@ -8,6 +8,7 @@ from ledgerlift.operators.categories import with_category
 from ledgerlift.operators.ranking import top_per_group
 from ledgerlift.schemas import TRANSACTION
 from ledgerlift.sources.files import CATEGORIES, TRANSACTIONS, read_tables
+from ledgerlift.sources.scratch import ScratchCopy
 
 _STRATUM = ["customer_category", "is_valid"]
 
@@ -17,16 +18,22 @@ def stratified_sample(
 ) -> DataFrame:
     """`per_stratum` distinct transactions of each category and validity, or all if fewer.
 
-    Those with the lowest seeded hash are drawn. Every member is thus equally likely, and the
-    sample depends on the seed but not on the order or partitioning of the input.
+    Those with the lowest ticket, a seeded hash, are drawn. Every member is thus equally likely,
+    and the sample depends on the seed but not on the order or partitioning of the input.
+
+    To spare sorting the population, a first pass counts tickets by their number of binary digits.
+    That tells exactly how short a ticket must be to have a chance, and only those are ranked.
     """
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *TRANSACTION.names), 1)
+    drawing = {"is_valid": validity(), "ticket": ticket, "digits": F.ceil(F.log2(ticket + 1.0))}
     categorised = with_category(transactions.select(TRANSACTION.names), categories)
-    population = categorised.distinct().withColumn("is_valid", validity())
-    sizes = population.groupBy(_STRATUM).agg(F.count("*").alias("stratum_rows"))
-    tickets = population.withColumn("ticket", F.xxhash64(F.lit(seed), *TRANSACTION.names))
+    population = categorised.distinct().withColumns(drawing)
+
+    strata = ScratchCopy(_strata(population, per_stratum), digits=F.max("digits")).discard_on_exit()
+    finalists = population.where(F.col("digits") <= F.lit(strata.metrics["digits"]))
     order = [F.asc(name) for name in ("ticket", *TRANSACTION.names)]
-    drawn = top_per_group(tickets, _STRATUM, order, per_stratum)
-    return drawn.join(sizes, _STRATUM).select(*TRANSACTION.names, *_STRATUM, "stratum_rows")
+    drawn = top_per_group(finalists, _STRATUM, order, per_stratum)
+    return drawn.join(strata.rows, _STRATUM).select(*TRANSACTION.names, *_STRATUM, "stratum_rows")
 
 
 def stratified_audit_sample(
@@ -35,3 +42,17 @@ def stratified_audit_sample(
     """Draw a repeatable sample of valid and invalid transactions from every category."""
     sources = read_tables(spark, source_dir, TRANSACTIONS, CATEGORIES)
     return stratified_sample(*sources, per_stratum, seed)
+
+
+def _strata(population: DataFrame, per_stratum: int) -> DataFrame:
+    """Each stratum's size, and the `digits` of the longest ticket that will be drawn from it."""
+    lengths = population.groupBy(*_STRATUM, "digits").count()
+    shorter = F.sum("count").over(Window.partitionBy(_STRATUM).orderBy("digits")) - F.col("count")
+    return (
+        lengths.withColumn("drawn", shorter < per_stratum)
+        .groupBy(_STRATUM)
+        .agg(
+            F.sum("count").alias("stratum_rows"),
+            F.max(F.when(F.col("drawn"), F.col("digits"))).alias("digits"),
+        )
+    )

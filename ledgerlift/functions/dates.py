@@ -58,6 +58,11 @@ def hours(count: int) -> Column:
     return F.expr(f"INTERVAL {int(count)} HOURS")
 
 
+def microsecond() -> Column:
+    """The shortest interval that timestamps tell apart."""
+    return F.expr("INTERVAL 1 MICROSECOND")
+
+
 def day_of(name: str) -> Column:
     """The calendar day of a timestamp."""
     return F.col(name).cast("date")
@@ -86,12 +91,13 @@ def days_from(first: Column, count: int) -> Column:
 
 def as_event_time(name: str) -> Column:
     """A wall-clock timestamp read as UTC, the type that streaming watermarks require."""
-    return F.timestamp_seconds((F.col(name) - moment("1970-01-01")).cast("decimal(18,6)"))
+    since_epoch = F.col(name) - moment("1970-01-01")
+    return F.timestamp_micros(F.call_function("div", since_epoch, microsecond()))
 
 
 def from_event_time(instant: Column) -> Column:
     """The inverse of `as_event_time`."""
-    return moment("1970-01-01") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return moment("1970-01-01") + microsecond() * F.unix_micros(instant)
 
 
 def strict_date(text: Column) -> Column:

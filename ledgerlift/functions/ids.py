@@ -9,13 +9,3 @@ from pyspark.sql import functions as F
 def normalised_id(name: str = "customer_id") -> Column:
     """The id without the usual typing slips: outer spaces and tabs, lower-case ASCII letters."""
     return F.translate(F.btrim(name, F.lit(" \t")), ascii_lowercase, ascii_uppercase)
-
-
-def salt(columns: list[str], ways: Column | int) -> Column:
-    """A number below `ways` that spreads the rows of one key evenly.
-
-    It hashes the row's values and the number of the partition the row is in. The latter parts
-    exact copies. Neither depends on row order, so a task that is run again after an executor
-    is lost sends every row where it sent it before, which `rand()` would not.
-    """
-    return F.pmod(F.xxhash64(*columns, F.spark_partition_id()), F.lit(ways)).cast("int")

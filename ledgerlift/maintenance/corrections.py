@@ -9,10 +9,11 @@ from ledgerlift.operators.feeds import is_delete, last_corrections
 from ledgerlift.operators.merge import MergeCounts, merge_into
 from ledgerlift.schemas import BOOLEAN, TRANSACTION, declare
 from ledgerlift.sources.files import CORRECTIONS, TRANSACTIONS
+from ledgerlift.sources.partitions import Partitioning
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.storage import join
-from ledgerlift.sources.tables import PartitionedTable, Partitioning
+from ledgerlift.sources.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
 

@@ -11,10 +11,11 @@ from ledgerlift.operators.feeds import is_delete, last_changes
 from ledgerlift.operators.merge import merge_into
 from ledgerlift.schemas import ENRICHED_WITH_ID
 from ledgerlift.sources.files import CUSTOMER_CHANGES, CUSTOMERS, TRANSACTIONS, read_tables
+from ledgerlift.sources.partitions import Partitioning
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.storage import join
-from ledgerlift.sources.tables import PartitionedTable, Partitioning
+from ledgerlift.sources.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
 

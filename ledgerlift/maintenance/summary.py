@@ -7,7 +7,7 @@ from ledgerlift.functions.amounts import is_revenue
 from ledgerlift.functions.dates import day_of, on_days
 from ledgerlift.operators.categories import with_category
 from ledgerlift.operators.feeds import apply_corrections
-from ledgerlift.operators.skew import join_dimension
+from ledgerlift.operators.skew import with_keys
 from ledgerlift.schemas import DATE, DOUBLE, LONG, PAYMENT, TEXT, declare
 from ledgerlift.sources.files import CATEGORIES, CORRECTIONS, TRANSACTIONS
 from ledgerlift.sources.scratch import work_folder
@@ -35,12 +35,8 @@ def touched_days(transactions: DataFrame, corrections: DataFrame) -> list[str]:
 
     Superseded corrections count too, since an earlier refresh may have applied them.
     """
-    corrected = join_dimension(
-        transactions.select("transaction_id", "transaction_date"),
-        corrections.select("transaction_id").distinct(),
-        "transaction_id",
-        "left_semi",
-    )
+    dated_ids = transactions.select("transaction_id", "transaction_date")
+    corrected = with_keys(dated_ids, corrections, "transaction_id")
     dates = corrected.select("transaction_date").union(corrections.select("transaction_date"))
     return dates.agg(F.collect_set(day_of("transaction_date")).cast("array<string>")).first()[0]
 

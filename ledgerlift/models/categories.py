@@ -10,12 +10,12 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import MapType
 
 from ledgerlift.errors import InvalidArgument
 from ledgerlift.functions.amounts import capped
 from ledgerlift.operators.extract import purchases
-from ledgerlift.schemas import DOUBLE, TEXT, declare
+from ledgerlift.schemas import DOUBLE, LONG, TEXT, declare
 from ledgerlift.sources.files import CATEGORIES, TRANSACTIONS, read_tables
 from ledgerlift.sources.scratch import materialize, work_folder
 from ledgerlift.sources.sinks import OVERWRITE
@@ -29,6 +29,9 @@ PROPOSAL = declare(
 )
 
 _FEATURES = ("log_total", "log_count", "mean_log_amount")
+_CLASS = declare(
+    size=LONG, **{f"{name}_{figure}": DOUBLE for figure in ("mean", "spread") for name in _FEATURES}
+)
 _MAX_CATEGORIES = 10_000
 _MIN_VARIANCE = 1e-6
 
@@ -48,10 +51,13 @@ def propose_categories(transactions: DataFrame, categories: DataFrame) -> DataFr
     labels = categories.selectExpr("customer_id", "customer_category AS known_category")
     customers = materialize(behaviour.join(labels, "customer_id", "left"))
     classes = _describe_classes(customers.where("known_category IS NOT NULL"))
+    by_label = F.from_json(F.lit(json.dumps(classes)), MapType(TEXT, _CLASS))
+    best = F.array_max(F.transform(F.map_entries(by_label), _scored))
     return (
-        customers.withColumn("model", F.transform(classes, _without_own_share))
-        .withColumns({f"{name}_variance": _shared_variance(name) for name in _FEATURES})
-        .withColumn("predicted_category", F.array_max(F.transform("model", _scored))["label"])
+        customers.withColumn("own", F.try_element_at(by_label, F.col("known_category")))
+        .withColumns({f"{name}_pull": _own_pull_on_mean(name) for name in _FEATURES})
+        .withColumns({f"{name}_variance": _shared_variance(classes, name) for name in _FEATURES})
+        .withColumn("predicted_category", best["label"])
         .select(PROPOSAL.names)
     )
 
@@ -68,45 +74,42 @@ def infer_customer_category(
     return table.read()
 
 
-def _describe_classes(labelled: DataFrame) -> Column:
-    """A constant array with each category's size, feature means and summed squared deviations."""
+def _describe_classes(labelled: DataFrame) -> dict[str, dict]:
+    """Each category's size, feature means and summed squared deviations."""
     size = F.count("*")
-    per_class = labelled.groupBy(F.col("known_category").alias("label")).agg(
+    figures = F.struct(
         size.alias("size"),
         *[F.avg(name).alias(f"{name}_mean") for name in _FEATURES],
         *[(F.var_pop(name) * size).alias(f"{name}_spread") for name in _FEATURES],
     )
-    classes = per_class.take(_MAX_CATEGORIES + 1)
+    classes = labelled.groupBy("known_category").agg(figures).take(_MAX_CATEGORIES + 1)
     if len(classes) > _MAX_CATEGORIES:
         raise InvalidArgument(f"cannot learn more than {_MAX_CATEGORIES} different categories")
-    as_json = json.dumps([row.asDict() for row in classes])
-    return F.from_json(F.lit(as_json), ArrayType(per_class.schema))
-
+    return {label: row.asDict() for label, row in classes}
 
-def _without_own_share(group: Column) -> Column:
-    """A category's figures as they would be without the current customer."""
-    own = group["label"].eqNullSafe(F.col("known_category")).cast("int")
-    others = group["size"] - own
-    figures = [group["label"].alias("label"), others.alias("size")]
-    for name in _FEATURES:
-        offset = F.col(name) - group[f"{name}_mean"]
-        shift = F.try_divide(own * offset, others)
-        spread = group[f"{name}_spread"] - shift * offset * group["size"]
-        figures.append((group[f"{name}_mean"] - shift).alias(f"{name}_mean"))
-        figures.append(F.coalesce(spread, F.lit(0.0)).alias(f"{name}_spread"))
-    return F.struct(*figures)
 
+def _own_pull_on_mean(name: str) -> Column:
+    """How far the current customer has moved the mean of its own category."""
+    return F.try_divide(F.col(name) - F.col(f"own.{name}_mean"), F.col("own.size") - 1)
 
-def _shared_variance(name: str) -> Column:
-    def total(field: str) -> Column:
-        return F.aggregate(F.col(f"model.{field}"), F.lit(0.0), lambda so_far, part: so_far + part)
 
-    return F.greatest(F.try_divide(total(f"{name}_spread"), total("size")), F.lit(_MIN_VARIANCE))
+def _shared_variance(classes: dict[str, dict], name: str) -> Column:
+    """The variance within the categories, as it would be without the current customer."""
+    size = sum(figures["size"] for figures in classes.values())
+    spread = sum(figures[f"{name}_spread"] for figures in classes.values())
+    own_spread = F.col(f"{name}_pull") * (F.col(name) - F.col(f"own.{name}_mean")) * F.col("own.size")
+    others = size - F.col("own").isNotNull().cast("long")
+    variance = F.try_divide(spread - F.coalesce(own_spread, F.lit(0.0)), others)
+    return F.greatest(variance, F.lit(_MIN_VARIANCE))
 
 
-def _scored(group: Column) -> Column:
+def _scored(entry: Column) -> Column:
     """A category's log posterior, up to a constant; null if no other customer has it."""
-    score = F.log(group["size"])
+    label, figures = entry["key"], entry["value"]
+    is_own = label.eqNullSafe(F.col("known_category"))
+    others = figures["size"] - is_own.cast("int")
+    score = F.log(others)
     for name in _FEATURES:
-        score -= (F.col(name) - group[f"{name}_mean"]) ** 2 / (2 * F.col(f"{name}_variance"))
-    return F.when(group["size"] > 0, F.struct(score.alias("score"), group["label"].alias("label")))
+        mean = figures[f"{name}_mean"] - F.when(is_own, F.col(f"{name}_pull")).otherwise(0.0)
+        score -= (F.col(name) - mean) ** 2 / (2 * F.col(f"{name}_variance"))
+    return F.when(others > 0, F.struct(score.alias("score"), label.alias("label")))

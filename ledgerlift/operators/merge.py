@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlift.operators.skew import join_dimension
+from ledgerlift.sources.partitions import labels_of
 from ledgerlift.sources.scratch import ScratchCopy
 from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.tables import PartitionedTable
@@ -33,17 +34,17 @@ def merge_into(
     stored = table.read()
     flagged = changes.withColumn("_delete", delete)
     flagged = stored.where("false").unionByName(flagged, allowMissingColumns=True)
-    saved = ScratchCopy(flagged.select(*table.schema.names, "_delete"))
-    changed_keys = saved.rows.select(key, "_delete")
-    new_rows = saved.rows.where(~F.col("_delete"))
-
-    old_rows = join_dimension(stored, changed_keys, key)
-    counts, touched = _assess(old_rows, new_rows, key, table.partitioning.label)
-    if touched:
-        kept = join_dimension(table.read(touched), changed_keys.select(key), key, "left_anti")
-        table.rewrite(kept.unionByName(new_rows.drop("_delete")), touched)
+    is_new = ~F.col("_delete")
+    saved = ScratchCopy(flagged.select(*table.schema.names, "_delete"), new_rows=F.count_if(is_new))
+    changed_keys, new_rows = saved.rows.select(key, "_delete"), saved.rows.where(is_new)
+
+    found = _summarise(join_dimension(stored, changed_keys, key), new_rows, key, table)
+    if found.touched:
+        kept = join_dimension(table.read(found.touched), changed_keys.select(key), key, "left_anti")
+        table.rewrite(kept.unionByName(new_rows.drop("_delete")), found.touched)
     saved.discard()
-    return counts
+    inserted = saved.metrics["new_rows"] - found.updated
+    return MergeCounts(inserted, found.updated, found.deleted, found.deleted_rows)
 
 
 def fold_into(
@@ -58,7 +59,7 @@ def fold_into(
     if not table.partitions():
         table.write(combine(table.read(), updates), OVERWRITE)
         return
-    saved = ScratchCopy(updates, touched=F.collect_set(table.partitioning.label))
+    saved = ScratchCopy(updates, touched=labels_of(table.partitioning.value))
     touched = saved.metrics["touched"]
     if touched:
         table.rewrite(combine(table.read(touched), saved.rows), touched)
@@ -70,27 +71,13 @@ def upsert_into(table: PartitionedTable, rows: DataFrame, keys: list[str]) -> No
     fold_into(table, rows, lambda old, new: old.join(new, keys, "left_anti").unionByName(new))
 
 
-def _assess(
-    old_rows: DataFrame, new_rows: DataFrame, key: str, partition: Column
-) -> tuple[MergeCounts, list[str]]:
-    """What a merge will do, and the partitions that lose or gain a row."""
-
-    def placed(rows: DataFrame, is_old: bool) -> DataFrame:
-        return rows.select(key, "_delete", partition.alias("_in"), F.lit(is_old).alias("_old"))
-
-    per_key = (
-        placed(old_rows, True)
-        .unionByName(placed(new_rows, False))
-        .groupBy(key, "_delete")
-        .agg(F.count_if("_old").alias("_old_rows"), F.collect_set("_in").alias("_partitions"))
-    )
-    by_partition = per_key.select("*", F.posexplode("_partitions").alias("_nth", "_in"))
-    once, existed, deleted = F.col("_nth") == 0, F.col("_old_rows") > 0, F.col("_delete")
-    *counts, touched = by_partition.agg(
-        F.count_if(once & ~existed),
-        F.count_if(once & existed & ~deleted),
-        F.count_if(once & deleted),
-        F.coalesce(F.sum(F.when(once & deleted, F.col("_old_rows"))), F.lit(0)),
-        F.collect_set("_in"),
+def _summarise(old_rows: DataFrame, new_rows: DataFrame, key: str, table: PartitionedTable) -> Row:
+    """What happens to the stored rows of changed keys, and the partitions that lose or gain one."""
+    rows = old_rows.unionByName(new_rows.drop("_delete"), allowMissingColumns=True)
+    deleted = F.col("_delete")
+    return rows.agg(
+        F.count_distinct(F.when(~deleted, F.col(key))).alias("updated"),
+        F.count_distinct(F.when(deleted, F.col(key))).alias("deleted"),
+        F.count_if(deleted).alias("deleted_rows"),
+        labels_of(table.partitioning.value).alias("touched"),
     ).first()
-    return MergeCounts(*counts), touched

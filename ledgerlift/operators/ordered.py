@@ -6,16 +6,19 @@ is added from a small table of slice totals. Other keys stay in one piece. Resul
 the rows are shuffled once.
 """
 
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Flag
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlift.operators.skew import attach, pinned, work_shares
+from ledgerlift.functions.salts import place_in_file, salt
+from ledgerlift.operators.sizing import attach, pinned, work_shares
 
 _SAMPLE_ROWS_PER_SLICE = 32
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 class Reach(Flag):
@@ -37,22 +40,23 @@ class Reach(Flag):
 class Running:
     """An aggregate that can be merged from parts. It is null where it covers no value.
 
-    With `per_period` it covers only rows of the current row's period.
+    It covers only rows that agree with the current one in the columns `within`, which must rise
+    with the order, as a month does with time.
     """
 
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
     value: Column
     reach: Reach
-    per_period: bool = False
+    within: tuple[str, ...] = ()
 
     @classmethod
-    def sum(cls, value: Column, reach: Reach = Reach.UP_TO, per_period: bool = False) -> "Running":
-        return cls(F.sum, lambda a, b: F.coalesce(a + b, a, b), value, reach, per_period)
+    def sum(cls, value: Column, reach: Reach = Reach.UP_TO) -> "Running":
+        return cls(F.sum, lambda a, b: F.coalesce(a + b, a, b), value, reach)
 
     @classmethod
-    def count(cls, value: Column, reach: Reach = Reach.UP_TO, per_period: bool = False) -> "Running":
-        return cls.sum(value.isNotNull().cast("long"), reach, per_period)
+    def count(cls, value: Column, reach: Reach = Reach.UP_TO) -> "Running":
+        return cls.sum(value.isNotNull().cast("long"), reach)
 
     @classmethod
     def max(cls, value: Column, reach: Reach = Reach.UP_TO) -> "Running":
@@ -62,6 +66,10 @@ class Running:
     def min(cls, value: Column, reach: Reach = Reach.UP_TO) -> "Running":
         return cls(F.min, F.least, value, reach)
 
+    def per(self, *within: str) -> "Running":
+        """The same aggregate, starting afresh whenever one of these columns changes."""
+        return replace(self, within=within)
+
 
 class OrderedSlices:
     """Cut points for the hot keys of a dataset, and windows that make use of them.
@@ -72,30 +80,32 @@ class OrderedSlices:
 
     def __init__(self, like: DataFrame, keys: list[str], order: list[str]):
         self.keys, self.order = keys, order
-        self._shares = work_shares(like.sparkSession)
+        self._position = F.struct(*order) if len(order) > 1 else F.col(order[0])
         self._cuts = pinned(self._choose_cuts(like))
+        sizes = self._cuts.select(F.size("_cuts")).collect()
+        self._most_cuts = max((size for (size,) in sizes), default=None)
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add running aggregates. The period of a row is its first order column."""
-        if self._cuts is None:
+        """Add running aggregates. The hot keys' rows are read a second time, for their totals."""
+        if self._most_cuts is None:
             return rows.withColumns(
-                {name: self._windowed(run, run.value, []) for name, run in columns.items()}
+                {name: self._windowed(run, run.value) for name, run in columns.items()}
             )
-        by_period = any(run.per_period for run in columns.values())
-        piece = [*self.keys, "_slice", *(self.order[:1] if by_period else [])]
+        periods = dict.fromkeys(name for run in columns.values() for name in run.within)
+        piece = [*self.keys, "_slice", *periods]
+        sliced = self._sliced(rows)
 
         # Rows equal to a cut point all tie, so the slice totals alone settle them. They skip
-        # the local window and stay as spread out as they came, however many copies there are.
-        on_cut = F.col("_on_cut")
-        local = self._sliced(rows, "left").withColumn("_lot", F.when(on_cut, F.spark_partition_id()))
-        local = local.withColumns(
+        # the local window and are dealt to all tasks, however many copies there are.
+        lot = F.when(_on_cut(), salt(rows, work_shares(rows.sparkSession)))
+        local = sliced.withColumn("_lot", lot).withColumns(
             {
-                name: self._windowed(run, F.when(~on_cut, run.value), ["_slice", "_lot"])
+                name: self._windowed(run, F.when(~_on_cut(), run.value), "_slice", "_lot")
                 for name, run in columns.items()
             }
         )
-        merged = attach(local, self._carried(rows, piece, columns), piece)
-        return merged.select(
+        carried = self._carried(sliced.where("_hot"), piece, columns)
+        return attach(local, carried, piece).select(
             *rows.columns,
             *[
                 run.merge(F.col(f"_carried_{name}"), F.col(name)).alias(name)
@@ -104,64 +114,65 @@ class OrderedSlices:
         )
 
     def _choose_cuts(self, like: DataFrame) -> DataFrame:
-        """Per hot key, the sorted array `_cuts`; fewer than `work_shares` points in all."""
-        total = max(like.count(), 1)
-        sample_rows = min(total, self._shares * _SAMPLE_ROWS_PER_SLICE)
-        sample = like.select(*self.keys, F.struct(*self.order).alias("_position"))
+        """Per hot key, the sorted array `_cuts`; about `work_shares` points in all at most."""
+        shares, total = work_shares(like.sparkSession), max(like.count(), 1)
+        sample_rows = min(total, shares * _SAMPLE_ROWS_PER_SLICE)
+        sample = like.select(*self.keys, self._position.alias("_position"))
         sample = sample.sample(sample_rows / total, seed=0)
         rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_position")) - 1
+        step = max(math.ceil(sample_rows / shares), 2)
         return (
-            sample.withColumn("_slice", F.floor(rank / max(sample_rows / self._shares, 2)))
-            .where(F.col("_slice").between(1, self._shares - 1))
-            .groupBy(*self.keys, "_slice")
-            .agg(F.min("_position").alias("_position"))
+            sample.withColumn("_rank", rank)
+            .where(f"_rank > 0 AND pmod(_rank, {step}) = 0")
             .groupBy(*self.keys)
             .agg(F.array_distinct(F.sort_array(F.collect_list("_position"))).alias("_cuts"))
         )
 
-    def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
-        """Add `_slice`: 2n for rows between cut points n-1 and n, 2n+1 for rows on point n."""
-        rows = attach(rows, self._cuts, self.keys, how)
-        rows = rows.withColumns({"_position": F.struct(*self.order), "_below": F.lit(0)})
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add `_hot` and `_slice`: 2n between cut points n-1 and n, 2n+1 on point n, else 0.
+
+        Null comes before every position and is a cut point of its own, number -1.
+        """
+        cut = attach(rows, self._cuts, self.keys)
+        cut = cut.withColumns({"_position": self._position, "_below": F.lit(0)})
         # A binary search, unrolled into one projection per step so that it stays generated code.
-        for power in reversed(range((self._shares - 1).bit_length())):
+        for power in reversed(range(self._most_cuts.bit_length())):
             step = 2**power
             passed = f"get(_cuts, _below + {step - 1}) < _position"
-            rows = rows.withColumn("_below", F.expr(f"IF({passed}, _below + {step}, _below)"))
-        rows = rows.withColumn("_on_cut", F.expr("get(_cuts, _below) <=> _position"))
-        rows = rows.withColumn("_slice", F.expr("2 * _below + INT(_on_cut)"))
-        return rows.drop("_cuts", "_position", "_below")
+            cut = cut.withColumn("_below", F.expr(f"IF({passed}, _below + {step}, _below)"))
+        number = F.expr(
+            """CASE WHEN _cuts IS NULL THEN 0
+                    WHEN _position IS NULL THEN -1
+                    ELSE 2 * _below + INT(get(_cuts, _below) <=> _position) END"""
+        )
+        hot = F.col("_cuts").isNotNull()
+        return cut.select(*rows.columns, hot.alias("_hot"), number.alias("_slice"))
 
-    def _carried(self, rows: DataFrame, piece: list[str], columns: dict[str, Running]) -> DataFrame:
+    def _carried(self, hot: DataFrame, piece: list[str], columns: dict[str, Running]) -> DataFrame:
         """For each slice of a hot key, what rows outside its local window contribute."""
-        totals = (
-            self._sliced(rows, "inner")
-            .groupBy(*piece, "_on_cut")
-            .agg(*[run.aggregate(run.value).alias(name) for name, run in columns.items()])
+        totals = hot.groupBy(*piece).agg(
+            *[run.aggregate(run.value).alias(name) for name, run in columns.items()]
         )
         carried = []
         for name, run in columns.items():
-            value = F.when(F.col("_on_cut") & F.lit(Reach.TIES in run.reach), F.col(name))
+            value = F.when(_on_cut() & F.lit(Reach.TIES in run.reach), F.col(name))
             for side, direction in ((Reach.BEFORE, F.asc), (Reach.AFTER, F.desc)):
                 if side in run.reach:
-                    slices = self._partitioned(run, []).orderBy(direction("_slice"))
-                    others = slices.rangeBetween(Window.unboundedPreceding, -1)
+                    slices = Window.partitionBy(*self.keys, *run.within)
+                    others = slices.orderBy(direction("_slice")).rangeBetween(*_EARLIER)
                     value = run.merge(value, run.aggregate(F.col(name)).over(others))
             carried.append(value.alias(f"_carried_{name}"))
         return totals.select(*piece, *carried)
 
-    def _windowed(self, run: Running, value: Column, within: list[str]) -> Column:
-        window = self._partitioned(run, within)
+    def _windowed(self, run: Running, value: Column, *piece: str) -> Column:
+        window = Window.partitionBy(*self.keys, *piece, *run.within)
         if run.reach != Reach.WHOLE:
             # Frames that end at the last row cost Spark quadratic time, so order is reversed.
             window = window.orderBy(*map(F.desc if Reach.AFTER in run.reach else F.asc, self.order))
             if Reach.TIES not in run.reach:
-                window = window.rowsBetween(Window.unboundedPreceding, -1)
+                window = window.rowsBetween(*_EARLIER)
         return run.aggregate(value).over(window)
 
-    def _partitioned(self, run: Running, within: list[str]) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *within, *(self.order[:1] if run.per_period else []))
-
 
 def asof_join(
     facts: DataFrame, versions: DataFrame, key: str, fact_time: str, version_order: list[str]
@@ -173,7 +184,9 @@ def asof_join(
     """
     version_time = version_order[0]
     payload = [name for name in versions.columns if name not in (key, *version_order)]
-    timeline = facts.withColumn("_is_fact", F.lit(True)).unionByName(
+    # A union forgets where its rows come from, which is what tells copies of a fact apart.
+    marks = {"_is_fact": F.lit(True), "_place": place_in_file(facts)}
+    timeline = facts.withColumns(marks).unionByName(
         versions.dropna(subset=[key, version_time]).select(
             key,
             F.col(version_time).alias(fact_time),
@@ -198,3 +211,7 @@ def lower_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
         F.min(value).alias("median"),
         F.max(value).alias("maximum"),
     )
+
+
+def _on_cut() -> Column:
+    return F.col("_slice").bitwiseAND(1) == 1

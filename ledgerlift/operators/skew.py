@@ -1,69 +1,38 @@
 """Joins that stay balanced when a few keys hold a large share of the rows."""
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from ledgerlift.errors import InvalidArgument
-from ledgerlift.functions.ids import salt
+from ledgerlift.functions.salts import salt
+from ledgerlift.operators.sizing import (
+    attach,
+    estimated_bytes,
+    fits_in_memory,
+    pinned,
+    shuffle_partitions,
+    work_shares,
+)
 
 DEFAULT_WAYS = 10
 
-_MAX_SHARES = 50_000
-_PROFILE_BYTES_PER_SHARE = 16 * 1024
+_PROFILE_BYTES_PER_SHARE = 4 * 1024
 _MIN_PROFILE_FRACTION = 0.001
 _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def work_shares(spark: SparkSession) -> int:
-    """Into how many even shares work is cut: four per shuffle task, so that they pack well.
-
-    A key is hot if it holds more than one share. This number therefore bounds every table of
-    hot keys or cut points in the library, whatever the size of the data.
-    """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(4 * max(partitions, spark.sparkContext.defaultParallelism), _MAX_SHARES)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def pinned(bounded: DataFrame) -> DataFrame | None:
-    """A result of at most `work_shares` rows as a constant, or None if it is empty.
-
-    Every part of a plan, and every retry of a task, then sees the very same rows.
-    """
-    table = bounded.toArrow()
-    return bounded.sparkSession.createDataFrame(table, bounded.schema) if table.num_rows else None
-
-
-def attach(rows: DataFrame, bounded: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Add the columns of a table bounded by `work_shares`, without a shuffle. Null keys match."""
-    aliases = {key: f"_key_{key}" for key in keys}
-    same = reduce(and_, [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()])
-    small = F.broadcast(bounded.withColumnsRenamed(aliases))
-    return rows.join(small, same, how).drop(*aliases.values())
-
-
 def hot_keys(rows: DataFrame, key: str, one_in: int) -> DataFrame:
     """The at most `one_in` values of `key`, null included, that hold 1/`one_in` of the rows.
 
-    Columns: the key, `row_count` and `total_rows`. The input is scanned once.
+    Columns: the key, `row_count` and `total_rows`. The input is scanned once, here and now.
     """
-    counts = rows.groupBy(key).agg(F.count("*").alias("row_count"))
-    total = counts.agg(F.sum("row_count")).scalar()
-    return counts.where(F.col("row_count") * one_in >= total).withColumn("total_rows", total)
+    counts = rows.rollup(key).agg(F.count("*").alias("row_count"), F.grouping(key).alias("_total"))
+    # No more than `one_in` keys can each hold that much, and the total outranks them all.
+    largest = pinned(counts.orderBy(F.desc("row_count")).limit(one_in + 1))
+    total = max((row.row_count for row in largest.where("_total = 1").collect()), default=0)
+    return largest.where(f"_total = 0 AND row_count * {one_in:d} >= {total}").selectExpr(
+        key, "row_count", f"{total}L AS total_rows"
+    )
 
 
 def join_dimension(
@@ -74,12 +43,17 @@ def join_dimension(
     *,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join skewed facts to a dimension: by broadcast if its size allows, else with salting."""
-    if fits_broadcast(dimension):
+    """Join skewed facts to a dimension: by broadcast if its size allows, else by `salted_join`."""
+    if fits_in_memory(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     return salted_join(facts, dimension, key, how, like=like)
 
 
+def with_keys(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The facts whose key occurs in `others`. Either side may have hot keys."""
+    return join_dimension(facts, others.select(key).distinct(), key, "left_semi")
+
+
 def without_keys(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The facts whose key does not occur in `others`. Either side may have hot keys."""
     return join_dimension(facts, others.select(key).distinct(), key, "left_anti")
@@ -98,7 +72,8 @@ def salted_join(
 
     A hot key's facts are dealt at least `ways` ways, more in proportion to its weight, and only
     its dimension rows are copied to each. An inner join does the same for keys that are hot in
-    the dimension. Neither side has to fit on one machine.
+    the dimension; the other joins are lookups and expect none. Neither side has to fit on one
+    machine.
 
     Finding hot keys takes one scan. If `facts` is a stream or costly to compute, pass as `like`
     a cheap DataFrame whose keys are distributed alike.
@@ -112,6 +87,8 @@ def salted_join(
     dimension = dimension.where(has_key)
     if how in ("inner", "left_semi"):
         facts, profile = facts.where(has_key), profile.where(has_key)
+    # Where each task can hash its part of the dimension, the facts need no sorting.
+    can_hash = fits_in_memory(dimension, pieces=shuffle_partitions(dimension.sparkSession))
 
     hot_in_facts = _ways_per_hot_key(profile, key, ways)
     hot_in_dimension = _ways_per_hot_key(dimension, key, 2) if how == "inner" else None
@@ -122,18 +99,21 @@ def salted_join(
     if hot_in_dimension is not None:
         dimension, facts = _spread(dimension, facts, key, hot_in_dimension, "_dimension_salt")
         salts.append("_dimension_salt")
+    if can_hash:
+        dimension = dimension.hint("shuffle_hash")
     return facts.join(dimension, [key, *salts], how).drop(*salts)
 
 
 def _ways_per_hot_key(rows: DataFrame, key: str, least_ways: int) -> DataFrame | None:
-    """Hot keys with their `_ways`. The sample steers only where rows go, never which rows."""
+    """Hot keys with their `_ways`, if any. The sample steers where rows go, never which rows."""
     keys = rows.select(key)
     shares = work_shares(rows.sparkSession)
     wanted = shares * _PROFILE_BYTES_PER_SHARE / max(estimated_bytes(keys), 1)
     sample = keys.sample(min(1.0, max(wanted, _MIN_PROFILE_FRACTION)), seed=0)
-    by_weight = F.ceil(F.col("row_count") * shares / F.col("total_rows")).cast("int")
-    hot = hot_keys(sample, key, shares).where(F.col("row_count") > 1)
-    return pinned(hot.select(key, F.greatest(by_weight, F.lit(least_ways)).alias("_ways")))
+    hot = hot_keys(sample, key, shares).where("row_count > 1")
+    by_weight = f"INT(ceil({shares} * row_count / total_rows))"
+    spread = hot.selectExpr(key, f"greatest({by_weight}, {least_ways:d}) AS _ways")
+    return None if spread.isEmpty() else spread
 
 
 def _spread(
@@ -141,8 +121,7 @@ def _spread(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each hot row of `dealt` one salt value and each hot row of `copied` all of them."""
     ways = F.col("_ways")
-    hashable = [field.name for field in dealt.schema if isinstance(field.dataType, AtomicType)]
-    one = F.when(ways.isNull(), 0).otherwise(salt(hashable, ways))
+    one = F.when(ways.isNull(), 0).otherwise(salt(dealt, ways))
     every = F.explode(F.sequence(F.lit(0), F.coalesce(ways, F.lit(1)) - 1))
     return (
         attach(dealt, hot, [key]).withColumn(salt_name, one).drop("_ways"),

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.ids import salt
+from ledgerlift.functions.salts import salt
 from ledgerlift.operators.extract import customer_standing, extract_customers
-from ledgerlift.operators.skew import DEFAULT_WAYS, hot_keys, salted_join
+from ledgerlift.operators.skew import DEFAULT_WAYS, hot_keys, salted_join, with_keys
 from ledgerlift.schemas import TRANSACTION
 from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS
 from ledgerlift.sources.scratch import work_folder
@@ -15,11 +15,10 @@ from ledgerlift.sources.storage import join
 
 def hot_customer_keys(spark: SparkSession, source_dir: str, one_in: int = 100) -> DataFrame:
     """Ids that hold at least one in `one_in` transactions, and the joined rows each will give."""
-    hot = hot_keys(TRANSACTIONS.read(spark, source_dir), "customer_id", one_in)
-    standing = customer_standing(CUSTOMERS.read(spark, source_dir))
+    hot = hot_keys(TRANSACTIONS.read(spark, source_dir), "customer_id", one_in).dropna()
+    records = with_keys(CUSTOMERS.read(spark, source_dir), hot, "customer_id")
     return (
-        hot.where(F.col("customer_id").isNotNull())
-        .join(standing, "customer_id", "left")
+        hot.join(customer_standing(records), "customer_id", "left")
         .fillna(0, "active_rows")
         .selectExpr(
             "customer_id",
@@ -43,14 +42,10 @@ def skew_safe_customer_join(
 
 
 def salt_customer_keys(spark: SparkSession, source_dir: str, ways: int = DEFAULT_WAYS) -> DataFrame:
-    """Give each transaction one of `ways` sub-keys of its customer id, such as `C001_7`.
-
-    The number comes from the row's place in its file, so even exact copies spread evenly.
-    """
-    number = salt(["_metadata.file_name", "_metadata.row_index"], ways).cast("string")
-    return TRANSACTIONS.read(spark, source_dir).select(
-        "transaction_id", "customer_id", F.concat("customer_id", F.lit("_"), number).alias("salt")
-    )
+    """Give each transaction one of `ways` sub-keys of its customer id, such as `C001_7`."""
+    transactions = TRANSACTIONS.read(spark, source_dir).select("transaction_id", "customer_id")
+    number = salt(transactions, ways).cast("string")
+    return transactions.withColumn("salt", F.concat("customer_id", F.lit("_"), number))
 
 
 def balanced_file_layout(

@@ -8,9 +8,10 @@ from ledgerlift.operators.enrich import extract_and_enrich
 from ledgerlift.operators.extract import arrived_before
 from ledgerlift.schemas import DATE, ENRICHED_WITH_ID, INT, declare
 from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS, read_tables
+from ledgerlift.sources.partitions import Partitioning
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.storage import join
-from ledgerlift.sources.tables import PartitionedTable, Partitioning
+from ledgerlift.sources.tables import PartitionedTable
 
 
 def daily_table(spark: SparkSession, work_dir: str) -> PartitionedTable:

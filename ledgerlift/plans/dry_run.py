@@ -64,7 +64,7 @@ def _pairs_by_day_and_arrival(transactions: DataFrame, customers: DataFrame) ->
         _day_number(day_of("transaction_date")).alias("day"),
         F.col("loaded_at").alias("at"),
     )
-    matched = join_dimension(loadable, customer_standing(customers), "customer_id")
+    matched = join_dimension(loadable, customer_standing(customers), "customer_id", "left")
     return matched.groupBy("day", "at").agg(F.sum("active_rows").alias("pairs"))
 
 

@@ -29,7 +29,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     field is a null. `outcome` is `bad_shape`, `bad_date`, `bad_amount` or `ok`. Good lines get
     the typed columns; bad lines keep their `line_text`.
     """
-    text = F.regexp_replace("line_text", r"\r\z", "")
+    line = F.col("line_text")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     split = lines.where(~text.isin("", HEADER)).withColumn("fields", F.split(text, ","))
     customer, when, amount = [F.nullif(F.get("fields", n), F.lit("")) for n in range(len(PAYMENT))]
     typed = split.withColumns(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.dates import day_of, hours
+from ledgerlift.functions.dates import day_of, hours, microsecond
 from ledgerlift.operators.extract import purchases
 from ledgerlift.operators.ordered import OrderedSlices, Reach, Running
 from ledgerlift.schemas import TRANSACTION
@@ -16,28 +16,26 @@ def with_running_spend(transactions: DataFrame, days: int = 30) -> DataFrame:
     Spark's sliding frame adds up the whole frame again for every row, which a hot customer
     cannot afford. So time is cut into periods as long as the frame. A purchase's frame is then
     the start of its own period plus the end of the period before. To bring that end within
-    reach, every purchase leaves an echo exactly one period later: the frame holds the period's
-    purchases up to now and its echoes after now. Nothing is subtracted, so one huge amount
-    cannot blur the sums that follow it.
+    reach, every purchase leaves an echo in the next period, at the last instant whose frame
+    holds it: a frame is its period's purchases up to now and its echoes from now on. Nothing is
+    subtracted, so one huge amount cannot blur the sums that follow it.
     """
-    echo = ~F.col("is_purchase")
-    when = F.col("transaction_date")
+    echo, when = F.col("is_echo"), F.col("transaction_date")
+    period = F.floor(F.unix_date(day_of("transaction_date")) / days) + echo.cast("int")
+    time = F.when(echo, when + (hours(24 * days) - microsecond())).otherwise(when)
     timeline = (
         purchases(transactions)
-        .select(*TRANSACTION.names, F.explode(F.lit([False, True])).alias("is_purchase"))
-        .withColumn("transaction_date", F.when(echo, when + hours(24 * days)).otherwise(when))
-        .withColumn("period", F.floor(F.unix_date(day_of("transaction_date")) / days))
+        .select(*TRANSACTION.names, F.explode(F.lit([False, True])).alias("is_echo"))
+        .withColumns({"transaction_date": time, "period": period})
     )
     bought, echoed = F.when(~echo, F.col("amount")), F.when(echo, F.col("amount"))
-    # Echoes sort before purchases of the same instant: one exactly a period old is out of reach.
-    order = ["period", "transaction_date", "is_purchase"]
-    totals = OrderedSlices(timeline, ["customer_id"], order).running(
+    totals = OrderedSlices(timeline, ["customer_id"], ["transaction_date"]).running(
         timeline,
         running_amount=Running.sum(bought),
-        own_count=Running.count(bought, per_period=True),
-        own_amount=Running.sum(bought, per_period=True),
-        echo_count=Running.count(echoed, Reach.ONWARD, per_period=True),
-        echo_amount=Running.sum(echoed, Reach.ONWARD, per_period=True),
+        own_count=Running.count(bought).per("period"),
+        own_amount=Running.sum(bought).per("period"),
+        echo_count=Running.count(echoed, Reach.ONWARD).per("period"),
+        echo_amount=Running.sum(echoed, Reach.ONWARD).per("period"),
     )
     return totals.where(~echo).selectExpr(
         *TRANSACTION.names,

@@ -26,8 +26,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, uri: str):
         self._jvm = spark._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
-        self.path = self._hadoop.Path(str(uri))
+        self.path = self._java("hadoop.fs.Path")(str(uri))
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -47,13 +46,13 @@ class Location:
     def read_text(self) -> str:
         stream = self.file_system.open(self.path)
         try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return self._java("commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
     def create_text(self, text: str) -> None:
         """Create this file so that readers see all of it or none. It must not exist yet."""
-        draft = self._hadoop.Path(self.path.getParent(), f".{uuid4().hex}.draft")
+        draft = self._java("hadoop.fs.Path")(self.path.getParent(), f".{uuid4().hex}.draft")
         stream = self.file_system.create(draft, False)
         try:
             stream.write(text.encode("utf-8"))
@@ -72,7 +71,10 @@ class Location:
     def _entries(self, pattern: str):
         if not self.exists():
             return []
-        return self.file_system.listStatus(self.path, self._hadoop.GlobFilter(pattern))
+        return self.file_system.listStatus(self.path, self._java("hadoop.fs.GlobFilter")(pattern))
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, f"org.apache.{class_name}")
 
 
 def require_apart(spark: SparkSession, output: str, inputs: list[str]) -> None:

@@ -1,80 +1,41 @@
 """Parquet tables whose old rows stay in place until the new ones are completely written.
 
-A table is an ordinary Hive-style partitioned folder that any tool can read. Every replacing
-write uses Spark's dynamic partition overwrite: tasks write to a hidden staging folder and Spark
-swaps partitions in only after all tasks have succeeded. A table takes one writer at a time.
+Every replacing write uses Spark's dynamic partition overwrite: tasks write to a hidden staging
+folder and Spark swaps partitions in only after all tasks have succeeded. A table takes one writer
+at a time.
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlift.errors import SchemaMismatch
-from ledgerlift.functions.dates import month_of
 from ledgerlift.sources.journal import Journal
+from ledgerlift.sources.partitions import PartitionedFolder, Partitioning
 from ledgerlift.sources.scratch import ScratchCopy
-from ledgerlift.sources.sinks import APPEND, OVERWRITE, check_mode, measured, no_rows
+from ledgerlift.sources.sinks import APPEND, OVERWRITE, check_mode, no_rows
 from ledgerlift.sources.storage import Location, join
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-
-@dataclass(frozen=True)
-class Partitioning:
-    """How rows are assigned to folders. `name` need not be a column of the table."""
-
-    name: str
-    value: Column
-
-    @classmethod
-    def by_month(cls, column: str) -> "Partitioning":
-        return cls("month", month_of(column))
-
-    @classmethod
-    def by_hash(cls, column: str, buckets: int) -> "Partitioning":
-        """The bucket count is part of the folder names, so a table cannot be opened with another."""
-        return cls(f"bucket_of_{buckets}", F.pmod(F.xxhash64(column), F.lit(buckets)))
-
-    @property
-    def label(self) -> Column:
-        """The partition of a row, as the text that stands in the folder name."""
-        return F.coalesce(self.value.cast("string"), F.lit(_NULL_PARTITION))
-
-
-class PartitionedTable:
+class PartitionedTable(PartitionedFolder):
     """A table that can be read and replaced a few partitions at a time."""
 
     def __init__(
         self, spark: SparkSession, uri: str, schema: StructType, partitioning: Partitioning
     ):
-        self.spark, self.uri, self.schema = spark, str(uri), schema
-        self.partitioning = partitioning
+        super().__init__(spark, uri, schema, partitioning)
         self._rewrites = Journal(spark, join(uri, "_rewrites"))
 
-    def partitions(self) -> set[str]:
-        """Labels of the partitions that exist. A folder that holds anything else is refused."""
-        prefix = f"{self.partitioning.name}="
-        names = Location(self.spark, self.uri).names("[^_.]*")
-        foreign = [name for name in names if not name.startswith(prefix)]
-        if foreign:
-            raise SchemaMismatch(f"{self.uri} holds {foreign[0]}; expected only {prefix} folders")
-        return {name.removeprefix(prefix) for name in names}
-
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the whole table, or of the given partitions only."""
-        stored = self.partitions()
-        wanted = stored if partitions is None else set(partitions)
         unfinished = self._unfinished_rewrite()
         if unfinished is None:
-            return self._read_folders(wanted & stored)
+            return super().read(partitions)
         rows, replaced = unfinished
-        if partitions is not None:
-            rows = rows.where(self.partitioning.label.isin(wanted))
-        return self._read_folders((wanted & stored) - replaced).unionByName(rows)
+        wanted = self.partitions() | replaced if partitions is None else set(partitions)
+        rewritten = rows.where(self.partitioning.label.isin(wanted))
+        return super().read(wanted - replaced).unionByName(rewritten)
 
     def count(self) -> int:
         return self.read().count()
@@ -83,8 +44,8 @@ class PartitionedTable:
         """Append to the table or replace all of it."""
         self._finish_rewrite()
         if check_mode(mode) == APPEND:
-            return self._write(self._clustered(rows), APPEND, metrics)
-        return self._replace(self._clustered(rows), self.partitions(), metrics)
+            return self._save(self._gathered(rows), APPEND, metrics)
+        return self._replace(self._gathered(rows), self.partitions(), metrics)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[str], **metrics: Column
@@ -95,7 +56,7 @@ class PartitionedTable:
         partitions are left alone.
         """
         self._finish_rewrite()
-        return self._replace(self._clustered(rows), set(partitions), metrics)
+        return self._replace(self._gathered(rows), self.partitions() & set(partitions), metrics)
 
     def rewrite(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Replace `partitions` with `rows`, all or nothing. Every row must belong to one of them.
@@ -106,7 +67,7 @@ class PartitionedTable:
         shows the new rows and the next write completes the swap.
         """
         self._finish_rewrite()
-        copy = ScratchCopy(self._clustered(rows))
+        copy = ScratchCopy(self._gathered(rows))
         self._rewrites.append(copy=copy.uri, partitions=sorted(partitions))
         self._finish_rewrite()
         copy.discard()
@@ -124,21 +85,22 @@ class PartitionedTable:
     def _finish_rewrite(self) -> None:
         unfinished = self._unfinished_rewrite()
         if unfinished is not None:
-            self._replace(*unfinished, metrics={})
+            rows, replaced = unfinished
+            self._replace(rows, self.partitions() & replaced, metrics={})
             self._rewrites.append(finished=True)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files; Spark splits partitions that are large."""
-        name = self.partitioning.name
-        rows = rows.select(self.schema.names).withColumn(name, self.partitioning.value)
-        return rows.hint("rebalance", name).select(self.schema.names)
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows into few tasks; Spark splits partitions that are large."""
+        if self.partitioning.gather:
+            name = self.partitioning.name
+            rows = rows.withColumn(name, self.partitioning.value).hint("rebalance", name)
+        return rows.select(self.schema.names)
 
-    def _replace(self, rows: DataFrame, partitions: set[str], metrics: dict) -> dict[str, Any]:
-        stale = partitions & self.partitions()
+    def _replace(self, rows: DataFrame, stale: set[str], metrics: dict) -> dict[str, Any]:
+        """Write `rows` so that nothing is left of the existing partitions `stale`."""
         if not stale:
-            return self._write(rows, OVERWRITE, metrics)
-        filled = F.collect_set(self.partitioning.name)
-        values = self._write(rows, OVERWRITE, {**metrics, "_filled": filled})
+            return self._save(rows, OVERWRITE, metrics)
+        values = self._save(rows, OVERWRITE, {**metrics, "_filled": self._filled()})
         # Dynamic overwrite passes over partitions whose new contents are empty.
         for label in stale - set(values.pop("_filled")):
             no_rows(self.spark, self.schema).drop(self.partitioning.name).write.parquet(
@@ -146,44 +108,21 @@ class PartitionedTable:
             )
         return values
 
-    def _write(self, rows: DataFrame, mode: str, metrics: dict) -> dict[str, Any]:
-        name = self.partitioning.name
-        return measured(
-            rows.withColumn(name, self.partitioning.label),
-            metrics,
-            lambda labelled: labelled.write.option("partitionOverwriteMode", "dynamic").parquet(
-                self.uri, mode, partitionBy=name, compression="snappy"
-            ),
-        )
-
-    def _read_folders(self, labels: set[str]) -> DataFrame:
-        if not labels:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.uri)
-        return reader.parquet(*map(self._folder, sorted(labels))).select(self.schema.names)
-
-    def _folder(self, label: str) -> str:
-        return join(self.uri, f"{self.partitioning.name}={label}")
-
 
 class ParquetTable(PartitionedTable):
-    """A table that is written without a shuffle and whose partitions are named loads.
-
-    Plain writes go to the load `main`.
-    """
+    """A table whose partitions are named loads. Plain writes go to the load `main`."""
 
     def __init__(self, spark: SparkSession, uri: str, schema: StructType, load: str = "main"):
-        super().__init__(spark, uri, schema, Partitioning("load", F.lit(load)))
+        super().__init__(spark, uri, schema, Partitioning("load", F.lit(load), gather=False))
         self._load = load
 
     def append_once(self, rows: DataFrame, load: str, **metrics: Column) -> dict[str, Any]:
         """Append `rows` under a name. Repeating a name replaces that load, doubling nothing."""
+        self._finish_rewrite()
         named = ParquetTable(self.spark, self.uri, self.schema, load)
-        return named.replace_partitions(rows, [load], **metrics)
+        repeated = Location(self.spark, self._folder(load)).exists()
+        return named._replace(rows, {load} if repeated else set(), metrics)
 
     def rewrite_all(self, rows: DataFrame) -> None:
         """`rewrite` the whole table, whatever loads it is made of."""
         self.rewrite(rows, self.partitions() | {self._load})
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.schema.names)

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.dates import as_event_time
-from ledgerlift.functions.ids import salt
+from ledgerlift.functions.dates import hours
+from ledgerlift.operators.skew import join_dimension
 from ledgerlift.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, declare
 from ledgerlift.sources.files import CORRECTIONS, TRANSACTIONS
 from ledgerlift.sources.tables import ParquetTable
-from ledgerlift.streaming.runner import Pace, StreamJob, append_to, default_settings
+from ledgerlift.streaming.history import History
+from ledgerlift.streaming.runner import Pace, StreamJob, batch_load
 
+DELIVERY = declare(transaction_id=LONG, customer_id=TEXT, amount=DOUBLE, loaded_at=TIMESTAMP)
+CORRECTION = declare(
+    correction_id=LONG, transaction_id=LONG, change_type=TEXT, amount=DOUBLE, corrected_at=TIMESTAMP
+)
 MATCH = declare(
     correction_id=LONG,
     transaction_id=LONG,
@@ -22,60 +27,46 @@ MATCH = declare(
 )
 MATCH_HOURS = 168
 
-# Rows of one instant may be split between two batches, so the watermark has to trail a little.
-_DISORDER = "1 hour"
-# Deliveries of one transaction are spread over this many keys of the join's state. It is part of
-# that state, so a running job's checkpoint is only valid for the number it started with.
-_LANES = 8
-
-
-def match_corrections(transactions: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Pair each distinct correction with its transaction's deliveries of the last seven days.
 
-    Spark follows the slower stream's watermark, so either may run ahead. The time range in the
-    join lets it drop each row from the state once no partner can come any more.
-    """
-    delivered = transactions.select(
+def match_corrections(deliveries: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Pair each correction with its transaction's deliveries of the seven days before it."""
+    pairs = join_dimension(
+        deliveries.withColumnRenamed("amount", "old_amount"),
+        corrections.withColumnRenamed("amount", "new_amount"),
         "transaction_id",
-        salt(["customer_id", "amount", "loaded_at"], _LANES).alias("lane"),
-        "customer_id",
-        F.col("amount").alias("old_amount"),
-        "loaded_at",
-        as_event_time("loaded_at").alias("delivered"),
-    ).withWatermark("delivered", _DISORDER)
-    made = (
-        corrections.select(
-            "correction_id",
-            F.col("transaction_id").alias("corrected_id"),
-            "change_type",
-            F.col("amount").alias("new_amount"),
-            "corrected_at",
-            as_event_time("corrected_at").alias("made"),
-        )
-        .withWatermark("made", _DISORDER)
-        .dropDuplicates(["correction_id", "made"])
-        .withColumn("corrected_lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
-    )
-    # Intervals added to event times follow the session's daylight saving. So the exact limit is
-    # put on the wall-clock columns, and a slightly wider one on event time frees the state.
-    belongs = F.expr(
-        "transaction_id = corrected_id AND lane = corrected_lane "
-        f"AND corrected_at - loaded_at <= INTERVAL {MATCH_HOURS} HOURS "
-        f"AND made >= delivered AND made <= delivered + INTERVAL {MATCH_HOURS + 2} HOURS"
     )
-    return delivered.join(made, belongs).select(MATCH.names)
+    loaded_at = F.col("loaded_at")
+    in_time = F.col("corrected_at").between(loaded_at, loaded_at + hours(MATCH_HOURS))
+    return pairs.where(in_time).select(MATCH.names)
 
 
 def stream_correction_matches(
     spark: SparkSession, source_dir: str, work_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append each correction's old and new amounts to an audit table."""
+    """Append each correction's old and new amounts to an audit table.
+
+    Both streams feed one query, and a pair is written by the batch that brings the later of its
+    two rows. So either stream may run ahead, and a late row still finds its partners.
+    """
     job = StreamJob(spark, source_dir, work_dir, pace)
-    table = ParquetTable(spark, job.uri("correction_matches"), MATCH)
-    streams = [job.read(source, watermarked=True) for source in (TRANSACTIONS, CORRECTIONS)]
-    # Spark would infer that the join keys are not null, but only in batches where both streams
-    # have rows. Restarted on any other batch, it would refuse the saved state's schema.
-    with default_settings(spark, {"spark.sql.constraintPropagation.enabled": "false"}):
-        job.start("correction_matches", match_corrections(*streams), append_to(table))
+    deliveries = History(spark, job.uri("seen_deliveries"), DELIVERY, "loaded_at")
+    corrections = History(spark, job.uri("seen_corrections"), CORRECTION, "corrected_at")
+    matches = ParquetTable(spark, job.uri("correction_matches"), MATCH)
+
+    def match_batch(batch: DataFrame, batch_id: int) -> None:
+        loaded_at, corrected_at, limit = F.col("loaded_at"), F.col("corrected_at"), hours(MATCH_HOURS)
+        is_delivery = F.col("correction_id").isNull()
+        delivered = deliveries.append(batch.where(is_delivery), batch_id)
+        made = corrections.append_unseen(batch.where(~is_delivery), batch_id, "correction_id")
+        delivered_before = deliveries.earlier(batch_id, made, corrected_at - limit, corrected_at)
+        made_before = corrections.earlier(batch_id, delivered, loaded_at, loaded_at + limit)
+        pairs = match_corrections(delivered.union(delivered_before), made)
+        pairs = pairs.union(match_corrections(delivered, made_before))
+        matches.append_once(pairs, batch_load(batch_id))
+
+    arriving = job.read(TRANSACTIONS).select(DELIVERY.names)
+    correcting = job.read(CORRECTIONS).select(CORRECTION.names)
+    both = arriving.unionByName(correcting, allowMissingColumns=True)
+    job.start("correction_matches", both, match_batch)
     job.finish()
-    return table.read()
+    return matches.read()

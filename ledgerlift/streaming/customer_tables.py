@@ -21,9 +21,10 @@ from ledgerlift.operators.feeds import (
 )
 from ledgerlift.operators.merge import fold_into
 from ledgerlift.operators.skew import join_dimension
-from ledgerlift.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, TRANSACTION, declare
+from ledgerlift.schemas import DOUBLE, LONG, PAYMENT, TEXT, TIMESTAMP, TRANSACTION, declare
 from ledgerlift.sources.files import CUSTOMER_CHANGES, CUSTOMERS, TRANSACTIONS
-from ledgerlift.sources.tables import ParquetTable, PartitionedTable, Partitioning
+from ledgerlift.sources.partitions import Partitioning
+from ledgerlift.sources.tables import ParquetTable, PartitionedTable
 from ledgerlift.streaming.runner import Pace, StreamJob, batch_load
 
 DEFAULT_BUCKETS = 16
@@ -47,9 +48,9 @@ LIVE_ENRICHED = declare(
 _SNAPSHOT_CHANGE_ID = 2**63 - 1
 
 
-def add_to_totals(table: PartitionedTable, transactions: DataFrame, batch_id: int) -> None:
+def add_to_totals(table: PartitionedTable, bought: DataFrame, batch_id: int) -> None:
     """Add a batch's purchases. Each row remembers its last batch, so a replay adds nothing."""
-    single_purchases = purchases(transactions).selectExpr(
+    single_purchases = bought.selectExpr(
         "customer_id",
         "1L AS purchase_count",
         "amount AS total_amount",
@@ -94,7 +95,8 @@ def stream_customer_totals(
     """Keep each customer's lifetime purchase totals current as transactions arrive."""
     job = StreamJob(spark, source_dir, work_dir, pace)
     table = _bucketed(job, "customer_totals", declare(TOTALS, last_batch=LONG), buckets)
-    job.start("customer_totals", job.read(TRANSACTIONS), partial(add_to_totals, table))
+    bought = purchases(job.read(TRANSACTIONS)).select(PAYMENT.names)
+    job.start("customer_totals", bought, partial(add_to_totals, table))
     job.finish()
     return table.read().select(TOTALS.names)
 

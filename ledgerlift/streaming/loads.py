@@ -3,16 +3,15 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlift.functions.dates import DEFAULT_BATCH_DATE, parse_batch_date
-from ledgerlift.operators.enrich import extract_and_enrich
+from ledgerlift.operators.enrich import enrich
+from ledgerlift.operators.extract import extract_customers, extract_transactions
 from ledgerlift.operators.quality import RecordCounts, record_metrics
-from ledgerlift.operators.skew import fits_broadcast
 from ledgerlift.plans.batch_load import target_table
-from ledgerlift.schemas import TRANSACTION
+from ledgerlift.schemas import PAYMENT, TRANSACTION
 from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS
-from ledgerlift.sources.tables import ParquetTable
+from ledgerlift.streaming.history import History
 from ledgerlift.streaming.runner import Pace, StreamJob, batch_load
 
 log = logging.getLogger(__name__)
@@ -28,32 +27,20 @@ def stream_enrich_load(
     """Enrich arriving transactions and append each exactly once, logging counts per batch."""
     day = parse_batch_date(batch_date)
     job = StreamJob(spark, source_dir, work_dir, pace)
-    target, customers = target_table(spark, job.work_dir), CUSTOMERS.read(spark, source_dir)
+    target = target_table(spark, job.work_dir)
+    customers = extract_customers(CUSTOMERS.read(spark, source_dir))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = extract_and_enrich(batch, customers, day)
+        rows = enrich(batch, customers, batch_date=day)
         written = target.append_once(rows, batch_load(batch_id), **record_metrics())
         log.info("batch %d: %s", batch_id, RecordCounts(**written))
 
-    job.start("enrich_load", job.read(TRANSACTIONS), load_batch)
+    arriving = extract_transactions(job.read(TRANSACTIONS), day).select(PAYMENT.names)
+    job.start("enrich_load", arriving, load_batch)
     job.finish()
     return target.read()
 
 
-def first_deliveries(batch: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The distinct rows of `batch` that are not in `delivered`; nulls and NaNs count as equal.
-
-    Only history within the batch's range of ids is read, and only history with one of its very
-    ids is shuffled whenever those are few enough to broadcast.
-    """
-    low, high = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    nearby = delivered.where(F.col("transaction_id").between(low, high))
-    ids = batch.select("transaction_id").distinct()
-    if fits_broadcast(ids):
-        nearby = nearby.join(F.broadcast(ids), "transaction_id", "left_semi")
-    return batch.distinct().subtract(nearby.select(batch.columns))
-
-
 def stream_deduplicate(
     spark: SparkSession, source_dir: str, work_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -63,13 +50,11 @@ def stream_deduplicate(
     itself is the memory instead.
     """
     job = StreamJob(spark, source_dir, work_dir, pace)
-    table = ParquetTable(spark, job.uri("first_deliveries"), TRANSACTION)
+    table = History(spark, job.uri("first_deliveries"), TRANSACTION, "transaction_date")
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        earlier = table.partitions() - {batch_load(batch_id)}
-        fresh = first_deliveries(batch, table.read(earlier)) if earlier else batch.distinct()
-        table.append_once(fresh, batch_load(batch_id))
+        table.append_unseen(batch, batch_id, "transaction_id")
 
     job.start("deduplicate", job.read(TRANSACTIONS).select(TRANSACTION.names), append_new)
     job.finish()
-    return table.read()
+    return table.read().select(TRANSACTION.names)

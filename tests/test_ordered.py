@@ -20,17 +20,18 @@ def timeline(spark, time, rows=3000, hot_key="7"):
     )
 
 
+@pytest.mark.parametrize("order", [["t"], ["period", "t"]])
 @pytest.mark.parametrize("hot_key", ["7", "NULL", "id"])
 @pytest.mark.parametrize("time", ["hash(id)", "nullif(id % 11, 4)", "IF(id % 2 = 0, 50, id % 100)"])
-def test_running_sums_equal_plain_windows(spark, time, hot_key):
+def test_running_sums_equal_plain_windows(spark, time, hot_key, order):
     rows = timeline(spark, time, hot_key=hot_key).withColumn("period", F.expr("floor(t / 4)"))
     value, by_key = F.col("v"), Window.partitionBy("k")
-    sliced = OrderedSlices(rows, ["k"], ["period", "t"]).running(
+    sliced = OrderedSlices(rows, ["k"], order).running(
         rows,
         up_to=Running.sum(value),
         onward=Running.max(value, Reach.ONWARD),
         whole=Running.count(value, Reach.WHOLE),
-        in_period=Running.sum(value, Reach.ONWARD, per_period=True),
+        in_period=Running.sum(value, Reach.ONWARD).per("period"),
     )
     plain = rows.select(
         "*",

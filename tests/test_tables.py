@@ -10,10 +10,11 @@ from ledgerlift import Journal, ParquetTable
 from ledgerlift.errors import InvalidArgument, LoadError, SchemaMismatch
 from ledgerlift.operators.merge import MergeCounts, merge_into
 from ledgerlift.schemas import LONG, TIMESTAMP, declare
+from ledgerlift.sources.partitions import Partitioning
 from ledgerlift.sources.scratch import ScratchCopy, shared_folder
 from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.storage import Location
-from ledgerlift.sources.tables import PartitionedTable, Partitioning
+from ledgerlift.sources.tables import PartitionedTable
 from tests.comparison import assert_same_rows
 from tests.faults import data_files, failing_midway, stopping_at, stops
 from tests.odd_tables import at
