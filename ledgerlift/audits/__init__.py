@@ -1,6 +1,7 @@
 """Jobs that check the source data and what the load makes of it."""
 
 from ledgerlift.audits.arrivals import late_arrival_report, load_volume_anomalies
+from ledgerlift.audits.drift import amount_drift
 from ledgerlift.audits.join_losses import (
     duplicate_customer_fanout,
     load_row_accounting,
@@ -8,10 +9,12 @@ from ledgerlift.audits.join_losses import (
 )
 from ledgerlift.audits.profile import source_column_profile
 from ledgerlift.audits.reconciliation import diff_between_runs, reconcile_daily_totals
+from ledgerlift.audits.redeliveries import redelivered_transactions
 from ledgerlift.audits.sampling import stratified_audit_sample
 from ledgerlift.audits.suspicious import amount_outliers, double_charge_suspects
 
 __all__ = [
+    "amount_drift",
     "amount_outliers",
     "diff_between_runs",
     "double_charge_suspects",
@@ -20,6 +23,7 @@ __all__ = [
     "load_row_accounting",
     "load_volume_anomalies",
     "reconcile_daily_totals",
+    "redelivered_transactions",
     "source_column_profile",
     "stratified_audit_sample",
     "unmatched_customer_ids",

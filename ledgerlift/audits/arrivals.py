@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.dates import day_of, days_from, month_of
 from ledgerlift.sources.files import TRANSACTIONS
+from ledgerlift.sources.scratch import materialize
 
 
 def arrival_delays(transactions: DataFrame) -> DataFrame:
@@ -24,8 +25,11 @@ def volume_verdicts(
     transactions: DataFrame, baseline_days: int = 28, factor: float = 2.0
 ) -> DataFrame:
     """Every arrival day, empty ones too, judged against the median of the days before it."""
-    daily = transactions.groupBy(day_of("loaded_at").alias("load_day")).agg(
-        F.count("*").alias("row_count"), F.count_if(F.col("amount").isNull()).alias("invalid_count")
+    daily = materialize(
+        transactions.groupBy(day_of("loaded_at").alias("load_day")).agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("amount").isNull()).alias("invalid_count"),
+        )
     )
     calendar = daily.selectExpr("explode(sequence(min(load_day), max(load_day))) AS load_day")
     days = calendar.join(daily, "load_day", "left").fillna(0)

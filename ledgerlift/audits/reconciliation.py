@@ -93,7 +93,7 @@ def reconcile_daily_totals(
     If the work folder has no target yet, one is loaded as of `loaded_as_of`.
     """
     target = target_table(spark, work_folder(spark, work_dir))
-    if not target.partitions():
+    if not target.exists():
         load(FolderSource.at(spark, source_dir, loaded_as_of), target, batch_date, OVERWRITE)
     sources = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS)
     return reconcile_days(target.read(), *sources, batch_date)

@@ -45,7 +45,7 @@ def upsert_customers(
     """
     uri = join(work_folder(spark, work_dir), "current_customers")
     table = ParquetTable(spark, uri, CURRENT_CUSTOMER)
-    if not table.partitions():
+    if not table.exists():
         base = latest_customer_records(CUSTOMERS.read(spark, source_dir))
         table.write(base.withColumn("outcome", F.lit("kept")), OVERWRITE)
     table.rewrite_all(apply_changes(table.read(), CUSTOMER_CHANGES.read(spark, source_dir)))

@@ -21,5 +21,9 @@ class CountMismatch(LoadError):
     """Rows were lost or doubled between two points of a job."""
 
 
+class QualityFailure(LoadError):
+    """A batch broke a quality rule more often than is tolerated, and was not published."""
+
+
 class WarehouseError(LoadError):
     """A warehouse read or write failed. The message is free of credentials."""

@@ -79,9 +79,12 @@ def hour_of(name: str) -> Column:
 
 
 def on_days(name: str, days: list[str]) -> Column:
-    """Whether a timestamp or date falls on one of some days, given as ISO text."""
+    """Whether a timestamp or date falls on one of some days, given as ISO text.
+
+    The lower bound adds nothing to the list, but unlike the list it lets a scan skip old files.
+    """
     listed = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"DATE({name}) IN ({listed})")
+    return F.expr(f"{name} >= array_min(array({listed})) AND DATE({name}) IN ({listed})")
 
 
 def days_from(first: Column, count: int) -> Column:

@@ -7,15 +7,18 @@ from pyspark.sql.types import AtomicType
 
 
 def salt(rows: DataFrame, ways: Column | int) -> Column:
-    """A number below `ways` that spreads `rows` evenly, whatever their key.
+    """A number below `ways` that spreads `rows` evenly, whatever their key."""
+    return F.pmod(row_hash(rows), F.lit(ways)).cast("int")
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of a row's values and, to part exact copies, its partition and place in its file.
 
-    It hashes a row's values and, to part exact copies, its partition and its place in its file.
     None of these depends on the order in which rows pass. So a task that is run again after an
     executor is lost sends every row where it sent it before, which `rand()` would not.
     """
     values = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    hashed = F.xxhash64(*values, F.spark_partition_id(), place_in_file(rows))
-    return F.pmod(hashed, F.lit(ways)).cast("int")
+    return F.xxhash64(*values, F.spark_partition_id(), place_in_file(rows))
 
 
 def place_in_file(rows: DataFrame) -> Column:

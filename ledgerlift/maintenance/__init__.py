@@ -3,6 +3,7 @@
 from ledgerlift.maintenance.corrections import merge_transaction_corrections
 from ledgerlift.maintenance.erasure import erase_deleted_customers
 from ledgerlift.maintenance.holding import late_customer_replay
+from ledgerlift.maintenance.repair import repair_stale_days
 from ledgerlift.maintenance.summary import incremental_summary_refresh
 
 __all__ = [
@@ -10,4 +11,5 @@ __all__ = [
     "incremental_summary_refresh",
     "late_customer_replay",
     "merge_transaction_corrections",
+    "repair_stale_days",
 ]

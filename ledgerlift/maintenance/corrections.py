@@ -39,9 +39,13 @@ def merge_corrections(table: PartitionedTable, corrections: DataFrame) -> MergeC
 def merge_transaction_corrections(
     spark: SparkSession, source_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the transactions, merge the corrections into them and return the merged table."""
+    """Merge the corrections into the stored transactions and return the merged table.
+
+    The first run in a work folder starts the table from the source's transactions.
+    """
     table = transaction_table(spark, work_folder(spark, work_dir))
-    original = TRANSACTIONS.read(spark, source_dir).withColumn("corrected", F.lit(False))
-    table.write(original, OVERWRITE)
+    if not table.exists():
+        original = TRANSACTIONS.read(spark, source_dir).withColumn("corrected", F.lit(False))
+        table.write(original, OVERWRITE)
     merge_corrections(table, CORRECTIONS.read(spark, source_dir))
     return table.read()

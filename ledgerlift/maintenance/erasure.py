@@ -37,11 +37,15 @@ def erase_deleted_customers(
     work_dir: str | None = None,
     batch_date: str = DEFAULT_BATCH_DATE,
 ) -> DataFrame:
-    """Load a target, erase the deleted customers from it and return what remains."""
+    """Erase the deleted customers from the monthly target and return what remains.
+
+    The first run in a work folder loads that target from `batch_date` on.
+    """
     uri = join(work_folder(spark, work_dir), "monthly_transactions")
-    target = PartitionedTable(spark, uri, ENRICHED_WITH_ID, Partitioning.by_month("transaction_date"))
-    transactions, customers = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS)
-    rows = extract_and_enrich(transactions, customers, batch_date, keep=["transaction_id"])
-    target.write(rows, OVERWRITE)
+    by_month = Partitioning.by_month("transaction_date")
+    target = PartitionedTable(spark, uri, ENRICHED_WITH_ID, by_month)
+    if not target.exists():
+        sources = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS)
+        target.write(extract_and_enrich(*sources, batch_date, keep=["transaction_id"]), OVERWRITE)
     erase_customers(target, CUSTOMER_CHANGES.read(spark, source_dir))
     return target.read()

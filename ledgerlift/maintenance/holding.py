@@ -30,7 +30,7 @@ class HoldingArea:
         batch = extract_transactions(transactions, self.batch_date).select(TRANSACTION.names)
         waiting = batch.where(F.col("customer_id").isNotNull())
         waiting = without_keys(waiting, customers, "customer_id")
-        if self.target.partitions():
+        if self.target.exists():
             released = self.target.read().select(TRANSACTION.names)
             waiting = waiting.select(TRANSACTION.names).exceptAll(released)
         self.held.write(waiting, OVERWRITE)
@@ -41,12 +41,11 @@ class HoldingArea:
         Replays are numbered by the rewrites of the holding table. One that stops between its two
         writes is repeated under the same number, which replaces its rows in the target.
         """
-        arrived = ScratchCopy(extract_customers(last_changes(changes).where(~is_delete())))
-        held = self.held.read()
-        released = enrich(held, arrived.rows, batch_date=self.batch_date, keep=["transaction_id"])
-        self.target.append_once(released, f"replay-{self.held.rewrite_count() + 1}")
-        self.held.rewrite_all(without_keys(held, arrived.rows, "customer_id"))
-        arrived.discard()
+        held, name = self.held.read(), f"replay-{self.held.rewrite_count() + 1}"
+        with ScratchCopy(extract_customers(last_changes(changes).where(~is_delete()))) as known:
+            released = enrich(held, known.rows, batch_date=self.batch_date, keep=["transaction_id"])
+            self.target.append_once(released, name)
+            self.held.rewrite_all(without_keys(held, known.rows, "customer_id"))
 
 
 def late_customer_replay(

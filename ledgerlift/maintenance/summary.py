@@ -58,10 +58,14 @@ def refresh_summary(
 def incremental_summary_refresh(
     spark: SparkSession, source_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the daily revenue summary, refresh the days that corrections touch and return it."""
+    """Refresh the days of the stored revenue summary that corrections touch, and return it.
+
+    The first run in a work folder builds the summary from the uncorrected transactions.
+    """
     summary = ParquetTable(spark, join(work_folder(spark, work_dir), "daily_revenue"), SUMMARY)
     transactions = TRANSACTIONS.read(spark, source_dir)
     categories = CATEGORIES.read(spark, source_dir)
-    summary.write(daily_revenue(transactions, categories), OVERWRITE)
+    if not summary.exists():
+        summary.write(daily_revenue(transactions, categories), OVERWRITE)
     refresh_summary(summary, transactions, CORRECTIONS.read(spark, source_dir), categories)
     return summary.read()

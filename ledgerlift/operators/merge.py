@@ -34,15 +34,17 @@ def merge_into(
     stored = table.read()
     flagged = changes.withColumn("_delete", delete)
     flagged = stored.where("false").unionByName(flagged, allowMissingColumns=True)
+    flagged = flagged.select(*table.schema.names, "_delete")
     is_new = ~F.col("_delete")
-    saved = ScratchCopy(flagged.select(*table.schema.names, "_delete"), new_rows=F.count_if(is_new))
-    changed_keys, new_rows = saved.rows.select(key, "_delete"), saved.rows.where(is_new)
-
-    found = _summarise(join_dimension(stored, changed_keys, key), new_rows, key, table)
-    if found.touched:
-        kept = join_dimension(table.read(found.touched), changed_keys.select(key), key, "left_anti")
-        table.rewrite(kept.unionByName(new_rows.drop("_delete")), found.touched)
-    saved.discard()
+
+    with ScratchCopy(flagged, new_rows=F.count_if(is_new)) as saved:
+        new_rows = saved.rows.where(is_new).drop("_delete")
+        old_rows = join_dimension(stored, saved.rows.select(key, "_delete"), key)
+        found = _summarise(old_rows, new_rows, key, table)
+        if found.touched:
+            touched_rows = table.read(found.touched)
+            kept = join_dimension(touched_rows, saved.rows.select(key), key, "left_anti")
+            table.rewrite(kept.unionByName(new_rows), found.touched)
     inserted = saved.metrics["new_rows"] - found.updated
     return MergeCounts(inserted, found.updated, found.deleted, found.deleted_rows)
 
@@ -56,14 +58,13 @@ def fold_into(
 
     For tables partitioned by their key, where a row never moves. `updates` is computed once.
     """
-    if not table.partitions():
+    if not table.exists():
         table.write(combine(table.read(), updates), OVERWRITE)
         return
-    saved = ScratchCopy(updates, touched=labels_of(table.partitioning.value))
-    touched = saved.metrics["touched"]
-    if touched:
-        table.rewrite(combine(table.read(touched), saved.rows), touched)
-    saved.discard()
+    with ScratchCopy(updates, touched=labels_of(table.partitioning.value)) as saved:
+        touched = saved.metrics["touched"]
+        if touched:
+            table.rewrite(combine(table.read(touched), saved.rows), touched)
 
 
 def upsert_into(table: PartitionedTable, rows: DataFrame, keys: list[str]) -> None:
@@ -73,7 +74,7 @@ def upsert_into(table: PartitionedTable, rows: DataFrame, keys: list[str]) -> No
 
 def _summarise(old_rows: DataFrame, new_rows: DataFrame, key: str, table: PartitionedTable) -> Row:
     """What happens to the stored rows of changed keys, and the partitions that lose or gain one."""
-    rows = old_rows.unionByName(new_rows.drop("_delete"), allowMissingColumns=True)
+    rows = old_rows.unionByName(new_rows, allowMissingColumns=True)
     deleted = F.col("_delete")
     return rows.agg(
         F.count_distinct(F.when(~deleted, F.col(key))).alias("updated"),

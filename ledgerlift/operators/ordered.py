@@ -10,12 +10,14 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from enum import Flag
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.salts import place_in_file, salt
-from ledgerlift.operators.sizing import attach, pinned, work_shares
+from ledgerlift.operators.sizing import work_shares
 
 _SAMPLE_ROWS_PER_SLICE = 32
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -81,13 +83,15 @@ class OrderedSlices:
     def __init__(self, like: DataFrame, keys: list[str], order: list[str]):
         self.keys, self.order = keys, order
         self._position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-        self._cuts = pinned(self._choose_cuts(like))
-        sizes = self._cuts.select(F.size("_cuts")).collect()
-        self._most_cuts = max((size for (size,) in sizes), default=None)
+        # Held as a constant, so that every part of a plan and every retry sees the same points.
+        chosen = self._choose_cuts(like)
+        points = chosen.toArrow()
+        self._cuts = like.sparkSession.createDataFrame(points, chosen.schema)
+        self._most_cuts = max(map(len, points["_cuts"]), default=0)
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates. The hot keys' rows are read a second time, for their totals."""
-        if self._most_cuts is None:
+        if not self._most_cuts:
             return rows.withColumns(
                 {name: self._windowed(run, run.value) for name, run in columns.items()}
             )
@@ -105,7 +109,7 @@ class OrderedSlices:
             }
         )
         carried = self._carried(sliced.where("_hot"), piece, columns)
-        return attach(local, carried, piece).select(
+        return _attach(local, carried, piece).select(
             *rows.columns,
             *[
                 run.merge(F.col(f"_carried_{name}"), F.col(name)).alias(name)
@@ -133,7 +137,7 @@ class OrderedSlices:
 
         Null comes before every position and is a cut point of its own, number -1.
         """
-        cut = attach(rows, self._cuts, self.keys)
+        cut = _attach(rows, self._cuts, self.keys)
         cut = cut.withColumns({"_position": self._position, "_below": F.lit(0)})
         # A binary search, unrolled into one projection per step so that it stays generated code.
         for power in reversed(range(self._most_cuts.bit_length())):
@@ -215,3 +219,11 @@ def lower_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 def _on_cut() -> Column:
     return F.col("_slice").bitwiseAND(1) == 1
+
+
+def _attach(rows: DataFrame, per_slice: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the columns of a table bounded by `work_shares`, without a shuffle. Null keys match."""
+    aliases = {key: f"_key_{key}" for key in keys}
+    same = reduce(and_, [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()])
+    bounded = F.broadcast(per_slice.withColumnsRenamed(aliases))
+    return rows.join(bounded, same, "left").drop(*aliases.values())

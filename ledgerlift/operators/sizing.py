@@ -1,26 +1,21 @@
-"""How large data is next to the cluster, and handling the small tables that steer its spread."""
-
-from functools import reduce
-from operator import and_
+"""How large data is next to the cluster that works on it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _SHARES_PER_TASK = 16
 _MAX_SHARES = 50_000
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# Estimates count compressed bytes. Unpacked into a hash table, they grow some twenty times.
+_HASHABLE_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def work_shares(spark: SparkSession) -> int:
     """Into how many even shares work is cut: enough per shuffle task for them to pack well.
 
-    A key is hot if it holds more than one share. This number therefore bounds every table of
+    A key is hot if it holds more than one share. This number therefore bounds every list of
     hot keys or cut points in the library, whatever the size of the data.
     """
-    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    tasks = max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return min(_SHARES_PER_TASK * tasks, _MAX_SHARES)
 
 
@@ -29,23 +24,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_in_memory(rows: DataFrame, pieces: int = 1) -> bool:
-    """Whether each of `pieces` even parts is within `spark.sql.autoBroadcastJoinThreshold`."""
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= pieces * settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def pinned(bounded: DataFrame) -> DataFrame:
-    """A result whose size does not depend on that of the data, as a constant.
-
-    Every part of a plan, and every retry of a task, then sees the very same rows.
-    """
-    return bounded.sparkSession.createDataFrame(bounded.toArrow(), bounded.schema)
+def can_hash(rows: DataFrame) -> bool:
+    """Whether each shuffle task can hold an even part of `rows` in memory."""
+    tasks = _shuffle_partitions(rows.sparkSession)
+    return estimated_bytes(rows) <= tasks * _HASHABLE_BYTES_PER_TASK
 
 
-def attach(rows: DataFrame, bounded: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Add the columns of a table bounded by `work_shares`, without a shuffle. Null keys match."""
-    aliases = {key: f"_key_{key}" for key in keys}
-    same = reduce(and_, [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()])
-    small = F.broadcast(bounded.withColumnsRenamed(aliases))
-    return rows.join(small, same, how).drop(*aliases.values())
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

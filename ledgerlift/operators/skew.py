@@ -1,40 +1,19 @@
 """Joins that stay balanced when a few keys hold a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerlift.errors import InvalidArgument
 from ledgerlift.functions.salts import salt
-from ledgerlift.operators.sizing import (
-    attach,
-    estimated_bytes,
-    fits_in_memory,
-    pinned,
-    shuffle_partitions,
-    work_shares,
-)
+from ledgerlift.operators.hot_keys import find_hot_keys
+from ledgerlift.operators.sizing import can_broadcast, can_hash
 
 DEFAULT_WAYS = 10
 
-_PROFILE_BYTES_PER_SHARE = 4 * 1024
-_MIN_PROFILE_FRACTION = 0.001
 _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def hot_keys(rows: DataFrame, key: str, one_in: int) -> DataFrame:
-    """The at most `one_in` values of `key`, null included, that hold 1/`one_in` of the rows.
-
-    Columns: the key, `row_count` and `total_rows`. The input is scanned once, here and now.
-    """
-    counts = rows.rollup(key).agg(F.count("*").alias("row_count"), F.grouping(key).alias("_total"))
-    # No more than `one_in` keys can each hold that much, and the total outranks them all.
-    largest = pinned(counts.orderBy(F.desc("row_count")).limit(one_in + 1))
-    total = max((row.row_count for row in largest.where("_total = 1").collect()), default=0)
-    return largest.where(f"_total = 0 AND row_count * {one_in:d} >= {total}").selectExpr(
-        key, "row_count", f"{total}L AS total_rows"
-    )
-
-
 def join_dimension(
     facts: DataFrame,
     dimension: DataFrame,
@@ -44,7 +23,7 @@ def join_dimension(
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed facts to a dimension: by broadcast if its size allows, else by `salted_join`."""
-    if fits_in_memory(dimension):
+    if can_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     return salted_join(facts, dimension, key, how, like=like)
 
@@ -73,57 +52,49 @@ def salted_join(
     A hot key's facts are dealt at least `ways` ways, more in proportion to its weight, and only
     its dimension rows are copied to each. An inner join does the same for keys that are hot in
     the dimension; the other joins are lookups and expect none. Neither side has to fit on one
-    machine.
+    machine, and nothing is broadcast.
 
-    Finding hot keys takes one scan. If `facts` is a stream or costly to compute, pass as `like`
-    a cheap DataFrame whose keys are distributed alike.
+    Finding hot keys takes one scan of the keys. If `facts` is a stream or costly to compute, pass
+    as `like` a cheap DataFrame whose keys are distributed alike.
     """
     if how not in _SALTABLE_JOINS:
         raise InvalidArgument(f"a {how} join would repeat the copied rows; use {_SALTABLE_JOINS}")
     if ways < 1:
         raise InvalidArgument(f"ways must be at least 1, got {ways}")
     has_key = F.col(key).isNotNull()
-    profile = facts if like is None else like
+    like = facts if like is None else like
     dimension = dimension.where(has_key)
     if how in ("inner", "left_semi"):
-        facts, profile = facts.where(has_key), profile.where(has_key)
+        facts, like = facts.where(has_key), like.where(has_key)
     # Where each task can hash its part of the dimension, the facts need no sorting.
-    can_hash = fits_in_memory(dimension, pieces=shuffle_partitions(dimension.sparkSession))
+    by_hash_join = can_hash(dimension)
 
-    hot_in_facts = _ways_per_hot_key(profile, key, ways)
-    hot_in_dimension = _ways_per_hot_key(dimension, key, 2) if how == "inner" else None
+    sides = [like, dimension if how == "inner" else dimension.where("false")]
+    hot_in_facts, hot_in_dimension = find_hot_keys(sides, _key_hash(like, dimension, key))
     salts = []
-    if hot_in_facts is not None:
-        facts, dimension = _spread(facts, dimension, key, hot_in_facts, "_fact_salt")
+    if hot_in_facts.weights:
+        facts, dimension = _spread(facts, dimension, hot_in_facts.ways(ways), "_fact_salt")
         salts.append("_fact_salt")
-    if hot_in_dimension is not None:
-        dimension, facts = _spread(dimension, facts, key, hot_in_dimension, "_dimension_salt")
+    if hot_in_dimension.weights:
+        dimension, facts = _spread(dimension, facts, hot_in_dimension.ways(2), "_dimension_salt")
         salts.append("_dimension_salt")
-    if can_hash:
+    if by_hash_join:
         dimension = dimension.hint("shuffle_hash")
     return facts.join(dimension, [key, *salts], how).drop(*salts)
 
 
-def _ways_per_hot_key(rows: DataFrame, key: str, least_ways: int) -> DataFrame | None:
-    """Hot keys with their `_ways`, if any. The sample steers where rows go, never which rows."""
-    keys = rows.select(key)
-    shares = work_shares(rows.sparkSession)
-    wanted = shares * _PROFILE_BYTES_PER_SHARE / max(estimated_bytes(keys), 1)
-    sample = keys.sample(min(1.0, max(wanted, _MIN_PROFILE_FRACTION)), seed=0)
-    hot = hot_keys(sample, key, shares).where("row_count > 1")
-    by_weight = f"INT(ceil({shares} * row_count / total_rows))"
-    spread = hot.selectExpr(key, f"greatest({by_weight}, {least_ways:d}) AS _ways")
-    return None if spread.isEmpty() else spread
+def _key_hash(left: DataFrame, right: DataFrame, key: str) -> str:
+    """SQL that gives the same hash on both sides for any two keys that the join finds equal."""
+    common_type = left.select(key).union(right.select(key)).schema[0].dataType
+    if isinstance(common_type, StringType) and not common_type.isUTF8BinaryCollation():
+        raise InvalidArgument(f"{key} is collated, so equal keys need not hash alike")
+    return f"xxhash64(CAST(`{key}` AS {common_type.simpleString()}))"
 
 
 def _spread(
-    dealt: DataFrame, copied: DataFrame, key: str, hot: DataFrame, salt_name: str
+    dealt: DataFrame, copied: DataFrame, ways: Column, salt_name: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each hot row of `dealt` one salt value and each hot row of `copied` all of them."""
-    ways = F.col("_ways")
-    one = F.when(ways.isNull(), 0).otherwise(salt(dealt, ways))
-    every = F.explode(F.sequence(F.lit(0), F.coalesce(ways, F.lit(1)) - 1))
-    return (
-        attach(dealt, hot, [key]).withColumn(salt_name, one).drop("_ways"),
-        attach(copied, hot, [key]).withColumn(salt_name, every).drop("_ways"),
-    )
+    """Give each row of `dealt` one of its key's salt values and each row of `copied` all."""
+    one = F.when(ways > 1, salt(dealt, ways)).otherwise(0)
+    every = F.explode(F.sequence(F.lit(0), ways - 1))
+    return dealt.withColumn(salt_name, one), copied.withColumn(salt_name, every)

@@ -2,6 +2,7 @@
 
 from ledgerlift.plans.balancing import (
     balanced_file_layout,
+    clustered_customer_export,
     hot_customer_keys,
     salt_customer_keys,
     skew_safe_customer_join,
@@ -17,6 +18,7 @@ from ledgerlift.plans.bookmarked import bookmark_incremental_load
 from ledgerlift.plans.daily_reload import daily_partition_reload
 from ledgerlift.plans.deduplicated import deduplicated_load
 from ledgerlift.plans.dry_run import batch_request_dry_run
+from ledgerlift.plans.gated import quality_gated_load
 from ledgerlift.plans.landed_files import landed_file_ingest
 from ledgerlift.plans.mapped_sources import enrich_integer_keyed_orders
 from ledgerlift.plans.quarantine import quarantine_load
@@ -37,6 +39,7 @@ __all__ = [
     "batch_run_report",
     "bookmark_incremental_load",
     "category_lookup",
+    "clustered_customer_export",
     "daily_partition_reload",
     "deduplicated_load",
     "enrich_integer_keyed_orders",
@@ -45,6 +48,7 @@ __all__ = [
     "hot_customer_keys",
     "incremental_extract",
     "landed_file_ingest",
+    "quality_gated_load",
     "quality_metrics",
     "quarantine_load",
     "salt_customer_keys",

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.salts import salt
 from ledgerlift.operators.extract import customer_standing, extract_customers
-from ledgerlift.operators.skew import DEFAULT_WAYS, hot_keys, salted_join, with_keys
+from ledgerlift.operators.skew import DEFAULT_WAYS, salted_join
 from ledgerlift.schemas import TRANSACTION
-from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS
+from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS, read_tables
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.sinks import OVERWRITE, ParquetFolder
 from ledgerlift.sources.storage import join
@@ -15,18 +15,17 @@ from ledgerlift.sources.storage import join
 
 def hot_customer_keys(spark: SparkSession, source_dir: str, one_in: int = 100) -> DataFrame:
     """Ids that hold at least one in `one_in` transactions, and the joined rows each will give."""
-    hot = hot_keys(TRANSACTIONS.read(spark, source_dir), "customer_id", one_in).dropna()
-    records = with_keys(CUSTOMERS.read(spark, source_dir), hot, "customer_id")
+    transactions, customers = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS)
+    total_rows = transactions.count()
     return (
-        hot.join(customer_standing(records), "customer_id", "left")
+        transactions.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("row_count"))
+        .where(F.col("row_count") * one_in >= total_rows)
+        .withColumn("row_share", F.col("row_count") / total_rows)
+        .join(customer_standing(customers), "customer_id", "left")
         .fillna(0, "active_rows")
-        .selectExpr(
-            "customer_id",
-            "row_count",
-            "row_count / total_rows AS row_share",
-            "active_rows",
-            "row_count * active_rows AS joined_rows",
-        )
+        .withColumn("joined_rows", F.col("row_count") * F.col("active_rows"))
     )
 
 
@@ -58,6 +57,18 @@ def balanced_file_layout(
     uri = join(work_folder(spark, work_dir), "balanced_transactions")
     folder = ParquetFolder(spark, uri, TRANSACTION, file_count)
     folder.write(TRANSACTIONS.read(spark, source_dir), OVERWRITE)
-    names = F.lit(folder.file_names()).cast("array<string>")
-    number = F.array_position(names, F.col("_metadata.file_name")).cast("int")
-    return folder.read().withColumn("file_number", number)
+    return folder.read_numbered()
+
+
+def clustered_customer_export(
+    spark: SparkSession, source_dir: str, work_dir: str | None = None, file_count: int = 16
+) -> DataFrame:
+    """Export the transactions sorted by customer and date; return rows and their file.
+
+    A reader who wants one customer opens only the files of that range. Files are about equally
+    full all the same, since a hot customer's rows continue over several of them.
+    """
+    uri = join(work_folder(spark, work_dir), "transactions_by_customer")
+    folder = ParquetFolder(spark, uri, TRANSACTION, file_count, ["customer_id", "transaction_date"])
+    folder.write(TRANSACTIONS.read(spark, source_dir), OVERWRITE)
+    return folder.read_numbered()

@@ -24,6 +24,22 @@ def daily_table(spark: SparkSession, work_dir: str) -> PartitionedTable:
     )
 
 
+def days_since(target: PartitionedTable, batch_date: DateLike) -> list[str]:
+    """The stored days from `batch_date` on."""
+    first_day = parse_batch_date(batch_date).isoformat()
+    return [day for day in target.partitions() if day >= first_day]
+
+
+def daily_rows(
+    transactions: DataFrame, customers: DataFrame, batch_date: DateLike, run_number: int
+) -> DataFrame:
+    """The rows that a run writes to the daily target."""
+    rows = extract_and_enrich(transactions, customers, batch_date, keep=["transaction_id"])
+    return rows.withColumns(
+        {"transaction_day": day_of("transaction_date"), "run_number": F.lit(run_number)}
+    )
+
+
 def reload_days(
     target: PartitionedTable,
     transactions: DataFrame,
@@ -32,11 +48,8 @@ def reload_days(
     run_number: int,
 ) -> None:
     """Replace every day from `batch_date` on, including days that no longer have any rows."""
-    first_day = parse_batch_date(batch_date)
-    rows = extract_and_enrich(transactions, customers, first_day, keep=["transaction_id"])
-    labels = {"transaction_day": day_of("transaction_date"), "run_number": F.lit(run_number)}
-    days = [day for day in target.partitions() if day >= first_day.isoformat()]
-    target.replace_partitions(rows.withColumns(labels), days)
+    rows = daily_rows(transactions, customers, batch_date, run_number)
+    target.replace_partitions(rows, days_since(target, batch_date))
 
 
 def daily_partition_reload(
@@ -47,7 +60,7 @@ def daily_partition_reload(
     loaded_as_of: str = "2025-05-01",
     reload_from: str = "2025-04-15",
 ) -> DataFrame:
-    """Load a daily target as of an earlier time, then bring the days from `reload_from` up to date."""
+    """Load a daily target as of an earlier time, then reload the days from `reload_from` on."""
     target = daily_table(spark, work_folder(spark, work_dir))
     transactions, customers = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS)
     reload_days(target, arrived_before(transactions, loaded_as_of), customers, batch_date, 1)

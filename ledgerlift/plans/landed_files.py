@@ -74,12 +74,11 @@ class FileIngest:
         run = f"run-{len(self.files.partitions()) + 1}"
         good = F.col("outcome") == OK
         fresh = join_dimension(lines, self.files.read(), "file_name", "left_anti")
-        parsed = ScratchCopy(parse_lines(fresh), good=F.count_if(good), bad=F.count_if(~good))
-        self.typed.append_once(parsed.rows.where(good), run)
-        self.quarantine.append_once(parsed.rows.where(~good), run)
+        with ScratchCopy(parse_lines(fresh), ok=F.count_if(good), bad=F.count_if(~good)) as parsed:
+            self.typed.append_once(parsed.rows.where(good), run)
+            self.quarantine.append_once(parsed.rows.where(~good), run)
         self.files.append_once(fresh.select("file_name").distinct(), run)
-        parsed.discard()
-        log.info("ingested %(good)d lines and quarantined %(bad)d", parsed.metrics)
+        log.info("ingested %(ok)d lines and quarantined %(bad)d", parsed.metrics)
 
 
 def landed_file_ingest(

@@ -67,6 +67,10 @@ class PartitionedFolder:
             raise SchemaMismatch(f"{self.uri} holds {foreign[0]}; expected only {prefix} folders")
         return {name.removeprefix(prefix) for name in names}
 
+    def exists(self) -> bool:
+        """Whether any rows were ever stored here."""
+        return bool(self.partitions())
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the given partitions, in which case no other is even listed."""
         stored = self.partitions()

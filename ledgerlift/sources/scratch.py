@@ -31,7 +31,7 @@ class ScratchCopy:
     """Rows written once to a new shared folder, where they outlive any executor.
 
     Reading the copy starts a fresh lineage with exact size statistics. `metrics` holds the
-    values of the given aggregates, measured while writing.
+    values of the given aggregates, measured while writing. A `with` block discards it at its end.
     """
 
     def __init__(self, rows: DataFrame, **metrics: Column):
@@ -41,6 +41,12 @@ class ScratchCopy:
         self.rows = spark.read.schema(rows.schema).parquet(self.uri)
         self._own_folder = Location(spark, self.uri)
 
+    def __enter__(self) -> "ScratchCopy":
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Remove the folder that this object made."""
         self._own_folder.file_system.delete(self._own_folder.path, True)

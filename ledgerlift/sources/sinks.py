@@ -1,12 +1,15 @@
 """What every load target offers, and the simplest target: a plain Parquet folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any, Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlift.errors import InvalidArgument
+from ledgerlift.functions.salts import row_hash
 from ledgerlift.sources.storage import Location
 
 APPEND = "append"
@@ -59,22 +62,29 @@ class ParquetFolder:
     """A flat folder of snappy-compressed Parquet files, for handing data to other tools.
 
     With `file_count`, each write deals its rows evenly to that many files whatever their keys.
+    With `cluster_by`, each file holds one sorted range of those columns, so that readers who look
+    for a value can skip the other files. A value with many rows spans several files.
+
     An overwrite empties the folder first; use `ParquetTable` where a stopped run must leave
     the old rows in place.
     """
 
     def __init__(
-        self, spark: SparkSession, uri: str, schema: StructType, file_count: int | None = None
+        self,
+        spark: SparkSession,
+        uri: str,
+        schema: StructType,
+        file_count: int | None = None,
+        cluster_by: Sequence[str] = (),
     ):
         if file_count is not None and file_count < 1:
             raise InvalidArgument(f"file_count must be at least 1, got {file_count}")
-        self.spark, self.uri, self.schema, self.file_count = spark, str(uri), schema, file_count
+        self.spark, self.uri, self.schema = spark, str(uri), schema
+        self.file_count, self.cluster_by = file_count, list(cluster_by)
 
     def write(self, rows: DataFrame, mode: str = APPEND, **metrics: Column) -> dict[str, Any]:
         check_mode(mode)
-        rows = rows.select(self.schema.names)
-        if self.file_count:
-            rows = rows.repartition(self.file_count)
+        rows = self._laid_out(rows.select(self.schema.names))
         return measured(
             rows, metrics, lambda out: out.write.parquet(self.uri, mode, compression="snappy")
         )
@@ -87,6 +97,19 @@ class ParquetFolder:
     def count(self) -> int:
         return self.read().count()
 
-    def file_names(self) -> list[str]:
-        """The data files, in name order."""
-        return sorted(Location(self.spark, self.uri).names("part-*"))
+    def read_numbered(self) -> DataFrame:
+        """The rows with `file_number`: their file's position, from 1, in name order."""
+        names = sorted(Location(self.spark, self.uri).names("part-*"))
+        numbers = {"_file": names, "file_number": range(1, len(names) + 1)}
+        files = self.spark.createDataFrame(pa.table(numbers), "_file string, file_number int")
+        rows = self.read().withColumn("_file", F.col("_metadata.file_name"))
+        return rows.join(F.broadcast(files), "_file").drop("_file")
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if not self.cluster_by:
+            return rows.repartition(self.file_count) if self.file_count else rows
+        count = [self.file_count] if self.file_count else []
+        # The hash comes last in the order, so that a range can end in the midst of equal values.
+        ranges = rows.withColumn("_hash", row_hash(rows))
+        ranges = ranges.repartitionByRange(*count, *self.cluster_by, "_hash")
+        return ranges.drop("_hash").sortWithinPartitions(self.cluster_by)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlift.functions.dates import month_of
-from ledgerlift.operators.sizing import fits_in_memory
+from ledgerlift.operators.sizing import can_broadcast
 from ledgerlift.schemas import LONG, declare
 from ledgerlift.sources.partitions import PartitionedFolder, Partitioning, labels_of
 from ledgerlift.sources.sinks import OVERWRITE
@@ -42,7 +42,7 @@ class History(PartitionedFolder):
         rows = rows.select(self._columns)
         seen = self.earlier(batch_id, rows, self._time, self._time)
         keys = rows.select(key).distinct()
-        if fits_in_memory(keys):
+        if can_broadcast(keys):
             seen = seen.join(F.broadcast(keys), key, "left_semi").select(self._columns)
         return self.append(rows.distinct().subtract(seen), batch_id)
 

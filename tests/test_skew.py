@@ -53,9 +53,29 @@ def test_a_key_that_is_hot_in_the_dimension_is_spread(spark, fixed_partitions):
 
 def test_a_dimension_is_broadcast_only_within_the_threshold(spark, dimension, setting):
     facts = keyed(spark, 30000, "7")
-    assert "SortMergeJoin" not in physical_plan(join_dimension(facts, dimension, "k"))
+    small = physical_plan(join_dimension(facts, dimension, "k"))
+    assert "BroadcastHashJoin" in small and "Exchange hashpartitioning" not in small
     setting("spark.sql.autoBroadcastJoinThreshold", "100")
-    assert "SortMergeJoin" in physical_plan(join_dimension(facts, dimension, "k"))
+    large = physical_plan(join_dimension(facts, dimension, "k"))
+    assert "ShuffledHashJoin" in large and "Broadcast" not in large
+
+
+def test_a_dimension_too_large_to_hash_is_sorted_and_merged(spark):
+    huge = spark.range(10**12).toDF("k")
+    plan = physical_plan(join_dimension(keyed(spark, 3000, "7"), huge, "k", "left"))
+    assert "SortMergeJoin" in plan and "HashJoin" not in plan
+
+
+@pytest.mark.parametrize("key_type", ["int", "double", "decimal(12, 2)"])
+def test_keys_of_different_types_still_meet(spark, dimension, key_type):
+    facts = keyed(spark, 3000, "7").withColumn("k", F.col("k").cast(key_type))
+    assert_same_rows(salted_join(facts, dimension, "k"), facts.join(dimension, "k"))
+
+
+def test_keys_that_are_equal_without_hashing_alike_are_refused(spark):
+    rows = spark.range(1).selectExpr("'a' COLLATE UTF8_LCASE AS k")
+    with pytest.raises(InvalidArgument, match="collated"):
+        salted_join(rows, rows, "k")
 
 
 @pytest.mark.parametrize("how", ["right", "full"])
