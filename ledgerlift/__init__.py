@@ -3,6 +3,7 @@
 from ledgerlift.operators.enrich import enrich
 from ledgerlift.operators.quality import RecordCounts, count_records
 from ledgerlift.plans.batch_load import RunReport, load, run_batch_load
+from ledgerlift.plans.gated import QualityGate, Rule
 from ledgerlift.plans.inputs import FolderSource, StagedSource, WarehouseSource
 from ledgerlift.sources.journal import Journal
 from ledgerlift.sources.sinks import ParquetFolder
@@ -15,7 +16,9 @@ __all__ = [
     "Journal",
     "ParquetFolder",
     "ParquetTable",
+    "QualityGate",
     "RecordCounts",
+    "Rule",
     "RunReport",
     "StagedSource",
     "Warehouse",

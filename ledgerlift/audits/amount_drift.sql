@@ -1,3 +1,4 @@
+-- The population stability index of each month's amounts against the month before.
 WITH purchases AS (
     SELECT date_trunc('month', transaction_date)::DATE AS month,
            len([edge FOR edge IN [5, 10, 20, 50, 100, 200, 500, 1000] IF edge <= amount]) AS band

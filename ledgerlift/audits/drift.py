@@ -23,7 +23,7 @@ def monthly_drift(transactions: DataFrame) -> DataFrame:
     before = monthly.selectExpr(
         "add_months(transaction_month, 1) AS transaction_month", "shares AS shares_before"
     )
-    terms = F.zip_with("shares", "shares_before", lambda now, then: (now - then) * F.log(now / then))
+    terms = F.zip_with("shares", "shares_before", lambda new, old: (new - old) * F.log(new / old))
     index = F.aggregate(terms, F.lit(0.0), add)
     verdict = (
         F.when(index.isNull(), "no_baseline")

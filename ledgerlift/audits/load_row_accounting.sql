@@ -5,7 +5,8 @@ WITH matched AS (
     FROM source_transactions t
 ), classed AS (
     SELECT loaded_at::DATE AS load_day, matches,
-           CASE WHEN transaction_date IS NULL OR transaction_date < TIMESTAMP '2025-01-01' THEN 'date'
+           CASE WHEN transaction_date IS NULL
+                     OR transaction_date < TIMESTAMP '2025-01-01' THEN 'date'
                 WHEN amount IS NULL OR amount <= 0 THEN 'amount'
                 WHEN matches = 0 THEN 'customer' ELSE 'kept' END AS class
     FROM matched

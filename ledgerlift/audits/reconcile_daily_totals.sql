@@ -1,6 +1,7 @@
 -- Per day, the whole source against a target loaded as of 2025-05-01.
 WITH pairs AS (
-    SELECT t.transaction_date::DATE AS transaction_day, t.loaded_at < TIMESTAMP '2025-05-01' AS loaded,
+    SELECT t.transaction_date::DATE AS transaction_day,
+           t.loaded_at < TIMESTAMP '2025-05-01' AS loaded,
            CASE WHEN isfinite(t.amount) THEN t.amount ELSE 0 END AS amount
     FROM source_transactions t
     JOIN source_customers c ON c.customer_id = t.customer_id AND c.active

@@ -1,22 +1,25 @@
-"""The command line: `load` runs the batch job on any source and target; other jobs go by name."""
+"""Run the batch job on any source and target, extract a warehouse query, or run a job by name."""
 
 import argparse
 import inspect
 import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlift.errors import LoadError
+from ledgerlift.errors import InvalidArgument, LoadError
 from ledgerlift.functions.dates import DEFAULT_BATCH_DATE, parse_batch_date
 from ledgerlift.jobs import JOBS
 from ledgerlift.operators.categories import BUILT_IN_CATEGORIES
 from ledgerlift.plans.batch_load import TARGET_TABLE, run_batch_load, run_journal, target_table
+from ledgerlift.plans.gated import QualityGate, Rule, findings_table
 from ledgerlift.plans.inputs import FolderSource, Source, StagedSource, WarehouseSource
 from ledgerlift.schemas import PROCESSED
 from ledgerlift.sources.files import CATEGORIES, read_parquet
-from ledgerlift.sources.sinks import APPEND, OVERWRITE, Sink
+from ledgerlift.sources.sinks import APPEND, OVERWRITE, ParquetFolder, Sink
 from ledgerlift.sources.storage import Location, join
 from ledgerlift.sources.warehouse import (
     DEFAULT_PARALLELISM,
@@ -28,35 +31,33 @@ from ledgerlift.streaming.runner import Pace
 
 log = logging.getLogger("ledgerlift")
 
+Job = Callable[..., DataFrame]
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. Spark is configured by `spark-submit`."""
-    options = vars(_parser().parse_args(arguments))
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
-    command = options.pop("command")
     try:
-        parse_batch_date(options.get("batch_date"))
-        spark = SparkSession.builder.appName(options.get("job_name", command)).getOrCreate()
-        if command == "load":
-            _load(spark, argparse.Namespace(**options))
-        else:
-            _run(spark, JOBS[command], **options)
+        parse_batch_date(getattr(options, "batch_date", None))
+        name = getattr(options, "job_name", options.command)
+        options.run(SparkSession.builder.appName(name).getOrCreate(), options)
     except LoadError as error:
-        log.error("%s stopped: %s", command, error)
+        log.error("%s stopped: %s", options.command, error)
         return 1
     return 0
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.warehouse:
-        source, target = _warehouse_ends(spark, options)
-    else:
-        source, target = FolderSource.at(spark, options.source), target_table(spark, options.work_dir)
-        source.require_apart(target.uri)
+def _load(spark: SparkSession, options: Namespace) -> None:
+    ends = _warehouse_ends if options.warehouse else _parquet_ends
+    source, target = ends(spark, options)
     runs = run_journal(spark, options.work_dir)
     if options.stage:
         source = StagedSource(spark, source, join(options.work_dir, "staging"), runs)
+    if options.rules:
+        rules = [Rule(**rule) for rule in _read_json(spark, options.rules)]
+        target = QualityGate(target, findings_table(spark, options.work_dir), rules)
     categories = BUILT_IN_CATEGORIES
     if options.categories:
         categories = read_parquet(spark, options.categories, CATEGORIES.schema)
@@ -65,39 +66,88 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
-def _warehouse_ends(spark: SparkSession, options: argparse.Namespace) -> tuple[Source, Sink]:
-    settings = json.loads(Location(spark, options.warehouse).read_text())
-    if options.connector == "jdbc":
-        warehouse = JdbcWarehouse(spark, settings, options.parallelism)
-    else:
-        warehouse = Warehouse(spark, options.connector, settings)
+def _parquet_ends(spark: SparkSession, options: Namespace) -> tuple[Source, Sink]:
+    source = FolderSource.at(spark, options.source)
+    target = _output_folder(spark, options) or target_table(spark, options.work_dir)
+    source.require_apart(target.uri)
+    return source, target
+
+
+def _warehouse_ends(spark: SparkSession, options: Namespace) -> tuple[Source, Sink]:
+    warehouse = _warehouse(spark, options)
     source = WarehouseSource(
         warehouse, options.transactions_table, options.customers_table, options.customers_split_by
     )
-    return source, WarehouseTable(warehouse, options.target_table, PROCESSED)
+    table = WarehouseTable(warehouse, options.target_table, PROCESSED)
+    return source, _output_folder(spark, options) or table
 
 
-def _run(spark: SparkSession, job: Callable[..., DataFrame], output: str | None, **options) -> None:
+def _output_folder(spark: SparkSession, options: Namespace) -> ParquetFolder | None:
+    layout = (options.file_count, options.cluster_by)
+    if options.output:
+        return ParquetFolder(spark, options.output, PROCESSED, *layout)
+    if any(layout):
+        raise InvalidArgument("--file-count and --cluster-by need --output")
+    return None
+
+
+def _extract(spark: SparkSession, options: Namespace) -> None:
+    warehouse = _warehouse(spark, options)
+    rows = warehouse.read_query(options.query, options.split_by)
+    with warehouse.reporting("extract"):
+        rows.write.parquet(options.output)
+
+
+def _run_job(job: Job, spark: SparkSession, options: Namespace) -> None:
     if "every" in options:
-        options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
-    result = job(spark, **options)
-    if output:
-        result.write.parquet(output)
+        options.pace = Pace(options.every, options.files_per_batch)
+    settings = {name: getattr(options, name) for name in _job_settings(job)}
+    result = job(spark, options.source_dir, **settings)
+    if options.output:
+        result.write.parquet(options.output)
     else:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ledgerlift", description=__doc__)
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    settings = _read_json(spark, options.warehouse)
+    if options.connector == "jdbc":
+        return JdbcWarehouse(spark, settings, options.parallelism)
+    return Warehouse(spark, options.connector, settings)
+
+
+def _read_json(spark: SparkSession, uri: str):
+    return json.loads(Location(spark, uri).read_text())
+
+
+def _job_settings(job: Job) -> dict[str, object]:
+    """The parameters that follow the session and the source folder, with their defaults."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return {parameter.name: parameter.default for parameter in parameters}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="ledgerlift", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    _add_load_options(commands.add_parser("load", help="Run the batch job."))
+
+    def command(name: str, about: str, run: Callable) -> ArgumentParser:
+        added = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        added.set_defaults(run=run)
+        return added
+
+    _add_load_options(command("load", "Run the batch job.", _load))
+    _add_extract_options(command("extract", "Save the result of a warehouse query.", _extract))
     for name, job in JOBS.items():
-        about = inspect.getdoc(job)
-        _add_job_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
+        _add_job_options(command(name, inspect.getdoc(job), partial(_run_job, job)), job)
     return parser
 
 
-def _add_load_options(parser: argparse.ArgumentParser) -> None:
+def _add_load_options(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--job-name", required=True)
     add("--batch-date", default=DEFAULT_BATCH_DATE, help="first day to load, as YYYY-MM-DD")
@@ -105,27 +155,48 @@ def _add_load_options(parser: argparse.ArgumentParser) -> None:
     add("--mode", choices=(OVERWRITE, APPEND), default=OVERWRITE)
     add("--stage", action="store_true", help="stage the extracts, so that a restart reuses them")
     add("--categories", metavar="URI", help="Parquet category map to use for the built-in one")
+    add("--rules", metavar="URI", help="JSON list of quality rules that the batch must pass")
 
     origin = parser.add_mutually_exclusive_group(required=True).add_argument
     origin("--source", metavar="URI", help="folder of Parquet source tables")
     origin("--warehouse", metavar="URI", help="JSON file of the connector's connection options")
 
-    warehouse = parser.add_argument_group("warehouse").add_argument
-    warehouse("--connector", default="jdbc", help="name of the Spark data source")
-    warehouse("--parallelism", type=int, default=DEFAULT_PARALLELISM, help="JDBC connections")
+    folder = parser.add_argument_group("output folder").add_argument
+    folder("--output", metavar="URI", help="flat Parquet folder to write in place of the table")
+    folder("--file-count", type=int, help="number of evenly filled files")
+    folder("--cluster-by", nargs="+", choices=PROCESSED.names, default=(), metavar="COLUMN")
+
+    warehouse = _add_connector_options(parser)
     warehouse("--transactions-table", default="transactions")
     warehouse("--customers-table", default="customers")
     warehouse("--customers-split-by", help="number or time column that spreads the customer read")
     warehouse("--target-table", default=TARGET_TABLE)
 
 
-def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_extract_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--warehouse", required=True, metavar="URI", help="JSON file of connection options")
+    add("--query", required=True, help="SQL for the warehouse to evaluate")
+    add("--split-by", help="number or time column of the result that spreads the read")
+    add("--output", required=True, metavar="URI", help="new Parquet folder for the result")
+    _add_connector_options(parser)
+
+
+def _add_connector_options(parser: ArgumentParser) -> Callable:
+    """Returns the function that adds further options to the same group."""
+    add = parser.add_argument_group("warehouse").add_argument
+    add("--connector", default="jdbc", help="name of the Spark data source")
+    add("--parallelism", type=int, default=DEFAULT_PARALLELISM, help="JDBC connections")
+    return add
+
+
+def _add_job_options(parser: ArgumentParser, job: Job) -> None:
     """One option per parameter of the job, of the type of its default."""
     add = parser.add_argument
     add("source_dir", help="folder of Parquet source tables")
     add("--output", metavar="URI", help="new Parquet folder for the result; else it is previewed")
-    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        flag, default = f"--{name.replace('_', '-')}", parameter.default
+    for name, default in _job_settings(job).items():
+        flag = f"--{name.replace('_', '-')}"
         if isinstance(default, Pace):
             add("--every", metavar="INTERVAL", help="keep running, looking for files this often")
             add("--files-per-batch", type=int)

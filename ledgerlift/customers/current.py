@@ -28,10 +28,11 @@ def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
         "updated_at": F.col("change.changed_at"),
         "outcome": F.when(F.col("outcome").isNull(), "inserted").otherwise("updated"),
     }
+    merged = {name: F.when(applies, new).otherwise(F.col(name)) for name, new in changed.items()}
     return (
         current.join(last, "customer_id", "full")
         .where(~(applies & is_delete("change.change_type")))
-        .withColumns({name: F.when(applies, new).otherwise(F.col(name)) for name, new in changed.items()})
+        .withColumns(merged)
         .select(CURRENT_CUSTOMER.names)
     )
 

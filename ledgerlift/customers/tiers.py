@@ -23,15 +23,15 @@ EARNED_TIER = declare(
 def earned_tiers(
     transactions: DataFrame, categories: DataFrame, batch_date: DateLike | None = None
 ) -> DataFrame:
-    """Gold for the top tenth by spend since `batch_date`, Silver for the next fifth, else Bronze."""
+    """By spend since `batch_date`, the top tenth is Gold, the next fifth Silver, others Bronze."""
     spend = (
         purchases(transactions, below=CENTS_LIMIT)
         .where(in_batch(batch_date))
         .groupBy("customer_id")
         .agg(F.sum(cents()).alias("spend_cents"))
     )
-    ranked = with_descending_rank(materialize(totals_with_category(spend, categories)), "spend_cents")
-    return ranked.selectExpr(
+    spenders = materialize(totals_with_category(spend, categories))
+    return with_descending_rank(spenders, "spend_cents").selectExpr(
         "customer_id",
         "spend_cents",
         "rank AS spend_rank",

@@ -1,3 +1,4 @@
+-- A daily target loaded as of 2025-06-15, with the days that got later arrivals reloaded.
 SELECT transaction_id, customer_id, customer_name, transaction_date, amount,
        CASE customer_id WHEN 'C001' THEN 'Gold' WHEN 'C002' THEN 'Silver' WHEN 'C003' THEN 'Bronze'
                         ELSE 'Unknown' END AS customer_category,

@@ -97,7 +97,8 @@ def _shared_variance(classes: dict[str, dict], name: str) -> Column:
     """The variance within the categories, as it would be without the current customer."""
     size = sum(figures["size"] for figures in classes.values())
     spread = sum(figures[f"{name}_spread"] for figures in classes.values())
-    own_spread = F.col(f"{name}_pull") * (F.col(name) - F.col(f"own.{name}_mean")) * F.col("own.size")
+    deviation = F.col(name) - F.col(f"own.{name}_mean")
+    own_spread = F.col(f"{name}_pull") * deviation * F.col("own.size")
     others = size - F.col("own").isNotNull().cast("long")
     variance = F.try_divide(spread - F.coalesce(own_spread, F.lit(0.0)), others)
     return F.greatest(variance, F.lit(_MIN_VARIANCE))

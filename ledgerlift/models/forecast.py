@@ -36,7 +36,8 @@ def volume_forecast(
     weekday_share = F.try_divide("pooled", F.sum("pooled").over(of_category))
     smooth = F.sum(typical).over(of_category) * weekday_share
     forecast = F.least(F.greatest(smooth, F.array_min("usual")), F.array_max("usual"))
-    return pooled.select("customer_category", forecast.alias("forecast_rows"), F.inline("coming")).select(
+    days = pooled.select("customer_category", forecast.alias("forecast_rows"), F.inline("coming"))
+    return days.select(
         F.date_add(first_day, "offset").alias("transaction_day"),
         "customer_category",
         "actual_rows",
@@ -70,7 +71,7 @@ def _daily_counts(
         .agg(F.map_from_entries(F.collect_list(F.struct("offset", "count"))).alias("counts"))
         .where(F.array_min(F.map_keys("counts")) < 0)
     )
-    days = series.withColumn("offset", F.explode(F.sequence(F.lit(oldest), F.lit(horizon_days - 1))))
-    return days.selectExpr(
+    every_offset = F.explode(F.sequence(F.lit(oldest), F.lit(horizon_days - 1)))
+    return series.withColumn("offset", every_offset).selectExpr(
         "customer_category", "offset", "coalesce(try_element_at(counts, offset), 0) AS actual_rows"
     )

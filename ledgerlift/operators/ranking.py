@@ -43,4 +43,5 @@ def with_descending_rank(rows: DataFrame, value: str) -> DataFrame:
     counted = OrderedSlices(together, ["_everyone"], [value]).running(
         together, _at_or_below=Running.sum(one), ranked_rows=Running.sum(one, Reach.WHOLE)
     )
-    return counted.selectExpr(*rows.columns, "ranked_rows - _at_or_below + 1 AS rank", "ranked_rows")
+    rank = F.col("ranked_rows") - F.col("_at_or_below") + 1
+    return counted.select(*rows.columns, rank.alias("rank"), "ranked_rows")

@@ -81,12 +81,12 @@ def bookmark_incremental_load(
     work_dir: str | None = None,
     batch_date: str = DEFAULT_BATCH_DATE,
     cutoffs: Sequence[str] = ("2025-03-01", "2025-05-01"),
-    restart_run: int | None = 2,
+    restart_run: int = 2,
 ) -> DataFrame:
     """Catch a target up with one run per arrival cutoff and a last run for the rest.
 
     As a recovery drill, run number `restart_run` is first abandoned between writing its rows
-    and saving its bookmark. Pass None to leave that out.
+    and saving its bookmark. A scheduled run passes no cutoffs and 0 for the drill.
     """
     job = BookmarkedLoad(spark, work_folder(spark, work_dir), batch_date)
     transactions, customers = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS)

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.errors import QualityFailure
+from ledgerlift.errors import InvalidArgument, QualityFailure
 from ledgerlift.functions.dates import DEFAULT_BATCH_DATE
 from ledgerlift.plans.batch_load import DEFAULT_JOB_NAME, run_batch_load, run_journal, target_table
 from ledgerlift.plans.inputs import FolderSource
@@ -45,6 +45,8 @@ def check_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     An empty batch passes no rule, so that an outage of the source cannot empty the target.
     """
+    if not rules:
+        raise InvalidArgument("a quality check needs at least one rule")
     findings = [
         F.struct(
             F.lit(rule.name).alias("rule"),
@@ -54,11 +56,9 @@ def check_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         )
         for rule in rules
     ]
-    return (
-        rows.agg(F.array(findings).alias("findings"))
-        .select(F.inline("findings"))
-        .withColumn("passed", F.expr("total_rows > 0 AND broken_rows <= tolerated_share * total_rows"))
-    )
+    counted = rows.agg(F.array(findings).alias("findings")).select(F.inline("findings"))
+    passed = F.expr("total_rows > 0 AND broken_rows <= tolerated_share * total_rows")
+    return counted.withColumn("passed", passed)
 
 
 @dataclass(frozen=True)
@@ -74,11 +74,12 @@ class QualityGate:
     rules: Sequence[Rule] = DEFAULT_RULES
 
     def write(self, rows: DataFrame, mode: str = APPEND, **metrics: Column) -> dict[str, Any]:
-        failed = F.collect_list(F.when(~F.col("passed"), F.col("rule")))
+        failing_rules = F.collect_list(F.when(~F.col("passed"), F.col("rule")))
         with ScratchCopy(rows) as batch:
-            found = self.findings.write(check_rules(batch.rows, self.rules), OVERWRITE, failed=failed)
-            if found["failed"]:
-                raise QualityFailure(f"the batch fails {', '.join(found['failed'])}")
+            findings = check_rules(batch.rows, self.rules)
+            failed = self.findings.write(findings, OVERWRITE, failed=failing_rules)["failed"]
+            if failed:
+                raise QualityFailure(f"the batch fails {', '.join(failed)}")
             return self.target.write(batch.rows, mode, **metrics)
 
     def read(self) -> DataFrame:

@@ -1,7 +1,8 @@
 -- Each delivered data line with its outcome and typed fields.
 WITH lines AS (
     SELECT line_id, file_name,
-           CASE WHEN ends_with(line_text, chr(13)) THEN left(line_text, -1) ELSE line_text END AS text
+           CASE WHEN ends_with(line_text, chr(13)) THEN left(line_text, -1)
+                ELSE line_text END AS text
     FROM landed_lines
 ), fields AS (
     SELECT line_id, file_name, string_split(text, ',') AS f

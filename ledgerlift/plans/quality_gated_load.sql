@@ -1,3 +1,4 @@
+-- The findings of the default quality rules on the batch.
 WITH batch AS (
     SELECT customer_name, transaction_date, amount
     FROM source_transactions JOIN source_customers USING (customer_id)
@@ -9,8 +10,10 @@ WITH batch AS (
     UNION ALL
     SELECT 'name_missing', 0.05, count(*) FROM batch WHERE coalesce(customer_name, '') = ''
     UNION ALL
-    SELECT 'dated_after_the_run', 0, count(*) FROM batch WHERE epoch(transaction_date) > epoch(now())
+    SELECT 'dated_after_the_run', 0, count(*) FROM batch
+    WHERE epoch(transaction_date) > epoch(now())
 )
 SELECT rule, broken_rows, (SELECT count(*) FROM batch) AS total_rows, tolerated_share,
-       EXISTS (FROM batch) AND broken_rows <= tolerated_share * (SELECT count(*) FROM batch) AS passed
+       EXISTS (FROM batch)
+       AND broken_rows <= tolerated_share * (SELECT count(*) FROM batch) AS passed
 FROM findings

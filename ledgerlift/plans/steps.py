@@ -35,7 +35,8 @@ def category_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every transaction with its category from the maintained map, which may list no id twice."""
     categories = require_unique(CATEGORIES.read(spark, source_dir), "customer_id", CATEGORIES.name)
     transactions = TRANSACTIONS.read(spark, source_dir).select("transaction_id", "customer_id")
-    return with_category(transactions, categories).select(*transactions.columns, "customer_category")
+    categorised = with_category(transactions, categories)
+    return categorised.select("transaction_id", "customer_id", "customer_category")
 
 
 def validity_flag(spark: SparkSession, source_dir: str) -> DataFrame:

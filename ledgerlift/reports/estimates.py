@@ -82,7 +82,9 @@ def frequent_customers(transactions: DataFrame, one_in: int = 100) -> DataFrame:
         .groupBy(month_of("transaction_date").alias("transaction_month"))
         .agg(sketch.alias("top"), F.count("*").alias("month_rows"))
         .select(
-            "transaction_month", F.inline("top").alias("customer_id", "estimated_rows"), "month_rows"
+            "transaction_month",
+            F.inline("top").alias("customer_id", "estimated_rows"),
+            "month_rows",
         )
         .where(4 * one_in * F.col("estimated_rows") >= 3 * F.col("month_rows"))
     )

@@ -34,7 +34,8 @@ def revenue_rollup(transactions: DataFrame, categories: DataFrame) -> DataFrame:
             F.count_if(F.col("transaction_month") == F.col("first_month")).alias("newcomers"),
         )
     )
-    by_month, by_category = F.grouping("transaction_month") == 0, F.grouping("customer_category") == 0
+    by_month = F.grouping("transaction_month") == 0
+    by_category = F.grouping("customer_category") == 0
     grain = (
         F.when(by_month & by_category, "month_category")
         .when(by_month, "month")

@@ -103,6 +103,7 @@ class ParquetFolder:
         numbers = {"_file": names, "file_number": range(1, len(names) + 1)}
         files = self.spark.createDataFrame(pa.table(numbers), "_file string, file_number int")
         rows = self.read().withColumn("_file", F.col("_metadata.file_name"))
+        # One row per file, which `file_count` bounds.
         return rows.join(F.broadcast(files), "_file").drop("_file")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:

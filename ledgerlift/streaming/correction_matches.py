@@ -54,7 +54,8 @@ def stream_correction_matches(
     matches = ParquetTable(spark, job.uri("correction_matches"), MATCH)
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
-        loaded_at, corrected_at, limit = F.col("loaded_at"), F.col("corrected_at"), hours(MATCH_HOURS)
+        loaded_at, corrected_at = F.col("loaded_at"), F.col("corrected_at")
+        limit = hours(MATCH_HOURS)
         is_delivery = F.col("correction_id").isNull()
         delivered = deliveries.append(batch.where(is_delivery), batch_id)
         made = corrections.append_unseen(batch.where(~is_delivery), batch_id, "correction_id")

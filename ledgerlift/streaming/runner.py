@@ -70,7 +70,9 @@ class StreamJob:
             limit["maxBytesPerTrigger"] = _BATCH_BYTES_PER_CORE * cores
         return table.stream(self.spark, self.source_dir, **limit)
 
-    def start(self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
+    def start(
+        self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"
+    ) -> None:
         """Start handing the micro-batches of `stream` to `handle`."""
         every = self.pace.every
         writer = (

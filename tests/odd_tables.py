@@ -51,7 +51,10 @@ COLUMNS = {
 
 IDS = [f"C{n:03d}" for n in range(1, 41)] + [None, "", " ", "c002", " C003\t", "C004 ", "Ç005"]
 NAMES = [None, "", "Ada", "Ada ", "ada", "Zoë", "Zoë", "～", "😀", 'O\'"\n', "x" * 5000]
-AMOUNTS = [None, NAN, INF, -INF, 0.0, -0.0, -3.5, 0.005, 1.005, 0.125, 20.0, 999999999.99, 1e9, 1e18]
+AMOUNTS = [
+    *[None, NAN, INF, -INF, 0.0, -0.0, -3.5],
+    *[0.005, 1.005, 0.125, 20.0, 999999999.99, 1e9, 1e18],
+]
 CHANGE_TYPES = ["insert", "update", "update", "delete", "DELETE", ""]
 GAPS = [timedelta(0), timedelta(seconds=60), timedelta(hours=168), timedelta(hours=720)]
 
@@ -70,7 +73,8 @@ EDGES = [
 BATCH_DATES = [
     *[None, "2025-01-01", "2025-03-09", "2025-04-15", "2024-02-29", "1970-01-01", "1970-01-02"],
     *["0001-01-01", "9999-12-31", "0000-01-01", "2025-02-29", "2025-3-7", "20250307", ""],
-    *["2025-03-07\n", " 2025-03-07", "2025-03-07 00:00:00", "２０２５-03-07", "2025-03-07' OR '1'='1"],
+    *["2025-03-07\n", " 2025-03-07", "2025-03-07 00:00:00", "２０２５-03-07"],
+    "2025-03-07' OR '1'='1",
 ]
 LINES = [
     *[None, "", "\r", "\r\r", " ", ",,", ",,,", "C1;2025-01-01 00:00:00;1", "x" * 9000],
@@ -169,6 +173,7 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
             for n in range(80)
         ],
         "customer": [
-            (key, pick(NAMES), balance) for key, balance in enumerate([0.0, 1.0, NAN, INF, 5.0, None])
+            (key, pick(NAMES), balance)
+            for key, balance in enumerate([0.0, 1.0, NAN, INF, 5.0, None])
         ],
     }

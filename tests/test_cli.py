@@ -2,10 +2,11 @@
 
 import pytest
 
-from ledgerlift import cli, streaming
+from ledgerlift import cli, plans, streaming
 from ledgerlift.jobs import JOBS
 from ledgerlift.plans.batch_load import run_journal, target_table
 from tests.comparison import assert_matches_sql
+from tests.faults import data_files
 
 
 def test_load_with_staging_and_a_category_table(spark, small_dir, tmp_path):
@@ -19,6 +20,17 @@ def test_load_with_staging_and_a_category_table(spark, small_dir, tmp_path):
     assert stored.where("customer_category = 'Gold'").select("customer_id").distinct().count() > 1
 
 
+def test_load_into_a_folder_of_clustered_files(spark, small_dir, tmp_path):
+    command = (
+        f"load --job-name nightly --source {small_dir} --work-dir {tmp_path} "
+        "--file-count 3 --cluster-by transaction_date"
+    )
+    assert cli.main(command.split()) == 1
+    assert cli.main([*command.split(), "--output", f"{tmp_path}/out"]) == 0
+    assert len(data_files(tmp_path)) == 3
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), plans.folder_batch_load, small_dir)
+
+
 def test_a_malformed_batch_date_fails_the_command(tmp_path, caplog):
     command = f"load --job-name x --source {tmp_path} --work-dir {tmp_path} --batch-date today"
     assert cli.main(command.split()) == 1
@@ -34,7 +46,8 @@ def test_job_parameters_become_options(spark, small_dir, tmp_path):
 def test_streaming_jobs_take_a_pace(spark, small_dir, tmp_path):
     command = f"stream_deduplicate {small_dir} --files-per-batch 1 --output {tmp_path}/out"
     assert cli.main(command.split()) == 0
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), streaming.stream_deduplicate, small_dir)
+    saved = spark.read.parquet(f"{tmp_path}/out")
+    assert_matches_sql(saved, streaming.stream_deduplicate, small_dir)
 
 
 def test_help_lists_every_job(capsys):

@@ -31,8 +31,8 @@ def transactions(spark):
 
 @pytest.fixture(scope="module")
 def customers(spark):
-    names = [("C001", "A"), ("C002", None), ("C003", "C"), ("C003", "C2"), ("C004", "D"), (None, "E")]
-    return spark.createDataFrame(names, CUSTOMER_NAME)
+    names = [("C001", "A"), ("C002", None), ("C003", "C"), ("C003", "C2"), ("C004", "D")]
+    return spark.createDataFrame([*names, (None, "E")], CUSTOMER_NAME)
 
 
 def test_pairs_are_categorised_stamped_and_counted(transactions, customers):

@@ -88,7 +88,8 @@ def test_hot_ids_among_far_more_ids_than_the_sketch_holds(spark):
         "ELSE STRING(id % 30000) END AS customer_id",
         "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS transaction_date",
     )
-    exact = transactions.groupBy("customer_id").count().selectExpr("DATE '2025-01-01'", "*", "100000")
+    counts = transactions.groupBy("customer_id").count()
+    exact = counts.selectExpr("DATE '2025-01-01'", "*", "100000")
     assert_hot_ids_found(frequent_customers(transactions).collect(), exact.collect())
 
 
@@ -97,10 +98,12 @@ def test_the_audit_sample_is_full_fair_and_drawn_from_the_population(spark, sour
     strata = database(source_dir, drawn=sample).sql(
         """WITH population AS (
                SELECT DISTINCT transaction_id, customer_id, transaction_date, amount,
-                      coalesce(customer_category, 'Unknown') AS category, amount IS NOT NULL AS valid
+                      coalesce(customer_category, 'Unknown') AS category,
+                      amount IS NOT NULL AS valid
                FROM source_transactions LEFT JOIN customer_categories USING (customer_id)
            ), halves AS (
-               SELECT *, ntile(2) OVER (PARTITION BY category, valid ORDER BY transaction_id) AS half
+               SELECT *,
+                      ntile(2) OVER (PARTITION BY category, valid ORDER BY transaction_id) AS half
                FROM population
            )
            SELECT count(*), list(DISTINCT stratum_rows) FILTER (stratum_rows IS NOT NULL),

@@ -20,7 +20,8 @@ def test_batch_date_defaults_and_accepts_dates():
 
 
 def test_job_arguments_and_logged_requests_are_judged_alike(spark):
-    texts = spark.createDataFrame([(t,) for t in odd_tables.BATCH_DATES if t is not None], "t string")
+    given = [(text,) for text in odd_tables.BATCH_DATES if text is not None]
+    texts = spark.createDataFrame(given, "t string")
     judged = texts.select("t", dates.strict_date(F.col("t"))).collect()
     assert sum(day is not None for _, day in judged) == 8
     for text, day in judged:

@@ -8,8 +8,11 @@ from ledgerlift import Journal, ParquetTable, customers, maintenance
 from ledgerlift.maintenance.corrections import merge_corrections, transaction_table
 from ledgerlift.maintenance.erasure import erase_customers
 from ledgerlift.maintenance.holding import HoldingArea
+from ledgerlift.maintenance.repair import repair_days
 from ledgerlift.maintenance.summary import SUMMARY, daily_revenue, refresh_summary
 from ledgerlift.operators.merge import MergeCounts
+from ledgerlift.plans.daily_reload import daily_rows, daily_table, reload_days
+from ledgerlift.schemas import CUSTOMER, TRANSACTION
 from ledgerlift.sources.files import (
     CATEGORIES,
     CORRECTIONS,
@@ -107,3 +110,33 @@ def test_applying_the_customer_feed_again_changes_nothing(spark, odd_dir, tmp_pa
     customers.upsert_customers(spark, odd_dir, tmp_path)
     again = customers.upsert_customers(spark, odd_dir, tmp_path)
     assert_matches_sql(again, customers.upsert_customers, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        maintenance.merge_transaction_corrections,
+        maintenance.erase_deleted_customers,
+        maintenance.incremental_summary_refresh,
+    ],
+)
+def test_a_later_run_keeps_the_stored_table(spark, odd_dir, empty_dir, tmp_path, job):
+    job(spark, odd_dir, tmp_path)
+    assert_matches_sql(job(spark, empty_dir, tmp_path), job, odd_dir)
+
+
+def test_a_repair_finds_changes_that_counts_miss_and_touches_no_other_day(spark, tmp_path):
+    customers = spark.createDataFrame([("A", "Ada", True)], CUSTOMER)
+    sound = [(2, "A", DAY[2], 2.0)]
+    before = [(1, "A", DAY[1], 1.0), *sound, *[(3, "A", DAY[3], 3.0)] * 2, (4, "A", DAY[4], 4.0)]
+    after = [*sound, *[(3, "A", DAY[3], 3.5)] * 2, (5, "A", DAY[5], 5.0)]
+    before, after = (spark.createDataFrame(rows, TRANSACTION) for rows in (before, after))
+    target, since = daily_table(spark, tmp_path), "2025-02-02"
+    reload_days(target, before, customers, "2025-02-01", 1)
+    untouched = {file for file in data_files(target.uri) if file.parent.name[-2:] in ("01", "02")}
+
+    assert repair_days(target, after, customers, since) == [f"2025-02-0{n}" for n in (3, 4, 5)]
+    assert len(untouched) == 2 and untouched <= data_files(target.uri)
+    reloaded = target.read().where("run_number = 2")
+    assert_same_rows(reloaded, daily_rows(after, customers, "2025-02-03", 2)[reloaded.columns])
+    assert target.count() == 5 and repair_days(target, after, customers, since) == []

@@ -50,7 +50,8 @@ def test_imputed_amounts_beat_the_customer_median(spark, medium_dir, caplog):
 def test_later_amounts_do_not_influence_predictions(spark, tmp_path, trained_on, expected):
     rows = [(1, "A", None, amount, at("2025-01-01")) for amount in trained_on]
     rows += [(2, customer, None, 900.0, at("2025-05-01")) for customer in ("A", "new", None)]
-    result = models.impute_missing_amounts(spark, odd_tables.write(tmp_path, source_transactions=rows))
+    source = odd_tables.write(tmp_path, source_transactions=rows)
+    result = models.impute_missing_amounts(spark, source)
     assert_same_rows(result.select("predicted_amount"), [(expected,)] * 3)
 
 
@@ -137,7 +138,8 @@ def test_the_forecast_beats_the_weekday_median_and_ignores_the_future(spark, med
                   avg(abs(forecast_rows - actual_rows)), avg(abs(usual - actual_rows))
            FROM result
            LEFT JOIN daily d ON d.day = transaction_day AND d.category = customer_category
-           JOIN by_rule r ON r.category = customer_category AND weekday = dayofweek(transaction_day)"""
+           JOIN by_rule r ON r.category = customer_category
+                         AND weekday = dayofweek(transaction_day)"""
     ).fetchall()[0]
     assert (rows, wrong_actuals) == (4 * 28, 0) and error <= rule_error
 
@@ -150,7 +152,8 @@ def test_the_forecast_beats_the_weekday_median_and_ignores_the_future(spark, med
 @pytest.fixture
 def lone_purchase_dir(tmp_path):
     rows = [(1, "A", at("2025-03-01"), 1.7e308, at("2025-03-01"))] * 2
-    return odd_tables.write(tmp_path, source_transactions=[*rows, (2, None, None, None, rows[0][4])])
+    rows.append((2, None, None, None, at("2025-03-01")))
+    return odd_tables.write(tmp_path, source_transactions=rows)
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "lone_purchase_dir"])

@@ -50,7 +50,8 @@ def test_neighbours_equal_lag_and_lead_with_cuts_from_other_rows(spark):
     sliced = slices.running(
         rows, before=Running.max(time, Reach.BEFORE), after=Running.min(time, Reach.AFTER)
     )
-    assert_same_rows(sliced, rows.select("*", F.lag(time).over(in_order), F.lead(time).over(in_order)))
+    plain = rows.select("*", F.lag(time).over(in_order), F.lead(time).over(in_order))
+    assert_same_rows(sliced, plain)
 
 
 @pytest.mark.parametrize("time", ["id", "id DIV 1000000", "nullif(id, id)"])

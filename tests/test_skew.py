@@ -1,6 +1,7 @@
 """Hot keys are spread over tasks and files without changing any result."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def dimension(spark):
 @pytest.mark.parametrize("hot_key, ways", [("7", 1), ("NULL", 10), ("450", 37)])
 def test_salting_changes_no_row(spark, no_broadcast, dimension, how, hot_key, ways):
     facts = keyed(spark, 3000, hot_key)
-    assert_same_rows(salted_join(facts, dimension, "k", how, ways=ways), facts.join(dimension, "k", how))
+    salted = salted_join(facts, dimension, "k", how, ways=ways)
+    assert_same_rows(salted, facts.join(dimension, "k", how))
 
 
 def test_a_key_that_is_hot_on_both_sides_and_retried_tasks(spark, no_broadcast):
@@ -40,7 +42,9 @@ def test_a_key_that_is_hot_on_both_sides_and_retried_tasks(spark, no_broadcast):
 
 
 @pytest.mark.parametrize("hot_key, value", [("7", "id"), ("NULL", "id"), ("7", "0")])
-def test_hot_keys_nulls_and_exact_copies_are_spread(spark, fixed_partitions, dimension, hot_key, value):
+def test_hot_keys_nulls_and_exact_copies_are_spread(
+    spark, fixed_partitions, dimension, hot_key, value
+):
     facts = keyed(spark, 30000, hot_key, value)
     assert largest_partition_share(facts.join(dimension, "k", "left")) > 0.25
     assert largest_partition_share(join_dimension(facts, dimension, "k", "left")) < 0.12
@@ -106,3 +110,18 @@ def test_files_are_even_and_replace_earlier_ones(spark, copies_dir, tmp_path):
     assert all(0.2 < rows / 3000 < 0.3 for rows in sizes.values())
     source = TRANSACTIONS.read(spark, copies_dir)
     assert_same_rows(result.drop("file_number"), source.select(TRANSACTION.names))
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "copies_dir"])
+def test_clustered_files_hold_even_ranges_that_do_not_overlap(spark, request, folder):
+    source_dir = request.getfixturevalue(folder)
+    result = plans.clustered_customer_export(spark, source_dir, file_count=8)
+    source = TRANSACTIONS.read(spark, source_dir).select(TRANSACTION.names)
+    assert_same_rows(result.drop("file_number"), source)
+
+    key = F.struct(F.expr("customer_id IS NOT NULL"), F.expr("coalesce(customer_id, '')"))
+    extent = [F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("rows")]
+    files = sorted(result.groupBy("file_number").agg(*extent).collect())
+    assert [file.file_number for file in files] == list(range(1, 9))
+    assert all(earlier.high <= later.low for earlier, later in pairwise(files))
+    assert max(file.rows for file in files) < 0.2 * source.count()

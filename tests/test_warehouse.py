@@ -32,15 +32,35 @@ def warehouse(spark, settings):
 def filled(spark, warehouse):
     payments = [("C001", START, 1.5), ("C001 ", START, 2.0), ("", START, 3.0), ("C001", None, 4.0)]
     payments += [("C001", START, None), ("C001", at("2024-12-31"), 5.0), ("C002", START, 6.0)]
-    customers = [("C001", LONG_NAME, True), ("C001", None, True), ("", "", True), ("C002", "B", None)]
+    customers = [("C001", LONG_NAME, True), ("C001", None, True)]
+    customers += [("", "", True), ("C002", "B", None)]
     warehouse.write_table(spark.createDataFrame(payments, PAYMENT), "transactions")
     warehouse.write_table(spark.createDataFrame(customers, CUSTOMER), "customers")
     return warehouse
 
 
-def test_the_batch_job_from_warehouse_to_warehouse(filled, settings, tmp_path):
-    (tmp_path / "connection.json").write_text(json.dumps(settings))
-    command = f"load --job-name nightly --work-dir {tmp_path} --warehouse {tmp_path}/connection.json"
+@pytest.fixture
+def settings_file(settings, tmp_path):
+    file = tmp_path / "connection.json"
+    file.write_text(json.dumps(settings))
+    return file
+
+
+def test_the_extract_command_saves_a_query_result(spark, filled, settings_file, tmp_path):
+    command = f"extract --warehouse {settings_file} --split-by amount --output {tmp_path}/out"
+    query = "SELECT amount FROM transactions WHERE amount > 4"
+    assert cli.main([*command.split(), "--query", query]) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [(5.0,), (6.0,)])
+
+
+def test_a_read_that_fails_midway_is_reported_by_fetch(filled, caplog):
+    with pytest.raises(WarehouseError):
+        filled.fetch("SELECT 1 / (amount - 4) AS ratio FROM transactions")
+    assert "warehouse read failed" in caplog.text
+
+
+def test_the_batch_job_from_warehouse_to_warehouse(filled, settings_file, tmp_path):
+    command = f"load --job-name nightly --work-dir {tmp_path} --warehouse {settings_file}"
     assert cli.main(command.split()) == cli.main(command.split()) == 0
     stored = WarehouseTable(filled, "processed_transactions", PROCESSED).read()
     assert stored.dtypes == [(field.name, field.dataType.simpleString()) for field in PROCESSED]
@@ -56,7 +76,8 @@ def test_any_connector_can_serve_and_append_is_the_default(spark, filled, settin
     generic = Warehouse(spark, "jdbc", {**settings, "preferTimestampNTZ": "true"})
     target = WarehouseTable(generic, "target", PROCESSED)
     reports = [load(WarehouseSource(generic), target) for _ in range(2)]
-    assert [(report.target_rows, report.counts_match) for report in reports] == [(3, True), (6, True)]
+    assert [report.target_rows for report in reports] == [3, 6]
+    assert all(report.counts_match for report in reports)
 
 
 @pytest.mark.parametrize("column", ["transaction_id", "transaction_date", "amount"])
