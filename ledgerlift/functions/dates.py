@@ -83,6 +83,8 @@ def on_days(name: str, days: list[str]) -> Column:
 
     The lower bound adds nothing to the list, but unlike the list it lets a scan skip old files.
     """
+    if not days:
+        return F.lit(False)
     listed = ", ".join(f"DATE '{day}'" for day in days)
     return F.expr(f"{name} >= array_min(array({listed})) AND DATE({name}) IN ({listed})")
 

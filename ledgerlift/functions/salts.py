@@ -23,9 +23,15 @@ def row_hash(rows: DataFrame) -> Column:
 
 def place_in_file(rows: DataFrame) -> Column:
     """A row's number in the Parquet file that it comes from; 0 where Spark cannot trace that."""
+    place = file_metadata(rows, "row_index")
+    return F.lit(0) if place is None else place
+
+
+def file_metadata(rows: DataFrame, field: str) -> Column | None:
+    """A field of Spark's hidden `_metadata` column, if the rows can be traced to their files."""
     try:
-        place = rows.metadataColumn("_metadata")["row_index"]
-        rows.select(place)
+        value = rows.metadataColumn("_metadata")[field]
+        rows.select(value)
     except AnalysisException:
-        return F.lit(0)
-    return place
+        return None
+    return value

@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.dates import DEFAULT_BATCH_DATE, DateLike, on_days
-from ledgerlift.operators.extract import arrived_before
-from ledgerlift.plans.daily_reload import daily_rows, daily_table, days_since, reload_days
+from ledgerlift.functions.dates import DEFAULT_BATCH_DATE, DateLike
+from ledgerlift.operators.extract import arrived_before, in_batch
+from ledgerlift.plans.daily_reload import daily_rows, daily_table, reload_days
 from ledgerlift.schemas import ENRICHED_WITH_ID
 from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS, read_tables
 from ledgerlift.sources.partitions import labels_of
@@ -34,13 +34,12 @@ def repair_days(
     target: PartitionedTable, transactions: DataFrame, customers: DataFrame, batch_date: DateLike
 ) -> list[str]:
     """Reload the stale days from `batch_date` on under the next run number, and return them."""
-    last_run = target.read().agg(F.max("run_number")).first()[0] or 1
-    expected = daily_rows(transactions, customers, batch_date, last_run + 1)
-    days = stale_days(target.read(days_since(target, batch_date)), expected)
+    stored = target.read()
+    run_number = (stored.agg(F.max("run_number")).first()[0] or 1) + 1
+    expected = daily_rows(transactions, customers, batch_date, run_number)
+    days = stale_days(stored.where(in_batch(batch_date)), expected)
     if days:
-        on_stale_days = transactions.where(on_days("transaction_date", days))
-        rows = daily_rows(on_stale_days, customers, batch_date, last_run + 1)
-        target.replace_partitions(rows, days)
+        reload_days(target, transactions, customers, batch_date, run_number, only=days)
     log.info("reloaded %d stale days", len(days))
     return days
 

@@ -1,4 +1,4 @@
-"""Finding the join keys that hold too many rows for one task.
+"""Finding the keys that hold too many rows for one task.
 
 Keys are found in a sample and known only by their 64-bit hashes. That is enough, because they
 steer where rows go and never which rows come out.
@@ -9,12 +9,14 @@ from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.operators.sizing import estimated_bytes, work_shares
+from ledgerlift.functions.salts import file_metadata
+from ledgerlift.operators.sizing import estimated_bytes, input_file_count, work_shares
 
 _SAMPLE_BYTES_PER_SHARE = 1024
+_SAMPLE_FILES = 5000
 # The size of a join's result is overestimated by far, which must not empty its sample.
 _MIN_SAMPLE_FRACTION = 0.001
 _MIN_SAMPLED_ROWS = 8
@@ -22,12 +24,12 @@ _MIN_SAMPLED_ROWS = 8
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Per hash of a hot key, its weight in `work_shares`. `key_hash` is the SQL that hashes."""
+    """Per hash of a hot key, the shares of the work it holds. `key_hash` is the SQL that hashes."""
 
     key_hash: str
     weights: dict[int, float]
 
-    def ways(self, least: int) -> Column:
+    def ways(self, least: int = 1) -> Column:
         """How many ways to deal a row's key: 1 unless it is hot, else by weight from `least` up.
 
         Weights are rounded up to powers of two, so a row costs only a few set lookups.
@@ -42,31 +44,43 @@ class HotKeys:
         return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
 
 
-def find_hot_keys(sides: list[DataFrame], key_hash: str) -> list[HotKeys]:
-    """The hot keys of each side of a join. The sides are scanned side by side, here and now."""
+def find_hot_keys(sides: list[DataFrame], key_hash: str, least_rows: int = 1) -> list[HotKeys]:
+    """Per side, the keys that hold one of its `work_shares`, a share being `least_rows` or more.
+
+    All sides are sampled here and now, in one action that returns at most one row per share.
+    """
     shares = work_shares(sides[0].sparkSession)
     heaviest = [
-        _heaviest(side.selectExpr(f"{key_hash} AS hash"), shares).withColumn("side", F.lit(number))
+        _heaviest(side, key_hash, shares).withColumn("side", F.lit(number))
         for number, side in enumerate(sides)
     ]
     found = reduce(DataFrame.union, heaviest).collect()
-    return [
-        HotKeys(key_hash, _weights([row for row in found if row.side == number], shares))
-        for number in range(len(sides))
-    ]
 
+    def of_side(number: int) -> HotKeys:
+        sizes = {row.hash: row.rows for row in found if row.side == number}
+        share = max(sizes.pop(None, 0) / shares, least_rows)
+        return HotKeys(key_hash, {key: rows / share for key, rows in sizes.items() if rows > share})
 
-def _heaviest(hashes: DataFrame, shares: int) -> DataFrame:
-    """The sample's size, under a null hash, and the counts of every hash that could be hot."""
-    wanted = shares * _SAMPLE_BYTES_PER_SHARE / max(estimated_bytes(hashes), 1)
-    sample = hashes.sample(min(1.0, max(wanted, _MIN_SAMPLE_FRACTION)), seed=0)
-    counts = sample.rollup("hash").agg(F.count("*").alias("rows"))
-    # No more than `shares` keys can each hold a share, and the total outranks them all.
-    return counts.orderBy(F.desc("rows")).limit(shares + 1)
+    return [of_side(number) for number in range(len(sides))]
 
 
-def _weights(heaviest: list[Row], shares: int) -> dict[int, float]:
-    counts = {row.hash: row.rows for row in heaviest}
-    one_share = counts.pop(None, 0) / shares
-    enough = max(one_share, _MIN_SAMPLED_ROWS)
-    return {value: rows / one_share for value, rows in counts.items() if rows >= enough}
+def _heaviest(rows: DataFrame, key_hash: str, shares: int) -> DataFrame:
+    """The estimated `rows` of every `hash` that could be hot and, under a null hash, of all."""
+    sample, fraction = _sample(rows, key_hash, shares * _SAMPLE_BYTES_PER_SHARE)
+    counts = sample.rollup("hash").count().where(f"count >= {_MIN_SAMPLED_ROWS}")
+    # No more than `shares` keys can each hold a share, and the total outranks them all.
+    largest = counts.orderBy(F.desc("count")).limit(shares + 1)
+    return largest.select("hash", (F.col("count") / fraction).alias("rows"))
+
+
+def _sample(rows: DataFrame, key_hash: str, wanted_bytes: int) -> tuple[DataFrame, float]:
+    """Some rows' hashes and the fraction they are of all. Of very many files, most stay closed."""
+    one_file_in = max(input_file_count(rows) // _SAMPLE_FILES, 1)
+    if one_file_in > 1 and (file := file_metadata(rows, "file_path")) is not None:
+        rows = rows.where(F.pmod(F.xxhash64(file), one_file_in) == 0)
+    else:
+        one_file_in = 1
+    hashes = rows.selectExpr(f"{key_hash} AS hash")
+    fraction = max(wanted_bytes / max(estimated_bytes(hashes), 1), _MIN_SAMPLE_FRACTION)
+    of_open_files = min(fraction * one_file_in, 1.0)
+    return hashes.sample(of_open_files, seed=0), of_open_files / one_file_in

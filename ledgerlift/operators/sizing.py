@@ -1,4 +1,4 @@
-"""How large data is next to the cluster that works on it."""
+"""How large data is next to the cluster that works on it. Nothing here runs a job."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,25 +9,34 @@ _MAX_SHARES = 50_000
 _HASHABLE_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
+def task_count(spark: SparkSession) -> int:
+    """The tasks that a wide stage should have: one per shuffle partition, and one per core."""
+    return max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def work_shares(spark: SparkSession) -> int:
-    """Into how many even shares work is cut: enough per shuffle task for them to pack well.
+    """Into how many even shares work is cut: enough per task for them to pack well.
 
     A key is hot if it holds more than one share. This number therefore bounds every list of
     hot keys or cut points in the library, whatever the size of the data.
     """
-    tasks = max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return min(_SHARES_PER_TASK * tasks, _MAX_SHARES)
+    return min(_SHARES_PER_TASK * task_count(spark), _MAX_SHARES)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which runs no job."""
+    """The optimizer's size estimate."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """The length of `rows.inputFiles()`, without fetching each name into Python."""
+    return len(rows._jdf.inputFiles())
+
+
 def can_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether `rows` is a batch within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return not rows.isStreaming and estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def can_hash(rows: DataFrame) -> bool:

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows."""
+"""Joins and shuffles that stay balanced when a few keys hold a large share of the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,11 +7,12 @@ from pyspark.sql.types import StringType
 from ledgerlift.errors import InvalidArgument
 from ledgerlift.functions.salts import salt
 from ledgerlift.operators.hot_keys import find_hot_keys
-from ledgerlift.operators.sizing import can_broadcast, can_hash
+from ledgerlift.operators.sizing import can_broadcast, can_hash, task_count
 
 DEFAULT_WAYS = 10
 
 _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
+_ROWS_WORTH_A_FILE = 25_000
 
 
 def join_dimension(
@@ -22,10 +23,20 @@ def join_dimension(
     *,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join skewed facts to a dimension: by broadcast if its size allows, else by `salted_join`."""
+    """Join skewed facts to a dimension in the cheapest way that their sizes allow.
+
+    A small dimension is broadcast. A small batch of facts is broadcast to a large dimension, which
+    is then scanned but not shuffled. Two large sides meet in a `salted_join`.
+    """
+    _require_supported(how)
     if can_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    return salted_join(facts, dimension, key, how, like=like)
+    if not can_broadcast(facts):
+        return salted_join(facts, dimension, key, how, like=like)
+    if how == "inner":
+        return F.broadcast(facts).join(dimension, key)
+    asked_for = dimension.join(F.broadcast(facts.select(key).distinct()), key, "left_semi")
+    return facts.join(asked_for, key, how)
 
 
 def with_keys(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -57,8 +68,7 @@ def salted_join(
     Finding hot keys takes one scan of the keys. If `facts` is a stream or costly to compute, pass
     as `like` a cheap DataFrame whose keys are distributed alike.
     """
-    if how not in _SALTABLE_JOINS:
-        raise InvalidArgument(f"a {how} join would repeat the copied rows; use {_SALTABLE_JOINS}")
+    _require_supported(how)
     if ways < 1:
         raise InvalidArgument(f"ways must be at least 1, got {ways}")
     has_key = F.col(key).isNotNull()
@@ -83,8 +93,25 @@ def salted_join(
     return facts.join(dimension, [key, *salts], how).drop(*salts)
 
 
+def gather(rows: DataFrame, key: str, *, like: DataFrame | None = None) -> DataFrame:
+    """Before a partitioned write, bring each key's rows into one task, a hot key's into several.
+
+    Spark's `rebalance` hint does much the same, but goes by compressed bytes and so overlooks a
+    mass of similar rows. For `like`, see `salted_join`.
+    """
+    like = rows if like is None else like
+    [hot] = find_hot_keys([like], _key_hash(like, rows, key), _ROWS_WORTH_A_FILE)
+    salted = rows.withColumn("_salt", salt(rows, hot.ways()))
+    return salted.repartition(task_count(rows.sparkSession), key, "_salt").drop("_salt")
+
+
+def _require_supported(how: str) -> None:
+    if how not in _SALTABLE_JOINS:
+        raise InvalidArgument(f"a {how} join would repeat the copied rows; use {_SALTABLE_JOINS}")
+
+
 def _key_hash(left: DataFrame, right: DataFrame, key: str) -> str:
-    """SQL that gives the same hash on both sides for any two keys that the join finds equal."""
+    """SQL that gives the same hash on both sides for any two keys that compare equal."""
     common_type = left.select(key).union(right.select(key)).schema[0].dataType
     if isinstance(common_type, StringType) and not common_type.isUTF8BinaryCollation():
         raise InvalidArgument(f"{key} is collated, so equal keys need not hash alike")

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.dates import DEFAULT_BATCH_DATE, DateLike, day_of, parse_batch_date
+from ledgerlift.functions.dates import (
+    DEFAULT_BATCH_DATE,
+    DateLike,
+    day_of,
+    on_days,
+    parse_batch_date,
+)
 from ledgerlift.operators.enrich import extract_and_enrich
-from ledgerlift.operators.extract import arrived_before
+from ledgerlift.operators.extract import arrived_before, extract_transactions
+from ledgerlift.operators.skew import gather
 from ledgerlift.schemas import DATE, ENRICHED_WITH_ID, INT, declare
 from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS, read_tables
 from ledgerlift.sources.partitions import Partitioning
@@ -20,7 +27,7 @@ def daily_table(spark: SparkSession, work_dir: str) -> PartitionedTable:
         spark,
         join(work_dir, "daily_transactions"),
         declare(ENRICHED_WITH_ID, transaction_day=DATE, run_number=INT),
-        Partitioning("transaction_day", F.col("transaction_day")),
+        Partitioning("transaction_day", F.col("transaction_day"), gather=False),
     )
 
 
@@ -46,10 +53,16 @@ def reload_days(
     customers: DataFrame,
     batch_date: DateLike,
     run_number: int,
+    only: list[str] | None = None,
 ) -> None:
-    """Replace every day from `batch_date` on, including days that no longer have any rows."""
+    """Replace every day from `batch_date` on, or `only` some, even if they now have no rows."""
+    if only is not None:
+        transactions = transactions.where(on_days("transaction_date", only))
     rows = daily_rows(transactions, customers, batch_date, run_number)
-    target.replace_partitions(rows, days_since(target, batch_date))
+    day = day_of("transaction_date").alias("transaction_day")
+    source_days = extract_transactions(transactions, batch_date).select(day)
+    replaced = days_since(target, batch_date) if only is None else only
+    target.replace_partitions(gather(rows, "transaction_day", like=source_days), replaced)
 
 
 def daily_partition_reload(

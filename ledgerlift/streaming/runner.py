@@ -18,15 +18,9 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _BATCH_BYTES_PER_CORE = 1 << 30
 
-# Used unless the session says otherwise. State is kept off the heap and saved as changes only.
-# No job here emits anything when only time passes, so batches without data are skipped.
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+# No job here emits anything when only time passes, so batches without data are skipped unless the
+# session says otherwise.
+_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerlift import plans
 from ledgerlift.errors import InvalidArgument
-from ledgerlift.operators.skew import join_dimension, salted_join
+from ledgerlift.functions.salts import salt
+from ledgerlift.operators import hot_keys
+from ledgerlift.operators.skew import gather, join_dimension, salted_join
 from ledgerlift.schemas import TRANSACTION
 from ledgerlift.sources.files import TRANSACTIONS
 from tests import odd_tables
@@ -64,7 +66,29 @@ def test_a_dimension_is_broadcast_only_within_the_threshold(spark, dimension, se
     assert "ShuffledHashJoin" in large and "Broadcast" not in large
 
 
-def test_a_dimension_too_large_to_hash_is_sorted_and_merged(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_small_batch_is_broadcast_to_a_large_dimension(spark, dimension, setting, how):
+    setting("spark.sql.autoBroadcastJoinThreshold", "2000")
+    facts = keyed(spark, 60, "NULL")
+    joined = join_dimension(facts, dimension, "k", how)
+    assert "BroadcastHashJoin" in physical_plan(joined) and "salt" not in physical_plan(joined)
+    assert_same_rows(joined, facts.join(dimension, "k", how))
+
+
+def test_hot_keys_are_found_from_a_few_of_many_files(spark, tmp_path, monkeypatch):
+    keyed(spark, 60000, "7").write.option("maxRecordsPerFile", 750).parquet(f"{tmp_path}/facts")
+    facts = spark.read.parquet(f"{tmp_path}/facts")
+    [from_all] = hot_keys.find_hot_keys([facts], "k")
+    monkeypatch.setattr(hot_keys, "_SAMPLE_FILES", 20)
+    [from_few] = hot_keys.find_hot_keys([facts], "k")
+    assert list(from_all.weights) == [7]
+    assert from_few.weights == pytest.approx(from_all.weights, rel=0.1)
+
+    sample, fraction = hot_keys._sample(facts, "k", wanted_bytes=10**9)
+    assert fraction == 0.25 and sample.count() % 750 == 0 and sample.count() < 40000
+
+
+def test_a_dimension_too_large_to_hash_is_sorted_and_merged(spark, no_broadcast):
     huge = spark.range(10**12).toDF("k")
     plan = physical_plan(join_dimension(keyed(spark, 3000, "7"), huge, "k", "left"))
     assert "SortMergeJoin" in plan and "HashJoin" not in plan
@@ -88,6 +112,20 @@ def test_joins_that_keep_unmatched_copies_are_refused(dimension, how):
         salted_join(dimension, dimension, "k", how)
 
 
+def test_gathering_splits_the_hot_key_and_no_other(spark, setting):
+    setting("spark.sql.shuffle.partitions", "32")
+    gathered = gather(keyed(spark, 900_000, "7"), "k")
+    assert largest_partition_share(gathered) < 0.12
+    tasks = gathered.select("k", F.spark_partition_id()).distinct().groupBy("k").count()
+    assert [row.k for row in tasks.where("count > 1").collect()] == [7]
+
+
+def test_a_task_that_is_run_again_salts_alike_whatever_order_its_rows_come_in(spark):
+    rows = keyed(spark, 300, "7").repartition(3, "v")
+    first, again = rows.sortWithinPartitions("v"), rows.sortWithinPartitions(F.desc("v"))
+    assert_same_rows(first.select("v", salt(first, 10)), again.select("v", salt(again, 10)))
+
+
 @pytest.fixture
 def copies_dir(tmp_path):
     now = odd_tables.at("2025-01-01")

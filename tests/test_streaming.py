@@ -149,4 +149,4 @@ def test_live_enrichment_passes_every_transaction_once(spark, odd_dir):
     result = streaming.stream_enrich_live_customers(spark, odd_dir)
     delivered = [row[:4] for row in odd_tables.odd_rows()["source_transactions"]]
     assert_same_rows([row[:4] for row in result.collect()], delivered)
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled", None) is None
