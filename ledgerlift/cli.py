@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlift.errors import InvalidArgument, LoadError
+from ledgerlift.errors import InvalidArgument, LoadError, QualityFailure
 from ledgerlift.functions.dates import DEFAULT_BATCH_DATE, parse_batch_date
 from ledgerlift.jobs import JOBS
 from ledgerlift.operators.categories import BUILT_IN_CATEGORIES
@@ -61,9 +61,14 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     categories = BUILT_IN_CATEGORIES
     if options.categories:
         categories = read_parquet(spark, options.categories, CATEGORIES.schema)
-    run_batch_load(
-        options.job_name, options.batch_date, source, target, runs, options.mode, categories
-    )
+    try:
+        run_batch_load(
+            options.job_name, options.batch_date, source, target, runs, options.mode, categories
+        )
+    except QualityFailure:
+        if options.stage:
+            source.abandon()
+        raise
 
 
 def _parquet_ends(spark: SparkSession, options: Namespace) -> tuple[Source, Sink]:

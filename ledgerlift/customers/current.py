@@ -7,7 +7,6 @@ from ledgerlift.operators.feeds import is_delete, last_changes, latest_customer_
 from ledgerlift.schemas import TEXT, declare
 from ledgerlift.sources.files import CUSTOMER_CHANGES, CUSTOMERS
 from ledgerlift.sources.scratch import work_folder
-from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.storage import join
 from ledgerlift.sources.tables import ParquetTable
 
@@ -46,8 +45,7 @@ def upsert_customers(
     """
     uri = join(work_folder(spark, work_dir), "current_customers")
     table = ParquetTable(spark, uri, CURRENT_CUSTOMER)
-    if not table.exists():
-        base = latest_customer_records(CUSTOMERS.read(spark, source_dir))
-        table.write(base.withColumn("outcome", F.lit("kept")), OVERWRITE)
+    base = latest_customer_records(CUSTOMERS.read(spark, source_dir))
+    table.fill_if_new(lambda: base.withColumn("outcome", F.lit("kept")))
     table.rewrite_all(apply_changes(table.read(), CUSTOMER_CHANGES.read(spark, source_dir)))
     return table.read()

@@ -11,7 +11,6 @@ from ledgerlift.schemas import BOOLEAN, TRANSACTION, declare
 from ledgerlift.sources.files import CORRECTIONS, TRANSACTIONS
 from ledgerlift.sources.partitions import Partitioning
 from ledgerlift.sources.scratch import work_folder
-from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.storage import join
 from ledgerlift.sources.tables import PartitionedTable
 
@@ -44,8 +43,8 @@ def merge_transaction_corrections(
     The first run in a work folder starts the table from the source's transactions.
     """
     table = transaction_table(spark, work_folder(spark, work_dir))
-    if not table.exists():
-        original = TRANSACTIONS.read(spark, source_dir).withColumn("corrected", F.lit(False))
-        table.write(original, OVERWRITE)
+    table.fill_if_new(
+        lambda: TRANSACTIONS.read(spark, source_dir).withColumn("corrected", F.lit(False))
+    )
     merge_corrections(table, CORRECTIONS.read(spark, source_dir))
     return table.read()

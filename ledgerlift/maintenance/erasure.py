@@ -13,7 +13,6 @@ from ledgerlift.schemas import ENRICHED_WITH_ID
 from ledgerlift.sources.files import CUSTOMER_CHANGES, CUSTOMERS, TRANSACTIONS, read_tables
 from ledgerlift.sources.partitions import Partitioning
 from ledgerlift.sources.scratch import work_folder
-from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.storage import join
 from ledgerlift.sources.tables import PartitionedTable
 
@@ -44,8 +43,7 @@ def erase_deleted_customers(
     uri = join(work_folder(spark, work_dir), "monthly_transactions")
     by_month = Partitioning.by_month("transaction_date")
     target = PartitionedTable(spark, uri, ENRICHED_WITH_ID, by_month)
-    if not target.exists():
-        sources = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS)
-        target.write(extract_and_enrich(*sources, batch_date, keep=["transaction_id"]), OVERWRITE)
+    sources = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS)
+    target.fill_if_new(lambda: extract_and_enrich(*sources, batch_date, keep=["transaction_id"]))
     erase_customers(target, CUSTOMER_CHANGES.read(spark, source_dir))
     return target.read()

@@ -11,7 +11,6 @@ from ledgerlift.operators.skew import with_keys
 from ledgerlift.schemas import DATE, DOUBLE, LONG, PAYMENT, TEXT, declare
 from ledgerlift.sources.files import CATEGORIES, CORRECTIONS, TRANSACTIONS
 from ledgerlift.sources.scratch import work_folder
-from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.storage import join
 from ledgerlift.sources.tables import ParquetTable
 
@@ -65,7 +64,6 @@ def incremental_summary_refresh(
     summary = ParquetTable(spark, join(work_folder(spark, work_dir), "daily_revenue"), SUMMARY)
     transactions = TRANSACTIONS.read(spark, source_dir)
     categories = CATEGORIES.read(spark, source_dir)
-    if not summary.exists():
-        summary.write(daily_revenue(transactions, categories), OVERWRITE)
+    summary.fill_if_new(lambda: daily_revenue(transactions, categories))
     refresh_summary(summary, transactions, CORRECTIONS.read(spark, source_dir), categories)
     return summary.read()

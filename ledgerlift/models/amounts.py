@@ -18,6 +18,9 @@ from ledgerlift.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
 
+# One task merges every task's summary of the overall median, so these are kept small.
+_OVERALL_ACCURACY = 500
+
 
 class UsualAmounts:
     """Each customer's median log amount, drawn towards the overall median.
@@ -28,7 +31,7 @@ class UsualAmounts:
 
     def __init__(self, training: DataFrame):
         logs = training.where(is_revenue()).select("customer_id", F.log("amount").alias("x"))
-        self.overall = logs.agg(F.percentile_approx("x", 0.5)).first()[0]
+        self.overall = logs.agg(F.percentile_approx("x", 0.5, _OVERALL_ACCURACY)).first()[0]
         middle = F.percentile_approx("x", [0.499, 0.501])
         levels = (
             logs.where(F.col("customer_id").isNotNull())

@@ -42,9 +42,9 @@ def merge_into(
         old_rows = join_dimension(stored, saved.rows.select(key, "_delete"), key)
         found = _summarise(old_rows, new_rows, key, table)
         if found.touched:
-            touched_rows = table.read(found.touched)
-            kept = join_dimension(touched_rows, saved.rows.select(key), key, "left_anti")
-            table.rewrite(kept.unionByName(new_rows), found.touched)
+            touched = table.holding(found.touched)
+            kept = join_dimension(table.read(touched), saved.rows.select(key), key, "left_anti")
+            table.rewrite(kept.unionByName(new_rows), touched)
     inserted = saved.metrics["new_rows"] - found.updated
     return MergeCounts(inserted, found.updated, found.deleted, found.deleted_rows)
 
@@ -62,8 +62,8 @@ def fold_into(
         table.write(combine(table.read(), updates), OVERWRITE)
         return
     with ScratchCopy(updates, touched=labels_of(table.partitioning.value)) as saved:
-        touched = saved.metrics["touched"]
-        if touched:
+        if saved.metrics["touched"]:
+            touched = table.holding(saved.metrics["touched"])
             table.rewrite(combine(table.read(touched), saved.rows), touched)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlift.errors import SchemaMismatch
 from ledgerlift.functions.dates import month_of
-from ledgerlift.sources.sinks import measured, no_rows
+from ledgerlift.sources.sinks import measured, no_rows, parquet_writer
 from ledgerlift.sources.storage import Location, join
 
 _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
@@ -86,8 +86,8 @@ class PartitionedFolder:
         return measured(
             rows.select(self.schema.names).withColumn(name, self.partitioning.value),
             metrics,
-            lambda placed: placed.write.option("partitionOverwriteMode", "dynamic").parquet(
-                self.uri, mode, partitionBy=[name, *inner], compression="snappy"
+            lambda placed: parquet_writer(placed, mode).save(
+                self.uri, partitionBy=[name, *inner], partitionOverwriteMode="dynamic"
             ),
         )
 

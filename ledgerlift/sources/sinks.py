@@ -1,10 +1,11 @@
 """What every load target offers, and the simplest target: a plain Parquet folder."""
 
 from collections.abc import Callable, Sequence
+from secrets import randbits
 from typing import Any, Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,6 +53,16 @@ def measured(
     return observation.get
 
 
+def parquet_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    """A writer of snappy-compressed Parquet that publishes no files but its own.
+
+    Hadoop keeps a job's files in `_temporary/ATTEMPT` and at the end publishes all that it finds
+    there. Under the usual attempt, 0, that includes whatever a killed job left behind.
+    """
+    writer = rows.write.format("parquet").mode(mode).option("compression", "snappy")
+    return writer.option("mapreduce.job.application.attempt.id", randbits(31))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
@@ -85,9 +96,7 @@ class ParquetFolder:
     def write(self, rows: DataFrame, mode: str = APPEND, **metrics: Column) -> dict[str, Any]:
         check_mode(mode)
         rows = self._laid_out(rows.select(self.schema.names))
-        return measured(
-            rows, metrics, lambda out: out.write.parquet(self.uri, mode, compression="snappy")
-        )
+        return measured(rows, metrics, lambda out: parquet_writer(out, mode).save(self.uri))
 
     def read(self) -> DataFrame:
         if not Location(self.spark, self.uri).exists():

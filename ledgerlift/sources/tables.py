@@ -5,7 +5,7 @@ folder and Spark swaps partitions in only after all tasks have succeeded. A tabl
 at a time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +40,10 @@ class PartitionedTable(PartitionedFolder):
     def count(self) -> int:
         return self.read().count()
 
+    def holding(self, partitions: Iterable[str]) -> set[str]:
+        """Where to look for the stored rows that `partitioning` assigns to these partitions."""
+        return set(partitions)
+
     def write(self, rows: DataFrame, mode: str = APPEND, **metrics: Column) -> dict[str, Any]:
         """Append to the table or replace all of it."""
         self._finish_rewrite()
@@ -47,6 +51,15 @@ class PartitionedTable(PartitionedFolder):
             return self._save(self._gathered(rows), APPEND, metrics)
         return self._replace(self._gathered(rows), self.partitions(), metrics)
 
+    def fill_if_new(self, first_rows: Callable[[], DataFrame]) -> None:
+        """Give a new table its first rows, or give them again if that was stopped halfway."""
+        fills = Journal(self.spark, join(self.uri, "_fills"))
+        if fills.last().get("complete", self.exists()):
+            return
+        fills.append(complete=False)
+        self.write(first_rows(), OVERWRITE)
+        fills.append(complete=True)
+
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[str], **metrics: Column
     ) -> dict[str, Any]:
@@ -123,6 +136,10 @@ class ParquetTable(PartitionedTable):
         repeated = Location(self.spark, self._folder(load)).exists()
         return named._replace(rows, {load} if repeated else set(), metrics)
 
+    def holding(self, partitions: Iterable[str]) -> set[str]:
+        """A row's values do not tell which load brought it, so it may lie in any."""
+        return self.partitions().union(partitions)
+
     def rewrite_all(self, rows: DataFrame) -> None:
         """`rewrite` the whole table, whatever loads it is made of."""
-        self.rewrite(rows, self.partitions() | {self._load})
+        self.rewrite(rows, self.holding([self._load]))

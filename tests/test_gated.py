@@ -52,3 +52,11 @@ def test_rules_from_a_file_decide_the_exit_status(
     command = f"load --job-name nightly --source {small_dir} --work-dir {tmp_path}"
     assert cli.main([*command.split(), "--rules", f"{tmp_path}/rules.json"]) == status
     assert target_table(spark, tmp_path).exists() == (status == 0)
+
+
+def test_a_stage_that_failed_the_rules_is_not_used_again(spark, small_dir, empty_dir, tmp_path):
+    rules = tmp_path / "rules.json"
+    rules.write_text(json.dumps([{"name": "no_amount", "broken_when": "amount IS NULL"}]))
+    command = f"load --job-name nightly --work-dir {tmp_path} --stage --rules {rules} --source"
+    assert cli.main([*command.split(), empty_dir]) == 1
+    assert cli.main([*command.split(), small_dir]) == 0

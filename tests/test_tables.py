@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlift import Journal, ParquetTable
+from ledgerlift import Journal, ParquetFolder, ParquetTable
 from ledgerlift.errors import InvalidArgument, LoadError, SchemaMismatch
 from ledgerlift.operators.merge import MergeCounts, merge_into
 from ledgerlift.schemas import LONG, TIMESTAMP, declare
@@ -77,6 +77,17 @@ def test_a_rewrite_stopped_between_two_swaps_loses_nothing(spark, table):
     assert table.rewrite_count() == 1
 
 
+def test_a_first_fill_is_repeated_only_if_it_was_stopped(spark, table, tmp_path):
+    rows = spark.createDataFrame(ROWS, SCHEMA)
+    new = PartitionedTable(spark, tmp_path / "new", SCHEMA, table.partitioning)
+    with stopping_at(PartitionedTable, "write", after=True):
+        new.fill_if_new(lambda: rows.where("id = 1"))
+    new.fill_if_new(lambda: rows)
+    for filled in (new, table):
+        filled.fill_if_new(lambda: pytest.fail("a complete table was filled again"))
+        assert_same_rows(filled.read(), ROWS)
+
+
 def test_a_named_load_is_appended_once(spark, tmp_path):
     table = ParquetTable(spark, tmp_path / "table", SCHEMA)
     for name, rows in [("a", ROWS[:1]), ("b", ROWS), ("b", ROWS[1:3])]:
@@ -84,6 +95,27 @@ def test_a_named_load_is_appended_once(spark, tmp_path):
     assert_same_rows(table.read(), ROWS[:3])
 
 
+def test_a_merge_reaches_the_rows_of_every_load(spark, tmp_path):
+    table = ParquetTable(spark, tmp_path / "table", SCHEMA)
+    for name in ("a", "b"):
+        table.append_once(spark.createDataFrame(ROWS, SCHEMA), name)
+    counts = merge_into(table, spark.range(2, 4), "id", delete=F.lit(True))
+    assert counts.deleted_rows == 8
+    assert_same_rows(spark.read.parquet(table.uri).drop("load"), [ROWS[0], ROWS[-1]] * 2)
+
+
+@pytest.mark.parametrize("kind", [ParquetTable, ParquetFolder])
+def test_an_append_does_not_adopt_the_files_of_a_killed_one(spark, tmp_path, kind):
+    folder, rows = tmp_path / "table", spark.createDataFrame(ROWS, SCHEMA)
+    target = kind(spark, folder, SCHEMA)
+    target.write(rows)
+    # This is where a finished task's files wait for the end of their job.
+    waiting = folder / "_temporary" / "0" / "task_20250101000000_0001_m_000000"
+    kind(spark, waiting, SCHEMA).write(rows)
+    target.write(rows)
+    assert_same_rows(target.read(), ROWS * 2)
+
+
 def test_a_journal_keeps_its_records_and_never_replaces_one(spark, tmp_path):
     assert Journal(spark, tmp_path).last() == {}
     for number in range(11):
