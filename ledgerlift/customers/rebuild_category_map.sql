@@ -2,7 +2,7 @@
 WITH purchases AS (
     SELECT * FROM source_transactions
     WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
-      AND amount > 0 AND amount < 1e9
+      AND amount > 0 AND amount < 1e9 AND isfinite(amount)
 ), ranked AS (
     SELECT customer_id, sum(round(amount * 100)::BIGINT)::BIGINT AS spend_cents,
            rank() OVER (ORDER BY spend_cents DESC) AS spend_rank, count(*) OVER () AS n

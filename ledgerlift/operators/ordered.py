@@ -8,7 +8,7 @@ the rows are shuffled once.
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from enum import Flag
 from functools import reduce
 from operator import and_
@@ -34,32 +34,22 @@ class Reach(Flag):
     TIES = 2
     AFTER = 4
     UP_TO = BEFORE | TIES
-    ONWARD = TIES | AFTER
     WHOLE = BEFORE | TIES | AFTER
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate that can be merged from parts. It is null where it covers no value.
-
-    It covers only rows that agree with the current one in the columns `within`, which must rise
-    with the order, as a month does with time.
-    """
+    """An aggregate that can be merged from parts. It is null where it covers no value."""
 
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
     value: Column
     reach: Reach
-    within: tuple[str, ...] = ()
 
     @classmethod
     def sum(cls, value: Column, reach: Reach = Reach.UP_TO) -> "Running":
         return cls(F.sum, lambda a, b: F.coalesce(a + b, a, b), value, reach)
 
-    @classmethod
-    def count(cls, value: Column, reach: Reach = Reach.UP_TO) -> "Running":
-        return cls.sum(value.isNotNull().cast("long"), reach)
-
     @classmethod
     def max(cls, value: Column, reach: Reach = Reach.UP_TO) -> "Running":
         return cls(F.max, F.greatest, value, reach)
@@ -68,23 +58,21 @@ class Running:
     def min(cls, value: Column, reach: Reach = Reach.UP_TO) -> "Running":
         return cls(F.min, F.least, value, reach)
 
-    def per(self, *within: str) -> "Running":
-        """The same aggregate, starting afresh whenever one of these columns changes."""
-        return replace(self, within=within)
-
 
 class OrderedSlices:
     """Cut points for the hot keys of a dataset, and windows that make use of them.
 
-    Building it scans the key and order columns of `like` twice. Any cut points give the same
-    results, so `like` only has to resemble the rows later passed to `running`.
+    Building it samples `like`, and counts it too unless `row_count` is given. Any cut points give
+    the same results, so `like` only has to resemble the rows later passed to `running`.
     """
 
-    def __init__(self, like: DataFrame, keys: list[str], order: list[str]):
+    def __init__(
+        self, like: DataFrame, keys: list[str], order: list[str], row_count: int | None = None
+    ):
         self.keys, self.order = keys, order
         self._position = F.struct(*order) if len(order) > 1 else F.col(order[0])
         # Held as a constant, so that every part of a plan and every retry sees the same points.
-        chosen = self._choose_cuts(like)
+        chosen = self._choose_cuts(like, like.count() if row_count is None else row_count)
         points = chosen.toArrow()
         self._cuts = like.sparkSession.createDataFrame(points, chosen.schema)
         self._most_cuts = max(map(len, points["_cuts"]), default=0)
@@ -95,8 +83,6 @@ class OrderedSlices:
             return rows.withColumns(
                 {name: self._windowed(run, run.value) for name, run in columns.items()}
             )
-        periods = dict.fromkeys(name for run in columns.values() for name in run.within)
-        piece = [*self.keys, "_slice", *periods]
         sliced = self._sliced(rows)
 
         # Rows equal to a cut point all tie, so the slice totals alone settle them. They skip
@@ -108,8 +94,8 @@ class OrderedSlices:
                 for name, run in columns.items()
             }
         )
-        carried = self._carried(sliced.where("_hot"), piece, columns)
-        return _attach(local, carried, piece).select(
+        carried = self._carried(sliced.where("_hot"), columns)
+        return _attach(local, carried, [*self.keys, "_slice"]).select(
             *rows.columns,
             *[
                 run.merge(F.col(f"_carried_{name}"), F.col(name)).alias(name)
@@ -117,9 +103,9 @@ class OrderedSlices:
             ],
         )
 
-    def _choose_cuts(self, like: DataFrame) -> DataFrame:
+    def _choose_cuts(self, like: DataFrame, row_count: int) -> DataFrame:
         """Per hot key, the sorted array `_cuts`; about `work_shares` points in all at most."""
-        shares, total = work_shares(like.sparkSession), max(like.count(), 1)
+        shares, total = work_shares(like.sparkSession), max(row_count, 1)
         sample_rows = min(total, shares * _SAMPLE_ROWS_PER_SLICE)
         sample = like.select(*self.keys, self._position.alias("_position"))
         sample = sample.sample(sample_rows / total, seed=0)
@@ -152,9 +138,9 @@ class OrderedSlices:
         hot = F.col("_cuts").isNotNull()
         return cut.select(*rows.columns, hot.alias("_hot"), number.alias("_slice"))
 
-    def _carried(self, hot: DataFrame, piece: list[str], columns: dict[str, Running]) -> DataFrame:
+    def _carried(self, hot: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """For each slice of a hot key, what rows outside its local window contribute."""
-        totals = hot.groupBy(*piece).agg(
+        totals = hot.groupBy(*self.keys, "_slice").agg(
             *[run.aggregate(run.value).alias(name) for name, run in columns.items()]
         )
         carried = []
@@ -162,19 +148,20 @@ class OrderedSlices:
             value = F.when(_on_cut() & F.lit(Reach.TIES in run.reach), F.col(name))
             for side, direction in ((Reach.BEFORE, F.asc), (Reach.AFTER, F.desc)):
                 if side in run.reach:
-                    slices = Window.partitionBy(*self.keys, *run.within)
+                    slices = Window.partitionBy(*self.keys)
                     others = slices.orderBy(direction("_slice")).rangeBetween(*_EARLIER)
                     value = run.merge(value, run.aggregate(F.col(name)).over(others))
             carried.append(value.alias(f"_carried_{name}"))
-        return totals.select(*piece, *carried)
+        return totals.select(*self.keys, "_slice", *carried)
 
     def _windowed(self, run: Running, value: Column, *piece: str) -> Column:
-        window = Window.partitionBy(*self.keys, *piece, *run.within)
-        if run.reach != Reach.WHOLE:
-            # Frames that end at the last row cost Spark quadratic time, so order is reversed.
-            window = window.orderBy(*map(F.desc if Reach.AFTER in run.reach else F.asc, self.order))
-            if Reach.TIES not in run.reach:
-                window = window.rowsBetween(*_EARLIER)
+        # A frame from the current row to the last costs Spark quadratic time, so it is reversed.
+        direction = F.asc if Reach.BEFORE in run.reach else F.desc
+        window = Window.partitionBy(*self.keys, *piece).orderBy(*map(direction, self.order))
+        if run.reach == Reach.WHOLE:
+            window = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        elif Reach.TIES not in run.reach:
+            window = window.rowsBetween(*_EARLIER)
         return run.aggregate(value).over(window)
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.dates import day_of, hours, microsecond
+from ledgerlift.functions.dates import hours
+from ledgerlift.functions.fixed_point import FixedPoint
 from ledgerlift.operators.extract import purchases
-from ledgerlift.operators.ordered import OrderedSlices, Reach, Running
+from ledgerlift.operators.ordered import OrderedSlices, Running
 from ledgerlift.schemas import TRANSACTION
 from ledgerlift.sources.files import TRANSACTIONS
 
@@ -14,34 +15,34 @@ def with_running_spend(transactions: DataFrame, days: int = 30) -> DataFrame:
     """Each purchase with `running_amount` and the count and amount of the last `days` days.
 
     Spark's sliding frame adds up the whole frame again for every row, which a hot customer
-    cannot afford. So time is cut into periods as long as the frame. A purchase's frame is then
-    the start of its own period plus the end of the period before. To bring that end within
-    reach, every purchase leaves an echo in the next period, at the last instant whose frame
-    holds it: a frame is its period's purchases up to now and its echoes from now on. Nothing is
-    subtracted, so one huge amount cannot blur the sums that follow it.
+    cannot afford. Here each purchase enters a running sum at its own time and leaves it `days`
+    later. That sum is kept in fixed point, so a huge amount leaves no rounding error behind.
     """
-    echo, when = F.col("is_echo"), F.col("transaction_date")
-    period = F.floor(F.unix_date(day_of("transaction_date")) / days) + echo.cast("int")
-    time = F.when(echo, when + (hours(24 * days) - microsecond())).otherwise(when)
-    timeline = (
-        purchases(transactions)
-        .select(*TRANSACTION.names, F.explode(F.lit([False, True])).alias("is_echo"))
-        .withColumns({"transaction_date": time, "period": period})
+    bought = purchases(transactions).select(TRANSACTION.names)
+    smallest, largest, count = bought.agg(F.min("amount"), F.max("amount"), F.count("*")).first()
+    exact = FixedPoint(smallest or 1.0, largest or 1.0, count)
+
+    sign, entering = F.col("sign"), F.col("sign") == 1
+    delay = F.when(entering, hours(0)).otherwise(hours(24 * days))
+    timeline = bought.withColumn("sign", F.explode(F.lit([1, -1]))).withColumn(
+        "transaction_date", F.col("transaction_date") + delay
     )
-    bought, echoed = F.when(~echo, F.col("amount")), F.when(echo, F.col("amount"))
-    totals = OrderedSlices(timeline, ["customer_id"], ["transaction_date"]).running(
+    digit_sums = {
+        f"digit_{place}": Running.sum(sign * digit)
+        for place, digit in enumerate(exact.digits(F.col("amount")))
+    }
+    slices = OrderedSlices(timeline, ["customer_id"], ["transaction_date"], row_count=2 * count)
+    totals = slices.running(
         timeline,
-        running_amount=Running.sum(bought),
-        own_count=Running.count(bought).per("period"),
-        own_amount=Running.sum(bought).per("period"),
-        echo_count=Running.count(echoed, Reach.ONWARD).per("period"),
-        echo_amount=Running.sum(echoed, Reach.ONWARD).per("period"),
+        running_amount=Running.sum(F.when(entering, F.col("amount"))),
+        in_frame=Running.sum(sign),
+        **digit_sums,
     )
-    return totals.where(~echo).selectExpr(
+    return totals.where(entering).select(
         *TRANSACTION.names,
         "running_amount",
-        f"own_count + echo_count AS count_{days}d",
-        f"own_amount + coalesce(echo_amount, 0) AS amount_{days}d",
+        F.col("in_frame").alias(f"count_{days}d"),
+        exact.value([F.col(name) for name in digit_sums]).alias(f"amount_{days}d"),
     )
 
 

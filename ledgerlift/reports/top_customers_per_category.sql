@@ -2,7 +2,7 @@
 WITH purchases AS (
     SELECT * FROM source_transactions
     WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
-      AND amount > 0 AND amount < 1e9
+      AND amount > 0 AND amount < 1e9 AND isfinite(amount)
 ), spend AS (
     SELECT date_trunc('month', transaction_date)::DATE AS transaction_month,
            coalesce(k.customer_category, 'Unknown') AS customer_category, customer_id,

@@ -20,22 +20,22 @@ _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 class Partitioning:
     """How rows are assigned to folders. `name` need not be a column of the table.
 
-    With `gather`, a write first shuffles each partition's rows together. Without it every task
+    With `rebalance`, a write first shuffles each partition's rows together. Without it every task
     writes one file to each partition that it has rows for, which suits a few large partitions.
     """
 
     name: str
     value: Column
-    gather: bool = True
+    rebalance: bool = False
 
     @classmethod
     def by_month(cls, column: str) -> "Partitioning":
-        return cls("month", month_of(column), gather=False)
+        return cls("month", month_of(column))
 
     @classmethod
     def by_hash(cls, column: str, buckets: int) -> "Partitioning":
         """The bucket count is in the folder names, so a table cannot be opened with another."""
-        return cls(f"bucket_of_{buckets}", F.pmod(F.xxhash64(column), F.lit(buckets)))
+        return cls(f"bucket_of_{buckets}", F.pmod(F.xxhash64(column), buckets), rebalance=True)
 
     @property
     def label(self) -> Column:

@@ -48,8 +48,8 @@ class PartitionedTable(PartitionedFolder):
         """Append to the table or replace all of it."""
         self._finish_rewrite()
         if check_mode(mode) == APPEND:
-            return self._save(self._gathered(rows), APPEND, metrics)
-        return self._replace(self._gathered(rows), self.partitions(), metrics)
+            return self._save(self._rebalanced(rows), APPEND, metrics)
+        return self._replace(self._rebalanced(rows), self.partitions(), metrics)
 
     def fill_if_new(self, first_rows: Callable[[], DataFrame]) -> None:
         """Give a new table its first rows, or give them again if that was stopped halfway."""
@@ -69,7 +69,7 @@ class PartitionedTable(PartitionedFolder):
         partitions are left alone.
         """
         self._finish_rewrite()
-        return self._replace(self._gathered(rows), self.partitions() & set(partitions), metrics)
+        return self._replace(self._rebalanced(rows), self.partitions() & set(partitions), metrics)
 
     def rewrite(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Replace `partitions` with `rows`, all or nothing. Every row must belong to one of them.
@@ -80,7 +80,7 @@ class PartitionedTable(PartitionedFolder):
         shows the new rows and the next write completes the swap.
         """
         self._finish_rewrite()
-        copy = ScratchCopy(self._gathered(rows))
+        copy = ScratchCopy(self._rebalanced(rows))
         self._rewrites.append(copy=copy.uri, partitions=sorted(partitions))
         self._finish_rewrite()
         copy.discard()
@@ -102,9 +102,9 @@ class PartitionedTable(PartitionedFolder):
             self._replace(rows, self.partitions() & replaced, metrics={})
             self._rewrites.append(finished=True)
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows into few tasks; Spark splits partitions that are large."""
-        if self.partitioning.gather:
+        if self.partitioning.rebalance:
             name = self.partitioning.name
             rows = rows.withColumn(name, self.partitioning.value).hint("rebalance", name)
         return rows.select(self.schema.names)
@@ -126,7 +126,7 @@ class ParquetTable(PartitionedTable):
     """A table whose partitions are named loads. Plain writes go to the load `main`."""
 
     def __init__(self, spark: SparkSession, uri: str, schema: StructType, load: str = "main"):
-        super().__init__(spark, uri, schema, Partitioning("load", F.lit(load), gather=False))
+        super().__init__(spark, uri, schema, Partitioning("load", F.lit(load)))
         self._load = load
 
     def append_once(self, rows: DataFrame, load: str, **metrics: Column) -> dict[str, Any]:

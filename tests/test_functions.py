@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.errors import InvalidArgument, SchemaMismatch
 from ledgerlift.functions import amounts, dates
+from ledgerlift.functions.fixed_point import FixedPoint
 from ledgerlift.functions.ids import normalised_id
 from ledgerlift.plans import incremental_extract
 from ledgerlift.schemas import PAYMENT, conform
@@ -54,6 +55,17 @@ def test_cents_take_halves_up_on_the_exact_double(spark):
     assert [row[0] for row in rows.select(amounts.cents()).collect()] == [1, 13, 100, 0]
 
 
+@pytest.mark.parametrize("count", [4, 10**12])
+@pytest.mark.parametrize("values", [[0.01, 0.1, 1024.0, 1e18], [5e-324, 0.1, 1.7e308], [1.0]])
+def test_fixed_point_loses_no_bit_when_larger_values_come_and_go(spark, values, count):
+    exact = FixedPoint(min(values), max(values), count)
+    moves = [(kept, value, sign) for kept in values for value in values for sign in (1, -1)]
+    rows = spark.createDataFrame(moves, "kept double, value double, sign int")
+    sums = [F.sum(F.col("sign") * digit) for digit in exact.digits(F.col("value"))]
+    left = rows.where("value != kept OR sign = 1").groupBy("kept").agg(exact.value(sums))
+    assert sorted(map(tuple, left.collect())) == [(value, value) for value in values]
+
+
 def test_nan_passes_the_extract_even_if_file_statistics_show_no_positive_amount(spark, tmp_path):
     now = at("2025-02-01")
     rows = [(1, "C001", now, -1.0, now), (2, "C002", now, NAN, now)]

@@ -29,16 +29,16 @@ def test_running_sums_equal_plain_windows(spark, time, hot_key, order):
     sliced = OrderedSlices(rows, ["k"], order).running(
         rows,
         up_to=Running.sum(value),
-        onward=Running.max(value, Reach.ONWARD),
-        whole=Running.count(value, Reach.WHOLE),
-        in_period=Running.sum(value, Reach.ONWARD).per("period"),
+        greatest_onward=Running.max(value, Reach.TIES | Reach.AFTER),
+        whole=Running.sum(value, Reach.WHOLE),
+        sum_onward=Running.sum(value, Reach.TIES | Reach.AFTER),
     )
     plain = rows.select(
         "*",
         F.sum(value).over(by_key.orderBy("t")),
         F.max(value).over(by_key.orderBy(F.desc("t"))),
-        F.count(value).over(by_key),
-        F.sum(value).over(Window.partitionBy("k", "period").orderBy(F.desc("t"))),
+        F.sum(value).over(by_key),
+        F.sum(value).over(by_key.orderBy(F.desc("t"))),
     )
     assert_same_rows(sliced, plain)
 

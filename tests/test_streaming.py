@@ -1,6 +1,8 @@
 """Streams give the same result however they are cut into batches, stopped and restarted."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,13 +19,14 @@ from tests.odd_tables import at
 
 ONE_FILE = Pace(files_per_batch=1)
 FEEDS = ("source_transactions", "customer_changes", "transaction_corrections")
-NEED_ARRIVAL_ORDER = [streaming.stream_category_windows, streaming.stream_correction_matches]
+NEED_ARRIVAL_ORDER = [streaming.stream_category_windows]
 TAKE_ANY_ORDER = [
     streaming.stream_enrich_load,
     streaming.stream_quality_counters,
     streaming.stream_deduplicate,
     streaming.stream_customer_totals,
     streaming.stream_customer_upsert,
+    streaming.stream_correction_matches,
 ]
 
 
@@ -41,8 +44,10 @@ class Inbox:
         for name, rows in feeds.items():
             self.arrivals += 1
             file = self.folder / f"{name}.parquet" / f"{self.arrivals}.parquet"
-            pq.write_table(odd_tables.table(name, rows), file)
-            os.utime(file, (1e9 + self.arrivals,) * 2)
+            hidden = file.with_name(".unfinished")
+            pq.write_table(odd_tables.table(name, rows), hidden)
+            os.utime(hidden, (1e9 + self.arrivals,) * 2)
+            hidden.rename(file)
 
 
 def stop_after_batch(patch, number):
@@ -83,6 +88,23 @@ def test_batches_stops_and_restarts_change_nothing(spark, tmp_path, no_broadcast
     assert_matches_sql(run(), job, inbox.folder)
 
 
+def test_a_running_job_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    inbox, now = Inbox(tmp_path / "source"), at("2025-01-01")
+    job, pace = streaming.stream_customer_totals, Pace(every="200 milliseconds")
+    with ThreadPoolExecutor() as threads:
+        running = threads.submit(job, spark, inbox.folder, tmp_path / "work", pace=pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for amount in (1.0, 2.0):
+                inbox.deliver(source_transactions=[(1, "A", now, amount, now)])
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), [("A", 2, 3.0, now, 2.0)])
+
+
 def test_totals_count_once_after_a_stop_in_the_middle_of_an_upsert(spark, tmp_path):
     inbox, now = Inbox(tmp_path / "source"), at("2025-01-01")
     for amount in (1.0, 2.0):
