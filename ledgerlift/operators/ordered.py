@@ -75,11 +75,12 @@ class OrderedSlices:
         chosen = self._choose_cuts(like, like.count() if row_count is None else row_count)
         points = chosen.toArrow()
         self._cuts = like.sparkSession.createDataFrame(points, chosen.schema)
+        self._any_hot = points.num_rows > 0
         self._most_cuts = max(map(len, points["_cuts"]), default=0)
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates. The hot keys' rows are read a second time, for their totals."""
-        if not self._most_cuts:
+        if not self._any_hot:
             return rows.withColumns(
                 {name: self._windowed(run, run.value) for name, run in columns.items()}
             )
