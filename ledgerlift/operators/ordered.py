@@ -127,10 +127,11 @@ class OrderedSlices:
         cut = _attach(rows, self._cuts, self.keys)
         cut = cut.withColumns({"_position": self._position, "_below": F.lit(0)})
         # A binary search, unrolled into one projection per step so that it stays generated code.
+        # The optimizer expands the whole chain, so a step must not mention `_below` a third time.
         for power in reversed(range(self._most_cuts.bit_length())):
             step = 2**power
             passed = f"get(_cuts, _below + {step - 1}) < _position"
-            cut = cut.withColumn("_below", F.expr(f"IF({passed}, _below + {step}, _below)"))
+            cut = cut.withColumn("_below", F.expr(f"_below + IF({passed}, {step}, 0)"))
         number = F.expr(
             """CASE WHEN _cuts IS NULL THEN 0
                     WHEN _position IS NULL THEN -1

@@ -1,6 +1,7 @@
 """Sliced windows, rankings and chains, against plain windows and brute force."""
 
 import random
+from time import monotonic
 
 import pytest
 from pyspark.sql import Window
@@ -61,6 +62,15 @@ def test_no_task_gets_a_whole_hot_key_even_if_all_its_rows_tie(spark, fixed_part
     assert largest_partition_share(result) < 0.12
 
 
+def test_as_many_slices_as_a_large_cluster_wants_are_planned_quickly(spark, monkeypatch):
+    monkeypatch.setattr("ledgerlift.operators.ordered.work_shares", lambda _: 50_000)
+    rows, started = timeline(spark, "id", rows=100_000), monotonic()
+    sliced = OrderedSlices(rows, ["k"], ["t"]).running(rows, total=Running.sum(F.col("v")))
+    plain = F.sum("v").over(Window.partitionBy("k").orderBy("t"))
+    assert sliced.withColumn("plain", plain).where("total <=> plain").count() == 100_000
+    assert monotonic() - started < 60
+
+
 def test_rank_is_exact_and_parallel(spark, fixed_partitions):
     rows = timeline(spark, "IF(id % 3 = 0, 5, id % 700)").select("id", "t")
     ranked = with_descending_rank(rows, "t").drop("ranked_rows")
