@@ -20,7 +20,7 @@ from ledgerlift.plans.inputs import FolderSource, Source, StagedSource, Warehous
 from ledgerlift.schemas import PROCESSED
 from ledgerlift.sources.files import CATEGORIES, read_parquet
 from ledgerlift.sources.sinks import APPEND, OVERWRITE, ParquetFolder, Sink
-from ledgerlift.sources.storage import Location, join
+from ledgerlift.sources.storage import Location, join, require_apart
 from ledgerlift.sources.warehouse import (
     DEFAULT_PARALLELISM,
     JdbcWarehouse,
@@ -90,6 +90,7 @@ def _warehouse_ends(spark: SparkSession, options: Namespace) -> tuple[Source, Si
 def _output_folder(spark: SparkSession, options: Namespace) -> ParquetFolder | None:
     layout = (options.file_count, options.cluster_by)
     if options.output:
+        require_apart(spark, options.output, [run_journal(spark, options.work_dir).uri])
         return ParquetFolder(spark, options.output, PROCESSED, *layout)
     if any(layout):
         raise InvalidArgument("--file-count and --cluster-by need --output")

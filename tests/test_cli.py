@@ -26,6 +26,7 @@ def test_load_into_a_folder_of_clustered_files(spark, small_dir, tmp_path):
         "--file-count 3 --cluster-by transaction_date"
     )
     assert cli.main(command.split()) == 1
+    assert cli.main([*command.split(), "--output", str(tmp_path)]) == 1
     assert cli.main([*command.split(), "--output", f"{tmp_path}/out"]) == 0
     assert len(data_files(tmp_path)) == 3
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), plans.folder_batch_load, small_dir)
