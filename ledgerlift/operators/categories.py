@@ -1,13 +1,12 @@
 """Looking up customer categories."""
 
+from collections import defaultdict
 from collections.abc import Mapping
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.operators.skew import join_dimension
-from ledgerlift.schemas import TEXT, declare
 
 # The categories that a load assigns unless given another map, and the one for everyone else.
 BUILT_IN_CATEGORIES = {"C001": "Gold", "C002": "Silver", "C003": "Bronze"}
@@ -15,8 +14,6 @@ UNKNOWN_CATEGORY = "Unknown"
 
 CategoryMap = Mapping | DataFrame
 
-_MAX_INLINE_ENTRIES = 64
-
 
 def with_category(
     rows: DataFrame,
@@ -24,20 +21,23 @@ def with_category(
     *,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `customer_category` by exact id; `Unknown` for null and unmapped ids.
+    """Make `customer_category` the last column: by exact id, `Unknown` for null and unmapped ids.
 
-    `categories` is a mapping or a table of any size with one row per `customer_id`. A short
-    mapping becomes part of the generated code. For `like`, see `salted_join`.
+    `categories` is a mapping, or a table with one row per `customer_id`, of any size. Its ids are
+    read as the type of the rows' ids, and those that cannot be match nothing. For `like`, see
+    `salted_join`.
     """
+    rows = rows.drop("customer_category")
+    id_type = rows.select("customer_id").schema[0].dataType
     if isinstance(categories, Mapping):
-        if 0 < len(categories) <= _MAX_INLINE_ENTRIES:
-            entries = F.create_map(*map(F.lit, chain.from_iterable(categories.items())))
-            found = F.try_element_at(entries, F.col("customer_id"))
-            return _with_default(rows.withColumn("customer_category", found))
-        schema = declare(customer_id=rows.schema["customer_id"].dataType, customer_category=TEXT)
-        categories = rows.sparkSession.createDataFrame(list(categories.items()), schema)
-    entries = categories.select("customer_id", "customer_category")
-    return _with_default(join_dimension(rows, entries, "customer_id", "left", like=like))
+        ids = defaultdict(list)
+        for key, category in categories.items():
+            ids[category].append(F.lit(key).cast("string").try_cast(id_type))
+        found = [F.when(F.col("customer_id").isin(keys), name) for name, keys in ids.items()]
+        return rows.withColumn("customer_category", F.coalesce(*found, F.lit(UNKNOWN_CATEGORY)))
+    entries = categories.select(F.col("customer_id").try_cast(id_type), "customer_category")
+    joined = join_dimension(rows, entries, "customer_id", "left", like=like)
+    return _with_default(joined.select(*rows.columns, "customer_category"))
 
 
 def totals_with_category(totals: DataFrame, categories: DataFrame) -> DataFrame:

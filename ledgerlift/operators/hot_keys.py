@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.salts import file_metadata
-from ledgerlift.operators.sizing import estimated_bytes, input_file_count, work_shares
+from ledgerlift.operators.sizing import estimated_bytes, input_bytes, input_file_count, work_shares
 
 _SAMPLE_BYTES_PER_SHARE = 1024
 _SAMPLE_FILES = 5000
-# The size of a join's result is overestimated by far, which must not empty its sample.
-_MIN_SAMPLE_FRACTION = 0.001
+# Spark takes a source of unknown size for exabytes, which must not empty its sample.
+_UNKNOWN_BYTES = 2**60
+_FRACTION_OF_UNKNOWN = 0.001
 _MIN_SAMPLED_ROWS = 8
 
 
@@ -81,6 +82,10 @@ def _sample(rows: DataFrame, key_hash: str, wanted_bytes: int) -> tuple[DataFram
     else:
         one_file_in = 1
     hashes = rows.selectExpr(f"{key_hash} AS hash")
-    fraction = max(wanted_bytes / max(estimated_bytes(hashes), 1), _MIN_SAMPLE_FRACTION)
+    # The size of a join's result is overestimated by far, so that of its inputs caps it.
+    inputs = input_bytes(hashes)
+    fraction = wanted_bytes / max(min(estimated_bytes(hashes), inputs), 1)
+    if inputs >= _UNKNOWN_BYTES:
+        fraction = max(fraction, _FRACTION_OF_UNKNOWN)
     of_open_files = min(fraction * one_file_in, 1.0)
     return hashes.sample(of_open_files, seed=0), of_open_files / one_file_in

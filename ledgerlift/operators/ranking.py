@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlift.errors import InvalidArgument
+from ledgerlift.functions.salts import salt
 from ledgerlift.operators.ordered import OrderedSlices, Reach, Running
+from ledgerlift.operators.sizing import task_count
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -23,14 +25,20 @@ def greatest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> Data
 def top_per_group(rows: DataFrame, keys: list[str], order: list[Column], count: int) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in `position`.
 
-    Spark keeps only `count` rows per group in each task before it shuffles, so a group may be
-    any size. It does so up to a configurable `count`, beyond which this function refuses.
+    Each task passes on only `count` rows per group, so a group may be any size. Spark sees to that
+    by itself up to a configurable `count`; beyond it, groups are first ranked in salted parts.
     """
-    most = int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING))
-    if not 0 < count <= most:
-        raise InvalidArgument(f"count must be from 1 to {_GROUP_LIMIT_SETTING} ({most})")
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    if count < 1:
+        raise InvalidArgument(f"count must be at least 1, got {count}")
+
+    def first_rows(of: DataFrame, *within: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return of.withColumn("position", position).where(F.col("position") <= count)
+
+    if count > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        parts = rows.withColumn("_part", salt(rows, task_count(rows.sparkSession)))
+        rows = first_rows(parts, *keys, "_part").drop("_part", "position")
+    return first_rows(rows, *keys)
 
 
 def with_descending_rank(rows: DataFrame, value: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""How large data is next to the cluster that works on it. Nothing here runs a job."""
+"""How large data is next to the cluster that works on it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARES_PER_TASK = 16
 _MAX_SHARES = 50_000
+_SAMPLE_ROWS_PER_RANGE = 32
 
 # Estimates count compressed bytes. Unpacked into a hash table, they grow some twenty times.
 _HASHABLE_BYTES_PER_TASK = 8 * 1024 * 1024
@@ -23,11 +24,29 @@ def work_shares(spark: SparkSession) -> int:
     return min(_SHARES_PER_TASK * task_count(spark), _MAX_SHARES)
 
 
+def even_cuts(rows: DataFrame, key: str, least_rows: int) -> list:
+    """Ascending keys that part the rows into even ranges, up to one per task, by a small sample."""
+    keys = rows.select(key).dropna()
+    total = keys.count()
+    ranges = min(task_count(rows.sparkSession), _MAX_SHARES, total // least_rows)
+    if ranges < 2:
+        return []
+    sample = keys.sample(min(ranges * _SAMPLE_ROWS_PER_RANGE / total, 1.0), seed=0)
+    values = sorted(sample.toArrow()[key].to_pylist())
+    return sorted({values[len(values) * number // ranges] for number in range(1, ranges)})
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The estimated size of all that `rows` is computed from."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
+
+
 def input_file_count(rows: DataFrame) -> int:
     """The length of `rows.inputFiles()`, without fetching each name into Python."""
     return len(rows._jdf.inputFiles())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType
 
 from ledgerlift.errors import InvalidArgument
 from ledgerlift.functions.salts import salt
@@ -79,8 +79,14 @@ def salted_join(
     # Where each task can hash its part of the dimension, the facts need no sorting.
     by_hash_join = can_hash(dimension)
 
+    key_type = _common_type(like, dimension, key)
+    if isinstance(key_type, StringType) and not key_type.isUTF8BinaryCollation():
+        # Equal keys of a collation need not hash alike, so every key is dealt as if it were hot.
+        facts, dimension = _spread(facts, dimension, F.lit(ways), "_fact_salt")
+        return facts.join(dimension, [key, "_fact_salt"], how).drop("_fact_salt")
+
     sides = [like, dimension if how == "inner" else dimension.where("false")]
-    hot_in_facts, hot_in_dimension = find_hot_keys(sides, _key_hash(like, dimension, key))
+    hot_in_facts, hot_in_dimension = find_hot_keys(sides, _key_hash(key, key_type))
     salts = []
     if hot_in_facts.weights:
         facts, dimension = _spread(facts, dimension, hot_in_facts.ways(ways), "_fact_salt")
@@ -100,7 +106,7 @@ def gather(rows: DataFrame, key: str, *, like: DataFrame | None = None) -> DataF
     mass of similar rows. For `like`, see `salted_join`.
     """
     like = rows if like is None else like
-    [hot] = find_hot_keys([like], _key_hash(like, rows, key), _ROWS_WORTH_A_FILE)
+    [hot] = find_hot_keys([like], _key_hash(key, _common_type(like, rows, key)), _ROWS_WORTH_A_FILE)
     salted = rows.withColumn("_salt", salt(rows, hot.ways()))
     return salted.repartition(task_count(rows.sparkSession), key, "_salt").drop("_salt")
 
@@ -110,11 +116,12 @@ def _require_supported(how: str) -> None:
         raise InvalidArgument(f"a {how} join would repeat the copied rows; use {_SALTABLE_JOINS}")
 
 
-def _key_hash(left: DataFrame, right: DataFrame, key: str) -> str:
+def _common_type(left: DataFrame, right: DataFrame, key: str) -> DataType:
+    return left.select(key).union(right.select(key)).schema[0].dataType
+
+
+def _key_hash(key: str, common_type: DataType) -> str:
     """SQL that gives the same hash on both sides for any two keys that compare equal."""
-    common_type = left.select(key).union(right.select(key)).schema[0].dataType
-    if isinstance(common_type, StringType) and not common_type.isUTF8BinaryCollation():
-        raise InvalidArgument(f"{key} is collated, so equal keys need not hash alike")
     return f"xxhash64(CAST(`{key}` AS {common_type.simpleString()}))"
 
 

@@ -1,9 +1,11 @@
 """The enrichment as a library call."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlift import RecordCounts, count_records, enrich
 from ledgerlift.errors import DuplicateKey, SchemaMismatch
+from ledgerlift.operators.categories import with_category
 from ledgerlift.plans import category_lookup, enrich_transactions
 from ledgerlift.schemas import CUSTOMER_NAME, PAYMENT, PROCESSED
 from tests import odd_tables
@@ -63,6 +65,26 @@ def test_category_maps_of_any_size(transactions, customers, size):
     assert found == {"C003": "Unknown", "C004": "Listed" if size else "Unknown"}
 
 
+@pytest.mark.parametrize("id_type", ["string", "bigint", "decimal(9, 0)"])
+@pytest.mark.parametrize("size", [3, 64, 65])
+def test_maps_and_tables_of_any_size_treat_every_id_type_alike(spark, id_type, size):
+    columns = ["'old' AS customer_category", "id", f"CAST(id AS {id_type}) AS customer_id"]
+    rows = spark.range(3).selectExpr(*columns)
+    mapping = dict.fromkeys([*range(2, size + 1), "C001"], "Listed")
+    entries = [(str(key), name) for key, name in mapping.items()]
+    table = spark.createDataFrame(entries, "customer_id string, customer_category string")
+    for categories in (mapping, table):
+        result = with_category(rows, categories)
+        assert result.columns == ["id", "customer_id", "customer_category"]
+        assert [row[-1] for row in sorted(result.collect())] == ["Unknown", "Unknown", "Listed"]
+
+
+def test_numeric_ids_are_unknown_to_the_built_in_map(transactions, customers):
+    number = F.substring("customer_id", 2, 3).cast("long")
+    sides = [rows.withColumn("customer_id", number) for rows in (transactions, customers)]
+    assert {row.customer_category for row in enrich(*sides).collect()} == {"Unknown"}
+
+
 def test_a_map_that_lists_an_id_twice_is_refused(spark, transactions, customers, tmp_path):
     entries = [("C001", "Gold"), ("C001", "Gold")]
     table = spark.createDataFrame(entries, "customer_id string, customer_category string")

@@ -82,7 +82,15 @@ def test_top_rows_are_cut_down_before_the_shuffle(spark):
     rows = timeline(spark, "id")
     assert "row_number(), 3, Partial" in physical_plan(top_per_group(rows, ["k"], [F.asc("t")], 3))
     with pytest.raises(InvalidArgument):
-        top_per_group(rows, ["k"], [F.asc("t")], 10**6)
+        top_per_group(rows, ["k"], [F.asc("t")], 0)
+
+
+@pytest.mark.parametrize("count", [1000, 1001])
+def test_any_number_of_top_rows_may_be_asked_for(spark, count):
+    rows = timeline(spark, "id", rows=6000)
+    ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy("k").orderBy("t")))
+    expected = ranked.where(F.col("position") <= count)
+    assert_same_rows(top_per_group(rows, ["k"], [F.asc("t")], count), expected)
 
 
 def test_chains_equal_walking_one_pointer_at_a_time(spark):
