@@ -40,7 +40,14 @@ def conform(rows: DataFrame, schema: T.StructType, origin: str) -> DataFrame:
     Names are matched without regard to case and further columns are ignored. A timestamp with
     a time zone is accepted and read as wall-clock time in the session's zone.
     """
+    require_fit(rows.schema, schema, origin)
     found = {field.name.lower(): field for field in rows.schema}
+    return rows.select([_as_declared(found[wanted.name.lower()], wanted) for wanted in schema])
+
+
+def require_fit(present: T.StructType, schema: T.StructType, origin: str) -> None:
+    """The check of `conform`, on a schema alone."""
+    found = {field.name.lower(): field for field in present}
     faults = []
     for wanted in schema:
         actual = found.get(wanted.name.lower())
@@ -53,7 +60,6 @@ def conform(rows: DataFrame, schema: T.StructType, origin: str) -> DataFrame:
             )
     if faults:
         raise SchemaMismatch(f"{origin}: {'; '.join(faults)}")
-    return rows.select([_as_declared(found[wanted.name.lower()], wanted) for wanted in schema])
 
 
 def require_columns(rows: DataFrame, names: list[str], origin: str) -> None:

@@ -9,27 +9,37 @@ from ledgerlift.schemas import (
     BOOLEAN,
     CUSTOMER,
     LONG,
+    PAYMENT,
     TEXT,
     TIMESTAMP,
     TRANSACTION,
     conform,
     declare,
 )
+from ledgerlift.sources.footers import input_files, require_files_fit
 from ledgerlift.sources.storage import Location, join
 
 
 def read_parquet(spark: SparkSession, uri: str, schema: StructType) -> DataFrame:
-    """The declared columns of a Parquet location, checked against what the files hold."""
-    return conform(spark.read.parquet(str(uri)), schema, str(uri))
+    """The declared columns of a Parquet location, checked against what each file holds."""
+    stored = spark.read.parquet(str(uri))
+    rows, files = conform(stored, schema, str(uri)), input_files(stored)
+    if len(files) > 1:
+        require_files_fit(spark, files, schema)
+    return rows
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SourceTable:
     """A raw table's name and the columns that jobs rely on."""
 
     name: str
     schema: StructType
 
+    def only(self, *columns: str) -> "SourceTable":
+        """The same table for a job that needs fewer of its columns."""
+        return SourceTable(self.name, StructType([self.schema[name] for name in columns]))
+
     def uri(self, source_dir: str) -> str:
         return join(source_dir, f"{self.name}.parquet")
 
@@ -44,9 +54,9 @@ class SourceTable:
             uri = join(source_dir, f"{{{self.name}.parquet}}")
         return spark.readStream.schema(self.schema).options(**options).parquet(uri)
 
-    def backlog(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        """What `stream` would deliver up to now. Unlike `read`, it accepts an empty folder."""
-        return spark.read.schema(self.schema).parquet(self.uri(source_dir))
+    def files(self, spark: SparkSession, source_dir: str) -> list[str]:
+        """The files that `stream` would deliver up to now."""
+        return input_files(spark.read.schema(self.schema).parquet(self.uri(source_dir)))
 
 
 def read_tables(spark: SparkSession, source_dir: str, *tables: SourceTable) -> list[DataFrame]:
@@ -56,6 +66,13 @@ def read_tables(spark: SparkSession, source_dir: str, *tables: SourceTable) -> l
 
 TRANSACTIONS = SourceTable("source_transactions", declare(TRANSACTION, loaded_at=TIMESTAMP))
 CUSTOMERS = SourceTable("source_customers", declare(CUSTOMER, updated_at=TIMESTAMP))
+
+# Those two tables, for the jobs that have no use for some of their ids and times.
+PAYMENTS = TRANSACTIONS.only(*PAYMENT.names)
+NUMBERED_PAYMENTS = TRANSACTIONS.only(*TRANSACTION.names)
+ARRIVED_PAYMENTS = TRANSACTIONS.only(*PAYMENT.names, "loaded_at")
+ACCOUNTS = CUSTOMERS.only(*CUSTOMER.names)
+
 CATEGORIES = SourceTable("customer_categories", declare(customer_id=TEXT, customer_category=TEXT))
 CUSTOMER_CHANGES = SourceTable(
     "customer_changes",

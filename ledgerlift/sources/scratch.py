@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerlift.errors import InvalidArgument
-from ledgerlift.sources.sinks import measured
+from ledgerlift.sources.metrics import measured
 from ledgerlift.sources.storage import Location, join
 
 
@@ -28,15 +28,16 @@ def work_folder(spark: SparkSession, work_dir: str | None = None) -> str:
 
 
 class ScratchCopy:
-    """Rows written once to a new shared folder, where they outlive any executor.
+    """Rows written once to a new folder, where they outlive any executor.
 
-    Reading the copy starts a fresh lineage with exact size statistics. `metrics` holds the
-    values of the given aggregates, measured while writing. A `with` block discards it at its end.
+    It is made below `parent`, or else in the shared folder. Reading the copy starts a fresh lineage
+    with exact size statistics. `metrics` holds the values of the given aggregates, measured while
+    writing. A `with` block discards it at its end.
     """
 
-    def __init__(self, rows: DataFrame, **metrics: Column):
+    def __init__(self, rows: DataFrame, parent: str | None = None, /, **metrics: Column):
         spark = rows.sparkSession
-        self.uri = work_folder(spark)
+        self.uri = join(parent, uuid4().hex) if parent else work_folder(spark)
         self.metrics = measured(rows, metrics, lambda observed: observed.write.parquet(self.uri))
         self.rows = spark.read.schema(rows.schema).parquet(self.uri)
         self._own_folder = Location(spark, self.uri)

@@ -1,16 +1,18 @@
 """What every load target offers, and the simplest target: a plain Parquet folder."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from secrets import randbits
 from typing import Any, Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlift.errors import InvalidArgument
 from ledgerlift.functions.salts import row_hash
+from ledgerlift.sources.metrics import measured
+from ledgerlift.sources.scratch import ScratchCopy
 from ledgerlift.sources.storage import Location
 
 APPEND = "append"
@@ -37,22 +39,6 @@ def check_mode(mode: str) -> str:
     return mode
 
 
-def measured(
-    rows: DataFrame, metrics: dict[str, Column], write: Callable[[DataFrame], None]
-) -> dict[str, Any]:
-    """Run `write` and return aggregates of the rows it wrote, taken in the same pass.
-
-    `write` must not shuffle. The measurement then sits in the job's last stage, where Spark
-    takes each task's figures once however often the task is tried.
-    """
-    if not metrics:
-        write(rows)
-        return {}
-    observation = Observation()
-    write(rows.observe(observation, *[value.alias(name) for name, value in metrics.items()]))
-    return observation.get
-
-
 def parquet_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     """A writer of snappy-compressed Parquet that publishes no files but its own.
 
@@ -76,8 +62,8 @@ class ParquetFolder:
     With `cluster_by`, each file holds one sorted range of those columns, so that readers who look
     for a value can skip the other files. A value with many rows spans several files.
 
-    An overwrite empties the folder first; use `ParquetTable` where a stopped run must leave
-    the old rows in place.
+    Before an overwrite empties the folder, the new rows are computed in full into the shared folder,
+    so bad input cannot cost the old files. Use `ParquetTable` where not even a kill may.
     """
 
     def __init__(
@@ -94,9 +80,11 @@ class ParquetFolder:
         self.file_count, self.cluster_by = file_count, list(cluster_by)
 
     def write(self, rows: DataFrame, mode: str = APPEND, **metrics: Column) -> dict[str, Any]:
-        check_mode(mode)
-        rows = self._laid_out(rows.select(self.schema.names))
-        return measured(rows, metrics, lambda out: parquet_writer(out, mode).save(self.uri))
+        rows = rows.select(self.schema.names)
+        if check_mode(mode) == OVERWRITE and Location(self.spark, self.uri).exists():
+            with ScratchCopy(rows) as computed:
+                return self._save(computed.rows, mode, metrics)
+        return self._save(rows, mode, metrics)
 
     def read(self) -> DataFrame:
         if not Location(self.spark, self.uri).exists():
@@ -115,6 +103,10 @@ class ParquetFolder:
         # One row per file, which `file_count` bounds.
         return rows.join(F.broadcast(files), "_file").drop("_file")
 
+    def _save(self, rows: DataFrame, mode: str, metrics: dict) -> dict[str, Any]:
+        rows = self._laid_out(rows)
+        return measured(rows, metrics, lambda out: parquet_writer(out, mode).save(self.uri))
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if not self.cluster_by:
             return rows.repartition(self.file_count) if self.file_count else rows

@@ -39,6 +39,11 @@ class Location:
         """Names of the entries of this folder that match a glob pattern."""
         return [status.getPath().getName() for status in self._entries(pattern)]
 
+    def nested_names(self, pattern: str) -> list[str]:
+        """Names of the entries of this folder's subfolders that match a glob pattern."""
+        found = self.file_system.globStatus(self._java("hadoop.fs.Path")(self.path, f"*/{pattern}"))
+        return [status.getPath().getName() for status in found or []]
+
     def count(self, pattern: str) -> int:
         """How many entries of this folder match a glob pattern."""
         return len(self._entries(pattern))
@@ -50,12 +55,27 @@ class Location:
         finally:
             stream.close()
 
+    def size(self) -> int:
+        return self.file_system.getFileStatus(self.path).getLen()
+
+    def read_end(self, length: int) -> bytes:
+        """The last `length` bytes of this file, or all if it has fewer."""
+        stream = self.file_system.open(self.path)
+        try:
+            stream.seek(max(self.size() - length, 0))
+            return bytes(self._java("commons.io.IOUtils").toByteArray(stream))
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
+        self.create(text.encode("utf-8"))
+
+    def create(self, content: bytes) -> None:
         """Create this file so that readers see all of it or none. It must not exist yet."""
         draft = self._java("hadoop.fs.Path")(self.path.getParent(), f".{uuid4().hex}.draft")
         stream = self.file_system.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self.file_system.rename(draft, self.path):

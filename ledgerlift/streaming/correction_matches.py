@@ -58,16 +58,15 @@ def stream_correction_matches(
         limit = hours(MATCH_HOURS)
         is_delivery = F.col("correction_id").isNull()
         delivered = deliveries.append(batch.where(is_delivery), batch_id)
-        made = corrections.append_unseen(batch.where(~is_delivery), batch_id, "correction_id")
+        made = corrections.append_unseen(batch.where(~is_delivery), batch_id)
         delivered_before = deliveries.earlier(batch_id, made, corrected_at - limit, corrected_at)
         made_before = corrections.earlier(batch_id, delivered, loaded_at, loaded_at + limit)
         pairs = match_corrections(delivered.union(delivered_before), made)
         pairs = pairs.union(match_corrections(delivered, made_before))
         matches.append_once(pairs, batch_load(batch_id))
 
-    arriving = job.read(TRANSACTIONS).select(DELIVERY.names)
-    correcting = job.read(CORRECTIONS).select(CORRECTION.names)
+    arriving = job.read(TRANSACTIONS.only(*DELIVERY.names))
+    correcting = job.read(CORRECTIONS.only(*CORRECTION.names))
     both = arriving.unionByName(correcting, allowMissingColumns=True)
-    job.start("correction_matches", both, match_batch)
-    job.finish()
+    job.run("correction_matches", both, match_batch)
     return matches.read()

@@ -1,15 +1,12 @@
 """Per-customer tables kept current from a stream.
 
 Customers are never forgotten, so their state lives in the table itself rather than in a second
-copy in Spark's state store. Tables are bucketed by id, and a batch rewrites only the buckets it
-touches. Choose `buckets` so that one holds some hundred megabytes.
+copy in Spark's state store. A batch adds only the rows of its own customers, and a reader combines
+them with the earlier ones.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerlift.operators.categories import with_category
 from ledgerlift.operators.extract import purchases
@@ -19,16 +16,13 @@ from ledgerlift.operators.feeds import (
     latest_customer_records,
     standing_columns,
 )
-from ledgerlift.operators.merge import fold_into
-from ledgerlift.operators.skew import join_dimension
-from ledgerlift.schemas import DOUBLE, LONG, PAYMENT, TEXT, TIMESTAMP, TRANSACTION, declare
-from ledgerlift.sources.files import CUSTOMER_CHANGES, CUSTOMERS, TRANSACTIONS
-from ledgerlift.sources.partitions import Partitioning
-from ledgerlift.sources.tables import ParquetTable, PartitionedTable
+from ledgerlift.operators.skew import join_dimension, with_keys
+from ledgerlift.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, TRANSACTION, declare
+from ledgerlift.sources.files import CUSTOMER_CHANGES, CUSTOMERS, NUMBERED_PAYMENTS, PAYMENTS
+from ledgerlift.sources.tables import ParquetTable
+from ledgerlift.streaming.batch_log import BatchLog
 from ledgerlift.streaming.runner import Pace, StreamJob, batch_load
 
-DEFAULT_BUCKETS = 16
-
 TOTALS = declare(
     customer_id=TEXT,
     purchase_count=LONG,
@@ -48,29 +42,6 @@ LIVE_ENRICHED = declare(
 _SNAPSHOT_CHANGE_ID = 2**63 - 1
 
 
-def add_to_totals(table: PartitionedTable, bought: DataFrame, batch_id: int) -> None:
-    """Add a batch's purchases. Each row remembers its last batch, so a replay adds nothing."""
-    single_purchases = bought.selectExpr(
-        "customer_id",
-        "1L AS purchase_count",
-        "amount AS total_amount",
-        "transaction_date AS last_purchase",
-        "amount AS last_amount",
-        f"{batch_id:d}L AS last_batch",
-    )
-
-    def add(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        counted = stored.where(F.col("last_batch") >= batch_id)
-        return _summed(stored.unionByName(fresh.join(counted, "customer_id", "left_anti")))
-
-    fold_into(table, _summed(single_purchases), add)
-
-
-def keep_last_changes(table: PartitionedTable, changes: DataFrame) -> None:
-    """Keep each customer's newest change. Deletes are kept too, to hold off older late changes."""
-    fold_into(table, last_changes(changes), lambda old, new: last_changes(old.unionByName(new)))
-
-
 def enrich_with_last_changes(transactions: DataFrame, newest: DataFrame) -> DataFrame:
     """Each transaction, once, with what `newest`, one change per id, says of its customer."""
     records = newest.select(
@@ -86,44 +57,35 @@ def enrich_with_last_changes(transactions: DataFrame, newest: DataFrame) -> Data
 
 
 def stream_customer_totals(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    pace: Pace = Pace(),
+    spark: SparkSession, source_dir: str, work_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each customer's lifetime purchase totals current as transactions arrive."""
     job = StreamJob(spark, source_dir, work_dir, pace)
-    table = _bucketed(job, "customer_totals", declare(TOTALS, last_batch=LONG), buckets)
-    bought = purchases(job.read(TRANSACTIONS)).select(PAYMENT.names)
-    job.start("customer_totals", bought, partial(add_to_totals, table))
-    job.finish()
-    return table.read().select(TOTALS.names)
+    table = BatchLog(spark, job.uri("customer_totals"), TOTALS, "customer_id", _summed)
+    single_purchases = purchases(job.read(PAYMENTS)).selectExpr(
+        "customer_id",
+        "1L AS purchase_count",
+        "amount AS total_amount",
+        "transaction_date AS last_purchase",
+        "amount AS last_amount",
+    )
+    job.run("customer_totals", single_purchases, table.append)
+    return table.read()
 
 
 def stream_customer_upsert(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    pace: Pace = Pace(),
+    spark: SparkSession, source_dir: str, work_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Maintain the current customers from a change stream that is out of order and repeats."""
     job = StreamJob(spark, source_dir, work_dir, pace)
-    table = _bucketed(job, "last_customer_changes", CUSTOMER_CHANGES.schema, buckets)
-    changes = job.read(CUSTOMER_CHANGES)
-    job.start("customer_upsert", changes, lambda batch, _: keep_last_changes(table, batch))
-    job.finish()
+    table = _last_changes(job, "last_customer_changes")
+    job.run("customer_upsert", job.read(CUSTOMER_CHANGES), table.append)
     current = table.read().where(~is_delete()).withColumnRenamed("changed_at", "updated_at")
     return current.select(CUSTOMERS.schema.names)
 
 
 def stream_enrich_live_customers(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    pace: Pace = Pace(),
+    spark: SparkSession, source_dir: str, work_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Enrich each arriving transaction at once with the newest customer record received so far.
 
@@ -132,27 +94,27 @@ def stream_enrich_live_customers(
     waits for its customer and is never revised; without a record its state is `unknown`.
     """
     job = StreamJob(spark, source_dir, work_dir, pace)
-    customers = _bucketed(job, "live_customers", CUSTOMER_CHANGES.schema, buckets)
+    customers = _last_changes(job, "live_customers")
     target = ParquetTable(spark, job.uri("live_enriched_transactions"), LIVE_ENRICHED)
 
     def enrich_batch(batch: DataFrame, batch_id: int) -> None:
         changes = batch.where("change_id IS NOT NULL").select(CUSTOMER_CHANGES.schema.names)
         if batch_id == 0:
             changes = changes.unionByName(_as_changes(CUSTOMERS.read(spark, source_dir)))
-        keep_last_changes(customers, changes)
+        customers.append(changes, batch_id)
         transactions = batch.where("change_id IS NULL").select(TRANSACTION.names)
-        enriched = enrich_with_last_changes(transactions, customers.read())
-        target.append_once(enriched, batch_load(batch_id))
+        paying = customers.read(narrow=lambda rows: with_keys(rows, transactions, "customer_id"))
+        target.append_once(enrich_with_last_changes(transactions, paying), batch_load(batch_id))
 
-    both = job.read(TRANSACTIONS).unionByName(job.read(CUSTOMER_CHANGES), allowMissingColumns=True)
-    job.start("enrich_live_customers", both, enrich_batch)
-    job.finish()
+    arriving, changing = job.read(NUMBERED_PAYMENTS), job.read(CUSTOMER_CHANGES)
+    both = arriving.unionByName(changing, allowMissingColumns=True)
+    job.run("enrich_live_customers", both, enrich_batch)
     return target.read()
 
 
-def _bucketed(job: StreamJob, name: str, schema: StructType, buckets: int) -> PartitionedTable:
-    by_id = Partitioning.by_hash("customer_id", buckets)
-    return PartitionedTable(job.spark, job.uri(name), schema, by_id)
+def _last_changes(job: StreamJob, name: str) -> BatchLog:
+    """Each customer's newest change. Deletes are kept too, to hold off older late changes."""
+    return BatchLog(job.spark, job.uri(name), CUSTOMER_CHANGES.schema, "customer_id", last_changes)
 
 
 def _summed(totals: DataFrame) -> DataFrame:
@@ -160,7 +122,6 @@ def _summed(totals: DataFrame) -> DataFrame:
         F.sum("purchase_count").alias("purchase_count"),
         F.sum("total_amount").alias("total_amount"),
         F.max(F.struct("last_purchase", "last_amount")).alias("last"),
-        F.max("last_batch").alias("last_batch"),
     )
     return combined.select("*", "last.*").drop("last")
 

@@ -5,63 +5,75 @@ row. A history forgets nothing, takes a backlog at the speed of a Parquet write,
 with ordinary joins, so hot keys are spread as in any batch job.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlift.functions.dates import month_of
 from ledgerlift.operators.sizing import can_broadcast
 from ledgerlift.schemas import LONG, declare
-from ledgerlift.sources.partitions import PartitionedFolder, Partitioning, labels_of
-from ledgerlift.sources.sinks import OVERWRITE
+from ledgerlift.streaming.batch_log import BatchLog
+
+_KEY = "transaction_id"
+_CELL_BITS = 12
+_MAX_ID_RANGES = 64
 
 
-class History(PartitionedFolder):
-    """The rows of all micro-batches so far, in one folder per month of `time` and `batch`.
+class History:
+    """The rows of all micro-batches so far, in files sorted by `transaction_id`.
 
-    A batch searches only the months that its own rows point to, so its cost does not grow with
-    the age of the stream.
+    A batch asks for some ranges of ids and one of `time`. Parquet's statistics skip the rest, so
+    its cost does not grow with the age of the stream.
     """
 
     def __init__(self, spark: SparkSession, uri: str, schema: StructType, time: str):
-        super().__init__(spark, uri, declare(schema, batch=LONG), Partitioning.by_month(time))
+        self._log = BatchLog(spark, uri, declare(schema, batch=LONG), _KEY)
         self._columns, self._time = schema.names, F.col(time)
 
+    def read(self) -> DataFrame:
+        return self._log.read().select(self._columns)
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows and return them as stored. A replay replaces the first attempt."""
-        numbered = rows.withColumn("batch", F.lit(batch_id))
-        months = self._save(numbered, OVERWRITE, {"months": self._filled()}, "batch")["months"]
-        return self.read(months).where(F.col("batch") == batch_id).select(self._columns)
+        """Store a batch's rows, once however often it is delivered, and return them as stored."""
+        self._log.append(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+        return self._log.read().where(F.col("batch") == batch_id).select(self._columns)
 
-    def append_unseen(self, rows: DataFrame, batch_id: int, key: str) -> DataFrame:
+    def append_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """`append` the distinct rows that no earlier batch had; nulls and NaNs count as equal.
 
-        `key` is a column that is never null. Where the batch is small enough to broadcast its
-        keys, only the stored rows with one of them are shuffled.
+        Where the batch is small enough to broadcast its ids, only the stored rows with one of them
+        are shuffled.
         """
         rows = rows.select(self._columns)
         seen = self.earlier(batch_id, rows, self._time, self._time)
-        keys = rows.select(key).distinct()
+        keys = rows.select(_KEY).distinct()
         if can_broadcast(keys):
-            seen = seen.join(F.broadcast(keys), key, "left_semi").select(self._columns)
+            seen = seen.join(F.broadcast(keys), _KEY, "left_semi").select(self._columns)
         return self.append(rows.distinct().subtract(seen), batch_id)
 
     def earlier(self, batch_id: int, asking: DataFrame, start: Column, end: Column) -> DataFrame:
-        """Rows of earlier batches: at least those between any `asking` row's `start` and `end`.
-
-        The two must lie in the same or in neighbouring months. Null times ask for null times.
+        """Rows of earlier batches: at least those that have an `asking` row's id and lie between
+        its `start` and `end`, or have no time.
         """
+        stored = self._log.read(batch_id).select(self._columns)
         if batch_id == 0:
-            return self.read([]).select(self._columns)
-        months, first, last = (
-            asking.select(start.alias("start"), end.alias("end"))
-            .agg(
-                F.array_union(labels_of(month_of("start")), labels_of(month_of("end"))),
-                F.min("start").cast("string"),
-                F.max("end").cast("string"),
-            )
-            .first()
-        )
-        bounds = [F.lit(text).cast("timestamp_ntz") for text in (first, last)]
-        in_reach = self._time.between(*bounds) | self._time.isNull()
-        return self.read(months).where((F.col("batch") < batch_id) & in_reach).select(self._columns)
+            return stored
+        times = [F.min(start).cast("string"), F.max(end).cast("string")]
+        lowest, highest, *bounds = asking.agg(F.min(_KEY), F.max(_KEY), *times).first()
+        if lowest is None:
+            return stored.where("false")
+        in_reach = self._time.between(*[F.lit(text).cast("timestamp_ntz") for text in bounds])
+        return stored.where(_id_ranges(asking, highest - lowest) & (in_reach | self._time.isNull()))
+
+
+def _id_ranges(rows: DataFrame, span: int) -> Column:
+    """A bounded number of ranges that cover the rows' ids and leave out the widest gaps."""
+    cell = F.shiftright(_KEY, max(span.bit_length() - _CELL_BITS, 0))
+    cells = sorted(rows.groupBy(cell).agg(F.min(_KEY), F.max(_KEY)).collect())
+    _, lows, highs = zip(*cells)
+    by_gap = sorted(range(1, len(cells)), key=lambda at: highs[at - 1] - lows[at])
+    starts = [0, *sorted(by_gap[: _MAX_ID_RANGES - 1]), len(cells)]
+    ranges = [F.col(_KEY).between(lows[at], highs[end - 1]) for at, end in zip(starts, starts[1:])]
+    return reduce(or_, ranges)

@@ -9,8 +9,8 @@ from ledgerlift.operators.enrich import enrich
 from ledgerlift.operators.extract import extract_customers, extract_transactions
 from ledgerlift.operators.quality import RecordCounts, record_metrics
 from ledgerlift.plans.batch_load import target_table
-from ledgerlift.schemas import PAYMENT, TRANSACTION
-from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS
+from ledgerlift.schemas import TRANSACTION
+from ledgerlift.sources.files import ACCOUNTS, NUMBERED_PAYMENTS, PAYMENTS
 from ledgerlift.streaming.history import History
 from ledgerlift.streaming.runner import Pace, StreamJob, batch_load
 
@@ -28,16 +28,14 @@ def stream_enrich_load(
     day = parse_batch_date(batch_date)
     job = StreamJob(spark, source_dir, work_dir, pace)
     target = target_table(spark, job.work_dir)
-    customers = extract_customers(CUSTOMERS.read(spark, source_dir))
+    customers = extract_customers(ACCOUNTS.read(spark, source_dir))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         rows = enrich(batch, customers, batch_date=day)
         written = target.append_once(rows, batch_load(batch_id), **record_metrics())
         log.info("batch %d: %s", batch_id, RecordCounts(**written))
 
-    arriving = extract_transactions(job.read(TRANSACTIONS), day).select(PAYMENT.names)
-    job.start("enrich_load", arriving, load_batch)
-    job.finish()
+    job.run("enrich_load", extract_transactions(job.read(PAYMENTS), day), load_batch)
     return target.read()
 
 
@@ -51,10 +49,5 @@ def stream_deduplicate(
     """
     job = StreamJob(spark, source_dir, work_dir, pace)
     table = History(spark, job.uri("first_deliveries"), TRANSACTION, "transaction_date")
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        table.append_unseen(batch, batch_id, "transaction_id")
-
-    job.start("deduplicate", job.read(TRANSACTIONS).select(TRANSACTION.names), append_new)
-    job.finish()
-    return table.read().select(TRANSACTION.names)
+    job.run("deduplicate", job.read(NUMBERED_PAYMENTS), table.append_unseen)
+    return table.read()

@@ -1,16 +1,21 @@
-"""Live counts and revenue, aggregated in Spark's state store and upserted into small tables."""
+"""Live counts and revenue, kept as each micro-batch's partial totals.
+
+A batch is reduced to one row per customer and period before it meets a dimension, so no customer
+is hot in the join. Nothing expires, so rows and files may come in any order.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlift.functions.dates import as_event_time, from_event_time, hour_of, hours
-from ledgerlift.operators.categories import with_category
+from ledgerlift.operators.categories import totals_with_category
 from ledgerlift.operators.extract import active_ids, purchases
-from ledgerlift.operators.skew import join_dimension
-from ledgerlift.schemas import DOUBLE, LONG, PAYMENT, TEXT, TIMESTAMP, declare
-from ledgerlift.sources.files import CATEGORIES, CUSTOMERS, TRANSACTIONS
+from ledgerlift.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, declare
+from ledgerlift.sources.files import ACCOUNTS, CATEGORIES, TRANSACTIONS
 from ledgerlift.sources.tables import ParquetTable
-from ledgerlift.streaming.runner import Pace, StreamJob, append_to, upsert_to
+from ledgerlift.streaming.batch_log import BatchLog
+from ledgerlift.streaming.runner import Pace, StreamJob, batch_load
 
 HOURLY_COUNTS = declare(
     load_hour=TIMESTAMP,
@@ -29,21 +34,18 @@ WINDOW_TOTALS = declare(
 ON_TIME_HOURS = 168
 
 
-def hourly_quality(
-    transactions: DataFrame, customers: DataFrame, like: DataFrame | None = None
-) -> DataFrame:
+def hourly_quality(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Per hour of arrival, the rows that are processed, invalid or without an active customer."""
-    known = active_ids(customers).withColumn("known", F.lit(True))
-    matched = F.col("known").isNotNull()
-    rows = transactions.select("customer_id", "amount", "loaded_at")
     return (
-        join_dimension(rows, known, "customer_id", "left", like=like)
-        .groupBy(hour_of("loaded_at").alias("load_hour"))
+        transactions.groupBy("customer_id", hour_of("loaded_at").alias("load_hour"))
+        .agg(F.count("*").alias("received"), F.count("amount").alias("valid"))
+        .join(active_ids(customers).withColumn("known", F.lit(True)), "customer_id", "left")
+        .groupBy("load_hour")
         .agg(
-            F.count("*").alias("received_records"),
-            F.count_if(matched & F.col("amount").isNotNull()).alias("processed_records"),
-            F.count_if(matched & F.col("amount").isNull()).alias("invalid_records"),
-            F.count_if(~matched).alias("unmatched_records"),
+            F.expr("sum(received) AS received_records"),
+            F.expr("sum(IF(known, valid, 0)) AS processed_records"),
+            F.expr("sum(IF(known, received - valid, 0)) AS invalid_records"),
+            F.expr("sum(IF(known, 0, received)) AS unmatched_records"),
         )
     )
 
@@ -54,21 +56,19 @@ def is_on_time() -> Column:
     return F.col("loaded_at").between(happened, happened + hours(ON_TIME_HOURS))
 
 
-def sliding_revenue(
-    transactions: DataFrame, categories: DataFrame, like: DataFrame | None = None
-) -> DataFrame:
-    """On-time purchases per category in 24-hour windows that start every six hours.
-
-    In a stream ordered by arrival no on-time purchase can be behind the watermark, which
-    therefore only frees the state of finished windows.
-    """
-    on_time = purchases(transactions).where(is_on_time()).select(PAYMENT.names)
+def sliding_revenue(transactions: DataFrame, categories: DataFrame) -> DataFrame:
+    """On-time purchases per category in 24-hour windows that start every six hours."""
+    quarter_day = F.window(as_event_time("transaction_date"), "6 hours")
+    per_customer = (
+        purchases(transactions)
+        .where(is_on_time())
+        .groupBy("customer_id", quarter_day["start"].alias("happened"))
+        .agg(F.count("*").alias("purchases"), F.sum("amount").alias("amount"))
+    )
     return (
-        with_category(on_time, categories, like=like)
-        .withColumn("happened", as_event_time("transaction_date"))
-        .withWatermark("happened", f"{ON_TIME_HOURS} hours")
+        totals_with_category(per_customer, categories)
         .groupBy(F.window("happened", "24 hours", "6 hours"), "customer_category")
-        .agg(F.count("*").alias("purchase_count"), F.sum("amount").alias("total_amount"))
+        .agg(F.sum("purchases").alias("purchase_count"), F.sum("amount").alias("total_amount"))
         .withColumn("window_start", from_event_time(F.col("window.start")))
         .withColumn("window_end", from_event_time(F.col("window.end")))
         .select(WINDOW_TOTALS.names)
@@ -78,17 +78,17 @@ def sliding_revenue(
 def stream_quality_counters(
     spark: SparkSession, source_dir: str, work_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep hourly counts of processed, invalid and unmatched transactions.
-
-    The state is one row per hour, so it needs no watermark and rows may come in any order.
-    """
+    """Keep hourly counts of processed, invalid and unmatched transactions."""
     job = StreamJob(spark, source_dir, work_dir, pace)
-    table = ParquetTable(spark, job.uri("hourly_quality"), HOURLY_COUNTS)
-    backlog = TRANSACTIONS.backlog(spark, source_dir)
-    counts = hourly_quality(job.read(TRANSACTIONS), CUSTOMERS.read(spark, source_dir), backlog)
-    job.start("quality_counters", counts, upsert_to(table, ["load_hour"]), "update")
-    job.finish()
-    return table.read()
+    counts = _totals(job, "hourly_quality", HOURLY_COUNTS, ["load_hour"])
+    customers = ACCOUNTS.read(spark, source_dir)
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        counts.append(hourly_quality(batch, customers), batch_id)
+
+    arriving = job.read(TRANSACTIONS.only("customer_id", "amount", "loaded_at"))
+    job.run("quality_counters", arriving, count_batch)
+    return counts.read()
 
 
 def stream_category_windows(
@@ -96,14 +96,19 @@ def stream_category_windows(
 ) -> DataFrame:
     """Track revenue per category in sliding windows; purchases not on time go to a side table."""
     job = StreamJob(spark, source_dir, work_dir, pace)
-    totals = ParquetTable(spark, job.uri("window_totals"), WINDOW_TOTALS)
+    totals = _totals(job, "window_totals", WINDOW_TOTALS, WINDOW_TOTALS.names[:3])
     set_aside = ParquetTable(spark, job.uri("untimely_purchases"), TRANSACTIONS.schema)
-    arriving = job.read(TRANSACTIONS, watermarked=True)
-    backlog = TRANSACTIONS.backlog(spark, source_dir)
-
-    revenue = sliding_revenue(arriving, CATEGORIES.read(spark, source_dir), backlog)
-    key = ["window_start", "customer_category"]
-    job.start("category_windows", revenue, upsert_to(totals, key), "update")
-    job.start("untimely_purchases", purchases(arriving).where(~is_on_time()), append_to(set_aside))
-    job.finish()
+    categories = CATEGORIES.read(spark, source_dir)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        set_aside.append_once(batch.where(~is_on_time()), batch_load(batch_id))
+        totals.append(sliding_revenue(batch, categories), batch_id)
+
+    job.run("category_windows", purchases(job.read(TRANSACTIONS)), add_batch)
     return totals.read()
+
+
+def _totals(job: StreamJob, name: str, schema: StructType, keys: list[str]) -> BatchLog:
+    sums = [F.sum(column).alias(column) for column in schema.names if column not in keys]
+    uri = job.uri(name)
+    return BatchLog(job.spark, uri, schema, keys[0], lambda rows: rows.groupBy(keys).agg(*sums))

@@ -1,27 +1,21 @@
 """Starting and finishing the streaming jobs."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlift.errors import CountMismatch
-from ledgerlift.operators.merge import upsert_into
+from ledgerlift.errors import LoadError
 from ledgerlift.sources.files import SourceTable
+from ledgerlift.sources.footers import require_files_fit
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.storage import join
-from ledgerlift.sources.tables import ParquetTable
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int], object]
 
 _BATCH_BYTES_PER_CORE = 1 << 30
 
-# No job here emits anything when only time passes, so batches without data are skipped unless the
-# session says otherwise.
-_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -45,90 +39,57 @@ class StreamJob:
     def __init__(self, spark: SparkSession, source_dir: str, work_dir: str | None, pace: Pace):
         self.spark, self.source_dir, self.pace = spark, source_dir, pace
         self.work_dir = work_folder(spark, work_dir)
-        self._queries: list[StreamingQuery] = []
+        self._checked_files: dict[SourceTable, set[str]] = {}
 
     def uri(self, table_name: str) -> str:
         return join(self.work_dir, table_name)
 
-    def read(self, table: SourceTable, watermarked: bool = False) -> DataFrame:
-        """A source table as a stream.
-
-        A backlog's files need not be in time order, so one that feeds a watermark is not cut
-        into batches unless the pace asks for it.
-        """
-        limit = {}
+    def read(self, table: SourceTable) -> DataFrame:
+        """A source table as a stream, each of whose files is checked before it is used."""
+        self._checked_files[table] = set()
         if self.pace.files_per_batch:
-            limit["maxFilesPerTrigger"] = self.pace.files_per_batch
-        elif not watermarked:
+            limit = {"maxFilesPerTrigger": self.pace.files_per_batch}
+        else:
             cores = self.spark.sparkContext.defaultParallelism
-            limit["maxBytesPerTrigger"] = _BATCH_BYTES_PER_CORE * cores
+            limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * cores}
         return table.stream(self.spark, self.source_dir, **limit)
 
-    def start(
-        self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"
-    ) -> None:
-        """Start handing the micro-batches of `stream` to `handle`."""
+    def run(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
+        """Hand the micro-batches of `stream` to `handle` until the stream ends or fails."""
+        faults = []
+
+        def handle_checked(batch: DataFrame, batch_id: int) -> None:
+            try:
+                self._check_new_files()
+                handle(batch, batch_id)
+            except LoadError as fault:
+                faults.append(fault)
+                raise
+
+        self._check_new_files()
         every = self.pace.every
-        writer = (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", join(self.work_dir, "checkpoints", name))
+        query = (
+            stream.writeStream.option("checkpointLocation", join(self.uri("checkpoints"), name))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(handle)
+            .foreachBatch(handle_checked)
+            .start()
         )
-        with default_settings(self.spark, _STREAM_SETTINGS):
-            self._queries.append(writer.start())
-
-    def finish(self) -> None:
-        """Wait for all started queries. One that fails or drops rows as late stops the job."""
         try:
-            running = self._queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(5)]
-                for query in self._queries:
-                    _require_nothing_dropped(query)
+            query.awaitTermination()
+        except StreamingQueryException:
+            if faults:
+                raise faults[0] from None
+            raise
         finally:
-            for query in self._queries:
-                query.stop()
-
-
-def append_to(table: ParquetTable) -> BatchHandler:
-    """A handler that appends each batch exactly once."""
+            query.stop()
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        table.append_once(batch, batch_load(batch_id))
-
-    return append
-
-
-def upsert_to(table: ParquetTable, keys: list[str]) -> BatchHandler:
-    """A handler for the changed rows of a streaming aggregation, which carry whole totals."""
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_into(table, batch, keys)
-
-    return upsert
+    def _check_new_files(self) -> None:
+        for table, checked in self._checked_files.items():
+            present = set(table.files(self.spark, self.source_dir))
+            require_files_fit(self.spark, sorted(present - checked), table.schema)
+            self._checked_files[table] = present
 
 
 def batch_load(batch_id: int) -> str:
     """The name under which a micro-batch is stored in a `ParquetTable`."""
     return f"batch-{batch_id}"
-
-
-def _require_nothing_dropped(query: StreamingQuery) -> None:
-    operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-    dropped = sum(state.numRowsDroppedByWatermark for state in operators)
-    if dropped:
-        raise CountMismatch(f"{dropped} rows fell behind the watermark: files came out of order")
-
-
-@contextmanager
-def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves unset. A query started inside keeps them."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

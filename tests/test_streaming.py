@@ -7,20 +7,25 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlift import streaming
-from ledgerlift.errors import CountMismatch
-from ledgerlift.sources.tables import PartitionedTable
+from ledgerlift.errors import CountMismatch, SchemaMismatch
+from ledgerlift.schemas import CUSTOMER, LONG, TRANSACTION, declare
+from ledgerlift.sources.storage import Location
+from ledgerlift.streaming.batch_log import BatchLog
+from ledgerlift.streaming.history import History
+from ledgerlift.streaming.monitors import hourly_quality, sliding_revenue
 from ledgerlift.streaming.runner import Pace, StreamJob
 from tests import odd_tables
-from tests.comparison import assert_matches_sql, assert_same_rows, database
-from tests.faults import STOP, stopping_at, stops
+from tests.comparison import assert_matches_sql, assert_same_rows, database, physical_plan
+from tests.faults import STOP, data_files, stopping_at, stops
 from tests.odd_tables import at
 
 ONE_FILE = Pace(files_per_batch=1)
 FEEDS = ("source_transactions", "customer_changes", "transaction_corrections")
-NEED_ARRIVAL_ORDER = [streaming.stream_category_windows]
 TAKE_ANY_ORDER = [
+    streaming.stream_category_windows,
     streaming.stream_enrich_load,
     streaming.stream_quality_counters,
     streaming.stream_deduplicate,
@@ -52,25 +57,23 @@ class Inbox:
 
 def stop_after_batch(patch, number):
     """Make a job stop when it has written a batch but Spark has not yet recorded that."""
-    start = StreamJob.start
+    run = StreamJob.run
 
-    def start_stopping(job, name, stream, handle, *mode):
+    def run_stopping(job, name, stream, handle):
         def handle_then_stop(batch, batch_id):
             handle(batch, batch_id)
             if batch_id == number:
                 raise RuntimeError(STOP)
 
-        start(job, name, stream, handle_then_stop, *mode)
+        run(job, name, stream, handle_then_stop)
 
-    patch.setattr(StreamJob, "start", start_stopping)
+    patch.setattr(StreamJob, "run", run_stopping)
 
 
-@pytest.mark.parametrize("job", TAKE_ANY_ORDER + NEED_ARRIVAL_ORDER)
+@pytest.mark.parametrize("job", TAKE_ANY_ORDER)
 def test_batches_stops_and_restarts_change_nothing(spark, tmp_path, no_broadcast, job):
     tables = odd_tables.odd_rows()
     feeds = {name: tables.pop(name) for name in FEEDS}
-    if job in NEED_ARRIVAL_ORDER:
-        feeds = {name: sorted(rows, key=lambda row: row[-1]) for name, rows in feeds.items()}
     inbox = Inbox(tmp_path / "source", **tables)
 
     def deliver_third(n):
@@ -109,7 +112,7 @@ def test_totals_count_once_after_a_stop_in_the_middle_of_an_upsert(spark, tmp_pa
     inbox, now = Inbox(tmp_path / "source"), at("2025-01-01")
     for amount in (1.0, 2.0):
         inbox.deliver(source_transactions=[(1, "A", now, amount, now)])
-    with stopping_at(PartitionedTable, "_replace", call=2):
+    with stopping_at(Location, "create_text", call=2):
         streaming.stream_customer_totals(spark, inbox.folder, tmp_path / "work", pace=ONE_FILE)
     totals = streaming.stream_customer_totals(spark, inbox.folder, tmp_path / "work")
     assert_same_rows(totals, [("A", 2, 3.0, now, 2.0)])
@@ -135,12 +138,79 @@ def test_purchases_that_are_not_on_time_are_set_aside(spark, odd_dir, tmp_path):
     assert_same_rows(set_aside, expected.fetchall())
 
 
-def test_files_out_of_order_fail_a_watermarked_job_instead_of_vanishing(spark, tmp_path):
+def test_files_out_of_order_and_a_restart_lose_no_window(spark, tmp_path):
     inbox = Inbox(tmp_path / "source", customer_categories=[])
     for day in ("2025-06-01", "2025-06-02", "2025-01-01"):
         inbox.deliver(source_transactions=[(1, "A", at(day), 1.0, at(day))])
-    with pytest.raises(CountMismatch, match="watermark"):
-        streaming.stream_category_windows(spark, inbox.folder, pace=ONE_FILE)
+        windows = streaming.stream_category_windows(spark, inbox.folder, tmp_path / "work")
+    assert [row.purchase_count for row in windows.collect()] == [1] * 12
+
+
+def test_monitors_reduce_a_hot_customer_before_the_join(spark, no_broadcast):
+    now = "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, 0, id)"
+    columns = ["string(id DIV 900) AS customer_id", "id + 1D AS amount", f"{now} AS loaded_at"]
+    rows = spark.range(1000).selectExpr(*columns, f"{now} AS transaction_date")
+    customers = spark.createDataFrame([("0", "Gold", True)], CUSTOMER)
+    categories = customers.withColumnRenamed("customer_name", "customer_category")
+    for totals in (hourly_quality(rows, customers), sliding_revenue(rows, categories)):
+        below_the_join = physical_plan(totals).partition("SortMergeJoin")[2]
+        assert "functions=[partial_count(1)" in below_the_join
+
+
+def test_a_small_batch_of_customers_leaves_the_stored_files_alone(spark, tmp_path):
+    inbox, now, work = Inbox(tmp_path / "source"), at("2025-01-01"), tmp_path / "work"
+    inbox.deliver(source_transactions=[(n, f"C{n}", now, 1.0, now) for n in range(20_000)])
+    streaming.stream_customer_totals(spark, inbox.folder, work)
+    stored = data_files(work)
+    inbox.deliver(source_transactions=[(n, f"C{n}", now, 2.0, now) for n in range(100)])
+    totals = streaming.stream_customer_totals(spark, inbox.folder, work)
+    assert stored < data_files(work)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(work) - stored) == 100
+    assert_same_rows(totals.groupBy("total_amount").count(), [(1.0, 19_900), (3.0, 100)])
+
+
+def test_many_batches_need_few_folders_and_each_counts_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerlift.streaming.batch_log._FAN_IN", 3)
+    log = BatchLog(spark, tmp_path, declare(id=LONG), "id")
+    for batch_id in range(29):
+        for _delivery in range(2):
+            log.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        if batch_id in (8, 26, 28):
+            assert_same_rows(log.read(), spark.range(batch_id + 1))
+            assert_same_rows(log.read(batch_id), spark.range(batch_id))
+    assert len(list(tmp_path.iterdir())) == 7
+    with pytest.raises(CountMismatch):
+        log.append(spark.range(1), 0)
+
+
+def test_a_history_is_searched_only_near_the_ids_of_a_batch(spark, tmp_path, setting):
+    def undated(ids):
+        return spark.createDataFrame([(key, "A", None, 1.0) for key in ids], TRANSACTION)
+
+    setting("spark.sql.maxMetadataStringLength", "2000")
+    history, time = History(spark, tmp_path, TRANSACTION, "transaction_date"), F.lit(None)
+    asked = [-(2**63), 7, 8, 2**62]
+    history.append(undated([*asked, *range(2**60, 2**60 + 500)]), 0)
+    found = history.earlier(1, undated(asked), time, time)
+    assert_same_rows(found, undated(asked))
+    assert "LessThanOrEqual(transaction_id,8)" in physical_plan(found)
+
+
+def test_a_file_without_a_column_stops_a_running_stream_until_it_is_mended(spark, tmp_path):
+    inbox, now = Inbox(tmp_path / "source"), at("2025-01-01")
+    row, file = (1, "A", now, 1.0, now), inbox.folder / "source_transactions.parquet" / "2.parquet"
+    inbox.deliver(source_transactions=[row])
+    append = BatchLog.append
+
+    def append_while_a_bad_file_arrives(*arguments):
+        pq.write_table(odd_tables.table("source_transactions", [row]).drop_columns("amount"), file)
+        append(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(SchemaMismatch, match="amount"):
+        patch.setattr(BatchLog, "append", append_while_a_bad_file_arrives)
+        streaming.stream_customer_totals(spark, inbox.folder, tmp_path, Pace("200 milliseconds"))
+    inbox.deliver(source_transactions=[row])
+    assert streaming.stream_customer_totals(spark, inbox.folder, tmp_path).first()[1] == 2
 
 
 def test_live_enrichment_uses_the_newest_record_received_so_far(spark, tmp_path):
@@ -171,4 +241,3 @@ def test_live_enrichment_passes_every_transaction_once(spark, odd_dir):
     result = streaming.stream_enrich_live_customers(spark, odd_dir)
     delivered = [row[:4] for row in odd_tables.odd_rows()["source_transactions"]]
     assert_same_rows([row[:4] for row in result.collect()], delivered)
-    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled", None) is None
