@@ -25,5 +25,9 @@ class QualityFailure(LoadError):
     """A batch broke a quality rule more often than is tolerated, and was not published."""
 
 
+class IncompleteErasure(LoadError):
+    """Erased rows may live on in files that a stopped write has left behind."""
+
+
 class WarehouseError(LoadError):
     """A warehouse read or write failed. The message is free of credentials."""

@@ -8,23 +8,18 @@ from pyspark.sql import functions as F
 from ledgerlift.operators.feeds import is_delete, last_corrections
 from ledgerlift.operators.merge import MergeCounts, merge_into
 from ledgerlift.schemas import BOOLEAN, TRANSACTION, declare
-from ledgerlift.sources.files import CORRECTIONS, TRANSACTIONS
-from ledgerlift.sources.partitions import Partitioning
+from ledgerlift.sources.files import CORRECTIONS, NUMBERED_PAYMENTS
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.storage import join
-from ledgerlift.sources.tables import PartitionedTable
+from ledgerlift.sources.tables import KeyRangeTable, PartitionedTable
 
 log = logging.getLogger(__name__)
 
 
 def transaction_table(spark: SparkSession, work_dir: str) -> PartitionedTable:
-    """Transactions stored by month. Corrections are mostly recent, so old months are left alone."""
-    return PartitionedTable(
-        spark,
-        join(work_dir, "transactions"),
-        declare(TRANSACTION, corrected=BOOLEAN),
-        Partitioning.by_month("transaction_date"),
-    )
+    """Transactions in ranges of their id. A merge leaves the ranges without a correction alone."""
+    schema = declare(TRANSACTION, corrected=BOOLEAN)
+    return KeyRangeTable(spark, join(work_dir, "transactions"), schema, "transaction_id")
 
 
 def merge_corrections(table: PartitionedTable, corrections: DataFrame) -> MergeCounts:
@@ -44,7 +39,7 @@ def merge_transaction_corrections(
     """
     table = transaction_table(spark, work_folder(spark, work_dir))
     table.fill_if_new(
-        lambda: TRANSACTIONS.read(spark, source_dir).withColumn("corrected", F.lit(False))
+        lambda: NUMBERED_PAYMENTS.read(spark, source_dir).withColumn("corrected", F.lit(False))
     )
     merge_corrections(table, CORRECTIONS.read(spark, source_dir))
     return table.read()

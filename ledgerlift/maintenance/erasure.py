@@ -5,16 +5,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.errors import IncompleteErasure
 from ledgerlift.functions.dates import DEFAULT_BATCH_DATE
 from ledgerlift.operators.enrich import extract_and_enrich
 from ledgerlift.operators.feeds import is_delete, last_changes
 from ledgerlift.operators.merge import merge_into
 from ledgerlift.schemas import ENRICHED_WITH_ID
-from ledgerlift.sources.files import CUSTOMER_CHANGES, CUSTOMERS, TRANSACTIONS, read_tables
-from ledgerlift.sources.partitions import Partitioning
+from ledgerlift.sources.files import ACCOUNTS, CUSTOMER_CHANGES, NUMBERED_PAYMENTS, read_tables
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.storage import join
-from ledgerlift.sources.tables import PartitionedTable
+from ledgerlift.sources.tables import KeyRangeTable, PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -22,11 +22,15 @@ log = logging.getLogger(__name__)
 def erase_customers(table: PartitionedTable, changes: DataFrame) -> int:
     """Remove the rows of customers whose last change is a delete; returns how many there were.
 
-    The files that held them are replaced, and the table keeps no older version of them.
+    The files that held them are replaced, and the table keeps no older version of them. If a
+    stopped write has left hidden folders in the table, `IncompleteErasure` names them: they may
+    hold such rows too, and the erasure is complete once their owner has removed them.
     """
     deleted = last_changes(changes).where(is_delete()).select("customer_id")
     removed = merge_into(table, deleted, "customer_id", delete=F.lit(True)).deleted_rows
     log.info("erased %d rows of deleted customers", removed)
+    if leftovers := table.leftovers():
+        raise IncompleteErasure(f"remove these folders of stopped writes: {', '.join(leftovers)}")
     return removed
 
 
@@ -36,14 +40,13 @@ def erase_deleted_customers(
     work_dir: str | None = None,
     batch_date: str = DEFAULT_BATCH_DATE,
 ) -> DataFrame:
-    """Erase the deleted customers from the monthly target and return what remains.
+    """Erase the deleted customers from a target stored by customer, and return what remains.
 
     The first run in a work folder loads that target from `batch_date` on.
     """
-    uri = join(work_folder(spark, work_dir), "monthly_transactions")
-    by_month = Partitioning.by_month("transaction_date")
-    target = PartitionedTable(spark, uri, ENRICHED_WITH_ID, by_month)
-    sources = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS)
+    uri = join(work_folder(spark, work_dir), "customer_transactions")
+    target = KeyRangeTable(spark, uri, ENRICHED_WITH_ID, "customer_id")
+    sources = read_tables(spark, source_dir, NUMBERED_PAYMENTS, ACCOUNTS)
     target.fill_if_new(lambda: extract_and_enrich(*sources, batch_date, keep=["transaction_id"]))
     erase_customers(target, CUSTOMER_CHANGES.read(spark, source_dir))
     return target.read()

@@ -1,6 +1,5 @@
 """Changing stored tables by key, rewriting only the partitions that a change touches."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerlift.operators.skew import join_dimension
 from ledgerlift.sources.partitions import labels_of
 from ledgerlift.sources.scratch import ScratchCopy
-from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.tables import PartitionedTable
 
 
@@ -49,29 +47,6 @@ def merge_into(
     return MergeCounts(inserted, found.updated, found.deleted, found.deleted_rows)
 
 
-def fold_into(
-    table: PartitionedTable,
-    updates: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Replace the partitions that `updates` fall in with `combine(stored rows, updates)`.
-
-    For tables partitioned by their key, where a row never moves. `updates` is computed once.
-    """
-    if not table.exists():
-        table.write(combine(table.read(), updates), OVERWRITE)
-        return
-    with ScratchCopy(updates, touched=labels_of(table.partitioning.value)) as saved:
-        if saved.metrics["touched"]:
-            touched = table.holding(saved.metrics["touched"])
-            table.rewrite(combine(table.read(touched), saved.rows), touched)
-
-
-def upsert_into(table: PartitionedTable, rows: DataFrame, keys: list[str]) -> None:
-    """Insert `rows` into a table partitioned by its key, replacing rows with the same key."""
-    fold_into(table, rows, lambda old, new: old.join(new, keys, "left_anti").unionByName(new))
-
-
 def _summarise(old_rows: DataFrame, new_rows: DataFrame, key: str, table: PartitionedTable) -> Row:
     """What happens to the stored rows of changed keys, and the partitions that lose or gain one."""
     rows = old_rows.unionByName(new_rows, allowMissingColumns=True)

@@ -1,19 +1,23 @@
 """Parquet folders with one Hive-style subfolder per partition, which any tool can read."""
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from ledgerlift.errors import SchemaMismatch
 from ledgerlift.functions.dates import month_of
-from ledgerlift.sources.sinks import measured, no_rows, parquet_writer
+from ledgerlift.sources.metrics import measured
+from ledgerlift.sources.sinks import OVERWRITE, no_rows, parquet_writer
 from ledgerlift.sources.storage import Location, join
 
 _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
+_STAGING = ".spark-staging-*"
 
 
 @dataclass(frozen=True)
@@ -33,9 +37,16 @@ class Partitioning:
         return cls("month", month_of(column))
 
     @classmethod
-    def by_hash(cls, column: str, buckets: int) -> "Partitioning":
-        """The bucket count is in the folder names, so a table cannot be opened with another."""
-        return cls(f"bucket_of_{buckets}", F.pmod(F.xxhash64(column), buckets), rebalance=True)
+    def by_range(cls, key: StructField, cuts: list) -> "Partitioning":
+        """By the number of ascending `cuts` that a row's key has reached; 0 for a null key."""
+        listed = F.from_json(F.lit(json.dumps(cuts)), ArrayType(key.dataType))
+        steps = [2**bit for bit in reversed(range(len(cuts).bit_length() + 1))]
+
+        def bisect(reached: Column, step: Column) -> Column:
+            further = F.get(listed, reached + step - 1) <= F.col(key.name)
+            return F.when(further, reached + step).otherwise(reached)
+
+        return cls(f"{key.name}_range", F.aggregate(F.lit(steps), F.lit(0), bisect), rebalance=True)
 
     @property
     def label(self) -> Column:
@@ -60,12 +71,7 @@ class PartitionedFolder:
 
     def partitions(self) -> set[str]:
         """Labels of the partitions that exist. A folder that holds anything else is refused."""
-        prefix = f"{self.partitioning.name}="
-        names = Location(self.spark, self.uri).names("[^_.]*")
-        foreign = [name for name in names if not name.startswith(prefix)]
-        if foreign:
-            raise SchemaMismatch(f"{self.uri} holds {foreign[0]}; expected only {prefix} folders")
-        return {name.removeprefix(prefix) for name in names}
+        return set(self._roots())
 
     def exists(self) -> bool:
         """Whether any rows were ever stored here."""
@@ -73,24 +79,65 @@ class PartitionedFolder:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the given partitions, in which case no other is even listed."""
-        stored = self.partitions()
-        labels = stored if partitions is None else stored.intersection(partitions)
-        if not labels:
+        roots = self._roots()
+        labels = set(roots) if partitions is None else set(roots).intersection(partitions)
+        parts = [
+            self._scan(root, {label for label in labels if roots[label] == root})
+            for root in {roots[label] for label in labels}
+        ]
+        if not parts:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.uri)
-        return reader.parquet(*map(self._folder, sorted(labels))).select(self.schema.names)
+        return reduce(DataFrame.union, [part.select(self.schema.names) for part in parts])
+
+    def leftovers(self) -> list[str]:
+        """Hidden folders of stopped writes. They may hold rows, and are never removed from here."""
+        return self._staging_folders()
 
-    def _save(self, rows: DataFrame, mode: str, metrics: dict, *inner: str) -> dict[str, Any]:
+    def _save(self, rows: DataFrame, mode: str, metrics: dict) -> dict[str, Any]:
         """An overwrite replaces just the folders that get rows, once all tasks have succeeded."""
-        name = self.partitioning.name
-        return measured(
-            rows.select(self.schema.names).withColumn(name, self.partitioning.value),
-            metrics,
-            lambda placed: parquet_writer(placed, mode).save(
-                self.uri, partitionBy=[name, *inner], partitionOverwriteMode="dynamic"
-            ),
+        placed = rows.select(self.schema.names)
+        placed = placed.withColumn(self.partitioning.name, self.partitioning.value)
+        return measured(placed, metrics, lambda observed: self._publish(observed, mode))
+
+    def _publish(self, placed: DataFrame, mode: str) -> None:
+        parquet_writer(placed, mode).save(
+            self.uri, partitionBy=self.partitioning.name, partitionOverwriteMode="dynamic"
         )
 
+    def _finish_swaps(self) -> None:
+        for root in self._cut_swaps():
+            if labels := self._labels(root):
+                self._publish(self._scan(root, labels), OVERWRITE)
+            Location(self.spark, join(root, "_SWAPPED")).create_text("")
+
+    def _cut_swaps(self) -> list[str]:
+        """Staging folders of overwrites that were complete, but stopped while being swapped in.
+
+        Spark deletes a partition before it moves the new one in, so what is still here counts.
+        """
+        marks = {root: Location(self.spark, root).names("_S*") for root in self._staging_folders()}
+        return [root for root, names in marks.items() if names == ["_SUCCESS"]]
+
+    def _staging_folders(self) -> list[str]:
+        return [join(self.uri, name) for name in Location(self.spark, self.uri).names(_STAGING)]
+
+    def _roots(self) -> dict[str, str]:
+        """For each partition, the folder that its present subfolder lies in."""
+        roots = [self.uri, *self._cut_swaps()]
+        return {label: root for root in roots for label in self._labels(root)}
+
+    def _labels(self, root: str) -> set[str]:
+        prefix = f"{self.partitioning.name}="
+        names = Location(self.spark, root).names("[^_.]*")
+        foreign = [name for name in names if not name.startswith(prefix)]
+        if foreign:
+            raise SchemaMismatch(f"{root} holds {foreign[0]}; expected only {prefix} folders")
+        return {name.removeprefix(prefix) for name in names}
+
+    def _scan(self, root: str, labels: set[str]) -> DataFrame:
+        folders = [join(root, f"{self.partitioning.name}={label}") for label in sorted(labels)]
+        return self.spark.read.schema(self.schema).option("basePath", root).parquet(*folders)
+
     def _filled(self) -> Column:
         """A metric for `_save`: the partitions that were written to."""
         return labels_of(F.col(self.partitioning.name))

@@ -6,18 +6,22 @@ at a time.
 """
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlift.operators.sizing import even_cuts
 from ledgerlift.sources.journal import Journal
 from ledgerlift.sources.partitions import PartitionedFolder, Partitioning
 from ledgerlift.sources.scratch import ScratchCopy
 from ledgerlift.sources.sinks import APPEND, OVERWRITE, check_mode, no_rows
 from ledgerlift.sources.storage import Location, join
 
+_LEAST_RANGE_ROWS = 500
+
 
 class PartitionedTable(PartitionedFolder):
     """A table that can be read and replaced a few partitions at a time."""
@@ -75,16 +79,23 @@ class PartitionedTable(PartitionedFolder):
         """Replace `partitions` with `rows`, all or nothing. Every row must belong to one of them.
 
         For rows derived from this very table, which could not be computed again if a stop came
-        between the swaps of two partitions. They are first saved in the shared folder and noted
-        in a journal. A stop before the note leaves the table as it was. After the note, `read`
-        shows the new rows and the next write completes the swap.
+        between the swaps of two partitions. They are first saved in a hidden folder of the table
+        and noted in a journal. A stop before the note leaves the table as it was. After the note,
+        `read` shows the new rows and the next write completes the swap.
         """
         self._finish_rewrite()
-        copy = ScratchCopy(self._rebalanced(rows))
+        copy = ScratchCopy(self._rebalanced(rows), join(self.uri, "_copies"))
         self._rewrites.append(copy=copy.uri, partitions=sorted(partitions))
         self._finish_rewrite()
         copy.discard()
 
+    def leftovers(self) -> list[str]:
+        """Unfinished writes are completed first, so that the table needs none of these."""
+        self._finish_rewrite()
+        copies = join(self.uri, "_copies")
+        names = Location(self.spark, copies).names("*")
+        return [*super().leftovers(), *(join(copies, name) for name in names)]
+
     def rewrite_count(self) -> int:
         """How many rewrites have taken effect."""
         return (self._rewrites.count() + 1) // 2
@@ -96,6 +107,7 @@ class PartitionedTable(PartitionedFolder):
         return self.spark.read.schema(self.schema).parquet(note["copy"]), set(note["partitions"])
 
     def _finish_rewrite(self) -> None:
+        self._finish_swaps()
         unfinished = self._unfinished_rewrite()
         if unfinished is not None:
             rows, replaced = unfinished
@@ -115,13 +127,32 @@ class PartitionedTable(PartitionedFolder):
             return self._save(rows, OVERWRITE, metrics)
         values = self._save(rows, OVERWRITE, {**metrics, "_filled": self._filled()})
         # Dynamic overwrite passes over partitions whose new contents are empty.
-        for label in stale - set(values.pop("_filled")):
-            no_rows(self.spark, self.schema).drop(self.partitioning.name).write.parquet(
-                self._folder(label), OVERWRITE
-            )
+        emptied = map(self._folder, stale - set(values.pop("_filled")))
+        nothing = no_rows(self.spark, self.schema).drop(self.partitioning.name)
+        with ThreadPoolExecutor() as threads:
+            list(threads.map(lambda folder: nothing.write.parquet(folder, OVERWRITE), emptied))
         return values
 
 
+class KeyRangeTable(PartitionedTable):
+    """A table in ranges of an integer or text key, so that a merge by it rewrites few files.
+
+    The first write cuts its rows into even ranges, one per shuffle partition at most. They stay.
+    """
+
+    def __init__(self, spark: SparkSession, uri: str, schema: StructType, key: str):
+        self._key, self._ranges = schema[key], Journal(spark, join(uri, "_ranges"))
+        cuts = self._ranges.last().get("cuts", [])
+        super().__init__(spark, uri, schema, Partitioning.by_range(self._key, cuts))
+
+    def write(self, rows: DataFrame, mode: str = APPEND, **metrics: Column) -> dict[str, Any]:
+        if not self.exists():
+            cuts = even_cuts(rows, self._key.name, _LEAST_RANGE_ROWS)
+            self._ranges.append(cuts=cuts)
+            self.partitioning = Partitioning.by_range(self._key, cuts)
+        return super().write(rows, mode, **metrics)
+
+
 class ParquetTable(PartitionedTable):
     """A table whose partitions are named loads. Plain writes go to the load `main`."""
 

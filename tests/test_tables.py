@@ -14,7 +14,7 @@ from ledgerlift.sources.partitions import Partitioning
 from ledgerlift.sources.scratch import ScratchCopy, shared_folder
 from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.storage import Location
-from ledgerlift.sources.tables import PartitionedTable
+from ledgerlift.sources.tables import KeyRangeTable, PartitionedTable
 from tests.comparison import assert_same_rows
 from tests.faults import data_files, failing_midway, stopping_at, stops
 from tests.odd_tables import at
@@ -77,6 +77,35 @@ def test_a_rewrite_stopped_between_two_swaps_loses_nothing(spark, table):
     assert table.rewrite_count() == 1
 
 
+def test_a_stopped_rewrite_needs_nothing_outside_its_table(spark, table):
+    with stopping_at(Journal, "append", after=True):
+        table.rewrite(table.read(), table.partitions())
+    [copy] = table.leftovers()
+    assert Path(table.uri) in Path(copy).parents
+
+
+def test_an_overwrite_killed_between_deleting_and_renaming_loses_nothing(spark, tmp_path):
+    table = ParquetTable(spark, tmp_path / "table", SCHEMA)
+    # This is what Spark leaves once it has deleted the old load: the new one, marked complete.
+    staging = Path(table.uri, ".spark-staging-1")
+    ParquetTable(spark, staging, SCHEMA).write(spark.createDataFrame(ROWS, SCHEMA))
+    assert (staging / "_SUCCESS").exists()
+    assert_same_rows(table.read(), ROWS)
+
+    table.write(spark.createDataFrame([(7, APRIL)], SCHEMA))
+    for stored in (table.read(), spark.read.parquet(table.uri).drop("load")):
+        assert_same_rows(stored, [*ROWS, (7, APRIL)])
+
+
+def test_a_merge_rewrites_only_the_key_ranges_that_it_touches(spark, tmp_path):
+    rows = [(key, JANUARY) for key in (None, -(2**63), *range(8000), 2**63 - 1)]
+    KeyRangeTable(spark, tmp_path, SCHEMA, "id").write(spark.createDataFrame(rows, SCHEMA))
+    before, table = data_files(tmp_path), KeyRangeTable(spark, tmp_path, SCHEMA, "id")
+    merge_into(table, spark.createDataFrame([(5000, APRIL)], SCHEMA), "id", delete=F.lit(False))
+    assert len(before) == 8 and len(before - data_files(tmp_path)) == 1
+    assert_same_rows(table.read(), [(key, APRIL if key == 5000 else time) for key, time in rows])
+
+
 def test_a_first_fill_is_repeated_only_if_it_was_stopped(spark, table, tmp_path):
     rows = spark.createDataFrame(ROWS, SCHEMA)
     new = PartitionedTable(spark, tmp_path / "new", SCHEMA, table.partitioning)
