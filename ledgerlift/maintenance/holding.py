@@ -1,5 +1,7 @@
 """Holding transactions whose customer is not known yet, and releasing them once it is."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,57 +10,73 @@ from ledgerlift.operators.enrich import enrich
 from ledgerlift.operators.extract import extract_customers, extract_transactions
 from ledgerlift.operators.feeds import is_delete, last_changes
 from ledgerlift.operators.skew import without_keys
+from ledgerlift.plans.batch_load import TARGET_TABLE
 from ledgerlift.schemas import LONG, PROCESSED, TRANSACTION, declare
-from ledgerlift.sources.files import CUSTOMER_CHANGES, CUSTOMERS, TRANSACTIONS, read_tables
+from ledgerlift.sources.files import ACCOUNTS, CUSTOMER_CHANGES, NUMBERED_PAYMENTS, read_tables
 from ledgerlift.sources.scratch import ScratchCopy, work_folder
-from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.storage import join
 from ledgerlift.sources.tables import ParquetTable
 
 
 class HoldingArea:
-    """The table of waiting transactions and the target that released ones are appended to."""
+    """The waiting transactions, the record of released ones, and the target that those go to.
+
+    The target is the table at `target_uri`, or else the batch load's in the same work folder.
+    """
 
-    def __init__(self, spark: SparkSession, work_dir: str, batch_date: DateLike | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        work_dir: str,
+        batch_date: DateLike | None = None,
+        target_uri: str | None = None,
+    ):
         self.batch_date = parse_batch_date(batch_date)
         self.held = ParquetTable(spark, join(work_dir, "held_transactions"), TRANSACTION)
         schema = declare(PROCESSED, transaction_id=LONG)
-        self.target = ParquetTable(spark, join(work_dir, "released_transactions"), schema)
+        self.released = ParquetTable(spark, join(work_dir, "released_transactions"), schema)
+        self.target = ParquetTable(spark, target_uri or join(work_dir, TARGET_TABLE), PROCESSED)
 
     def hold(self, transactions: DataFrame, customers: DataFrame) -> None:
-        """Hold the batch's rows whose id is in no customer row, except those already released."""
-        batch = extract_transactions(transactions, self.batch_date).select(TRANSACTION.names)
-        waiting = batch.where(F.col("customer_id").isNotNull())
-        waiting = without_keys(waiting, customers, "customer_id")
-        if self.target.exists():
-            released = self.target.read().select(TRANSACTION.names)
-            waiting = waiting.select(TRANSACTION.names).exceptAll(released)
-        self.held.write(waiting, OVERWRITE)
+        """Add the batch's rows whose id is in no customer row, unless they were held before.
+
+        A held row stays until it is released, whatever later batches and customer tables hold.
+        """
+        batch = extract_transactions(transactions, self.batch_date)
+        waiting = without_keys(batch.where("customer_id IS NOT NULL"), customers, "customer_id")
+        released = self.released.read(self.released.partitions() - {self._next_replay()})
+        held_before = self.held.read().union(released.select(TRANSACTION.names))
+        self.held.write(waiting.select(TRANSACTION.names).exceptAll(held_before))
 
     def replay(self, changes: DataFrame) -> None:
         """Move the rows of customers that the feed now shows as active to the target.
 
-        Replays are numbered by the rewrites of the holding table. One that stops between its two
-        writes is repeated under the same number, which replaces its rows in the target.
+        A replay that stops before it has rewritten the holding table is repeated under the same
+        name, which replaces the rows that it wrote.
         """
-        held, name = self.held.read(), f"replay-{self.held.rewrite_count() + 1}"
+        held, name = self.held.read(), self._next_replay()
         with ScratchCopy(extract_customers(last_changes(changes).where(~is_delete()))) as known:
-            released = enrich(held, known.rows, batch_date=self.batch_date, keep=["transaction_id"])
-            self.target.append_once(released, name)
+            released = enrich(held, known.rows, batch_date=date.min, keep=["transaction_id"])
+            self.released.append_once(released, name)
+            self.target.append_once(self.released.read([name]), name)
             self.held.rewrite_all(without_keys(held, known.rows, "customer_id"))
 
+    def _next_replay(self) -> str:
+        return f"replay-{self.held.rewrite_count() + 1}"
+
 
 def late_customer_replay(
     spark: SparkSession,
     source_dir: str,
     work_dir: str | None = None,
     batch_date: str = DEFAULT_BATCH_DATE,
+    target_uri: str | None = None,
 ) -> DataFrame:
     """Hold the transactions of unknown customers, replay them and tell which were released."""
-    area = HoldingArea(spark, work_folder(spark, work_dir), batch_date)
-    area.hold(*read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS))
+    area = HoldingArea(spark, work_folder(spark, work_dir), batch_date, target_uri)
+    area.hold(*read_tables(spark, source_dir, NUMBERED_PAYMENTS, ACCOUNTS))
     area.replay(CUSTOMER_CHANGES.read(spark, source_dir))
-    released = area.target.read().withColumn("released", F.lit(True))
+    released = area.released.read().withColumn("released", F.lit(True))
     waiting = area.held.read().withColumn("released", F.lit(False))
     return released.unionByName(waiting, allowMissingColumns=True).select(
         *TRANSACTION.names, "released", "customer_name"

@@ -1,8 +1,8 @@
 """Appending only what has arrived since the last completed run."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from ledgerlift.functions.dates import (
 from ledgerlift.operators.enrich import extract_and_enrich
 from ledgerlift.operators.extract import arrived_before
 from ledgerlift.schemas import ENRICHED_WITH_ID, INT, declare
-from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS, read_tables
+from ledgerlift.sources.files import ACCOUNTS, TRANSACTIONS, read_tables
 from ledgerlift.sources.journal import Journal
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.storage import join
@@ -32,14 +32,16 @@ class Bookmark:
     loaded_before: datetime = datetime.min
 
 
-class BookmarkedLoad:
-    """A target and its bookmark. Rows are taken by arrival, so late transactions are not missed."""
+class Arrivals:
+    """Deals every source row to exactly one run, by its time of arrival.
 
-    def __init__(self, spark: SparkSession, work_dir: str, batch_date: DateLike | None = None):
-        self.batch_date = parse_batch_date(batch_date)
-        schema = declare(ENRICHED_WITH_ID, run_number=INT)
-        self.target = ParquetTable(spark, join(work_dir, "arrived_transactions"), schema)
-        self._bookmarks = Journal(spark, join(work_dir, "bookmarks"))
+    More rows may still come with the newest `loaded_at` that a run has seen. So the bookmark stays
+    at that instant, and the rows already taken there are stored and subtracted by the next run.
+    """
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self._bookmarks = Journal(spark, uri)
+        self._taken = ParquetTable(spark, join(uri, "taken_at_bookmark"), TRANSACTIONS.schema)
 
     def bookmark(self) -> Bookmark:
         saved = self._bookmarks.last()
@@ -47,32 +49,50 @@ class BookmarkedLoad:
             return Bookmark()
         return Bookmark(saved["run_number"], parse_moment(saved["loaded_before"]))
 
+    def take(
+        self,
+        transactions: DataFrame,
+        write: Callable[[DataFrame, int], object],
+        until: DateLike | None = None,
+    ) -> None:
+        """Hand `write` the new rows before `until`, or all, and the run's number; then move on.
+
+        A stopped run is repeated under its number. If nothing can be new, there is no run.
+        """
+        last, loaded_at = self.bookmark(), F.col("loaded_at")
+        rows, start = transactions.select(TRANSACTIONS.schema.names), moment(last.loaded_before)
+        taken = self._taken.read([_slot(last.run_number)])
+        fresh = rows.where(loaded_at > start).union(rows.where(loaded_at == start).exceptAll(taken))
+        end = fresh.agg(F.max(loaded_at)).first()[0] if until is None else parse_moment(until)
+        if end is None or (until is not None and end <= last.loaded_before):
+            return
+        reached = Bookmark(last.run_number + 1, end)
+        write(arrived_before(fresh, until).where(loaded_at <= moment(end)), reached.run_number)
+        at_end = arrived_before(rows, until).where(loaded_at == moment(end))
+        self._taken.append_once(at_end, _slot(reached.run_number))
+        self._bookmarks.append(**asdict(reached))
+
+
+class BookmarkedLoad:
+    """A target and its bookmark. Rows are taken by arrival, so late transactions are not missed."""
+
+    def __init__(self, spark: SparkSession, work_dir: str, batch_date: DateLike | None = None):
+        self.batch_date = parse_batch_date(batch_date)
+        schema = declare(ENRICHED_WITH_ID, run_number=INT)
+        self.target = ParquetTable(spark, join(work_dir, "arrived_transactions"), schema)
+        self.arrivals = Arrivals(spark, join(work_dir, "bookmarks"))
+
     def run(
         self, transactions: DataFrame, customers: DataFrame, until: DateLike | None = None
     ) -> None:
         """Load the arrivals from the bookmark up to `until`, or all, then move the bookmark."""
-        reached = self.write(transactions, customers, until)
-        if reached is not None:
-            self._bookmarks.append(**asdict(reached))
-
-    def write(
-        self, transactions: DataFrame, customers: DataFrame, until: DateLike | None = None
-    ) -> Bookmark | None:
-        """The first half of `run`. Returns the bookmark to save, or None if nothing is new.
+        self.arrivals.take(transactions, lambda new, run: self.write(new, customers, run), until)
 
-        Until that bookmark is saved, the next run has the same number and replaces these rows.
-        """
-        last = self.bookmark()
-        fresh = transactions.where(F.col("loaded_at") >= moment(last.loaded_before))
-        end = _just_after_newest(fresh) if until is None else parse_moment(until)
-        if end <= last.loaded_before:
-            return None
-        number = last.run_number + 1
-        rows = extract_and_enrich(
-            arrived_before(fresh, end), customers, self.batch_date, keep=["transaction_id"]
-        )
-        self.target.append_once(rows.withColumn("run_number", F.lit(number)), f"run-{number}")
-        return Bookmark(number, end)
+    def write(self, transactions: DataFrame, customers: DataFrame, run_number: int) -> None:
+        """Store one run's rows, in place of any that a stopped attempt at it has stored."""
+        rows = extract_and_enrich(transactions, customers, self.batch_date, keep=["transaction_id"])
+        numbered = rows.withColumn("run_number", F.lit(run_number))
+        self.target.append_once(numbered, f"run-{run_number}")
 
 
 def bookmark_incremental_load(
@@ -80,23 +100,14 @@ def bookmark_incremental_load(
     source_dir: str,
     work_dir: str | None = None,
     batch_date: str = DEFAULT_BATCH_DATE,
-    cutoffs: Sequence[str] = ("2025-03-01", "2025-05-01"),
-    restart_run: int = 2,
+    until: str | None = None,
 ) -> DataFrame:
-    """Catch a target up with one run per arrival cutoff and a last run for the rest.
-
-    As a recovery drill, run number `restart_run` is first abandoned between writing its rows
-    and saving its bookmark. A scheduled run passes no cutoffs and 0 for the drill.
-    """
+    """Append all that has arrived since the last completed run, or only what did before `until`."""
     job = BookmarkedLoad(spark, work_folder(spark, work_dir), batch_date)
-    transactions, customers = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS)
-    for until in [*cutoffs, None]:
-        if job.bookmark().run_number + 1 == restart_run:
-            job.write(transactions, customers, until)
-        job.run(transactions, customers, until)
+    job.run(*read_tables(spark, source_dir, TRANSACTIONS, ACCOUNTS), until)
     return job.target.read()
 
 
-def _just_after_newest(transactions: DataFrame) -> datetime:
-    newest = transactions.agg(F.max("loaded_at")).first()[0]
-    return datetime.min if newest is None else newest + timedelta(microseconds=1)
+def _slot(run_number: int) -> str:
+    """Runs alternate between two loads, so that a stopped one spares that of the last bookmark."""
+    return "odd" if run_number % 2 else "even"

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlift import Journal, ParquetTable, customers, maintenance
+from ledgerlift.errors import IncompleteErasure
 from ledgerlift.maintenance.corrections import merge_corrections, transaction_table
 from ledgerlift.maintenance.erasure import erase_customers
 from ledgerlift.maintenance.holding import HoldingArea
@@ -12,7 +13,7 @@ from ledgerlift.maintenance.repair import repair_days
 from ledgerlift.maintenance.summary import SUMMARY, daily_revenue, refresh_summary
 from ledgerlift.operators.merge import MergeCounts
 from ledgerlift.plans.daily_reload import daily_rows, daily_table, reload_days
-from ledgerlift.schemas import CUSTOMER, TRANSACTION
+from ledgerlift.schemas import CUSTOMER, PROCESSED, TRANSACTION
 from ledgerlift.sources.files import (
     CATEGORIES,
     CORRECTIONS,
@@ -81,6 +82,14 @@ def test_erased_rows_are_in_no_file(spark, source_dir, table):
     assert erase_customers(table, changes) == 0 and data_files(table.uri) == files
 
 
+def test_an_erasure_is_not_done_while_a_killed_write_has_left_rows(spark, source_dir, table):
+    abandoned = f"{table.uri}/.spark-staging-1"
+    table.read().write.parquet(f"{abandoned}/_temporary/0/task_1")
+    with pytest.raises(IncompleteErasure, match=abandoned):
+        erase_customers(table, CUSTOMER_CHANGES.read(spark, source_dir))
+    assert sorted(row.customer_id for row in table.read().collect()) == ["A", "C"]
+
+
 def test_a_refresh_follows_a_growing_feed_and_leaves_other_days(spark, source_dir, tmp_path):
     tables = read_tables(spark, source_dir, TRANSACTIONS, CORRECTIONS, CATEGORIES)
     transactions, corrections, categories = tables
@@ -106,6 +115,22 @@ def test_a_stopped_or_repeated_replay_releases_each_row_once(spark, odd_dir, tmp
     assert_matches_sql(result, maintenance.late_customer_replay, odd_dir)
 
 
+def test_a_held_row_outlasts_later_batches_and_customer_tables(spark, tmp_path):
+    def run(step, batch_date, **tables):
+        paid = [(1, "A", DAY[1], 1.0, DAY[1])] * 2
+        source = odd_tables.write(tmp_path / step, source_transactions=paid, **tables)
+        result = maintenance.late_customer_replay(spark, source, tmp_path, batch_date, target.uri)
+        return [row.released for row in result.collect()]
+
+    target = ParquetTable(spark, tmp_path / "any target", PROCESSED)
+    arrived = [(1, "A", "insert", "Ada", True, DAY[3])]
+    assert run("held", "2025-02-01") == run("later", "2025-02-02") == [False] * 2
+    assert run("known", "2025-02-01", source_customers=[("A", "Ada", True, DAY[2])]) == [False] * 2
+    assert run("released", "2025-02-03", customer_changes=arrived) == [True] * 2
+    assert run("again", "2025-02-01", customer_changes=arrived) == [True] * 2
+    assert [row.customer_name for row in target.read().collect()] == ["Ada"] * 2
+
+
 def test_applying_the_customer_feed_again_changes_nothing(spark, odd_dir, tmp_path):
     customers.upsert_customers(spark, odd_dir, tmp_path)
     again = customers.upsert_customers(spark, odd_dir, tmp_path)
