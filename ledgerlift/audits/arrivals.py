@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.dates import day_of, days_from, month_of
-from ledgerlift.sources.files import TRANSACTIONS
+from ledgerlift.sources.files import ARRIVED_PAYMENTS
 from ledgerlift.sources.scratch import materialize
 
 
@@ -56,9 +56,9 @@ def volume_verdicts(
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure arrival delays, to choose how far back a batch date must reach."""
-    return arrival_delays(TRANSACTIONS.read(spark, source_dir))
+    return arrival_delays(ARRIVED_PAYMENTS.read(spark, source_dir))
 
 
 def load_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag days on which more than twice or less than half the usual number of rows arrived."""
-    return volume_verdicts(TRANSACTIONS.read(spark, source_dir))
+    return volume_verdicts(ARRIVED_PAYMENTS.read(spark, source_dir))

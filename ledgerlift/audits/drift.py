@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.dates import month_of
 from ledgerlift.operators.extract import purchases
-from ledgerlift.sources.files import TRANSACTIONS
+from ledgerlift.sources.files import PAYMENTS
 from ledgerlift.sources.scratch import materialize
 
 BAND_EDGES = (0, 5, 10, 20, 50, 100, 200, 500, 1000, float("inf"))
@@ -41,7 +41,7 @@ def monthly_drift(transactions: DataFrame) -> DataFrame:
 
 def amount_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag months whose amounts are distributed unlike those of the month before."""
-    return monthly_drift(TRANSACTIONS.read(spark, source_dir))
+    return monthly_drift(PAYMENTS.read(spark, source_dir))
 
 
 def _band_shares(bought: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from ledgerlift.operators.extract import (
     extract_transactions,
     in_batch,
 )
-from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS, read_tables
+from ledgerlift.sources.files import ACCOUNTS, ARRIVED_PAYMENTS, PAYMENTS, read_tables
 
 
 def account_for_rows(
@@ -107,16 +107,16 @@ def load_row_accounting(
     spark: SparkSession, source_dir: str, batch_date: str = DEFAULT_BATCH_DATE
 ) -> DataFrame:
     """Explain, per arrival day, the gap between source rows and loaded rows."""
-    return account_for_rows(*read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS), batch_date)
+    return account_for_rows(*read_tables(spark, source_dir, ARRIVED_PAYMENTS, ACCOUNTS), batch_date)
 
 
 def unmatched_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the ids whose transactions the join drops, with the cause and a likely repair."""
-    return unmatched_ids(*read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS))
+    return unmatched_ids(*read_tables(spark, source_dir, PAYMENTS, ACCOUNTS))
 
 
 def duplicate_customer_fanout(
     spark: SparkSession, source_dir: str, batch_date: str = DEFAULT_BATCH_DATE
 ) -> DataFrame:
     """Show how much repeated customer records overstate the loaded rows and revenue."""
-    return fanout(*read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS), batch_date)
+    return fanout(*read_tables(spark, source_dir, PAYMENTS, ACCOUNTS), batch_date)

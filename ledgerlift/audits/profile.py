@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.schemas import CUSTOMER, PAYMENT
-from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS
+from ledgerlift.sources.files import ACCOUNTS, PAYMENTS
 
 
 def profile_columns(rows: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
@@ -33,7 +32,7 @@ def profile_columns(rows: DataFrame, table_name: str, columns: list[str]) -> Dat
 def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile the transaction and customer columns that the load depends on."""
     transactions, customers = [
-        profile_columns(table.read(spark, source_dir), table.name, schema.names)
-        for table, schema in ((TRANSACTIONS, PAYMENT), (CUSTOMERS, CUSTOMER))
+        profile_columns(table.read(spark, source_dir), table.name, table.schema.names)
+        for table in (PAYMENTS, ACCOUNTS)
     ]
     return transactions.unionByName(customers)

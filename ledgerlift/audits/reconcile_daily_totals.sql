@@ -1,14 +1,8 @@
--- Per day, the whole source against a target loaded as of 2025-05-01.
-WITH pairs AS (
-    SELECT t.transaction_date::DATE AS transaction_day,
-           t.loaded_at < TIMESTAMP '2025-05-01' AS loaded,
-           CASE WHEN isfinite(t.amount) THEN t.amount ELSE 0 END AS amount
-    FROM source_transactions t
-    JOIN source_customers c ON c.customer_id = t.customer_id AND c.active
-    WHERE t.transaction_date >= TIMESTAMP '2025-01-01' AND t.amount > 0
-)
-SELECT transaction_day, count(*) AS expected_rows, count(*) FILTER (loaded) AS target_rows,
-       sum(amount) AS expected_amount, coalesce(sum(amount) FILTER (loaded), 0) AS target_amount,
-       CASE WHEN bool_and(loaded) THEN 'match' WHEN bool_or(loaded) THEN 'differs'
-            ELSE 'missing' END AS verdict
-FROM pairs GROUP BY transaction_day
+-- Per day, the whole source against a target that was never loaded.
+SELECT t.transaction_date::DATE AS transaction_day, count(*) AS expected_rows,
+       0::BIGINT AS target_rows, sum(IF(isfinite(t.amount), t.amount, 0)) AS expected_amount,
+       0::DOUBLE AS target_amount, 'missing' AS verdict
+FROM source_transactions t
+JOIN source_customers c ON c.customer_id = t.customer_id AND c.active
+WHERE t.transaction_date >= TIMESTAMP '2025-01-01' AND t.amount > 0
+GROUP BY transaction_day

@@ -7,13 +7,11 @@ from ledgerlift.functions.amounts import finite_sum
 from ledgerlift.functions.dates import DEFAULT_BATCH_DATE, DateLike, day_of
 from ledgerlift.operators.extract import customer_standing, extract_customers, extract_transactions
 from ledgerlift.operators.feeds import restated_transactions
-from ledgerlift.operators.skew import join_dimension
-from ledgerlift.plans.batch_load import load, target_table
-from ledgerlift.plans.inputs import FolderSource
-from ledgerlift.schemas import CUSTOMER_NAME, PAYMENT, TRANSACTION
-from ledgerlift.sources.files import CORRECTIONS, CUSTOMERS, TRANSACTIONS, read_tables
-from ledgerlift.sources.scratch import work_folder
-from ledgerlift.sources.sinks import OVERWRITE
+from ledgerlift.operators.skew import join_dimension, with_keys
+from ledgerlift.plans.batch_load import target_table
+from ledgerlift.schemas import CUSTOMER_NAME, PAYMENT
+from ledgerlift.sources.files import ACCOUNTS, CORRECTIONS, NUMBERED_PAYMENTS, PAYMENTS, read_tables
+from ledgerlift.sources.scratch import materialize, work_folder
 
 
 def reconcile_days(
@@ -56,28 +54,30 @@ def correction_effects(
 ) -> DataFrame:
     """Loaded rows whose number of copies differs once the corrections are applied.
 
-    Both loads are counted in one pass over the source, and customers are joined only to the few
-    payments whose count changes.
+    Only the payments of corrected ids can differ, so those are found first. The rest of the batch
+    is merely searched for copies of them, and customers are joined only to them.
     """
-    batch = extract_transactions(transactions, batch_date).select(TRANSACTION.names)
-    superseded = corrections.select("transaction_id", F.lit(0).alias("after")).distinct()
-    originals = join_dimension(batch, superseded, "transaction_id", "left").selectExpr(
-        *PAYMENT.names, "1 AS before", "coalesce(after, 1) AS after"
-    )
+    payment = F.struct(*PAYMENT.names).alias("payment")
+    batch = extract_transactions(transactions, batch_date).select("transaction_id", payment)
+    removed = with_keys(batch, corrections, "transaction_id").selectExpr("payment", "-1 AS change")
     restated = extract_transactions(restated_transactions(corrections), batch_date)
-    changed = (
-        originals.unionByName(restated.selectExpr(*PAYMENT.names, "0 AS before", "1 AS after"))
-        .groupBy(PAYMENT.names)
-        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
-        .where("before != after")
+    changed = materialize(
+        removed.union(restated.select(payment, F.lit(1)))
+        .groupBy("payment")
+        .agg(F.sum("change").alias("change"))
+        .where("change != 0")
     )
+    copies = with_keys(batch.select("payment"), changed, "payment").groupBy("payment")
+    counted = changed.join(copies.agg(F.count("*").alias("before")), "payment", "left")
+    counted = counted.selectExpr("payment.*", "coalesce(before, 0) AS before", "change")
     names = extract_customers(customers).groupBy(CUSTOMER_NAME.names).count()
-    return join_dimension(changed, names, "customer_id", like=batch).selectExpr(
+    named = join_dimension(counted, names, "customer_id", like=changed.select("payment.*"))
+    return named.selectExpr(
         *CUSTOMER_NAME.names,
         "transaction_date",
         "amount",
         "before * count AS rows_before",
-        "after * count AS rows_after",
+        "(before + change) * count AS rows_after",
     )
 
 
@@ -86,16 +86,10 @@ def reconcile_daily_totals(
     source_dir: str,
     work_dir: str | None = None,
     batch_date: str = DEFAULT_BATCH_DATE,
-    loaded_as_of: str = "2025-05-01",
 ) -> DataFrame:
-    """Find the days on which the target no longer matches the source.
-
-    If the work folder has no target yet, one is loaded as of `loaded_as_of`.
-    """
+    """Find the days on which the work folder's target no longer matches the source."""
     target = target_table(spark, work_folder(spark, work_dir))
-    if not target.exists():
-        load(FolderSource.at(spark, source_dir, loaded_as_of), target, batch_date, OVERWRITE)
-    sources = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS)
+    sources = read_tables(spark, source_dir, PAYMENTS, ACCOUNTS)
     return reconcile_days(target.read(), *sources, batch_date)
 
 
@@ -103,5 +97,5 @@ def diff_between_runs(
     spark: SparkSession, source_dir: str, batch_date: str = DEFAULT_BATCH_DATE
 ) -> DataFrame:
     """Show what an overwrite would change in the target once the source has been corrected."""
-    sources = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS, CORRECTIONS)
+    sources = read_tables(spark, source_dir, NUMBERED_PAYMENTS, ACCOUNTS, CORRECTIONS)
     return correction_effects(*sources, batch_date)

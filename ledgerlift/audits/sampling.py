@@ -7,7 +7,7 @@ from ledgerlift.functions.amounts import validity
 from ledgerlift.operators.categories import with_category
 from ledgerlift.operators.ranking import top_per_group
 from ledgerlift.schemas import TRANSACTION
-from ledgerlift.sources.files import CATEGORIES, TRANSACTIONS, read_tables
+from ledgerlift.sources.files import CATEGORIES, NUMBERED_PAYMENTS, read_tables
 from ledgerlift.sources.scratch import ScratchCopy
 
 _STRATUM = ["customer_category", "is_valid"]
@@ -40,7 +40,7 @@ def stratified_audit_sample(
     spark: SparkSession, source_dir: str, per_stratum: int = 100, seed: int = 0
 ) -> DataFrame:
     """Draw a repeatable sample of valid and invalid transactions from every category."""
-    sources = read_tables(spark, source_dir, TRANSACTIONS, CATEGORIES)
+    sources = read_tables(spark, source_dir, NUMBERED_PAYMENTS, CATEGORIES)
     return stratified_sample(*sources, per_stratum, seed)
 
 

@@ -7,7 +7,7 @@ from ledgerlift.operators.extract import purchases
 from ledgerlift.operators.ordered import OrderedSlices, Reach, Running, lower_medians
 from ledgerlift.operators.skew import join_dimension
 from ledgerlift.schemas import TRANSACTION
-from ledgerlift.sources.files import TRANSACTIONS
+from ledgerlift.sources.files import NUMBERED_PAYMENTS
 from ledgerlift.sources.scratch import materialize
 
 
@@ -55,9 +55,9 @@ def unusual_amounts(
 
 def double_charge_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find transactions that repeat a customer's charge within a minute under a new id."""
-    return repeated_charges(TRANSACTIONS.read(spark, source_dir))
+    return repeated_charges(NUMBERED_PAYMENTS.read(spark, source_dir))
 
 
 def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find amounts that are valid but more than eight times what the customer usually pays."""
-    return unusual_amounts(TRANSACTIONS.read(spark, source_dir))
+    return unusual_amounts(NUMBERED_PAYMENTS.read(spark, source_dir))

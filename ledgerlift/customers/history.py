@@ -7,7 +7,7 @@ from ledgerlift.operators.feeds import CHANGE_ORDER, is_delete, standing_columns
 from ledgerlift.operators.ordered import OrderedSlices, Reach, Running, asof_join
 from ledgerlift.operators.ranking import greatest_per_key
 from ledgerlift.schemas import BOOLEAN, TEXT, TIMESTAMP, TRANSACTION, declare
-from ledgerlift.sources.files import CUSTOMER_CHANGES, TRANSACTIONS, read_tables
+from ledgerlift.sources.files import CUSTOMER_CHANGES, NUMBERED_PAYMENTS, read_tables
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.storage import join
@@ -68,4 +68,4 @@ def customer_history(
 
 def point_in_time_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrich transactions with their customer's name and standing at the time, for backfills."""
-    return enrich_as_of(*read_tables(spark, source_dir, TRANSACTIONS, CUSTOMER_CHANGES))
+    return enrich_as_of(*read_tables(spark, source_dir, NUMBERED_PAYMENTS, CUSTOMER_CHANGES))

@@ -9,7 +9,7 @@ from ledgerlift.operators.extract import extract_customers, extract_transactions
 from ledgerlift.operators.ranking import greatest_per_key
 from ledgerlift.operators.skew import join_dimension
 from ledgerlift.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, TRANSACTION, declare
-from ledgerlift.sources.files import CUSTOMER_MERGES, CUSTOMERS, TRANSACTIONS
+from ledgerlift.sources.files import ACCOUNTS, CUSTOMER_MERGES, NUMBERED_PAYMENTS
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.storage import join
@@ -64,10 +64,10 @@ def merged_customer_load(
     batch_date: str = DEFAULT_BATCH_DATE,
 ) -> DataFrame:
     """Load the batch under surviving ids, recovering transactions that the join would drop."""
-    batch = extract_transactions(TRANSACTIONS.read(spark, source_dir), batch_date)
+    batch = extract_transactions(NUMBERED_PAYMENTS.read(spark, source_dir), batch_date)
     merges = CUSTOMER_MERGES.read(spark, source_dir)
     reassigned = with_surviving_ids(batch.select(TRANSACTION.names), merges)
-    customers = extract_customers(CUSTOMERS.read(spark, source_dir))
+    customers = extract_customers(ACCOUNTS.read(spark, source_dir))
     uri = join(work_folder(spark, work_dir), "reassigned_transactions")
     target = ParquetTable(spark, uri, REASSIGNED)
     target.write(join_dimension(reassigned, customers, "customer_id"), OVERWRITE)

@@ -9,7 +9,7 @@ from ledgerlift.operators.categories import totals_with_category
 from ledgerlift.operators.extract import in_batch, purchases
 from ledgerlift.operators.ranking import with_descending_rank
 from ledgerlift.schemas import LONG, TEXT, declare
-from ledgerlift.sources.files import CATEGORIES, TRANSACTIONS, read_tables
+from ledgerlift.sources.files import CATEGORIES, PAYMENTS, read_tables
 from ledgerlift.sources.scratch import materialize, work_folder
 from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.storage import join
@@ -51,6 +51,6 @@ def rebuild_category_map(
     """Store a category map earned by recent spend, beside each customer's hand-kept category."""
     uri = join(work_folder(spark, work_dir), "earned_categories")
     table = ParquetTable(spark, uri, EARNED_TIER)
-    sources = read_tables(spark, source_dir, TRANSACTIONS, CATEGORIES)
+    sources = read_tables(spark, source_dir, PAYMENTS, CATEGORIES)
     table.write(earned_tiers(*sources, batch_date), OVERWRITE)
     return table.read()

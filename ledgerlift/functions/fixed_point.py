@@ -1,30 +1,36 @@
 """Adding and subtracting floating-point numbers without any rounding."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The powers of two that a double can hold.
+_LOWEST_BIT = -1074
+_BITS_END = 1024
+
 
 class FixedPoint:
     """Writes positive doubles exactly as a few large whole-number digits.
 
     Sums are taken digit by digit. The digits are as wide as they can be without `count` of them
-    overflowing, and as many as it takes to span `smallest` to `largest`. Money needs two to four.
+    overflowing. Only those exist that a value within a factor of two of one of `magnitudes` can
+    fill: two to four for money, and as many again for a stray value however far out.
     """
 
-    def __init__(self, smallest: float, largest: float, count: int):
-        lowest_bit = int(math.log2(math.ulp(smallest)))
-        _, bits_end = math.frexp(largest)
-        digit_bits = 63 - count.bit_length()
-        self.units = [2.0**bit for bit in range(lowest_bit, bits_end, digit_bits)]
+    def __init__(self, magnitudes: Iterable[float], count: int):
+        bits = set()
+        for _, exponent in map(math.frexp, magnitudes):
+            bits.update(range(max(exponent - 54, _LOWEST_BIT), min(exponent + 1, _BITS_END)))
+        lowest, self._digit_bits = min(bits), 63 - count.bit_length()
+        self.units = sorted({2.0 ** (bit - (bit - lowest) % self._digit_bits) for bit in bits})
 
     def digits(self, value: Column) -> list[Column]:
         """The digits of a value, lowest first."""
-        remainders = [value % unit for unit in self.units[1:]] + [value]
+        remainders = [value % (unit * 2**self._digit_bits) for unit in self.units[:-1]] + [value]
         return [F.floor(remainder / unit) for remainder, unit in zip(remainders, self.units)]
 
     def value(self, digits: Sequence[Column]) -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.dates import DEFAULT_BATCH_DATE, DateLike
-from ledgerlift.operators.extract import arrived_before, in_batch
-from ledgerlift.plans.daily_reload import daily_rows, daily_table, reload_days
+from ledgerlift.operators.extract import in_batch
+from ledgerlift.plans.daily_reload import daily_rows, daily_table, next_run_number, reload_days
 from ledgerlift.schemas import ENRICHED_WITH_ID
-from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS, read_tables
+from ledgerlift.sources.files import ACCOUNTS, NUMBERED_PAYMENTS, read_tables
 from ledgerlift.sources.partitions import labels_of
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.tables import PartitionedTable
@@ -31,13 +31,16 @@ def stale_days(stored: DataFrame, expected: DataFrame) -> list[str]:
 
 
 def repair_days(
-    target: PartitionedTable, transactions: DataFrame, customers: DataFrame, batch_date: DateLike
+    target: PartitionedTable,
+    transactions: DataFrame,
+    customers: DataFrame,
+    batch_date: DateLike,
+    run_number: int = 0,
 ) -> list[str]:
-    """Reload the stale days from `batch_date` on under the next run number, and return them."""
-    stored = target.read()
-    run_number = (stored.agg(F.max("run_number")).first()[0] or 1) + 1
+    """Reload and return the stale days from `batch_date` on, under `run_number` or the next one."""
+    run_number = run_number or next_run_number(target)
     expected = daily_rows(transactions, customers, batch_date, run_number)
-    days = stale_days(stored.where(in_batch(batch_date)), expected)
+    days = stale_days(target.read().where(in_batch(batch_date)), expected)
     if days:
         reload_days(target, transactions, customers, batch_date, run_number, only=days)
     log.info("reloaded %d stale days", len(days))
@@ -49,17 +52,12 @@ def repair_stale_days(
     source_dir: str,
     work_dir: str | None = None,
     batch_date: str = DEFAULT_BATCH_DATE,
-    loaded_as_of: str = "2025-06-15",
+    run_number: int = 0,
 ) -> DataFrame:
-    """Reload just the days of the daily target that no longer match the source.
-
-    If the work folder has no daily target yet, one is loaded as of `loaded_as_of`.
-    """
+    """Reload just the days of the daily target that are missing or no longer match the source."""
     target = daily_table(spark, work_folder(spark, work_dir))
-    transactions, customers = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS)
-    if not target.exists():
-        reload_days(target, arrived_before(transactions, loaded_as_of), customers, batch_date, 1)
-    repair_days(target, transactions, customers, batch_date)
+    sources = read_tables(spark, source_dir, NUMBERED_PAYMENTS, ACCOUNTS)
+    repair_days(target, *sources, batch_date, run_number)
     return target.read()
 
 

@@ -9,7 +9,7 @@ from ledgerlift.operators.categories import with_category
 from ledgerlift.operators.feeds import apply_corrections
 from ledgerlift.operators.skew import with_keys
 from ledgerlift.schemas import DATE, DOUBLE, LONG, PAYMENT, TEXT, declare
-from ledgerlift.sources.files import CATEGORIES, CORRECTIONS, TRANSACTIONS
+from ledgerlift.sources.files import CATEGORIES, CORRECTIONS, NUMBERED_PAYMENTS
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.storage import join
 from ledgerlift.sources.tables import ParquetTable
@@ -62,7 +62,7 @@ def incremental_summary_refresh(
     The first run in a work folder builds the summary from the uncorrected transactions.
     """
     summary = ParquetTable(spark, join(work_folder(spark, work_dir), "daily_revenue"), SUMMARY)
-    transactions = TRANSACTIONS.read(spark, source_dir)
+    transactions = NUMBERED_PAYMENTS.read(spark, source_dir)
     categories = CATEGORIES.read(spark, source_dir)
     summary.fill_if_new(lambda: daily_revenue(transactions, categories))
     refresh_summary(summary, transactions, CORRECTIONS.read(spark, source_dir), categories)

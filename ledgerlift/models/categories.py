@@ -16,7 +16,7 @@ from ledgerlift.errors import InvalidArgument
 from ledgerlift.functions.amounts import capped
 from ledgerlift.operators.extract import purchases
 from ledgerlift.schemas import DOUBLE, LONG, TEXT, declare
-from ledgerlift.sources.files import CATEGORIES, TRANSACTIONS, read_tables
+from ledgerlift.sources.files import CATEGORIES, PAYMENTS, read_tables
 from ledgerlift.sources.scratch import materialize, work_folder
 from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.storage import join
@@ -36,8 +36,13 @@ _MAX_CATEGORIES = 10_000
 _MIN_VARIANCE = 1e-6
 
 
-def propose_categories(transactions: DataFrame, categories: DataFrame) -> DataFrame:
-    """Every buying customer with its mapped category, if any, and the predicted one."""
+def propose_categories(
+    transactions: DataFrame, categories: DataFrame, max_categories: int = _MAX_CATEGORIES
+) -> DataFrame:
+    """Every buying customer with its mapped category, if any, and the predicted one.
+
+    The model goes to every task, so a map with more than `max_categories` labels is refused.
+    """
     behaviour = (
         purchases(transactions)
         .groupBy("customer_id")
@@ -50,7 +55,7 @@ def propose_categories(transactions: DataFrame, categories: DataFrame) -> DataFr
     )
     labels = categories.selectExpr("customer_id", "customer_category AS known_category")
     customers = materialize(behaviour.join(labels, "customer_id", "left"))
-    classes = _describe_classes(customers.where("known_category IS NOT NULL"))
+    classes = _describe_classes(customers.where("known_category IS NOT NULL"), max_categories)
     by_label = F.from_json(F.lit(json.dumps(classes)), MapType(TEXT, _CLASS))
     best = F.array_max(F.transform(F.map_entries(by_label), _scored))
     return (
@@ -63,18 +68,22 @@ def propose_categories(transactions: DataFrame, categories: DataFrame) -> DataFr
 
 
 def infer_customer_category(
-    spark: SparkSession, source_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str | None = None,
+    max_categories: int = _MAX_CATEGORIES,
 ) -> DataFrame:
     """Store a predicted category for each buying customer and log the leave-one-out accuracy."""
     table = ParquetTable(spark, join(work_folder(spark, work_dir), "proposed_categories"), PROPOSAL)
-    proposals = propose_categories(*read_tables(spark, source_dir, TRANSACTIONS, CATEGORIES))
+    sources = read_tables(spark, source_dir, PAYMENTS, CATEGORIES)
+    proposals = propose_categories(*sources, max_categories)
     hit = (F.col("predicted_category") == F.col("known_category")).cast("int")
     held_out = table.write(proposals, OVERWRITE, accuracy=F.avg(hit), tested=F.count(hit))
     log.info("accuracy %(accuracy)s on %(tested)d labelled customers", held_out)
     return table.read()
 
 
-def _describe_classes(labelled: DataFrame) -> dict[str, dict]:
+def _describe_classes(labelled: DataFrame, max_categories: int) -> dict[str, dict]:
     """Each category's size, feature means and summed squared deviations."""
     size = F.count("*")
     figures = F.struct(
@@ -82,9 +91,9 @@ def _describe_classes(labelled: DataFrame) -> dict[str, dict]:
         *[F.avg(name).alias(f"{name}_mean") for name in _FEATURES],
         *[(F.var_pop(name) * size).alias(f"{name}_spread") for name in _FEATURES],
     )
-    classes = labelled.groupBy("known_category").agg(figures).take(_MAX_CATEGORIES + 1)
-    if len(classes) > _MAX_CATEGORIES:
-        raise InvalidArgument(f"cannot learn more than {_MAX_CATEGORIES} different categories")
+    classes = labelled.groupBy("known_category").agg(figures).take(max_categories + 1)
+    if len(classes) > max_categories:
+        raise InvalidArgument(f"the map has more than max_categories = {max_categories} labels")
     return {label: row.asDict() for label, row in classes}
 
 

@@ -3,30 +3,38 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlift.errors import InvalidArgument
 from ledgerlift.functions.dates import DateLike, day_of, parse_batch_date
-from ledgerlift.operators.categories import with_category
-from ledgerlift.sources.files import CATEGORIES, TRANSACTIONS, read_tables
+from ledgerlift.operators.categories import totals_with_category
+from ledgerlift.sources.files import CATEGORIES, PAYMENTS, read_tables
 
 _HISTORY_WEEKS = 8
 
 
 def volume_forecast(
-    transactions: DataFrame, categories: DataFrame, start: DateLike, horizon_days: int = 28
+    transactions: DataFrame,
+    categories: DataFrame,
+    start: DateLike,
+    horizon_days: int = 28,
+    history_weeks: int = _HISTORY_WEEKS,
 ) -> DataFrame:
     """Forecast and actual rows per category for each day from `start`, learned from before it.
 
     A category's weekly volume is spread over the week by a pattern that all categories share.
-    Both come from the middle half of the last eight weeks' counts, so peaks and outages do not
-    move them. A forecast never leaves that middle half, should a category follow its own pattern.
+    Both come from the middle half of the counts in the last `history_weeks`, so peaks and outages
+    do not move them. A forecast never leaves that middle half, should a category follow its own
+    pattern.
     """
+    if history_weeks < 1:
+        raise InvalidArgument(f"history_weeks must be at least 1, got {history_weeks}")
     first_day = F.lit(parse_batch_date(start))
-    daily = _daily_counts(transactions, categories, first_day, horizon_days)
+    daily = _daily_counts(transactions, categories, first_day, -7 * history_weeks, horizon_days)
 
     past = F.col("offset") < 0
-    trimmed = _HISTORY_WEEKS // 4
+    trimmed = history_weeks // 4
     history = F.sort_array(F.collect_list(F.when(past, F.col("actual_rows"))))
     weekdays = daily.groupBy("customer_category", F.pmod("offset", 7).alias("weekday")).agg(
-        F.slice(history, trimmed + 1, _HISTORY_WEEKS - 2 * trimmed).alias("usual"),
+        F.slice(history, trimmed + 1, history_weeks - 2 * trimmed).alias("usual"),
         F.collect_list(F.when(~past, F.struct("offset", "actual_rows"))).alias("coming"),
     )
 
@@ -46,27 +54,34 @@ def volume_forecast(
 
 
 def daily_volume_forecast(
-    spark: SparkSession, source_dir: str, start: str = "2025-06-01", horizon_days: int = 28
+    spark: SparkSession,
+    source_dir: str,
+    start: str = "2025-06-01",
+    horizon_days: int = 28,
+    history_weeks: int = _HISTORY_WEEKS,
 ) -> DataFrame:
     """Forecast daily transaction counts per category four weeks ahead, to size coming loads."""
-    sources = read_tables(spark, source_dir, TRANSACTIONS, CATEGORIES)
-    return volume_forecast(*sources, start, horizon_days)
+    sources = read_tables(spark, source_dir, PAYMENTS, CATEGORIES)
+    return volume_forecast(*sources, start, horizon_days, history_weeks)
 
 
 def _daily_counts(
-    transactions: DataFrame, categories: DataFrame, first_day: Column, horizon_days: int
+    transactions: DataFrame,
+    categories: DataFrame,
+    first_day: Column,
+    oldest: int,
+    horizon_days: int,
 ) -> DataFrame:
     """Rows per `offset` in days from the start, zeros included, of each category with a past."""
-    oldest = -7 * _HISTORY_WEEKS
-    offset = F.datediff(day_of("transaction_date"), first_day)
+    end = F.date_add(first_day, horizon_days).cast("timestamp_ntz")
     # Older rows share one offset: they only tell that their category exists.
-    dated = transactions.where(offset < horizon_days).select(
-        "customer_id", F.greatest(offset, F.lit(oldest - 1)).alias("offset")
-    )
+    offset = F.greatest(F.datediff(day_of("transaction_date"), first_day), F.lit(oldest - 1))
+    dated = transactions.where(F.col("transaction_date") < end)
+    per_customer = dated.groupBy("customer_id", offset.alias("offset")).count()
     series = (
-        with_category(dated, categories)
+        totals_with_category(per_customer, categories)
         .groupBy("customer_category", "offset")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy("customer_category")
         .agg(F.map_from_entries(F.collect_list(F.struct("offset", "count"))).alias("counts"))
         .where(F.array_min(F.map_keys("counts")) < 0)

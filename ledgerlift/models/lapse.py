@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.dates import DateLike, day_of, parse_batch_date
 from ledgerlift.operators.extract import purchases
-from ledgerlift.sources.files import TRANSACTIONS
+from ledgerlift.sources.files import PAYMENTS
 from ledgerlift.sources.scratch import ScratchCopy
 
 _ACTIVITY_DAYS = (30, 90, 180)
@@ -57,7 +57,7 @@ def customer_lapse_scores(
     spark: SparkSession, source_dir: str, cutoff: str = "2025-04-01", horizon_days: int = 91
 ) -> DataFrame:
     """Score how likely each customer is to buy nothing in the quarter after the cutoff."""
-    return lapse_scores(TRANSACTIONS.read(spark, source_dir), cutoff, horizon_days)
+    return lapse_scores(PAYMENTS.read(spark, source_dir), cutoff, horizon_days)
 
 
 def _days_before(cutoff: date) -> Column:

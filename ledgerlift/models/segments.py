@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.amounts import capped
 from ledgerlift.functions.dates import day_of
 from ledgerlift.operators.extract import purchases
-from ledgerlift.sources.files import TRANSACTIONS
+from ledgerlift.sources.files import PAYMENTS
 from ledgerlift.sources.scratch import ScratchCopy
 
 _FEATURES = ("recency_days", "purchase_count", "mean_amount")
@@ -39,7 +39,7 @@ def segments(transactions: DataFrame, count: int = 5, seed: int = 0) -> DataFram
 
 def customer_segments(spark: SparkSession, source_dir: str, count: int = 5) -> DataFrame:
     """Group customers into behavioural segments, a learned alternative to fixed categories."""
-    return segments(TRANSACTIONS.read(spark, source_dir), count)
+    return segments(PAYMENTS.read(spark, source_dir), count)
 
 
 def _with_standardised_features(customers: DataFrame) -> DataFrame:

@@ -41,10 +41,15 @@ def enrich(
     recent = transactions.where(in_batch(batch_date)).select(*keep, *PAYMENT.names)
     like = recent if like is None else like
     pairs = join_dimension(recent, customers.select(CUSTOMER_NAME.names), "customer_id", like=like)
-    stamped = with_category(pairs, categories, like=like).withColumns(
+    categorised = with_category(pairs, categories, like=like)
+    return stamped(categorised, run_time).select(*keep, *PROCESSED.names)
+
+
+def stamped(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Add the audit columns: the time of the run, by default now in UTC, and the status."""
+    return rows.withColumns(
         {"processing_timestamp": moment(run_time or utc_now()), "status": F.lit(PROCESSED_STATUS)}
     )
-    return stamped.select(*keep, *PROCESSED.names)
 
 
 def extract_and_enrich(

@@ -1,13 +1,16 @@
 """Finding hot customers and spreading their rows over workers and files."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.salts import salt
 from ledgerlift.operators.extract import customer_standing, extract_customers
+from ledgerlift.operators.sizing import input_bytes
 from ledgerlift.operators.skew import DEFAULT_WAYS, salted_join
 from ledgerlift.schemas import TRANSACTION
-from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS, read_tables
+from ledgerlift.sources.files import ACCOUNTS, NUMBERED_PAYMENTS, PAYMENTS, read_tables
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.sinks import OVERWRITE, ParquetFolder
 from ledgerlift.sources.storage import join
@@ -15,7 +18,7 @@ from ledgerlift.sources.storage import join
 
 def hot_customer_keys(spark: SparkSession, source_dir: str, one_in: int = 100) -> DataFrame:
     """Ids that hold at least one in `one_in` transactions, and the joined rows each will give."""
-    transactions, customers = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS)
+    transactions, customers = read_tables(spark, source_dir, PAYMENTS, ACCOUNTS)
     total_rows = transactions.count()
     return (
         transactions.where(F.col("customer_id").isNotNull())
@@ -33,8 +36,8 @@ def skew_safe_customer_join(
     spark: SparkSession, source_dir: str, ways: int = DEFAULT_WAYS
 ) -> DataFrame:
     """The whole history joined to active customers, each hot one spread at least `ways` ways."""
-    transactions = TRANSACTIONS.read(spark, source_dir).select(TRANSACTION.names)
-    customers = extract_customers(CUSTOMERS.read(spark, source_dir))
+    transactions = NUMBERED_PAYMENTS.read(spark, source_dir)
+    customers = extract_customers(ACCOUNTS.read(spark, source_dir))
     return salted_join(transactions, customers, "customer_id", ways=ways).select(
         "transaction_id", "customer_id", "customer_name", "transaction_date", "amount"
     )
@@ -42,7 +45,7 @@ def skew_safe_customer_join(
 
 def salt_customer_keys(spark: SparkSession, source_dir: str, ways: int = DEFAULT_WAYS) -> DataFrame:
     """Give each transaction one of `ways` sub-keys of its customer id, such as `C001_7`."""
-    transactions = TRANSACTIONS.read(spark, source_dir).select("transaction_id", "customer_id")
+    transactions = NUMBERED_PAYMENTS.only("transaction_id", "customer_id").read(spark, source_dir)
     number = salt(transactions, ways).cast("string")
     return transactions.withColumn("salt", F.concat("customer_id", F.lit("_"), number))
 
@@ -56,19 +59,27 @@ def balanced_file_layout(
     """
     uri = join(work_folder(spark, work_dir), "balanced_transactions")
     folder = ParquetFolder(spark, uri, TRANSACTION, file_count)
-    folder.write(TRANSACTIONS.read(spark, source_dir), OVERWRITE)
+    folder.write(NUMBERED_PAYMENTS.read(spark, source_dir), OVERWRITE)
     return folder.read_numbered()
 
 
 def clustered_customer_export(
-    spark: SparkSession, source_dir: str, work_dir: str | None = None, file_count: int = 16
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str | None = None,
+    file_count: int = 0,
+    file_bytes: int = 256 * 2**20,
 ) -> DataFrame:
     """Export the transactions sorted by customer and date; return rows and their file.
 
     A reader who wants one customer opens only the files of that range. Files are about equally
-    full all the same, since a hot customer's rows continue over several of them.
+    full all the same, since a hot customer's rows continue over several of them. Unless
+    `file_count` is given, there is one for every `file_bytes` of input, and one per core at least.
     """
     uri = join(work_folder(spark, work_dir), "transactions_by_customer")
+    rows = NUMBERED_PAYMENTS.read(spark, source_dir)
+    by_size = math.ceil(input_bytes(rows) / file_bytes)
+    file_count = file_count or max(by_size, spark.sparkContext.defaultParallelism)
     folder = ParquetFolder(spark, uri, TRANSACTION, file_count, ["customer_id", "transaction_date"])
-    folder.write(TRANSACTIONS.read(spark, source_dir), OVERWRITE)
+    folder.write(rows, OVERWRITE)
     return folder.read_numbered()

@@ -11,10 +11,10 @@ from ledgerlift.functions.dates import (
     parse_batch_date,
 )
 from ledgerlift.operators.enrich import extract_and_enrich
-from ledgerlift.operators.extract import arrived_before, extract_transactions
+from ledgerlift.operators.extract import extract_transactions
 from ledgerlift.operators.skew import gather
 from ledgerlift.schemas import DATE, ENRICHED_WITH_ID, INT, declare
-from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS, read_tables
+from ledgerlift.sources.files import ACCOUNTS, NUMBERED_PAYMENTS, read_tables
 from ledgerlift.sources.partitions import Partitioning
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.storage import join
@@ -65,17 +65,23 @@ def reload_days(
     target.replace_partitions(gather(rows, "transaction_day", like=source_days), replaced)
 
 
+def next_run_number(target: PartitionedTable) -> int:
+    """One more than the last run that has rows in the daily target."""
+    return (target.read().agg(F.max("run_number")).first()[0] or 0) + 1
+
+
 def daily_partition_reload(
     spark: SparkSession,
     source_dir: str,
     work_dir: str | None = None,
     batch_date: str = DEFAULT_BATCH_DATE,
-    loaded_as_of: str = "2025-05-01",
-    reload_from: str = "2025-04-15",
+    run_number: int = 0,
 ) -> DataFrame:
-    """Load a daily target as of an earlier time, then reload the days from `reload_from` on."""
+    """Replace the days from `batch_date` on in the daily target, and leave earlier days alone.
+
+    Rows are marked with `run_number`, or with the next free one if that is 0.
+    """
     target = daily_table(spark, work_folder(spark, work_dir))
-    transactions, customers = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS)
-    reload_days(target, arrived_before(transactions, loaded_as_of), customers, batch_date, 1)
-    reload_days(target, transactions, customers, reload_from, 2)
+    sources = read_tables(spark, source_dir, NUMBERED_PAYMENTS, ACCOUNTS)
+    reload_days(target, *sources, batch_date, run_number or next_run_number(target))
     return target.read()

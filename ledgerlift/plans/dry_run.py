@@ -14,7 +14,7 @@ from ledgerlift.functions.dates import DEFAULT_BATCH_DATE, day_of, strict_date
 from ledgerlift.operators.extract import customer_standing, extract_transactions
 from ledgerlift.operators.ordered import OrderedSlices, Running
 from ledgerlift.operators.skew import join_dimension
-from ledgerlift.sources.files import BATCH_REQUESTS, CUSTOMERS, TRANSACTIONS, read_tables
+from ledgerlift.sources.files import ACCOUNTS, ARRIVED_PAYMENTS, BATCH_REQUESTS, read_tables
 from ledgerlift.sources.scratch import materialize
 
 _FIRST_DAY = "0001-01-01"
@@ -55,7 +55,7 @@ def dry_run(requests: DataFrame, transactions: DataFrame, customers: DataFrame)
 
 def batch_request_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate every logged run request and count the rows it would have loaded."""
-    return dry_run(*read_tables(spark, source_dir, BATCH_REQUESTS, TRANSACTIONS, CUSTOMERS))
+    return dry_run(*read_tables(spark, source_dir, BATCH_REQUESTS, ARRIVED_PAYMENTS, ACCOUNTS))
 
 
 def _pairs_by_day_and_arrival(transactions: DataFrame, customers: DataFrame) -> DataFrame:

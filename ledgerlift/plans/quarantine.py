@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.amounts import is_positive
 from ledgerlift.functions.dates import DEFAULT_BATCH_DATE, DateLike
-from ledgerlift.operators.enrich import extract_and_enrich
-from ledgerlift.operators.extract import customer_standing, in_batch
+from ledgerlift.operators.categories import with_category
+from ledgerlift.operators.enrich import stamped
+from ledgerlift.operators.extract import customer_standing, extract_customers, in_batch
 from ledgerlift.operators.quality import require_count
 from ledgerlift.operators.skew import join_dimension
 from ledgerlift.plans.batch_load import target_table
 from ledgerlift.schemas import TEXT, TRANSACTION, declare
-from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS
-from ledgerlift.sources.scratch import work_folder
-from ledgerlift.sources.sinks import OVERWRITE, Sink, measured
+from ledgerlift.sources.files import ACCOUNTS, NUMBERED_PAYMENTS
+from ledgerlift.sources.scratch import ScratchCopy, materialize, work_folder
+from ledgerlift.sources.sinks import OVERWRITE, Sink
 from ledgerlift.sources.storage import join
 from ledgerlift.sources.tables import ParquetTable
 
@@ -21,17 +22,24 @@ QUARANTINED = declare(TRANSACTION, reason=TEXT)
 
 
 def with_rejection_reason(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the first `reason` not to load a row, null if there is none, and its `active_rows`."""
-    reason = (
+    """Add the first `reason` not to load a row, or else pair it with its active customer rows.
+
+    A rejected row appears once. An accepted one has no reason and appears `active_rows` times.
+    """
+    own_fault = (
         F.when(F.col("transaction_date").isNull(), "missing_date")
         .when(F.col("amount").isNull(), "missing_amount")
         .when(~is_positive(), "non_positive_amount")
         .when(F.col("customer_id").isNull(), "missing_customer_id")
-        .when(F.col("active_rows").isNull(), "unknown_customer")
-        .when(F.col("active_rows") == 0, "inactive_customer")
     )
-    looked_up = join_dimension(transactions, customer_standing(customers), "customer_id", "left")
-    return looked_up.withColumn("reason", reason)
+    customer_fault = F.when(F.col("active_rows").isNull(), "unknown_customer").when(
+        F.col("active_rows") == 0, "inactive_customer"
+    )
+    entries = customer_standing(customers).join(extract_customers(customers), "customer_id", "left")
+    entries = materialize(entries.withColumnRenamed("customer_id", "sought_id"))
+    seeking = transactions.withColumn("sought_id", F.when(own_fault.isNull(), F.col("customer_id")))
+    looked_up = join_dimension(seeking, entries, "sought_id", "left").drop("sought_id")
+    return looked_up.withColumn("reason", F.coalesce(own_fault, customer_fault))
 
 
 def load_with_quarantine(
@@ -41,17 +49,18 @@ def load_with_quarantine(
     quarantine: Sink,
     batch_date: DateLike | None = None,
 ) -> None:
-    """Overwrite both tables, then check that each row in scope went to exactly one of them."""
+    """Judge the rows once, overwrite both tables, and check that each went to exactly one."""
     in_scope = transactions.where(in_batch(batch_date) | F.col("transaction_date").isNull())
     accepted = F.col("reason").isNull()
-    tally = measured(
-        with_rejection_reason(in_scope.select(TRANSACTION.names), customers),
-        {"rows": F.count_if(accepted), "pairs": F.sum(F.when(accepted, F.col("active_rows")))},
-        lambda judged: quarantine.write(judged.where(~accepted), OVERWRITE),
-    )
-    target.write(extract_and_enrich(transactions, customers, batch_date), OVERWRITE)
-    require_count(tally["rows"] + quarantine.count(), in_scope.count(), "accepted and rejected")
-    require_count(target.count(), tally["pairs"] or 0, "the target")
+    verdicts = with_rejection_reason(in_scope.select(TRANSACTION.names), customers)
+    with ScratchCopy(verdicts, pairs=F.count_if(accepted)) as judged:
+        pairs = judged.rows.where(accepted)
+        quarantine.write(judged.rows.where(~accepted), OVERWRITE)
+        target.write(stamped(with_category(pairs)), OVERWRITE)
+        unpaired = pairs.groupBy("active_rows").count().selectExpr("sum(count DIV active_rows)")
+        accepted_rows = unpaired.first()[0] or 0
+    require_count(accepted_rows + quarantine.count(), in_scope.count(), "accepted and rejected")
+    require_count(target.count(), judged.metrics["pairs"], "the target")
 
 
 def quarantine_load(
@@ -64,8 +73,8 @@ def quarantine_load(
     work_dir = work_folder(spark, work_dir)
     quarantine = ParquetTable(spark, join(work_dir, "quarantined_transactions"), QUARANTINED)
     load_with_quarantine(
-        TRANSACTIONS.read(spark, source_dir),
-        CUSTOMERS.read(spark, source_dir),
+        NUMBERED_PAYMENTS.read(spark, source_dir),
+        ACCOUNTS.read(spark, source_dir),
         target_table(spark, work_dir),
         quarantine,
         batch_date,

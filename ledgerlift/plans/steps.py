@@ -14,8 +14,8 @@ from ledgerlift.operators.extract import (
     in_batch,
 )
 from ledgerlift.operators.quality import require_unique
-from ledgerlift.schemas import PAYMENT, TRANSACTION
-from ledgerlift.sources.files import CATEGORIES, CUSTOMERS, TRANSACTIONS
+from ledgerlift.schemas import TRANSACTION
+from ledgerlift.sources.files import ACCOUNTS, CATEGORIES, NUMBERED_PAYMENTS, PAYMENTS, TRANSACTIONS
 
 
 def incremental_extract(
@@ -23,25 +23,25 @@ def incremental_extract(
 ) -> DataFrame:
     """The positive transactions from the batch date on, before any customer is matched."""
     day = parse_batch_date(batch_date)
-    return extract_transactions(TRANSACTIONS.read(spark, source_dir), day).select(PAYMENT.names)
+    return extract_transactions(PAYMENTS.read(spark, source_dir), day)
 
 
 def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Id and name of the active customer rows that transactions are matched against."""
-    return extract_customers(CUSTOMERS.read(spark, source_dir))
+    return extract_customers(ACCOUNTS.read(spark, source_dir))
 
 
 def category_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every transaction with its category from the maintained map, which may list no id twice."""
     categories = require_unique(CATEGORIES.read(spark, source_dir), "customer_id", CATEGORIES.name)
-    transactions = TRANSACTIONS.read(spark, source_dir).select("transaction_id", "customer_id")
+    transactions = TRANSACTIONS.only("transaction_id", "customer_id").read(spark, source_dir)
     categorised = with_category(transactions, categories)
     return categorised.select("transaction_id", "customer_id", "customer_category")
 
 
 def validity_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every transaction with `is_valid`: 0 if it has no amount, else 1."""
-    transactions = TRANSACTIONS.read(spark, source_dir)
+    transactions = NUMBERED_PAYMENTS.read(spark, source_dir)
     return transactions.select(*TRANSACTION.names, validity().alias("is_valid"))
 
 
@@ -49,7 +49,7 @@ def enrich_transactions(
     spark: SparkSession, source_dir: str, batch_date: str | None = None
 ) -> DataFrame:
     """The enrichment without the extract's amount filter, so that invalid rows stay visible."""
-    transactions = TRANSACTIONS.read(spark, source_dir)
+    transactions = PAYMENTS.read(spark, source_dir)
     return enrich(transactions, active_customers(spark, source_dir), batch_date=batch_date)
 
 
@@ -61,12 +61,12 @@ def quality_metrics(
     Counts per customer are multiplied, so the enriched rows themselves are never built.
     """
     per_customer = (
-        TRANSACTIONS.read(spark, source_dir)
+        PAYMENTS.read(spark, source_dir)
         .where(in_batch(batch_date))
         .groupBy("customer_id")
         .agg(F.count("*").alias("total"), F.count("amount").alias("valid"))
     )
-    standing = customer_standing(CUSTOMERS.read(spark, source_dir))
+    standing = customer_standing(ACCOUNTS.read(spark, source_dir))
     return per_customer.join(standing, "customer_id").selectExpr(
         "coalesce(sum(total * active_rows), 0) AS total_records",
         "coalesce(sum(valid * active_rows), 0) AS processed_records",

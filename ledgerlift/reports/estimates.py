@@ -7,7 +7,7 @@ from ledgerlift.functions.dates import day_of, days_from, month_of
 from ledgerlift.operators.categories import with_category
 from ledgerlift.operators.extract import attributed, purchases
 from ledgerlift.schemas import BINARY, DATE, LONG, PAYMENT, declare
-from ledgerlift.sources.files import CATEGORIES, TRANSACTIONS, read_tables
+from ledgerlift.sources.files import CATEGORIES, PAYMENTS, read_tables
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.sinks import OVERWRITE
 from ledgerlift.sources.storage import join
@@ -96,15 +96,15 @@ def approx_rolling_customers(
     """Store daily customer sketches and estimate daily and 30-day distinct customers from them."""
     uri = join(work_folder(spark, work_dir), "daily_customer_sketches")
     table = ParquetTable(spark, uri, DAILY_SKETCH)
-    table.write(daily_customer_sketches(TRANSACTIONS.read(spark, source_dir)), OVERWRITE)
+    table.write(daily_customer_sketches(PAYMENTS.read(spark, source_dir)), OVERWRITE)
     return rolling_customers(table.read())
 
 
 def approx_amount_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate median and tail amounts per month and category, to watch for drift."""
-    return amount_percentiles(*read_tables(spark, source_dir, TRANSACTIONS, CATEGORIES))
+    return amount_percentiles(*read_tables(spark, source_dir, PAYMENTS, CATEGORIES))
 
 
 def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spot each month's hot customer ids without counting every customer."""
-    return frequent_customers(TRANSACTIONS.read(spark, source_dir))
+    return frequent_customers(PAYMENTS.read(spark, source_dir))

@@ -12,7 +12,7 @@ from ledgerlift.functions.dates import DEFAULT_BATCH_DATE, DateLike, month_of
 from ledgerlift.operators.categories import totals_with_category
 from ledgerlift.operators.extract import active_ids, in_batch, purchases
 from ledgerlift.operators.ranking import top_per_group
-from ledgerlift.sources.files import CATEGORIES, CUSTOMERS, TRANSACTIONS, read_tables
+from ledgerlift.sources.files import ACCOUNTS, CATEGORIES, PAYMENTS, read_tables
 
 SUBTOTAL = "ALL"
 
@@ -110,25 +110,25 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
 
 def category_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report revenue, purchases and customers by month and category, with subtotals."""
-    return revenue_rollup(*read_tables(spark, source_dir, TRANSACTIONS, CATEGORIES))
+    return revenue_rollup(*read_tables(spark, source_dir, PAYMENTS, CATEGORIES))
 
 
 def customer_spend_summary(
     spark: SparkSession, source_dir: str, batch_date: str = DEFAULT_BATCH_DATE
 ) -> DataFrame:
     """Summarise each active customer's purchases and show who has stopped buying."""
-    sources = read_tables(spark, source_dir, TRANSACTIONS, CUSTOMERS, CATEGORIES)
+    sources = read_tables(spark, source_dir, PAYMENTS, ACCOUNTS, CATEGORIES)
     return spend_per_customer(*sources, batch_date)
 
 
 def top_customers_per_category(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
     """List the customers who spent most in each month and category."""
-    return top_spenders(*read_tables(spark, source_dir, TRANSACTIONS, CATEGORIES), count)
+    return top_spenders(*read_tables(spark, source_dir, PAYMENTS, CATEGORIES), count)
 
 
 def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how many customers of each first-purchase month buy again in later months."""
-    return cohort_retention(TRANSACTIONS.read(spark, source_dir))
+    return cohort_retention(PAYMENTS.read(spark, source_dir))
 
 
 def _per_customer_month(bought: DataFrame):

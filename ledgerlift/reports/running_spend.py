@@ -8,7 +8,7 @@ from ledgerlift.functions.fixed_point import FixedPoint
 from ledgerlift.operators.extract import purchases
 from ledgerlift.operators.ordered import OrderedSlices, Running
 from ledgerlift.schemas import TRANSACTION
-from ledgerlift.sources.files import TRANSACTIONS
+from ledgerlift.sources.files import NUMBERED_PAYMENTS
 
 
 def with_running_spend(transactions: DataFrame, days: int = 30) -> DataFrame:
@@ -19,8 +19,11 @@ def with_running_spend(transactions: DataFrame, days: int = 30) -> DataFrame:
     later. That sum is kept in fixed point, so a huge amount leaves no rounding error behind.
     """
     bought = purchases(transactions).select(TRANSACTION.names)
-    smallest, largest, count = bought.agg(F.min("amount"), F.max("amount"), F.count("*")).first()
-    exact = FixedPoint(smallest or 1.0, largest or 1.0, count)
+    # One row per power of two, of which doubles have about two thousand.
+    sizes = bought.groupBy(F.floor(F.log2("amount")))
+    sizes = sizes.agg(F.count("*").alias("rows"), F.min("amount"), F.max("amount")).collect()
+    count = sum(size.rows for size in sizes)
+    exact = FixedPoint([amount for size in sizes for amount in size[-2:]] or [1.0], count)
 
     sign, entering = F.col("sign"), F.col("sign") == 1
     delay = F.when(entering, hours(0)).otherwise(hours(24 * days))
@@ -48,4 +51,4 @@ def with_running_spend(transactions: DataFrame, days: int = 30) -> DataFrame:
 
 def customer_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add to each purchase the customer's spend so far and over the last 30 days."""
-    return with_running_spend(TRANSACTIONS.read(spark, source_dir))
+    return with_running_spend(NUMBERED_PAYMENTS.read(spark, source_dir))

@@ -58,7 +58,7 @@ def test_cents_take_halves_up_on_the_exact_double(spark):
 @pytest.mark.parametrize("count", [4, 10**12])
 @pytest.mark.parametrize("values", [[0.01, 0.1, 1024.0, 1e18], [5e-324, 0.1, 1.7e308], [1.0]])
 def test_fixed_point_loses_no_bit_when_larger_values_come_and_go(spark, values, count):
-    exact = FixedPoint(min(values), max(values), count)
+    exact = FixedPoint(values, count)
     moves = [(kept, value, sign) for kept in values for value in values for sign in (1, -1)]
     rows = spark.createDataFrame(moves, "kept double, value double, sign int")
     sums = [F.sum(F.col("sign") * digit) for digit in exact.digits(F.col("value"))]
@@ -66,6 +66,12 @@ def test_fixed_point_loses_no_bit_when_larger_values_come_and_go(spark, values,
     assert sorted(map(tuple, left.collect())) == [(value, value) for value in values]
 
 
+def test_one_absurd_amount_adds_few_digits():
+    money = [0.01 * 2**doubling for doubling in range(25)]
+    usual, widened = (FixedPoint(values, 10**12) for values in (money, [*money, 1e300]))
+    assert len(widened.units) <= len(usual.units) + 4
+
+
 def test_nan_passes_the_extract_even_if_file_statistics_show_no_positive_amount(spark, tmp_path):
     now = at("2025-02-01")
     rows = [(1, "C001", now, -1.0, now), (2, "C002", now, NAN, now)]

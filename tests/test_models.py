@@ -9,14 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlift import models
+from ledgerlift.errors import InvalidArgument
 from ledgerlift.models.categories import propose_categories
 from ledgerlift.models.forecast import volume_forecast
 from ledgerlift.models.lapse import lapse_scores
 from ledgerlift.sources.files import CATEGORIES, TRANSACTIONS, read_tables
 from tests import odd_tables
-from tests.comparison import assert_same_rows, database
+from tests.comparison import assert_same_rows, database, physical_plan
 from tests.odd_tables import at
 
+PURCHASES = """SELECT *, transaction_date::DATE AS day FROM source_transactions
+               WHERE customer_id IS NOT NULL AND day IS NOT NULL
+                 AND amount > 0 AND isfinite(amount)"""
+
 
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     hits, others = outcomes.sum(), (~outcomes).sum()
@@ -55,15 +60,29 @@ def test_later_amounts_do_not_influence_predictions(spark, tmp_path, trained_on,
     assert_same_rows(result.select("predicted_amount"), [(expected,)] * 3)
 
 
-def test_proposed_categories_beat_the_nearest_mean(spark, medium_dir):
-    result = models.infer_customer_category(spark, medium_dir).toPandas()
+def test_proposed_categories_beat_the_nearest_mean(spark, medium_dir, caplog):
+    with caplog.at_level(logging.INFO, "ledgerlift"):
+        proposals = models.infer_customer_category(spark, medium_dir)
+    facts = database(medium_dir).sql(
+        f"""SELECT customer_id, sum(amount), any_value(customer_category)
+            FROM ({PURCHASES}) LEFT JOIN customer_categories USING (customer_id) GROUP BY 1"""
+    )
+    assert_same_rows(proposals.drop("predicted_category"), facts.fetchall())
+    result = proposals.toPandas()
     labelled = result.dropna(subset="known_category")
     logs = np.log(labelled.total_amount)
     means = logs.groupby(labelled.known_category).mean()
     by_rule = means.index[np.abs(logs.to_numpy()[:, None] - means.to_numpy()).argmin(axis=1)]
     assert set(result.predicted_category) == set(means.index)
     truth = labelled.known_category
-    assert (labelled.predicted_category == truth).mean() >= (by_rule == truth).mean()
+    accuracy = (labelled.predicted_category == truth).mean()
+    assert accuracy >= (by_rule == truth).mean()
+    assert f"accuracy {str(accuracy)[:8]}" in caplog.text and f"on {len(truth)} " in caplog.text
+
+
+def test_the_number_of_categories_is_bounded_by_a_parameter(spark, small_dir):
+    with pytest.raises(InvalidArgument, match="max_categories"):
+        models.infer_customer_category(spark, small_dir, max_categories=2)
 
 
 def test_each_proposal_equals_that_of_a_model_trained_without_the_customer(spark, odd_dir):
@@ -112,8 +131,16 @@ def test_lapse_scores_beat_recency_and_ignore_the_future(spark, medium_dir):
 
 @pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
 def test_segments_are_tight_and_settled(spark, request, folder):
-    result = models.customer_segments(spark, request.getfixturevalue(folder)).toPandas()
-    logs = np.log1p(result[["recency_days", "purchase_count", "mean_amount"]])
+    source_dir = request.getfixturevalue(folder)
+    segments = models.customer_segments(spark, source_dir)
+    features = ["recency_days", "purchase_count", "mean_amount"]
+    facts = database(source_dir).sql(
+        f"""SELECT customer_id, max(max(day)) OVER () - max(day), count(*), avg(amount)
+            FROM ({PURCHASES}) GROUP BY 1"""
+    )
+    assert_same_rows(segments.select("customer_id", *features), facts.fetchall())
+    result = segments.toPandas()
+    logs = np.log1p(result[features])
     points = (logs - logs.mean()) / logs.std(ddof=0)
     means = points.groupby(result.segment).mean()
     distances = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
@@ -149,6 +176,18 @@ def test_the_forecast_beats_the_weekday_median_and_ignores_the_future(spark, med
     assert_same_rows(blind.drop("actual_rows"), result.drop("actual_rows"))
 
 
+def test_the_forecast_learns_from_the_weeks_asked_for_and_scans_no_later_rows(
+    spark, small_dir, setting
+):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    sources = read_tables(spark, small_dir, TRANSACTIONS, CATEGORIES)
+    week_before = volume_forecast(*sources, "2025-05-25", 7)
+    repeated = volume_forecast(*sources, "2025-06-01", 7, history_weeks=1)
+    assert "LessThan(transaction_date" in physical_plan(repeated)
+    expected = week_before.selectExpr("transaction_day + 7", "customer_category", "1D * actual_rows")
+    assert_same_rows(repeated.drop("actual_rows"), expected)
+
+
 @pytest.fixture
 def lone_purchase_dir(tmp_path):
     rows = [(1, "A", at("2025-03-01"), 1.7e308, at("2025-03-01"))] * 2

@@ -10,6 +10,7 @@ from ledgerlift import plans
 from ledgerlift.errors import InvalidArgument
 from ledgerlift.functions.salts import salt
 from ledgerlift.operators import hot_keys
+from ledgerlift.operators.sizing import input_bytes
 from ledgerlift.operators.skew import gather, join_dimension, salted_join
 from ledgerlift.schemas import TRANSACTION
 from ledgerlift.sources.files import TRANSACTIONS
@@ -100,10 +101,14 @@ def test_keys_of_different_types_still_meet(spark, dimension, key_type):
     assert_same_rows(salted_join(facts, dimension, "k"), facts.join(dimension, "k"))
 
 
-def test_keys_that_are_equal_without_hashing_alike_are_refused(spark):
-    rows = spark.range(1).selectExpr("'a' COLLATE UTF8_LCASE AS k")
-    with pytest.raises(InvalidArgument, match="collated"):
-        salted_join(rows, rows, "k")
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_collated_keys_join_alike_at_every_size(spark, setting, threshold, how):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
+    spelling = "array('a', 'a', 'a', 'A', 'b', 'c')[id % 6] COLLATE UTF8_LCASE AS k"
+    facts = spark.range(600).selectExpr("id", spelling)
+    names = spark.range(3, 5).selectExpr("id AS name", spelling)
+    assert_same_rows(join_dimension(facts, names, "k", how), facts.join(names, "k", how))
 
 
 @pytest.mark.parametrize("how", ["right", "full"])
@@ -163,3 +168,15 @@ def test_clustered_files_hold_even_ranges_that_do_not_overlap(spark, request, fo
     assert [file.file_number for file in files] == list(range(1, 9))
     assert all(earlier.high <= later.low for earlier, later in pairwise(files))
     assert max(file.rows for file in files) < 0.2 * source.count()
+
+
+def test_the_number_of_clustered_files_follows_the_size_of_the_input(spark, medium_dir):
+    size = input_bytes(TRANSACTIONS.read(spark, medium_dir))
+    wanted = spark.sparkContext.defaultParallelism + 12
+    result = plans.clustered_customer_export(spark, medium_dir, file_bytes=size // wanted + 1)
+    assert result.select("file_number").distinct().count() == wanted
+
+
+def test_the_sample_for_hot_keys_does_not_grow_with_the_data(spark):
+    sizes = [n * hot_keys._sample(spark.range(n), "id", 10**6)[1] for n in (10**9, 10**13)]
+    assert sizes[1] == pytest.approx(sizes[0])
