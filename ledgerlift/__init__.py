@@ -5,6 +5,7 @@ from ledgerlift.operators.quality import RecordCounts, count_records
 from ledgerlift.plans.batch_load import RunReport, load, run_batch_load
 from ledgerlift.plans.gated import QualityGate, Rule
 from ledgerlift.plans.inputs import FolderSource, StagedSource, WarehouseSource
+from ledgerlift.plans.warehouse_jobs import load_into_warehouse, unload
 from ledgerlift.sources.journal import Journal
 from ledgerlift.sources.sinks import ParquetFolder
 from ledgerlift.sources.tables import ParquetTable
@@ -27,5 +28,7 @@ __all__ = [
     "count_records",
     "enrich",
     "load",
+    "load_into_warehouse",
     "run_batch_load",
+    "unload",
 ]

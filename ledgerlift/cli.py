@@ -14,11 +14,18 @@ from ledgerlift.errors import InvalidArgument, LoadError, QualityFailure
 from ledgerlift.functions.dates import DEFAULT_BATCH_DATE, parse_batch_date
 from ledgerlift.jobs import JOBS
 from ledgerlift.operators.categories import BUILT_IN_CATEGORIES
-from ledgerlift.plans.batch_load import TARGET_TABLE, run_batch_load, run_journal, target_table
+from ledgerlift.plans.batch_load import (
+    TARGET_TABLE,
+    run_batch_load,
+    run_journal,
+    staged_source,
+    target_table,
+)
 from ledgerlift.plans.gated import QualityGate, Rule, findings_table
-from ledgerlift.plans.inputs import FolderSource, Source, StagedSource, WarehouseSource
+from ledgerlift.plans.inputs import FolderSource, Source, WarehouseSource
+from ledgerlift.plans.warehouse_jobs import FiniteAmounts, unload
 from ledgerlift.schemas import PROCESSED
-from ledgerlift.sources.files import CATEGORIES, read_parquet
+from ledgerlift.sources.files import CATEGORIES, CUSTOMERS, TRANSACTIONS, read_parquet
 from ledgerlift.sources.sinks import APPEND, OVERWRITE, ParquetFolder, Sink
 from ledgerlift.sources.storage import Location, join, require_apart
 from ledgerlift.sources.warehouse import (
@@ -33,6 +40,9 @@ log = logging.getLogger("ledgerlift")
 
 Job = Callable[..., DataFrame]
 
+# Jobs that return their checks as rows, and the column that decides the exit status.
+_VERDICT_COLUMNS = {"quality_gated_load": "passed", "batch_run_report": "counts_match"}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. Spark is configured by `spark-submit`."""
@@ -50,11 +60,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
-    ends = _warehouse_ends if options.warehouse else _parquet_ends
-    source, target = ends(spark, options)
+    source, target = _ends(spark, options)
     runs = run_journal(spark, options.work_dir)
     if options.stage:
-        source = StagedSource(spark, source, join(options.work_dir, "staging"), runs)
+        source = staged_source(spark, source, options.work_dir)
     if options.rules:
         rules = [Rule(**rule) for rule in _read_json(spark, options.rules)]
         target = QualityGate(target, findings_table(spark, options.work_dir), rules)
@@ -71,20 +80,30 @@ def _load(spark: SparkSession, options: Namespace) -> None:
         raise
 
 
-def _parquet_ends(spark: SparkSession, options: Namespace) -> tuple[Source, Sink]:
-    source = FolderSource.at(spark, options.source)
-    target = _output_folder(spark, options) or target_table(spark, options.work_dir)
-    source.require_apart(target.uri)
-    return source, target
-
-
-def _warehouse_ends(spark: SparkSession, options: Namespace) -> tuple[Source, Sink]:
-    warehouse = _warehouse(spark, options)
-    source = WarehouseSource(
-        warehouse, options.transactions_table, options.customers_table, options.customers_split_by
-    )
-    table = WarehouseTable(warehouse, options.target_table, PROCESSED)
-    return source, _output_folder(spark, options) or table
+def _ends(spark: SparkSession, options: Namespace) -> tuple[Source, Sink]:
+    """The warehouse is the source unless folders are named, and the target unless `--output` is."""
+    folders = _folder_source(spark, options)
+    warehouse = _warehouse(spark, options) if options.warehouse else None
+    if not (folders or warehouse):
+        raise InvalidArgument("give --source, --transactions with --customers, or --warehouse")
+    tables = (options.transactions_table, options.customers_table, options.customers_split_by)
+    target = files = _output_folder(spark, options) or target_table(spark, options.work_dir)
+    if warehouse and not options.output:
+        target = WarehouseTable(warehouse, options.target_table, PROCESSED)
+        if folders:
+            files = ParquetFolder(spark, join(options.work_dir, "set_aside"), PROCESSED)
+            target = FiniteAmounts(target, files)
+    if folders:
+        folders.require_apart(files.uri)
+    return folders or WarehouseSource(warehouse, *tables), target
+
+
+def _folder_source(spark: SparkSession, options: Namespace) -> FolderSource | None:
+    transactions = options.transactions or options.source and TRANSACTIONS.uri(options.source)
+    customers = options.customers or options.source and CUSTOMERS.uri(options.source)
+    if bool(transactions) != bool(customers):
+        raise InvalidArgument("--transactions and --customers need each other, or --source")
+    return FolderSource(spark, transactions, customers) if transactions else None
 
 
 def _output_folder(spark: SparkSession, options: Namespace) -> ParquetFolder | None:
@@ -104,6 +123,10 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
         rows.write.parquet(options.output)
 
 
+def _unload(spark: SparkSession, options: Namespace) -> None:
+    unload(_warehouse(spark, options), _read_json(spark, options.queries), options.output)
+
+
 def _run_job(job: Job, spark: SparkSession, options: Namespace) -> None:
     if "every" in options:
         options.pace = Pace(options.every, options.files_per_batch)
@@ -113,12 +136,18 @@ def _run_job(job: Job, spark: SparkSession, options: Namespace) -> None:
         result.write.parquet(options.output)
     else:
         result.show()
+    verdict = _VERDICT_COLUMNS.get(options.command)
+    if verdict and not result.where(f"NOT {verdict}").isEmpty():
+        raise LoadError(f"the result has rows in which {verdict} is false")
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     settings = _read_json(spark, options.warehouse)
     if options.connector == "jdbc":
-        return JdbcWarehouse(spark, settings, options.parallelism)
+        asked = options.parallelism
+        return JdbcWarehouse(spark, settings, DEFAULT_PARALLELISM if asked is None else asked)
+    if options.parallelism is not None:
+        raise InvalidArgument("--parallelism is for JDBC; set the connector's own option instead")
     return Warehouse(spark, options.connector, settings)
 
 
@@ -148,6 +177,7 @@ def _parser() -> ArgumentParser:
 
     _add_load_options(command("load", "Run the batch job.", _load))
     _add_extract_options(command("extract", "Save the result of a warehouse query.", _extract))
+    _add_unload_options(command("unload", "Save named queries with a manifest.", _unload))
     for name, job in JOBS.items():
         _add_job_options(command(name, inspect.getdoc(job), partial(_run_job, job)), job)
     return parser
@@ -163,8 +193,10 @@ def _add_load_options(parser: ArgumentParser) -> None:
     add("--categories", metavar="URI", help="Parquet category map to use for the built-in one")
     add("--rules", metavar="URI", help="JSON list of quality rules that the batch must pass")
 
-    origin = parser.add_mutually_exclusive_group(required=True).add_argument
+    origin = parser.add_argument_group("source and target", inspect.getdoc(_ends)).add_argument
     origin("--source", metavar="URI", help="folder of Parquet source tables")
+    origin("--transactions", metavar="URI", help="Parquet transactions, wherever they lie")
+    origin("--customers", metavar="URI", help="Parquet customers, wherever they lie")
     origin("--warehouse", metavar="URI", help="JSON file of the connector's connection options")
 
     folder = parser.add_argument_group("output folder").add_argument
@@ -175,7 +207,7 @@ def _add_load_options(parser: ArgumentParser) -> None:
     warehouse = _add_connector_options(parser)
     warehouse("--transactions-table", default="transactions")
     warehouse("--customers-table", default="customers")
-    warehouse("--customers-split-by", help="number or time column that spreads the customer read")
+    warehouse("--customers-split-by", help="column that spreads the customer read; default: the id")
     warehouse("--target-table", default=TARGET_TABLE)
 
 
@@ -183,16 +215,24 @@ def _add_extract_options(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--warehouse", required=True, metavar="URI", help="JSON file of connection options")
     add("--query", required=True, help="SQL for the warehouse to evaluate")
-    add("--split-by", help="number or time column of the result that spreads the read")
+    add("--split-by", help="column of the result that spreads the read; else one is chosen")
     add("--output", required=True, metavar="URI", help="new Parquet folder for the result")
     _add_connector_options(parser)
 
 
+def _add_unload_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--warehouse", required=True, metavar="URI", help="JSON file of connection options")
+    add("--queries", required=True, metavar="URI", help="JSON object of names and SQL texts")
+    add("--output", required=True, metavar="URI", help="folder that gets a subfolder per name")
+    _add_connector_options(parser)
+
+
 def _add_connector_options(parser: ArgumentParser) -> Callable:
     """Returns the function that adds further options to the same group."""
     add = parser.add_argument_group("warehouse").add_argument
     add("--connector", default="jdbc", help="name of the Spark data source")
-    add("--parallelism", type=int, default=DEFAULT_PARALLELISM, help="JDBC connections")
+    add("--parallelism", type=int, help=f"JDBC connections; default: {DEFAULT_PARALLELISM}")
     return add
 
 

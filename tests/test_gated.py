@@ -60,3 +60,8 @@ def test_a_stage_that_failed_the_rules_is_not_used_again(spark, small_dir, empty
     command = f"load --job-name nightly --work-dir {tmp_path} --stage --rules {rules} --source"
     assert cli.main([*command.split(), empty_dir]) == 1
     assert cli.main([*command.split(), small_dir]) == 0
+
+
+def test_the_gated_job_shows_its_findings_and_fails_the_command(spark, empty_dir, capsys):
+    assert cli.main(["quality_gated_load", empty_dir]) == 1
+    assert "name_missing" in capsys.readouterr().out

@@ -1,16 +1,24 @@
 """Warehouse reads and writes, on the Derby database that runs inside Spark's JVM."""
 
 import json
+import math
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlift import JdbcWarehouse, Warehouse, WarehouseSource, WarehouseTable, cli, load
+from ledgerlift import JdbcWarehouse, Warehouse, WarehouseSource, WarehouseTable, cli, load, plans
 from ledgerlift.errors import InvalidArgument, WarehouseError
+from ledgerlift.plans.warehouse_jobs import load_into_warehouse, unload, unloaded_rows
 from ledgerlift.schemas import CUSTOMER, PAYMENT, PROCESSED, TRANSACTION
+from ledgerlift.sources.files import CUSTOMERS, TRANSACTIONS
 from ledgerlift.sources.sinks import OVERWRITE
-from tests.comparison import assert_same_rows, physical_plan
+from tests.comparison import (
+    assert_matches_sql,
+    assert_same_rows,
+    largest_partition_share,
+    physical_plan,
+)
 from tests.faults import failing_midway, stops
 from tests.odd_tables import at
 
@@ -91,6 +99,57 @@ def test_readers_share_the_rows_evenly_despite_outliers(spark, warehouse, column
     assert len(sizes) == 4 and max(sizes) <= 150
 
 
+def test_a_result_of_text_columns_is_read_sixteen_ways_by_default(spark, settings, medium_dir):
+    customers = CUSTOMERS.read(spark, medium_dir)
+    warehouse = JdbcWarehouse(spark, settings)
+    warehouse.write_table(customers, "customers")
+    query = "SELECT customer_id, customer_name FROM customers WHERE active = TRUE"
+    result = warehouse.read_query(query)
+    assert_same_rows(result, customers.where("active").select(result.columns))
+    assert result.rdd.getNumPartitions() == 16 and largest_partition_share(result) < 0.12
+
+
+def test_odd_texts_neither_break_a_read_nor_get_lost_in_it(spark, warehouse):
+    texts = [None, "", " ", "a", "a ", "A", "O'x", "O'y", "\\1", "\\2", "{d}", "😀", "é", LONG_NAME]
+    rows = spark.createDataFrame([("same", text) for text in texts * 3], "kind string, word string")
+    warehouse.write_table(rows, "t")
+    result = warehouse.read_query("SELECT * FROM t")
+    assert_same_rows(result, rows)
+    assert result.rdd.getNumPartitions() == 4
+
+
+def test_parallelism_is_refused_where_it_would_be_ignored(spark, settings_file, tmp_path, caplog):
+    command = f"extract --warehouse {settings_file} --query q --output {tmp_path}/out"
+    assert cli.main([*command.split(), "--connector", "other", "--parallelism", "4"]) == 1
+    assert "--parallelism is for JDBC" in caplog.text
+
+
+def test_two_parquet_locations_load_into_a_warehouse(
+    spark, warehouse, settings_file, odd_dir, tmp_path
+):
+    uris = TRANSACTIONS.uri(odd_dir), CUSTOMERS.uri(odd_dir)
+    command = f"load --job-name nightly --work-dir {tmp_path} --warehouse {settings_file}"
+    assert cli.main([*command.split(), "--transactions", uris[0]]) == 1
+    assert cli.main([*command.split(), "--transactions", uris[0], "--customers", uris[1]]) == 0
+    stored = load_into_warehouse(warehouse, *uris, work_dir=tmp_path)
+    assert_matches_sql(stored.drop("in_warehouse"), plans.transaction_batch_load, odd_dir)
+    places = {(row.in_warehouse, math.isfinite(row.amount)) for row in stored.collect()}
+    assert places == {(True, True), (False, False)}
+
+
+def test_only_a_complete_unload_has_a_manifest(spark, filled, settings_file, tmp_path):
+    queries = {"names": "SELECT customer_name FROM customers", "paid": "SELECT * FROM transactions"}
+    (tmp_path / "queries.json").write_text(json.dumps(queries))
+    command = f"unload --warehouse {settings_file} --queries {tmp_path}/queries.json --output"
+    output = str(tmp_path / "out")
+    assert cli.main([*command.split(), output]) == 0
+    assert unloaded_rows(spark, output) == {"names": 4, "paid": 7}
+    assert_same_rows(spark.read.parquet(f"{output}/names"), [(LONG_NAME,), (None,), ("",), ("B",)])
+    with pytest.raises(WarehouseError):
+        unload(filled, {**queries, "paid": "SELECT * FROM nowhere"}, output)
+    assert unloaded_rows(spark, output) == {}
+
+
 def test_the_database_evaluates_the_query(filled):
     result = filled.read_query("SELECT amount FROM transactions WHERE amount > 4", "amount")
     assert "Filter (" not in physical_plan(result)
@@ -136,4 +195,4 @@ def test_names_cannot_smuggle_sql(filled):
     with pytest.raises(InvalidArgument):
         filled.count("transactions; DROP TABLE customers")
     with pytest.raises(InvalidArgument):
-        filled.read_query("SELECT * FROM transactions", split_by="customer_id")
+        filled.read_query("SELECT * FROM transactions", split_by="amount) OR (1 = 1")
