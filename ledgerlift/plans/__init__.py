@@ -17,11 +17,13 @@ from ledgerlift.plans.batch_load import (
 from ledgerlift.plans.bookmarked import bookmark_incremental_load
 from ledgerlift.plans.daily_reload import daily_partition_reload
 from ledgerlift.plans.deduplicated import deduplicated_load
+from ledgerlift.plans.drifting_files import schema_drift_ingest
 from ledgerlift.plans.dry_run import batch_request_dry_run
 from ledgerlift.plans.gated import quality_gated_load
 from ledgerlift.plans.landed_files import landed_file_ingest
 from ledgerlift.plans.mapped_sources import enrich_integer_keyed_orders
 from ledgerlift.plans.quarantine import quarantine_load
+from ledgerlift.plans.star_schema import star_schema_load
 from ledgerlift.plans.steps import (
     active_customers,
     category_lookup,
@@ -52,8 +54,10 @@ __all__ = [
     "quality_metrics",
     "quarantine_load",
     "salt_customer_keys",
+    "schema_drift_ingest",
     "skew_safe_customer_join",
     "staged_batch_load",
+    "star_schema_load",
     "transaction_batch_load",
     "validity_flag",
 ]

@@ -2,12 +2,14 @@
 
 import pytest
 
-from ledgerlift import Journal, ParquetTable, plans
+from ledgerlift import Journal, ParquetTable, maintenance, plans
 from ledgerlift.plans.bookmarked import BookmarkedLoad
 from ledgerlift.plans.daily_reload import daily_table, reload_days
 from ledgerlift.plans.landed_files import FileIngest
+from ledgerlift.plans.star_schema import StarSchema
+from ledgerlift.schemas import CUSTOMER
 from ledgerlift.sources.files import CUSTOMERS, LANDED_LINES, TRANSACTIONS, read_tables
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, database
 from tests.faults import data_files, stopping_at
 from tests.odd_tables import at
 
@@ -22,14 +24,78 @@ def test_a_run_stopped_before_its_bookmark_doubles_nothing(spark, small_dir, sou
     with stopping_at(Journal, "append"):
         BookmarkedLoad(spark, tmp_path).run(*sources, "2025-06-01")
     job = BookmarkedLoad(spark, tmp_path)
-    assert job.bookmark().loaded_before == at("2025-03-01")
+    assert job.arrivals.bookmark().loaded_before == at("2025-03-01")
 
     job.run(*sources, "2025-05-01")
     job.run(*sources)
     files = data_files(tmp_path)
     job.run(*sources)
-    assert data_files(tmp_path) == files and job.bookmark().run_number == 3
-    assert_matches_sql(job.target.read(), plans.bookmark_incremental_load, small_dir)
+    assert data_files(tmp_path) == files and job.arrivals.bookmark().run_number == 3
+    expected = database(small_dir).sql(
+        """SELECT transaction_id, customer_id, customer_name, transaction_date, amount,
+                  1 + (loaded_at >= '2025-03-01')::INT + (loaded_at >= '2025-05-01')::INT
+           FROM source_transactions JOIN source_customers USING (customer_id)
+           WHERE active AND transaction_date >= '2025-01-01' AND amount > 0"""
+    )
+    assert_same_rows(job.target.read().drop("customer_category"), expected.fetchall())
+
+
+def test_deliveries_that_share_their_time_of_arrival_each_load_once(spark, tmp_path):
+    noon, later = at("2025-02-01 12:00"), at("2025-02-01 12:05")
+    customers = spark.createDataFrame([("A", "Ada", True)], CUSTOMER)
+    job, delivered = BookmarkedLoad(spark, tmp_path), []
+    for delivery in ([(1, noon)], [(1, noon), (2, noon)], [], [(3, noon), (4, later)]):
+        delivered += [(key, "A", noon, 1.0, loaded_at) for key, loaded_at in delivery]
+        source = spark.createDataFrame(delivered, TRANSACTIONS.schema)
+        if len(delivery) == 2:
+            with stopping_at(Journal, "append"):
+                job.run(source, customers)
+        job.run(source, customers)
+    loaded = job.target.read().select("transaction_id", "run_number")
+    assert_same_rows(loaded, [(1, 1), (1, 2), (2, 2), (3, 3), (4, 3)])
+
+
+def test_the_daily_jobs_leave_the_days_before_their_batch_date_alone(spark, small_dir, tmp_path):
+    repaired = maintenance.repair_stale_days(spark, small_dir, tmp_path, "2025-06-20").collect()
+    reloaded = plans.daily_partition_reload(spark, small_dir, tmp_path, "2025-06-25")
+    expected = [(*row[:-1], 1 + (row.transaction_date >= at("2025-06-25"))) for row in repaired]
+    assert_same_rows(reloaded, expected)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_a_star_schema_keeps_its_keys_through_stops_and_repeats(spark, request, tmp_path, folder):
+    source_dir = request.getfixturevalue(folder)
+    first = plans.star_schema_load(spark, source_dir, tmp_path, until="2025-05-01").collect()
+    with stopping_at(Journal, "append"):
+        plans.star_schema_load(spark, source_dir, tmp_path)
+    plans.star_schema_load(spark, source_dir, tmp_path)
+    members = plans.star_schema_load(spark, source_dir, tmp_path).collect()
+    expected = database(source_dir).sql(
+        """WITH paid AS (
+               SELECT customer_id, min(loaded_at) AS since, count(*) AS facts
+               FROM source_transactions
+               WHERE transaction_date >= '2025-01-01' AND amount > 0 GROUP BY 1
+           ), known AS (
+               SELECT customer_id, max(customer_name) AS name FROM source_customers GROUP BY 1
+           )
+           SELECT customer_id, name, IF(known.customer_id IS NULL AND since >= '2025-05-01', 2, 1),
+                  known.customer_id IS NULL, coalesce(facts, 0)
+           FROM paid FULL JOIN known USING (customer_id) WHERE customer_id IS NOT NULL"""
+    )
+    assert_same_rows([row[:1] + row[2:] for row in members], expected.fetchall())
+    assert {row[:2] for row in first} <= {row[:2] for row in members}
+    for stage in (first, members):
+        assert sorted(row.customer_key for row in stage) == list(range(1, len(stage) + 1))
+
+
+def test_a_placeholder_is_filled_in_when_its_record_comes(spark, tmp_path):
+    star = StarSchema(spark, tmp_path)
+    known = {"2025-02-01": [], "2025-02-02": [("B", "Bo", True), ("A", "Al", True)]}
+    for day, records in known.items():
+        paid = spark.createDataFrame([(1, "B", at(day), 1.0, at(day))], TRANSACTIONS.schema)
+        star.run(paid, spark.createDataFrame(records, CUSTOMER))
+    expected = [("B", 1, "Bo", 1, False, 2), ("A", 2, "Al", 2, False, 0)]
+    assert_same_rows(star.members_with_fact_rows(), expected)
 
 
 def test_a_reload_replaces_its_days_and_no_others(spark, sources, tmp_path):
