@@ -18,9 +18,10 @@ from ledgerlift.llm.arrays import runs
 from ledgerlift.llm.components import connected_components, stars
 from ledgerlift.llm.frames import bounded_sample, require_positive
 from ledgerlift.llm.quantisation import BinaryCoder, fit_coder, scaled
-from ledgerlift.llm.workers import map_batches, numbers, ship_library, whole_groups
+from ledgerlift.llm.workers import map_batches, numbers, whole_groups
 from ledgerlift.operators.skew import join_dimension
 from ledgerlift.sources.scratch import ScratchCopy, materialize
+from ledgerlift.sources.shipping import ship_library
 
 # Keys have this many bits more than it takes to number the points, so chance fills few buckets.
 _SPARE_KEY_BITS = 4

@@ -20,17 +20,10 @@ from ledgerlift.errors import InvalidArgument
 from ledgerlift.llm.arrays import gram_hashes
 from ledgerlift.llm.folding import SPACE, Alphabet, FoldedTexts
 from ledgerlift.llm.frames import require_positive
-from ledgerlift.llm.workers import (
-    Batches,
-    by_bytes,
-    decoded,
-    map_batches,
-    numbers,
-    ship_library,
-    utf8,
-)
+from ledgerlift.llm.workers import Batches, by_bytes, decoded, map_batches, numbers, utf8
 from ledgerlift.operators.skew import join_dimension
 from ledgerlift.sources.scratch import materialize
+from ledgerlift.sources.shipping import ship_library
 
 UNDETERMINED = "und"
 

@@ -17,16 +17,9 @@ from pyspark.sql import functions as F
 from ledgerlift.llm.arrays import runs
 from ledgerlift.llm.folding import SPACE, Alphabet, FoldedTexts
 from ledgerlift.llm.frames import bounded_sample, require_positive
-from ledgerlift.llm.workers import (
-    by_bytes,
-    byte_slices,
-    decoded,
-    map_batches,
-    numbers,
-    ship_library,
-    utf8,
-)
+from ledgerlift.llm.workers import by_bytes, byte_slices, decoded, map_batches, numbers, utf8
 from ledgerlift.sources.scratch import ScratchCopy
+from ledgerlift.sources.shipping import ship_library
 
 # Per letter, the digits, signs, and Cyrillic and Greek letters that are written in its place.
 # A 1 stands for i as well as l, so those two letters are one.

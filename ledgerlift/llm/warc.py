@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from ledgerlift.errors import LoadError
 from ledgerlift.llm.frames import require_positive
 from ledgerlift.llm.warc_format import Gap, Record, digest, record_bytes, salvage
-from ledgerlift.llm.workers import Batches, by_bytes, map_batches, ship_library, utf8
+from ledgerlift.llm.workers import Batches, by_bytes, map_batches, utf8
 from ledgerlift.operators.skew import join_dimension
 from ledgerlift.sources.scratch import ScratchCopy, materialize
+from ledgerlift.sources.shipping import ship_library
 from ledgerlift.sources.storage import Location, join
 
 GAP = "gap"
