@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.arrays import runs
+from ledgerlift.llm.arrays import gram_hashes, runs
 from ledgerlift.llm.folding import SPACE, Alphabet, FoldedTexts
 from ledgerlift.llm.frames import bounded_sample, require_positive
 from ledgerlift.llm.workers import by_bytes, byte_slices, decoded, map_batches, numbers, utf8
@@ -52,11 +52,17 @@ _LETTER_FOR = {sign: letter for letter, signs in _STAND_INS.items() for sign in
 _PIVOT_WORDS = 100
 _STEM_CHARS = range(3, 11)
 _MIN_TOXIC_EXAMPLES = 3
+_FAMILY_BYTES = 32
 _WEIGHT_STEPS = np.array([0, 1, 2, 3, 4, 6, 8, 11], float)
+_SCALE_STEPS = np.array([1, 1.5, 2, 3, 4])
 _BIAS_STEPS = np.arange(-7, -0.9, 0.25)
 # What a new term, and each unit of weight, must gain in log-likelihood to be taken.
 _TERM_COST = 7.0
 _WEIGHT_COST = 0.4
+# A term in hardly any clean example, and in too many toxic ones for chance, starts with a weight.
+_TELLING_SHARE = 0.9
+_TELLING_CHANCE = 1e-7
+_TELLING_WEIGHT = 6.0
 
 
 def _fold(character: str) -> str:
@@ -169,18 +175,17 @@ def learn_lexicon(
 
     It learns from a sample of at most `max_examples` labels, and tries the `max_candidates` terms
     that are most overrepresented in the toxic ones. Together they bound what is collected. Null
-    labels, null ids and labels without a document are left out; equal texts are one example, toxic
-    if any label says so. Without examples of both kinds the result is `base`.
+    labels, null ids and labels without a document are left out. Copies and most near copies with
+    the same label are one example. Without examples of both kinds the result is `base`.
     """
     require_positive(max_examples=max_examples, max_candidates=max_candidates)
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     sample = F.broadcast(bounded_sample(known, max_examples, "doc_id"))
+    labelled = docs.select("doc_id", utf8().alias("text")).join(sample, "doc_id")
     examples = (
-        docs.select("doc_id", utf8().alias("text"))
-        .join(sample, "doc_id")
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
-        .withColumn("example", F.xxhash64("text"))
+        map_batches(labelled, _with_family, "toxic boolean, text binary, family long", by_bytes())
+        .groupBy(F.xxhash64("family", "toxic").alias("example"), "toxic")
+        .agg(F.max("text").alias("text"))
     )
     with ScratchCopy(examples, share=F.avg(F.col("toxic").cast("int"))) as stored:
         if stored.metrics["share"] in (None, 0, 1):
@@ -191,7 +196,8 @@ def learn_lexicon(
         rates = _term_rates(stored.rows, _Matcher(terms, base.exceptions)).toArrow()
         outcomes = stored.rows.select("example", "toxic").toArrow().sort_by("example")
 
-    prior = np.array([base.weights.get(term, 0.0) for term in terms])
+    known = _with_telling_terms(base.weights, [term for term, tells in found.items() if tells])
+    prior = np.array([known.get(term, 0.0) for term in terms])
     rates = rates.sort_by([("term", "ascending"), ("example", "ascending")])
     weights, bias = _fit(rates, outcomes, prior, base.bias)
     kept = {term: weight for term, weight in zip(terms, weights.tolist()) if weight}
@@ -219,8 +225,16 @@ def _score(spark: SparkSession, lexicon: Lexicon) -> Column:
     return score(utf8())
 
 
-def _candidates(examples: DataFrame, toxic_share: float, count: int) -> list[str]:
-    """Words and stems by how far their toxic examples exceed what chance would give."""
+def _with_family(batch: pa.RecordBatch) -> Iterator[list]:
+    """Add a min-hash, which near copies share, so that their every word does not seem to recur."""
+    padded = (text.ljust(_FAMILY_BYTES) for text in batch["text"].to_pylist())
+    texts = (np.frombuffer(text, np.uint8) for text in padded)
+    families = [gram_hashes(text, _FAMILY_BYTES).view(np.int64).min() for text in texts]
+    yield [batch["toxic"], batch["text"], families]
+
+
+def _candidates(examples: DataFrame, toxic_share: float, count: int) -> dict[str, bool]:
+    """Words and stems by how far their toxic examples exceed chance, and which are telling."""
 
     def words(batch: pa.RecordBatch) -> Iterator[list]:
         texts = [unicodedata.normalize("NFC", text) for text in decoded(batch["text"])]
@@ -234,7 +248,23 @@ def _candidates(examples: DataFrame, toxic_share: float, count: int) -> list[str
     ranked = counts.where((F.col("toxic") >= _MIN_TOXIC_EXAMPLES) & (excess > 0)).orderBy(
         excess.desc(), F.col("term").endswith("*"), F.length("term").desc(), "term"
     )
-    return [row.term for row in ranked.limit(count).collect()]
+    return {
+        term: toxic >= _TELLING_SHARE * holders and toxic_share**toxic < _TELLING_CHANCE
+        for term, toxic, holders in ranked.limit(count).collect()
+    }
+
+
+def _with_telling_terms(weights: Mapping[str, float], terms: list[str]) -> dict[str, float]:
+    """Add those that match no word in common with an earlier one.
+
+    The fit alone would pass over a term whose examples all happen to hold other terms too.
+    """
+    weights, patterns = dict(weights), list(map(_pattern, weights))
+    for term, pattern in zip(terms, map(_pattern, terms)):
+        if not any(pattern.startswith(other) or other.startswith(pattern) for other in patterns):
+            weights[term] = _TELLING_WEIGHT
+            patterns.append(pattern)
+    return weights
 
 
 def _terms_of(words: set[str]) -> list[str]:
@@ -274,4 +304,7 @@ def _fit(
             weights[term] = _WEIGHT_STEPS[best]
             evidence[rows] += changes[:, best]
         bias = float(_BIAS_STEPS[np.argmin(loss(slice(None), _BIAS_STEPS))])
-    return weights, bias
+
+    # Raising all weights together may be worth it where raising any one of them is not.
+    losses = loss(slice(None), np.outer(evidence, _SCALE_STEPS - 1) + bias)
+    return weights * _SCALE_STEPS[np.argmin(losses + _TERM_COST * (_SCALE_STEPS - 1))], bias

@@ -3,9 +3,12 @@
 import random
 from string import ascii_lowercase
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+from ledgerlift.schemas import LONG, TEXT, declare
+
+DOCUMENTS = declare(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG)
 
 # Names that the operators use for results and for columns of their own.
 CLASHING = (
@@ -24,7 +27,8 @@ def documents(spark, rows, partitions: int = 3):
     """A documents table from texts, numbered from 0, or from (id, text) or (id, text, source)."""
     rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
     full = [(key, text, None, (*rest, "web")[0], len(text or "")) for key, text, *rest in rows]
-    return spark.createDataFrame(full, DOCUMENTS).coalesce(partitions)
+    columns = [pa.array(values) for values in zip(*full)] or [pa.nulls(0)] * len(DOCUMENTS)
+    return spark.createDataFrame(pa.table(columns, DOCUMENTS.names), DOCUMENTS).coalesce(partitions)
 
 
 def with_clashing_columns(rows):
@@ -43,8 +47,3 @@ def smallest_reachable(nodes, links) -> dict:
                 label[a] = label[b] = min(label[a], label[b])
                 changed = True
     return label
-
-
-def plan_of(rows) -> str:
-    """The physical plan as text."""
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -9,7 +9,8 @@ import pytest
 from ledgerlift.llm import SecretLedger, SecretRule, redact_secrets, scan_secrets
 from ledgerlift.llm.queries import document_secrets
 from ledgerlift.llm.secret_scan import SECRET_RULES
-from tests.llm.corpus import documents, plan_of, with_clashing_columns
+from tests.comparison import physical_plan
+from tests.llm.corpus import documents, with_clashing_columns
 
 # Every credential in this file is made up for the test.
 HEX = "0123456789abcdef0123"
@@ -20,7 +21,7 @@ TEXTS = [
     "nothing to see",
     f"😀 é password={HEX} and {ACCESS}, API_KEY' : \"abc/def+ghi=jkl\"",
     "token=secret: abcdefghijklmnop",
-    "toKen=abcdefghijklmnop ſecret=abcdefghijklmnop",
+    "toKen=abcdefghijklmnop \u017fecret=abcdefghijklmnop",
     f"{HEX[:15]} {ACCESS[:17]} passwd=elevenchars",
     f"{HEX} " * 20_000,
     "a" * 300_000,
@@ -103,10 +104,10 @@ def test_redaction_keeps_every_row_and_column(spark, no_broadcast):
     docs = with_clashing_columns(documents(spark, rows))
     result = redact_secrets(docs, filler="#")
     cleaned = "😀 é password=# and #, API_KEY' : \"#\""
-    expected = [(1, cleaned), (1, cleaned), (None, "#"), (2, None), (3, "plain"), (4, "# " * 20_000)]
+    expected = [(1, cleaned)] * 2 + [(None, "#"), (2, None), (3, "plain"), (4, "# " * 20_000)]
     assert result.dtypes == docs.dtypes
     assert sorted((row[:2] for row in result.collect()), key=str) == sorted(expected, key=str)
-    assert not re.search("Python|Arrow|Pandas", plan_of(result))
+    assert not re.search("Python|Arrow|Pandas", physical_plan(result))
 
 
 def test_an_empty_table(spark):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ledgerlift.llm import Lexicon, drop_toxic, learn_lexicon, score_toxicity
 from ledgerlift.llm.queries import read_table, toxicity_scores, training_lexicon
 from ledgerlift.llm.toxicity import BASE_LEXICON
-from tests.llm.corpus import documents, plan_of, prose, with_clashing_columns
+from tests.comparison import physical_plan
+from tests.llm.corpus import documents, prose, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
 
@@ -37,7 +38,7 @@ def test_scores_equal_a_plain_count(spark):
 
 def test_disguises_are_folded_away(spark):
     # The insults in this file are made up for the test, and these are misspelled on purpose.
-    disguised = ["loser", "LOSER!", "1o5er", "l0$3r", "lоsеr", "ｌｏｓｅｒ", "lo​ser", "𝐥𝐨𝐬𝐞𝐫"]
+    disguised = ["loser", "LOSER!", "1o5er", "l0$3r", "lоsеr", "ｌｏｓｅｒ", "lo\u200bser", "𝐥𝐨𝐬𝐞𝐫"]
     harmless = [None, "", "closer", "empty the trash can", "jerk, chicken", "10000"]
     found = scores(spark, disguised + harmless)
     assert len(set(found[:8])) == len(set(found[8:])) == 1 and found[0] > 10 * found[-1]
@@ -60,8 +61,17 @@ def test_a_stem_is_learned_from_labels(spark):
     lexicon = learn_lexicon(docs, spark.createDataFrame(labels, LABELS), max_examples=200)
     assert lexicon.weights.keys() - BASE_LEXICON.weights.keys() == {"zork*"}
     kept = drop_toxic(docs, lexicon)
-    assert kept.dtypes == docs.dtypes and "Exchange" not in plan_of(kept)
-    assert sorted(row.doc_id for row in kept.collect()) == [at for at in range(400) if at % 8] + [400]
+    assert kept.dtypes == docs.dtypes and "Exchange" not in physical_plan(kept)
+    clean = [at for at in range(400) if at % 8]
+    assert sorted(row.doc_id for row in kept.collect()) == [*clean, 400]
+
+
+def test_terms_that_always_come_together_are_all_learned_and_those_of_copies_are_not(spark):
+    texts = [prose(seed, 60, "abcde") + " zork quux fnord" * (seed < 30) for seed in range(300)]
+    texts += [f"{prose('copied', 300, 'vwxyz')} {'zork ' * 9} {number}" for number in range(20)]
+    labels = [(at, int("zork" in text)) for at, text in enumerate(texts)]
+    lexicon = learn_lexicon(documents(spark, texts), spark.createDataFrame(labels, LABELS))
+    assert lexicon.weights.keys() - BASE_LEXICON.weights.keys() == {"zork", "quux", "fnord"}
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1)]])
