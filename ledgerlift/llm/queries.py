@@ -17,17 +17,27 @@ from ledgerlift.llm.substring_dedup import find_repeats
 from ledgerlift.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from ledgerlift.llm.warc import capture_index, read_warc, write_warc
 from ledgerlift.llm.workers import utf8
+from ledgerlift.operators.sizing import input_bytes, input_file_count
 from ledgerlift.sources.scratch import work_folder
 from ledgerlift.sources.storage import join
 
 _BASE_KINDS = ("assign", "access", "hex")
 _TOKENIZER = "word_bpe_49k.json"
 _END_ID = 1
+_ROW_GROUP_BYTES = 128 * 2**20
+_BYTES_WORTH_A_TASK = 2**20
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder `NAME.parquet` of a source folder."""
-    return spark.read.parquet(join(source_dir, f"{name}.parquet"))
+    """The Parquet file or folder `NAME.parquet` of a source folder.
+
+    Text is costly to work on, so a table too small for Spark to split is dealt to the idle cores.
+    """
+    rows = spark.read.parquet(join(source_dir, f"{name}.parquet"))
+    size = input_bytes(rows)
+    splits = max(input_file_count(rows), size // _ROW_GROUP_BYTES)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 2 * splits else rows
 
 
 def document_secrets(spark: SparkSession, source_dir: str, ledger: str | None = None) -> DataFrame:
@@ -134,3 +144,17 @@ def training_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
 
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+QUERIES = (
+    document_secrets,
+    benchmark_leaks,
+    repeated_passages,
+    embedding_duplicates,
+    document_shards,
+    page_languages,
+    packed_documents,
+    archived_pages,
+    near_duplicate_groups,
+    toxicity_scores,
+)

@@ -17,7 +17,7 @@ _TEXT_BYTES_PER_STEP = 8 * 2**20
 _ENCODED_BYTES_PER_CALL = 16 * 2**10
 _MEMO_BYTES = 96 * 2**20
 # Tokenizers that keep or mark white space encode this otherwise than they do its words.
-_PROBE = " It's  two\twords,\n\nthen 12 more.\r\n\x0b\x0c é ́ <|endoftext|> end "
+_PROBE = " It's  two\twords,\n\nthen 12 more.\r\n\x0b\x0c e\u0301 \u0301 <|endoftext|> end "
 
 
 class _Encoder:

@@ -22,7 +22,8 @@ def model(spark):
 
 def page(lang=None, declared=None, words=30):
     attribute = f' lang="{declared}"' if declared else ""
-    return f"<html{attribute}><body>{prose(9, words, LETTERS[lang]) if lang else '404'}</body></html>"
+    body = prose(9, words, LETTERS[lang]) if lang else "404"
+    return f"<html{attribute}><body>{body}</body></html>"
 
 
 def identified(spark, model, pages):

@@ -64,7 +64,7 @@ def test_the_schedule_is_exact_for_tens_of_trillions_of_tokens():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_give_back_every_document(spark, name):
-    texts = [None, "", " \n", "İstanbul ΟΔΟΣ é ́x", "it's\x1c'a' b\x00c 12.5 😀"]
+    texts = [None, "", " \n", "İstanbul ΟΔΟΣ e\u0301 \u0301x", "it's\x1c'a' b\x00c 12.5 😀"]
     texts += ["a<|endoftext|>b <|startoftext|>", "x" * 5000, prose(0, 30_000)]
     texts += [prose(seed, 7 * seed) for seed in range(60)]
     rows = [(at, text, [None, "a", "b", "b"][at % 4]) for at, text in enumerate(texts)]

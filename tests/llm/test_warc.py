@@ -27,7 +27,7 @@ def blocks(items):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.booleans(), st.integers(0, 4), st.floats(0, 1), st.integers(0, 500), st.binary(max_size=9))
+@given(st.booleans(), st.integers(0, 4), st.floats(0, 1), st.integers(0, 500), st.binary())
 def test_damage_to_one_record_costs_no_other(zipped, victim, where, removed, inserted):
     parts = [gzip.compress(record(number)) if zipped else record(number) for number in range(5)]
     at = int(where * len(parts[victim]))
