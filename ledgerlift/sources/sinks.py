@@ -62,8 +62,8 @@ class ParquetFolder:
     With `cluster_by`, each file holds one sorted range of those columns, so that readers who look
     for a value can skip the other files. A value with many rows spans several files.
 
-    Before an overwrite empties the folder, the new rows are computed in full into the shared folder,
-    so bad input cannot cost the old files. Use `ParquetTable` where not even a kill may.
+    Before an overwrite empties the folder, the new rows are computed into the shared folder, so
+    bad input cannot cost the old files. Use `ParquetTable` where not even a kill may.
     """
 
     def __init__(

@@ -184,8 +184,8 @@ def test_the_forecast_learns_from_the_weeks_asked_for_and_scans_no_later_rows(
     week_before = volume_forecast(*sources, "2025-05-25", 7)
     repeated = volume_forecast(*sources, "2025-06-01", 7, history_weeks=1)
     assert "LessThan(transaction_date" in physical_plan(repeated)
-    expected = week_before.selectExpr("transaction_day + 7", "customer_category", "1D * actual_rows")
-    assert_same_rows(repeated.drop("actual_rows"), expected)
+    a_week_on = ["transaction_day + 7", "customer_category", "DOUBLE(actual_rows)"]
+    assert_same_rows(repeated.drop("actual_rows"), week_before.selectExpr(*a_week_on))
 
 
 @pytest.fixture
