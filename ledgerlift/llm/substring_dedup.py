@@ -9,13 +9,14 @@
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlift.errors import InvalidArgument
@@ -25,12 +26,13 @@ from ledgerlift.llm.frames import look_up, replace_spans, require_positive
 from ledgerlift.llm.workers import by_bytes, decoded, map_batches, numbers, utf8
 from ledgerlift.operators.hot_keys import find_hot_keys
 from ledgerlift.operators.skew import join_dimension
-from ledgerlift.sources.scratch import ScratchCopy
+from ledgerlift.sources.scratch import ScratchCopy, materialize
 
 # Stretches are fetched and paired by the tile in which they start, which bounds their length.
 _TILE_CHARS = 2048
 _PASSAGES_PER_STEP = 10_000
 _SIGNATURES = "signature long, doc_id long, start int, chars int"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -69,14 +71,8 @@ def find_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
     Columns beside `doc_id` and `text` are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text")).dropna()
-    with ScratchCopy(map_batches(texts, partial(_sign, rule), _SIGNATURES, by_bytes())) as signed:
-        pairs = ScratchCopy(_pairs(_with_first_holder(signed.rows)))
-    with pairs, ScratchCopy(_excerpts(texts, pairs.rows)) as excerpts:
-        schema = f"{_SIGNATURES}, source_doc_id long, similarity double"
-        fetched = _with_texts(pairs.rows, excerpts.rows)
-        checked = ScratchCopy(map_batches(fetched, partial(_verify, rule), schema, by_bytes()))
-
-    outcomes = checked.discard_on_exit().rows
+    with _releasing_shuffles(docs.sparkSession):
+        outcomes = _verified_pairs(texts, rule)
     unsettled = outcomes.where("similarity IS NULL").select("signature", "doc_id", "start", "chars")
     exact = _with_first_holder(unsettled).where("source.doc_id < doc_id")
     exact = exact.select("doc_id", "start", "chars", "source.doc_id", F.lit(1.0))
@@ -87,11 +83,37 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     """All rows and columns, with what `find_repeats` reports cut out of `text`."""
     spans = find_repeats(docs, rule).groupBy("doc_id")
     spans = spans.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    found = look_up(docs, F.col("doc_id"), ScratchCopy(spans).discard_on_exit().rows)
+    found = look_up(docs, F.col("doc_id"), materialize(spans))
     text = replace_spans(F.col("row.text"), F.col("spans"), "")
     return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, Spark frees each step's shuffle files once it is written.
+
+    They would else pile up until the next garbage collection.
+    """
+    is_unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if is_unset:
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+def _verified_pairs(texts: DataFrame, rule: RepeatRule) -> DataFrame:
+    """What `_verify` makes of all paired stretches. Each step is stored until the next is done."""
+    with ScratchCopy(map_batches(texts, partial(_sign, rule), _SIGNATURES, by_bytes())) as signed:
+        pairs = ScratchCopy(_pairs(_with_first_holder(signed.rows)))
+    with pairs, ScratchCopy(_excerpts(texts, pairs.rows)) as excerpts:
+        schema = f"{_SIGNATURES}, source_doc_id long, similarity double"
+        fetched = _with_texts(pairs.rows, excerpts.rows)
+        return materialize(map_batches(fetched, partial(_verify, rule), schema, by_bytes()))
+
+
 def _sign(rule: RepeatRule, batch: pa.RecordBatch) -> Iterator[list]:
     shingles = Shingles(decoded(batch["text"]), rule.shingle_words)
     for seed in range(0, rule.bands * rule.hashes_per_band, rule.hashes_per_band):
