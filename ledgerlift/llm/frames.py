@@ -7,6 +7,9 @@ from ledgerlift.errors import InvalidArgument
 from ledgerlift.operators.sizing import work_shares
 from ledgerlift.operators.skew import join_dimension
 
+# `substring` walks a text from its start, so a long text is first cut into chunks of this size.
+_CHUNK_CHARS = 256
+
 
 def require_positive(**settings: float) -> None:
     """Refuse settings that are zero or negative."""
@@ -65,7 +68,7 @@ def replace_spans(text: Column, spans: Column, filler: str) -> Column:
     """
     # With starts and ends sorted apart, what lies between an end and the next start is uncovered.
     parts = F.struct(
-        F.split(text, "").alias("chars"),
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0).alias("chunks"),
         F.concat(F.array(F.lit(0)), F.sort_array(spans["end"])).alias("starts"),
         F.concat(F.sort_array(spans["start"]), F.array(F.length(text))).alias("ends"),
     )
@@ -74,8 +77,9 @@ def replace_spans(text: Column, spans: Column, filler: str) -> Column:
         def kept(start: Column, number: Column) -> Column:
             length = of["ends"][number] - start
             stays = (length > 0) | (number == 0) | (number == F.size(of["ends"]) - 1)
-            chars = F.slice(of["chars"], (start + 1).cast("int"), F.greatest(length, F.lit(0)))
-            return F.when(stays, F.array_join(chars, ""))
+            first, count = (start / _CHUNK_CHARS).cast("int"), (length / _CHUNK_CHARS).cast("int")
+            around = F.array_join(F.slice(of["chunks"], first + 1, count + 2), "")
+            return F.when(stays, F.substring(around, start % _CHUNK_CHARS + 1, length))
 
         return F.array_join(F.transform(of["starts"], kept), filler)
 

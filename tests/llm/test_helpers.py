@@ -96,3 +96,13 @@ def test_replacing_spans(spark, spans, expected):
     schema = "text string, spans array<struct<start: long, end: long>>"
     rows = spark.createDataFrame([("a😀cdefgh", spans)], schema)
     assert rows.select(replace_spans(F.col("text"), F.col("spans"), "#")).first()[0] == expected
+
+
+def test_replacing_many_spans_of_a_very_long_text(spark):
+    text = "aé😀\n\r" * 1_000_000
+    edges = sorted(random.Random(0).sample(range(len(text)), 20_000))
+    schema = "text string, spans array<struct<start: long, end: long>>"
+    rows = spark.createDataFrame([(text, list(zip(edges[::2], edges[1::2])))], schema)
+    kept = [text[start:end] for start, end in zip([0, *edges[1::2]], [*edges[::2], None])]
+    [replaced] = rows.select(replace_spans(F.col("text"), F.col("spans"), "#")).first()
+    assert replaced.split("#") == kept
