@@ -174,7 +174,7 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
         return F.nullif(F.lower(F.regexp_extract(column, pattern, 1)), F.lit(""))
 
     # Code, comments and navigation are often in another language than the page's own text.
-    hidden = r"<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+    hidden = r"<(script|style|nav|footer|aside)[\s>].*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
     parts = pages.select(
         F.col("page_id").cast("long"),
         first("url", r"^\s*(?:\w+:)?//(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])").alias("host"),

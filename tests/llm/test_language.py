@@ -55,7 +55,8 @@ def test_each_level_of_the_address_decides_where_the_one_below_is_silent(
 
 def test_markup_decides_without_text_and_text_overrules_all_else(spark, model):
     honest = [(None, page(lang, declared=lang)) for lang in LETTERS] * 20
-    hidden = f"<script>{prose(1, 99, LETTERS['de'])}</script>{page('fr', 'de')}<!-- {page('de')}"
+    hidden = f"<script>{prose(1, 99, LETTERS['de'])}</script><nav-bar>{page('fr', 'de')}"
+    hidden += f"<!-- {page('de')}"
     asked = [(None, page(declared="FR-ca")), (None, page(declared="de")), ("http://x.de", hidden)]
     found = identified(spark, model, asked + honest)[:3]
     assert [(row.language, row.declared_language) for row in found] == [
