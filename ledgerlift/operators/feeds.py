@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift.operators.hot_keys import find_hot_keys
 from ledgerlift.operators.ranking import greatest_per_key
-from ledgerlift.operators.skew import with_keys, without_keys
+from ledgerlift.operators.skew import without_keys
 from ledgerlift.schemas import TRANSACTION
-from ledgerlift.sources.scratch import materialize
 
 CHANGE_ORDER = ["changed_at", "change_id"]
 
@@ -32,12 +32,14 @@ def standing_columns(change: str) -> dict[str, Column]:
 def latest_deliveries(transactions: DataFrame) -> DataFrame:
     """One row per transaction: the last delivered, with its values breaking ties.
 
-    Only the few repeated ids are sorted, and a filter on the result reaches the scan of all others.
+    Few ids repeat, so reducing them before the shuffle would cost a second sort and save nothing.
+    Only hot ids are treated that way.
     """
     key, order = "transaction_id", ["loaded_at", "amount", "transaction_date", "customer_id"]
-    repeated = materialize(transactions.groupBy(key).count().where("count > 1").select(key))
-    winners = greatest_per_key(with_keys(transactions, repeated, key), [key], order)
-    return without_keys(transactions, repeated, key).unionByName(winners)
+    [hot] = find_hot_keys([transactions], f"xxhash64({key})")
+    usual = transactions.where(hot.ways() == 1).repartition(key)
+    crowded = transactions.where(hot.ways() > 1)
+    return greatest_per_key(usual, [key], order).union(greatest_per_key(crowded, [key], order))
 
 
 def latest_customer_records(customers: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def count_records(rows: DataFrame) -> RecordCounts:
 
 def require_unique(rows: DataFrame, key: str, origin: str) -> DataFrame:
     """Return `rows`, or raise `DuplicateKey` with an example of a repeated key."""
-    repeated = rows.groupBy(key).count().where(F.col("count") > 1).first()
+    # Without an order, `first` would search the partitions in waves of 1, 4, 16 and more tasks.
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).orderBy(key).first()
     if repeated is not None:
         raise DuplicateKey(f"{origin} lists {key} {repeated[key]!r} {repeated['count']} times")
     return rows
