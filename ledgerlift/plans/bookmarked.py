@@ -54,10 +54,11 @@ class Arrivals:
         transactions: DataFrame,
         write: Callable[[DataFrame, int], object],
         until: DateLike | None = None,
-    ) -> None:
+    ) -> bool:
         """Hand `write` the new rows before `until`, or all, and the run's number; then move on.
 
-        A stopped run is repeated under its number. If nothing can be new, there is no run.
+        A stopped run is repeated under its number. If nothing can be new, there is no run and the
+        result is false.
         """
         last, loaded_at = self.bookmark(), F.col("loaded_at")
         rows, start = transactions.select(TRANSACTIONS.schema.names), moment(last.loaded_before)
@@ -65,12 +66,13 @@ class Arrivals:
         fresh = rows.where(loaded_at > start).union(rows.where(loaded_at == start).exceptAll(taken))
         end = fresh.agg(F.max(loaded_at)).first()[0] if until is None else parse_moment(until)
         if end is None or (until is not None and end <= last.loaded_before):
-            return
+            return False
         reached = Bookmark(last.run_number + 1, end)
         write(arrived_before(fresh, until).where(loaded_at <= moment(end)), reached.run_number)
         at_end = arrived_before(rows, until).where(loaded_at == moment(end))
         self._taken.append_once(at_end, _slot(reached.run_number))
         self._bookmarks.append(**asdict(reached))
+        return True
 
 
 class BookmarkedLoad:

@@ -43,11 +43,13 @@ class StarSchema:
 
         def load(arrived: DataFrame, run_number: int) -> None:
             batch = extract_transactions(arrived, self.batch_date)
-            self._fill_in_placeholders(records)
             self._add_members(batch, records, run_number)
             self._add_facts(batch, f"run-{run_number}")
 
-        self._arrivals.take(transactions, load, until)
+        self._fill_in_placeholders(records)
+        if not self._arrivals.take(transactions, load, until):
+            next_run = self._arrivals.bookmark().run_number + 1
+            self._add_members(transactions.where("false"), records, next_run)
 
     def members_with_fact_rows(self) -> DataFrame:
         """The dimension, with the number of stored facts that have each key."""

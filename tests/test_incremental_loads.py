@@ -90,9 +90,9 @@ def test_a_star_schema_keeps_its_keys_through_stops_and_repeats(spark, request,
 
 def test_a_placeholder_is_filled_in_when_its_record_comes(spark, tmp_path):
     star = StarSchema(spark, tmp_path)
-    known = {"2025-02-01": [], "2025-02-02": [("B", "Bo", True), ("A", "Al", True)]}
-    for day, records in known.items():
-        paid = spark.createDataFrame([(1, "B", at(day), 1.0, at(day))], TRANSACTIONS.schema)
+    now = at("2025-02-01")
+    paid = spark.createDataFrame([(1, "B", now, 1.0, now)] * 2, TRANSACTIONS.schema)
+    for records in ([], [("B", "Bo", True), ("A", "Al", True)]):
         star.run(paid, spark.createDataFrame(records, CUSTOMER))
     expected = [("B", 1, "Bo", 1, False, 2), ("A", 2, "Al", 2, False, 0)]
     assert_same_rows(star.members_with_fact_rows(), expected)
