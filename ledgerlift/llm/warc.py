@@ -4,6 +4,7 @@ Both go through Spark's own file sources. So any Hadoop file system will do, and
 run again leaves no second copy of its records.
 """
 
+import logging
 import re
 import uuid
 import zlib
@@ -21,10 +22,12 @@ from ledgerlift.llm.frames import require_positive
 from ledgerlift.llm.warc_format import Gap, Record, digest, record_bytes, salvage
 from ledgerlift.llm.workers import Batches, by_bytes, map_batches, utf8
 from ledgerlift.operators.skew import join_dimension
-from ledgerlift.sources.scratch import ScratchCopy, materialize
+from ledgerlift.sources.scratch import ScratchCopy
 from ledgerlift.sources.shipping import ship_library
 from ledgerlift.sources.storage import Location, join
 
+log = logging.getLogger(__name__)
+
 GAP = "gap"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -128,11 +131,14 @@ def capture_index(records: DataFrame) -> DataFrame:
     """Per response and revisit that `read_warc` found, the size and digest of its full payload.
 
     `refers_to` is the page whose response a revisit names. It is null, like `payload_bytes`, if
-    that response was lost.
+    that response was lost. The number and size of the gaps is logged.
     """
-    captures = records.where(F.col("record_type").isin("response", "revisit"))
-    captures = captures.withColumn("size", F.length("payload").cast("long")).drop("payload")
-    captures = materialize(captures)
+    sized = records.withColumn("size", F.length("payload").cast("long")).drop("payload")
+    gap_bytes = F.when(F.col("record_type") == GAP, F.col("end") - F.col("start"))
+    stored = ScratchCopy(sized, gaps=F.count(gap_bytes), bytes=F.sum(gap_bytes))
+    if stored.metrics["gaps"]:
+        log.warning("quarantined %(bytes)d bytes in %(gaps)d gaps", stored.metrics)
+    captures = stored.discard_on_exit().rows
     responses = captures.where("record_type = 'response'")
     targets = responses.groupBy(F.col("record_id").alias("refers_to_record")).agg(
         F.max("page_id").alias("refers_to"), F.max("size").alias("size")

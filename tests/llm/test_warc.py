@@ -78,7 +78,7 @@ def test_pages_come_back_with_revisits_of_the_largest_id(spark, tmp_path, settin
         assert row[:5] == (number, len(payload), digest, *kind)
 
 
-def test_archives_are_plain_gzip_files_and_survive_damage(spark, tmp_path):
+def test_archives_are_plain_gzip_files_and_survive_damage(spark, tmp_path, caplog):
     rows = [(number, f"http://a.example/{number}", prose(number, 200)) for number in range(60)]
     rows.append((60, "http://a.example/long", "x" * 17_000_000))
     whole, damaged = tmp_path / "whole", tmp_path / "damaged"
@@ -96,6 +96,8 @@ def test_archives_are_plain_gzip_files_and_survive_damage(spark, tmp_path):
     intact = {(row.page_id, row.url, row.payload.decode()) for row in found if row not in gaps}
     assert len(files) == len(gaps) > 2 and all(gap.start == 0 and gap.reason for gap in gaps)
     assert intact < set(rows) and len(intact) == len(rows) - len(gaps)
+    assert capture_index(read_warc(spark, damaged)).count() == len(intact)
+    assert f"{sum(gap.end for gap in gaps)} bytes in {len(gaps)} gaps" in caplog.text
 
 
 def test_repeated_rows_null_ids_and_small_payloads(spark, tmp_path):
