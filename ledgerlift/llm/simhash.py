@@ -182,9 +182,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segments: i
 
 
 def _identity(content: Column) -> Column:
-    return F.struct(F.col("doc_id").cast("long").alias("id"), content.alias("content")).alias(
-        "identity"
-    )
+    return F.concat_ws(":", F.col("doc_id").cast("long"), content).alias("identity")
 
 
 def _bit_count(values: np.ndarray) -> np.ndarray:
