@@ -1,5 +1,6 @@
 """Token ids of whole documents, from a `tokenizers` file."""
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -68,7 +69,8 @@ class _Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str, id_type: str) -> _Encoder:
-    """One encoder for all tasks that a Python worker runs."""
+    """One encoder for all tasks that a Python worker runs. It keeps to the task's one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Encoder(definition, id_type)
 
 
@@ -87,6 +89,8 @@ def tokenize(rows: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFra
 
     def encode(batch: pa.RecordBatch) -> Iterator[list]:
         ids, ends = _encoder(shared.value, id_type).encode(batch["text"])
+        # Arrow would keep the hash tables' memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         tokens = np.diff(ends, prepend=0) + 1
         closed = np.split(np.insert(ids, ends, end_id).astype(id_type), np.cumsum(tokens)[:-1])
         yield [*batch.drop_columns("text").columns, tokens, [part.tobytes() for part in closed]]
