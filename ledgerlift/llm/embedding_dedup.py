@@ -2,7 +2,8 @@
 
 Equal vectors become one point. Only the points' keys are shuffled into the tables, and only points
 that share a bucket fetch their vectors, to be reranked by the exact cosine. A large bucket is cut
-into tiles, which report link counts and a spanning forest rather than pairs.
+into tiles, which report link counts and a spanning forest rather than pairs. Within a clique of
+very close vectors, links are counted without any comparison.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.errors import InvalidArgument
 from ledgerlift.llm.arrays import runs
+from ledgerlift.llm.cliques import NO_CLIQUE, Cliques
 from ledgerlift.llm.components import connected_components, stars
 from ledgerlift.llm.frames import bounded_sample, require_positive
 from ledgerlift.llm.quantisation import BinaryCoder, fit_coder, scaled
@@ -43,8 +45,8 @@ def link_embeddings(
     length; all vectors are indexed, and those of other lengths are compared exhaustively.
 
     A row links with nothing if its id, label or `embedding` is null, or if the vector is zero or
-    has null or non-finite components. Repeated rows link with each other, and rows that share an
-    id lie in one component. Other columns are ignored.
+    has null or non-finite components. Repeated rows link with each other. Components are named by
+    ids, so one id on different vectors can join theirs. Other columns are ignored.
     """
     require_positive(sample_size=sample_size, tile_rows=tile_rows)
     if not (0 < threshold <= 1 and 0 < recall <= 1):
@@ -66,21 +68,24 @@ def link_embeddings(
         .withColumn("point", F.monotonically_increasing_id())
     )
     with ScratchCopy(distinct) as stored:
-        coder = _fit(stored.rows, threshold, recall, sample_size)
-        points = materialize(_with_keys(stored.rows, coder))
+        sample, count = _sample(stored.rows, sample_size)
+        coder = fit_coder(sample, count.bit_length() + _SPARE_KEY_BITS, threshold, recall)
+        points = materialize(_coded(stored.rows, coder, Cliques.in_sample(sample, threshold)))
 
     rerank = partial(_rerank, threshold=threshold)
     schema = "point long, links long, node long, root long"
     tiles = _tiles(points, tile_rows)
     found = materialize(map_batches(tiles, rerank, schema, whole_groups(*_TILE)))
-    roots = connected_components(found.where("root < node").select("node", "root").distinct())
+    sure = _with_sure_links(points)
+    forest = found.select("node", "root").union(sure.select("node", "hub"))
+    roots = connected_components(forest.where("root < node").distinct())
     links = found.groupBy("point").agg(F.sum("links").alias("links"))
     linked = (
-        points.join(links, "point", "left")
+        sure.join(links, "point", "left")
         .join(roots, "node", "left")
         .select(
             "content",
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+            (F.col("sure_links") + F.coalesce("links", F.lit(0))).alias("n_links"),
             F.coalesce("root", "node").alias("root"),
             "node",
         )
@@ -104,44 +109,74 @@ def _content() -> Column:
     return F.when(usable & F.exists("embedding", lambda value: value != 0), F.struct(*halves))
 
 
-def _fit(points: DataFrame, threshold: float, recall: float, sample_size: int) -> BinaryCoder:
+def _sample(points: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """Some of the vectors of the commonest length, and the number of all of them."""
     lengths = points.groupBy(F.size("embedding").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
-        return BinaryCoder(np.zeros(1), np.empty((1, 0)), tables=1)
+        return np.ones((1, 1)), 0
     length, count = commonest
-    sample = bounded_sample(points.where(F.size("embedding") == length), sample_size, "content")
-    vectors = _matrix(sample.select("embedding").toArrow()["embedding"].combine_chunks(), length)
-    return fit_coder(vectors, count.bit_length() + _SPARE_KEY_BITS, threshold, recall)
+    sample = bounded_sample(points.where(F.size("embedding") == length), size, "content")
+    return _matrix(sample.select("embedding").toArrow()[0].combine_chunks(), length), count
 
 
-def _with_keys(points: DataFrame, coder: BinaryCoder) -> DataFrame:
-    """Vectors of another length than the coder's all get the key 0, in a single table."""
+def _coded(points: DataFrame, coder: BinaryCoder, cliques: Cliques) -> DataFrame:
+    """Add `keys` and `clique`. Vectors of another length than the coder's all get the one key 0."""
     ship_library(points.sparkSession)
     length = len(coder.centre)
 
-    @F.arrow_udf("array<long>")
-    def keys(vectors: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<keys: array<long>, clique: long>")
+    def code(vectors: pa.Array) -> pa.Array:
         fits = vectors.value_lengths().to_numpy() == length
-        coded = iter(coder.keys(_matrix(vectors.filter(fits), length)))
-        return pa.array([next(coded) if fit else [0] for fit in fits], pa.list_(pa.int64()))
-
-    return points.withColumn("keys", keys("embedding"))
+        fitting, clique = _matrix(vectors.filter(fits), length), np.full(len(fits), NO_CLIQUE)
+        clique[fits], coded = cliques.of(fitting), iter(coder.keys(fitting))
+        keys = pa.array([next(coded) if fit else [0] for fit in fits], pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([keys, pa.array(clique)], ["keys", "clique"])
+
+    return points.withColumn("code", code("embedding")).select(*points.columns, "code.*")
+
+
+def _with_sure_links(points: DataFrame) -> DataFrame:
+    """Each point's number of links to its copies or its clique, and their smallest id, `hub`."""
+    crowd = F.when(F.col("clique") != NO_CLIQUE, F.struct("space", "clique")).alias("crowd")
+    narrow = points.select("point", "content", "node", "copies", crowd)
+    crowds = narrow.where("crowd IS NOT NULL").groupBy("crowd")
+    crowds = crowds.agg(F.sum("copies").alias("members"), F.min("node").alias("hub"))
+    return join_dimension(narrow, materialize(crowds), "crowd", "left").withColumns(
+        {"sure_links": F.coalesce("members", "copies") - 1, "hub": F.coalesce("hub", "node")}
+    )
 
 
 def _tiles(points: DataFrame, tile_rows: int) -> DataFrame:
-    """The points of every shared bucket in blocks, each block beside each other one, sorted."""
-    entries = points.select("point", "space", F.posexplode("keys").alias("table", "key"))
-    entries = entries.select("point", "table", F.xxhash64("space", "table", "key").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    shared = shared.select("bucket", F.ceil(F.col("count") / tile_rows).alias("blocks"))
+    """The points of every shared bucket in blocks, each block beside each other one, sorted.
+
+    A bucket's largest clique, its core, has the last blocks, and these need not meet each other.
+    """
+    entries = points.select("point", "space", "clique", F.posexplode("keys").alias("table", "key"))
+    bucket = F.xxhash64("space", "table", "key").alias("bucket")
+    entries = entries.select("point", "clique", "table", bucket)
+    cliques = entries.where(F.col("clique") != NO_CLIQUE).groupBy("bucket", "clique").count()
+    cores = cliques.groupBy("bucket").agg(F.max(F.struct("count", "clique")).alias("core"))
+    shared = entries.groupBy("bucket").count().where("count > 1").join(cores, "bucket", "left")
+    core_rows = F.coalesce("core.count", F.lit(0))
+    shared = shared.select(
+        "bucket",
+        F.col("core.clique").alias("core"),
+        F.ceil(core_rows / tile_rows).alias("core_blocks"),
+        F.ceil((F.col("count") - core_rows) / tile_rows).alias("blocks"),
+    )
+
+    in_core, lot = F.col("clique") == F.col("core"), F.xxhash64("point")
+    blocks, core_blocks = F.col("blocks"), F.col("core_blocks")
+    block = F.when(in_core, blocks + F.pmod(lot, core_blocks)).otherwise(F.pmod(lot, blocks))
+    partners = F.when(in_core, blocks).otherwise(blocks + core_blocks)
     return (
-        join_dimension(entries, materialize(shared), "bucket")
+        join_dimension(entries, materialize(shared.where(blocks > 0)), "bucket")
+        .select("point", "bucket", "table", block.alias("block"), partners.alias("partners"))
         .join(points.drop("content"), "point")
-        .withColumn("block", F.pmod(F.xxhash64("point"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .drop("partners", "other")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE)
     )
@@ -150,7 +185,8 @@ def _tiles(points: DataFrame, tile_rows: int) -> DataFrame:
 def _rerank(batch: pa.RecordBatch, threshold: float) -> Iterator[list]:
     """Per linked row, how many rows it links with here, and the smallest id that it reaches."""
     tiles = numbers(batch, *_TILE)
-    point, node, copies, block = numbers(batch, "point", "node", "copies", "block")
+    point, node, copies = numbers(batch, "point", "node", "copies")
+    block, clique = numbers(batch, "block", "clique")
     links, root = np.zeros_like(copies), node.copy()
     for start, end in zip(*runs(*tiles)):
         *_, table, low, high = (column[start] for column in tiles)
@@ -160,6 +196,8 @@ def _rerank(batch: pa.RecordBatch, threshold: float) -> Iterator[list]:
 
         norms = np.linalg.norm(vectors, axis=1)
         close = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
+        ours, theirs = clique[left + start, None], clique[right + start]
+        close &= (ours != theirs) | (ours == NO_CLIQUE)
         rows, columns = np.nonzero(np.triu(close, 1) if low == high else close)
         left, right = left[rows], right[columns]
         # A pair that shares several buckets is counted in the first table that has it.

@@ -19,6 +19,11 @@ def scaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1; a zero vector stays zero."""
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
+
+
 @dataclass(frozen=True)
 class BinaryCoder:
     """Signs of rotated principal components, cut into one key for each Hamming table."""
@@ -30,7 +35,7 @@ class BinaryCoder:
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """One row of keys per vector."""
         bits = self.planes.shape[1] // self.tables
-        signs = (_unit(scaled(vectors)) - self.centre) @ self.planes > 0
+        signs = (unit(scaled(vectors)) - self.centre) @ self.planes > 0
         return signs.reshape(len(vectors), self.tables, bits) @ (1 << np.arange(bits))
 
 
@@ -41,7 +46,7 @@ def fit_coder(sample: np.ndarray, key_bits: int, threshold: float, recall: float
     If no number of tables will do, the keys are shortened, at worst to one bucket for all.
     """
     random = np.random.default_rng(0)
-    sample = _unit(scaled(sample))
+    sample = unit(scaled(sample))
     mean = sample.mean(axis=0)
     centre = mean * _MAX_CENTRE_NORM / max(np.linalg.norm(mean), _MAX_CENTRE_NORM)
     centred = sample - centre
@@ -78,10 +83,6 @@ def _trial_pairs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sample vectors, and each turned towards another one, so along what varies in the data."""
     originals, others = random.choice(sample, (2, _TRIAL_PAIRS))
-    others = others + 1e-3 * _unit(random.normal(size=others.shape))
-    sideways = _unit(others - (others * originals).sum(axis=1, keepdims=True) * originals)
+    others = others + 1e-3 * unit(random.normal(size=others.shape))
+    sideways = unit(others - (others * originals).sum(axis=1, keepdims=True) * originals)
     return originals, cosine * originals + math.sqrt(1 - cosine**2) * sideways
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
