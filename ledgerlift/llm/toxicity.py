@@ -52,6 +52,7 @@ _LETTER_FOR = {sign: letter for letter, signs in _STAND_INS.items() for sign in
 _PIVOT_WORDS = 100
 _STEM_CHARS = range(3, 11)
 _MIN_TOXIC_EXAMPLES = 3
+_MIN_ODDS_RATIO = 2
 _FAMILY_BYTES = 32
 _WEIGHT_STEPS = np.array([0, 1, 2, 3, 4, 6, 8, 11], float)
 _SCALE_STEPS = np.array([1, 1.5, 2, 3, 4])
@@ -245,7 +246,9 @@ def _candidates(examples: DataFrame, toxic_share: float, count: int) -> dict[str
     counts = held.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
     excess = (F.col("toxic") - toxic_share * F.col("all")) / F.sqrt(F.col("all") + 2)
-    ranked = counts.where((F.col("toxic") >= _MIN_TOXIC_EXAMPLES) & (excess > 0)).orderBy(
+    by_chance = (F.col("all") - F.col("toxic")) * toxic_share / (1 - toxic_share)
+    needed = F.greatest(_MIN_ODDS_RATIO * by_chance, F.lit(_MIN_TOXIC_EXAMPLES))
+    ranked = counts.where(F.col("toxic") >= needed).orderBy(
         excess.desc(), F.col("term").endswith("*"), F.length("term").desc(), "term"
     )
     return {
