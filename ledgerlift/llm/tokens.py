@@ -51,13 +51,22 @@ class _Encoder:
         place[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid()).to_numpy()
         new = np.flatnonzero(place < 0)
         place[new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode(words.take(new))])
+        ids = pa.concat_arrays([self._ids, *self._encode_words(words.take(new))])
         self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
         return ids.take(place)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], self._lists)
 
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
+        """One text of many words is cheaper than many texts. Offsets tell whose each token is."""
+        for part in byte_slices(words, _ENCODED_BYTES_PER_CALL):
+            some = decoded(words[part])
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            word_starts = np.cumsum([0, *map(len, some)]) + np.arange(len(some) + 1)
+            edges = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+            yield pa.ListArray.from_arrays(edges, pa.array(encoding.ids, self._lists.value_type))
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], self._lists)]
         for part in byte_slices(texts, _ENCODED_BYTES_PER_CALL):

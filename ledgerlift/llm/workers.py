@@ -84,4 +84,4 @@ def utf8(text: Column | str = "text") -> Column:
 
 def decoded(texts: pa.Array) -> list[str]:
     """A column made by `utf8` as strings, with U+FFFD for malformed bytes."""
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,8 +17,12 @@ from ledgerlift.errors import InvalidArgument
 from ledgerlift.llm import assemble_sequences, pack_documents
 from ledgerlift.llm.packing import DeficitRoundRobin
 from ledgerlift.llm.queries import packed_documents, read_table
+from ledgerlift.llm.tokens import _Encoder
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
+# Characters that normalisation joins, splits, reorders or drops.
+NORMALISED = "  \t\nAe's\u0130\u0301\u0323\u0344\u0958\u1100\u1161\u11a8\u2000\u212b\x85\xa0"
+
 
 def tokenizer_file(name="word_bpe_49k.json"):
     return str(Path(os.environ["TOKENIZER_DIR"], name))
@@ -62,6 +67,21 @@ def test_the_schedule_is_exact_for_tens_of_trillions_of_tokens():
         assert served[0] == round(Fraction(2048 * sequences * sizes[0], sum(sizes)))
 
 
+@pytest.fixture(scope="module")
+def word_encoder():
+    definition = Path(tokenizer_file()).read_text(encoding="utf-8")
+    return _Encoder(definition, "<u2"), Tokenizer.from_str(definition)
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(NORMALISED)), min_size=1))
+def test_remembered_words_give_the_ids_of_whole_texts(word_encoder, texts):
+    encoder, tokenizer = word_encoder
+    ids, ends = encoder.encode(pa.array(texts, pa.binary()))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_give_back_every_document(spark, name):
     texts = [None, "", " \n", "İstanbul ΟΔΟΣ e\u0301 \u0301x", "it's\x1c'a' b\x00c 12.5 😀"]
