@@ -10,11 +10,12 @@ from typing import NamedTuple
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from ledgerlift.llm.arrays import ODD, gram_hashes, mix, runs
+from ledgerlift.llm.arrays import ODD, gram_hashes, mix, ranges, runs
 from ledgerlift.llm.folding import SPACE, Alphabet, FoldedTexts
 
 _ALPHABET = Alphabet(lambda character: " " if character.isspace() else character.lower())
 _LOW_BITS = np.uint64(2**32 - 1)
+_TOP_BIT = np.uint64(2**63)
 _SCRAMBLE = np.uint64(0x9E3779B1)
 _UNSCRAMBLE = np.uint64(pow(int(_SCRAMBLE), -1, 2**32))
 # A text that repeats one phrase for pages has one signature throughout, reported in such parts.
@@ -94,3 +95,24 @@ def band_signatures(shingles: Shingles, width: int, seeds: range) -> tuple[np.nd
     text = shingles.text_of(first)
     starts, ends = runs(signature, text, (first - shingles.bounds[text]) // _LONGEST_RUN)
     return signature[starts].view(np.int64), first[starts], last[ends - 1]
+
+
+def novel_minima(
+    shingles: Shingles, passages: np.ndarray, novel: np.ndarray, width: int, seeds: range
+) -> tuple[np.ndarray, ...]:
+    """The min-hashes of some passages, taken over only the shingles that `novel` marks.
+
+    `passages` are ascending starts. Returns each shingle that is such a minimum under any of the
+    `seeds`, and the first and last shingles of the passages around it.
+    """
+    starts, ends = runs(passages - np.arange(len(passages)), shingles.text_of(passages))
+    low, high = passages[starts], passages[ends - 1] + width
+    stretch, at = ranges(low, high - low)
+    hashes, handicap = shingles.hashes[at], ~novel[at] * _TOP_BIT
+    bounds, is_minimum = runs(stretch), np.zeros(len(at), bool)
+    for seed in seeds:
+        tree = compact_windows(mix(hashes + seed) >> 1 | handicap, *bounds, width)
+        is_minimum[tree.centre] = True
+    chosen = is_minimum & novel[at]
+    centre, low, high = at[chosen], low[stretch[chosen]], high[stretch[chosen]]
+    return centre, np.maximum(low, centre - width + 1), np.minimum(high, centre + width) - 1

@@ -6,6 +6,8 @@
 3. The paired stretches are fetched, and every passage in them is verified by its Jaccard
    similarity. Passages that were not found verbatim in the first holder are then grouped by their
    whole content, so no exact repeat among the later holders is lost.
+4. Two later holders that resemble each other more than the first one share shingles that it lacks.
+   Their passages are signed again by the min-hashes of just those, and paired and verified anew.
 """
 
 from collections.abc import Iterator
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.errors import InvalidArgument
 from ledgerlift.llm.arrays import gram_hashes, mix, ranges, runs
-from ledgerlift.llm.compact_windows import Shingles, band_signatures
+from ledgerlift.llm.compact_windows import Shingles, band_signatures, novel_minima
 from ledgerlift.llm.frames import look_up, replace_spans, require_positive
 from ledgerlift.llm.workers import by_bytes, decoded, map_batches, numbers, utf8
 from ledgerlift.operators.hot_keys import find_hot_keys
@@ -32,6 +34,9 @@ from ledgerlift.sources.scratch import ScratchCopy, materialize
 _TILE_CHARS = 2048
 _PASSAGES_PER_STEP = 10_000
 _SIGNATURES = "signature long, doc_id long, start int, chars int"
+_OUTCOMES = f"kind int, {_SIGNATURES}, source_doc_id long, similarity double"
+# The kinds of outcomes: a similar stretch, a passage's content hash, a min-hash of what is novel.
+_SIMILAR, _CONTENT, _NOVELTY = range(3)
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -72,11 +77,13 @@ def find_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text")).dropna()
     with _releasing_shuffles(docs.sparkSession):
-        outcomes = _verified_pairs(texts, rule)
-    unsettled = outcomes.where("similarity IS NULL").select("signature", "doc_id", "start", "chars")
-    exact = _with_first_holder(unsettled).where("source.doc_id < doc_id")
+        signed = map_batches(texts, partial(_sign, rule), _SIGNATURES, by_bytes())
+        with_first = _verified_pairs(texts, signed, rule, sign_rest=True)
+        among_later = _verified_pairs(texts, _signed(with_first, _NOVELTY), rule, sign_rest=False)
+    similar = with_first.union(among_later).where(F.col("kind") == _SIMILAR)
+    exact = _with_first_holder(_signed(with_first, _CONTENT)).where("source.doc_id < doc_id")
     exact = exact.select("doc_id", "start", "chars", "source.doc_id", F.lit(1.0))
-    return _merged(outcomes.where("similarity IS NOT NULL").drop("signature").union(exact))
+    return _merged(similar.drop("kind", "signature").union(exact))
 
 
 def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
@@ -104,14 +111,19 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
-def _verified_pairs(texts: DataFrame, rule: RepeatRule) -> DataFrame:
+def _verified_pairs(
+    texts: DataFrame, signed: DataFrame, rule: RepeatRule, sign_rest: bool
+) -> DataFrame:
     """What `_verify` makes of all paired stretches. Each step is stored until the next is done."""
-    with ScratchCopy(map_batches(texts, partial(_sign, rule), _SIGNATURES, by_bytes())) as signed:
-        pairs = ScratchCopy(_pairs(_with_first_holder(signed.rows)))
+    with ScratchCopy(signed) as stored:
+        pairs = ScratchCopy(_pairs(_with_first_holder(stored.rows)))
     with pairs, ScratchCopy(_excerpts(texts, pairs.rows)) as excerpts:
-        schema = f"{_SIGNATURES}, source_doc_id long, similarity double"
-        fetched = _with_texts(pairs.rows, excerpts.rows)
-        return materialize(map_batches(fetched, partial(_verify, rule), schema, by_bytes()))
+        fetched, verify = _with_texts(pairs.rows, excerpts.rows), partial(_verify, rule, sign_rest)
+        return materialize(map_batches(fetched, verify, _OUTCOMES, by_bytes()))
+
+
+def _signed(outcomes: DataFrame, kind: int) -> DataFrame:
+    return outcomes.where(F.col("kind") == kind).select("signature", "doc_id", "start", "chars")
 
 
 def _sign(rule: RepeatRule, batch: pa.RecordBatch) -> Iterator[list]:
@@ -205,25 +217,38 @@ def _place(doc_id: str, tile: str) -> Column:
     return F.struct(F.col(doc_id).alias("doc_id"), F.col(tile).alias("tile")).alias("place")
 
 
-def _verify(rule: RepeatRule, batch: pa.RecordBatch) -> Iterator[list]:
-    """The similar stretches, and a content hash of each passage that its source lacks verbatim."""
+def _verify(rule: RepeatRule, sign_rest: bool, batch: pa.RecordBatch) -> Iterator[list]:
+    """The similar stretches and, with `sign_rest`, signatures of the passages a source lacks."""
     doc_id, source_doc_id, origin = numbers(batch, "doc_id", "source_doc_id", "start")
     own, source = (
         Shingles(decoded(batch[name]), rule.shingle_words) for name in ("text", "source_text")
     )
 
-    def located(first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
-        start, end = own.span(first, last)
-        return [doc_id[own.text_of(first)], origin[own.text_of(first)] + start, end - start]
+    def outcomes(kind: int, first: np.ndarray, last: np.ndarray, values: np.ndarray) -> list:
+        (start, end), pair, nulls = own.span(first, last), own.text_of(first), pa.nulls(len(first))
+        kinds, place = np.full(len(first), kind), [doc_id[pair], origin[pair] + start, end - start]
+        if kind == _SIMILAR:
+            return [kinds, nulls, *place, source_doc_id[pair], values]
+        return [kinds, mix(values).view(np.int64), *place, nulls, nulls]
 
     passage, content, twin = _look_for(own, source, rule.width)
     missing = twin < 0
-    nulls = pa.nulls(missing.sum())
-    unsettled = located(passage[missing], passage[missing] + rule.width - 1)
-    yield [mix(content[missing]).view(np.int64), *unsettled, nulls, nulls]
-
     shingle, _, partner = _look_for(own, source, 1)
     shared, partner = shingle[partner >= 0], partner[partner >= 0]
+
+    if sign_rest:
+        rest = passage[missing]
+        yield outcomes(_CONTENT, rest, rest + rule.width - 1, content[missing])
+
+        novel = np.ones(len(own.hashes), bool)
+        novel[shared] = False
+        later = rest[(source_doc_id < doc_id)[own.text_of(rest)]]
+        seeds = range(rule.bands * rule.hashes_per_band)
+        centre, first, last = novel_minima(own, later, novel, rule.width, seeds)
+        # Only passages that had the same source need to meet.
+        group = mix(source_doc_id[own.text_of(centre)].view(np.uint64))
+        yield outcomes(_NOVELTY, first, last, own.hashes[centre] + group)
+
     similarity = np.ones(len(passage))
     similarity[missing] = _similarity(own, source, passage[missing], shared, partner, rule)
 
@@ -234,9 +259,7 @@ def _verify(rule: RepeatRule, batch: pa.RecordBatch) -> Iterator[list]:
     first = shared[np.searchsorted(shared, passage[starts])]
     last = shared[np.searchsorted(shared, passage[ends - 1] + rule.width) - 1]
     long = last - first + 1 >= rule.width
-    sources = source_doc_id[own.text_of(first[long])]
-    lowest = np.minimum.reduceat(similarity, starts)[long]
-    yield [pa.nulls(long.sum()), *located(first[long], last[long]), sources, lowest]
+    yield outcomes(_SIMILAR, first[long], last[long], np.minimum.reduceat(similarity, starts)[long])
 
 
 def _look_for(own: Shingles, source: Shingles, width: int) -> tuple[np.ndarray, ...]:

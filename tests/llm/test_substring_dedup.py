@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from ledgerlift.llm import RepeatRule, find_repeats, remove_repeats
 from ledgerlift.llm.arrays import mix
-from ledgerlift.llm.compact_windows import Shingles, band_signatures, compact_windows
+from ledgerlift.llm.compact_windows import Shingles, band_signatures, compact_windows, novel_minima
 from ledgerlift.llm.queries import read_table, repeated_passages
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -67,6 +67,22 @@ def test_passages_share_a_signature_just_if_they_share_their_min_hashes():
     assert all(len(values) == 1 for values in min_hashes.values())
 
 
+@settings(deadline=None, database=None)
+@given(st.sets(st.integers(0, 31)), st.sets(st.integers(0, 39)))
+def test_novel_minima_are_the_min_hashes_of_each_passage_without_its_other_shingles(starts, marked):
+    shingles, width, expected = Shingles([prose(3, 41)], 2), 9, defaultdict(set)
+    for start in starts:
+        for hashes in (mix(shingles.hashes + seed) for seed in range(3)):
+            if held := marked.intersection(range(start, start + width)):
+                expected[min(held, key=hashes.__getitem__)].add(start)
+    chosen, novel = np.array(sorted(starts), np.int64), np.isin(range(40), list(marked))
+    found = list(zip(*novel_minima(shingles, chosen, novel, width, range(3))))
+    assert {centre for centre, _, _ in found} == expected.keys()
+    for centre, first, last in found:
+        expected[centre] -= set(range(first, last - width + 2))
+    assert not any(expected.values())
+
+
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 def test_against_all_pairs_of_passages(spark, setting, threshold):
     setting("spark.sql.autoBroadcastJoinThreshold", threshold)
@@ -98,6 +114,30 @@ def test_near_repeats_are_found_and_short_ones_are_not(spark):
     assert found <= {(3 * seed + 1, 3 * seed) for seed in range(100)} and len(found) >= 98
 
 
+def test_an_unlike_first_holder_hides_no_near_repeat_between_later_ones(spark):
+    """The first of each three has most of the passage, and so most of its min-hashes."""
+    texts = []
+    for seed in range(200):
+        words = prose(seed, 50).split()
+        unlike = [*words[:44], *prose(f"other{seed}", 6).split()]
+        texts += map(" ".join, [unlike, words, [*words[:20], "changed", *words[21:]]])
+    found = {row[:2] for row in find_repeats(documents(spark, texts)).collect()}
+    assert found <= {(3 * seed + 2, 3 * seed + 1) for seed in range(200)} and len(found) >= 180
+
+
+def test_an_edited_copy_of_an_edited_copy_repeats_the_copy(spark, no_broadcast):
+    texts = []
+    for seed in range(200):
+        words = prose(seed, 50).split()
+        texts.append(" ".join(words))
+        for place in (15, 35):
+            words[place] = "changed"
+            texts.append(" ".join(words))
+    found = {row[:2] for row in find_repeats(documents(spark, texts)).collect()}
+    assert found <= {(number, number - 1) for number in range(600) if number % 3}
+    assert sum(number % 3 == 2 for number, _ in found) >= 180
+
+
 def test_a_passage_that_most_documents_hold_stays_in_the_first(spark, no_broadcast):
     shared = prose("shared", 51)
     texts = [f"é😀 before{number} {shared} after{number}" for number in range(1200)]
