@@ -56,17 +56,20 @@ def record_bytes(fields: dict[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BREAK + block + _BREAK
 
 
-def salvage(archive: bytes) -> Iterator[Record | Gap]:
+def salvage(archive: bytes, layers: int = 8) -> Iterator[Record | Gap]:
     """The records of a plain or gzipped archive, and the gaps between them.
 
     After a failed check it goes on at the next gzip member or version line that passes all checks.
+    What lies below more `layers` of gzip is a gap, since a crawled file may unpack to itself.
     """
     at, gap = 0, None
     while at < len(archive):
         try:
             if archive.startswith(_GZIP, at):
+                if not layers:
+                    raise _Damage("gzip members nested too deeply")
                 content, end = _member(archive, at)
-                found = (item._replace(start=at, end=end) for item in salvage(content))
+                found = (item._replace(start=at, end=end) for item in salvage(content, layers - 1))
             else:
                 found = [_record(archive, at)]
                 end = found[0].end
