@@ -26,9 +26,14 @@ class Location:
 
     def __init__(self, spark: SparkSession, uri: str):
         self._jvm = spark._jvm
-        self.path = self._java("hadoop.fs.Path")(str(uri))
+        self._new_path = self._java("hadoop.fs.Path")
+        self.path = self._new_path(str(uri))
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def below(self, name: str):
+        """The Hadoop path of an entry of this folder."""
+        return self._new_path(self.path, name)
+
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
@@ -41,7 +46,7 @@ class Location:
 
     def nested_names(self, pattern: str) -> list[str]:
         """Names of the entries of this folder's subfolders that match a glob pattern."""
-        found = self.file_system.globStatus(self._java("hadoop.fs.Path")(self.path, f"*/{pattern}"))
+        found = self.file_system.globStatus(self.below(f"*/{pattern}"))
         return [status.getPath().getName() for status in found or []]
 
     def count(self, pattern: str) -> int:
@@ -72,7 +77,7 @@ class Location:
 
     def create(self, content: bytes) -> None:
         """Create this file so that readers see all of it or none. It must not exist yet."""
-        draft = self._java("hadoop.fs.Path")(self.path.getParent(), f".{uuid4().hex}.draft")
+        draft = self._new_path(self.path.getParent(), f".{uuid4().hex}.draft")
         stream = self.file_system.create(draft, False)
         try:
             stream.write(content)
