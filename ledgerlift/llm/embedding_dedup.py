@@ -36,19 +36,21 @@ def link_embeddings(
     recall: float = 0.99,
     sample_size: int = 5_000,
     tile_rows: int = 512,
+    max_lengths: int = 16,
 ) -> DataFrame:
     """Per row: `vec_id`, `n_links`, `component_id` (the smallest id that links reach), `kept`.
 
     Vectors of equal `label` and length link if their cosine in double precision is `threshold` or
     more. No pair below it is linked. Of the pairs just at it, the share `recall` is found, and more
-    of the closer ones. Codes are learned from at most `sample_size` vectors of the commonest
-    length; all vectors are indexed, and those of other lengths are compared exhaustively.
+    of the closer ones. Each of the `max_lengths` commonest lengths gets codes of its own, learned
+    from at most `sample_size` vectors. All vectors are indexed; those of any further length, or of
+    one too rare to fill a tile, are compared exhaustively.
 
     A row links with nothing if its id, label or `embedding` is null, or if the vector is zero or
     has null or non-finite components. Repeated rows link with each other. Components are named by
     ids, so one id on different vectors can join theirs. Other columns are ignored.
     """
-    require_positive(sample_size=sample_size, tile_rows=tile_rows)
+    require_positive(sample_size=sample_size, tile_rows=tile_rows, max_lengths=max_lengths)
     if not (0 < threshold <= 1 and 0 < recall <= 1):
         raise InvalidArgument("threshold and recall must be above 0 and at most 1")
     rows = embeddings.select(
@@ -68,9 +70,12 @@ def link_embeddings(
         .withColumn("point", F.monotonically_increasing_id())
     )
     with ScratchCopy(distinct) as stored:
-        sample, count = _sample(stored.rows, sample_size)
-        coder = fit_coder(sample, count.bit_length() + _SPARE_KEY_BITS, threshold, recall)
-        points = materialize(_coded(stored.rows, coder, Cliques.in_sample(sample, threshold)))
+        models = {}
+        for length, count in _common_lengths(stored.rows, max_lengths, tile_rows):
+            sample = _sample(stored.rows, length, sample_size)
+            coder = fit_coder(sample, count.bit_length() + _SPARE_KEY_BITS, threshold, recall)
+            models[length] = coder, Cliques.in_sample(sample, threshold)
+        points = materialize(_coded(stored.rows, models))
 
     rerank = partial(_rerank, threshold=threshold)
     schema = "point long, links long, node long, root long"
@@ -109,28 +114,32 @@ def _content() -> Column:
     return F.when(usable & F.exists("embedding", lambda value: value != 0), F.struct(*halves))
 
 
-def _sample(points: DataFrame, size: int) -> tuple[np.ndarray, int]:
-    """Some of the vectors of the commonest length, and the number of all of them."""
+def _common_lengths(points: DataFrame, limit: int, tile_rows: int) -> list[tuple[int, int]]:
+    """The commonest length and the next ones that overfill a tile, with their numbers of points."""
     lengths = points.groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return np.ones((1, 1)), 0
-    length, count = commonest
+    ranked = lengths.orderBy(F.desc("count"), "length").limit(limit).collect()
+    return [*ranked[:1], *((length, count) for length, count in ranked[1:] if count > tile_rows)]
+
+
+def _sample(points: DataFrame, length: int, size: int) -> np.ndarray:
     sample = bounded_sample(points.where(F.size("embedding") == length), size, "content")
-    return _matrix(sample.select("embedding").toArrow()[0].combine_chunks(), length), count
+    return _matrix(sample.select("embedding").toArrow()[0].combine_chunks(), length)
 
 
-def _coded(points: DataFrame, coder: BinaryCoder, cliques: Cliques) -> DataFrame:
-    """Add `keys` and `clique`. Vectors of another length than the coder's all get the one key 0."""
+def _coded(points: DataFrame, models: dict[int, tuple[BinaryCoder, Cliques]]) -> DataFrame:
+    """Add `keys` and `clique`. Vectors of a length without a model all get the one key 0."""
     ship_library(points.sparkSession)
-    length = len(coder.centre)
 
     @F.arrow_udf("struct<keys: array<long>, clique: long>")
     def code(vectors: pa.Array) -> pa.Array:
-        fits = vectors.value_lengths().to_numpy() == length
-        fitting, clique = _matrix(vectors.filter(fits), length), np.full(len(fits), NO_CLIQUE)
-        clique[fits], coded = cliques.of(fitting), iter(coder.keys(fitting))
-        keys = pa.array([next(coded) if fit else [0] for fit in fits], pa.list_(pa.int64()))
+        lengths = vectors.value_lengths().to_numpy()
+        clique, coded = np.full(len(lengths), NO_CLIQUE), {}
+        for length, (coder, cliques) in models.items():
+            fits = lengths == length
+            fitting = _matrix(vectors.filter(fits), length)
+            clique[fits], coded[length] = cliques.of(fitting), iter(coder.keys(fitting))
+        keys = [next(coded[length]) if length in coded else [0] for length in lengths.tolist()]
+        keys = pa.array(keys, pa.list_(pa.int64()))
         return pa.StructArray.from_arrays([keys, pa.array(clique)], ["keys", "clique"])
 
     return points.withColumn("code", code("embedding")).select(*points.columns, "code.*")
