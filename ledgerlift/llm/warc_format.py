@@ -5,12 +5,16 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 _GZIP = b"\x1f\x8b\x08"
 _BREAK = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(_GZIP + b"|" + _VERSION.pattern)
+# A second version line means that a header was cut off and the next record follows.
+_HEADER_END = re.compile(_BREAK + b"|" + _VERSION.pattern + rb"(?!\r\n)")
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 _MAX_HEADER_BYTES = 8 * 2**20
 _MAX_MEMBER_BYTES = 2**31 - 1
@@ -25,6 +29,11 @@ class Record(NamedTuple):
     fields: dict[str, str]
     block: bytes
 
+    @property
+    def identity(self) -> tuple[str, str | None]:
+        """What tells this record from all others: its id and its block's digest."""
+        return self.fields["warc-record-id"], self.fields.get("warc-block-digest")
+
     @property
     def payload(self) -> bytes:
         """The block without the HTTP header, if it has one."""
@@ -41,7 +50,11 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    """A check has failed."""
+    """A check has failed, in a gzip member after `inflated` had come out of it."""
+
+    def __init__(self, reason: str, inflated: bytes = b""):
+        super().__init__(reason)
+        self.inflated = inflated
 
 
 def digest(content: bytes) -> str:
@@ -61,8 +74,11 @@ def salvage(archive: bytes, layers: int = 8) -> Iterator[Record | Gap]:
 
     After a failed check it goes on at the next gzip member or version line that passes all checks.
     What lies below more `layers` of gzip is a gap, since a crawled file may unpack to itself.
+
+    A damaged member is a gap as a whole. If it holds many records, as a file gzipped in one piece
+    does, those before the damage are still returned where their block digest vouches for them.
     """
-    at, gap = 0, None
+    at, gap, rescued = 0, None, set()
     while at < len(archive):
         try:
             if archive.startswith(_GZIP, at):
@@ -71,12 +87,16 @@ def salvage(archive: bytes, layers: int = 8) -> Iterator[Record | Gap]:
                 content, end = _member(archive, at)
                 found = (item._replace(start=at, end=end) for item in salvage(content, layers - 1))
             else:
-                found = [_record(archive, at)]
-                end = found[0].end
+                record = _record(archive, at)
+                # What a damaged member stores uncompressed is met again by the search through it.
+                found, end = [] if record.identity in rescued else [record], record.end
         except _Damage as damage:
             following = _ANY_START.search(archive, at + 1)
             end = following.start() if following else len(archive)
             gap = gap._replace(end=end) if gap else Gap(at, end, str(damage))
+            for record in _leading(damage.inflated):
+                rescued.add(record.identity)
+                yield record._replace(start=at, end=end)
         else:
             if gap:
                 yield gap
@@ -92,25 +112,35 @@ def _member(archive: bytes, at: int) -> tuple[bytes, int]:
     while not inflater.eof:
         step = archive[at : at + _INFLATE_STEP]
         if not step:
-            raise _Damage("truncated gzip member")
+            raise _Damage("truncated gzip member", bytes(content))
         try:
             content += inflater.decompress(step)
         except zlib.error:
-            raise _Damage("corrupt gzip member") from None
+            raise _Damage("corrupt gzip member", bytes(content)) from None
         if len(content) > _MAX_MEMBER_BYTES:
             raise _Damage("gzip member larger than a row can be")
         at += len(step)
     return bytes(content), at - len(inflater.unused_data)
 
 
+def _leading(inflated: bytes) -> Iterator[Record]:
+    """The records of a damaged member that have a checked digest and a version line after them."""
+    at = 0
+    with suppress(_Damage):
+        while _VERSION.match(inflated, (record := _record(inflated, at)).end):
+            if _labelled(record.fields)[0] in _ALGORITHMS:
+                yield record
+            at = record.end
+
+
 def _record(archive: bytes, at: int) -> Record:
     version = _VERSION.match(archive, at)
     if not version:
         raise _Damage("no version line")
-    header_end = archive.find(_BREAK, at, at + _MAX_HEADER_BYTES)
-    # A second version line means that the header was cut off and the next record follows.
-    if header_end < 0 or _VERSION.search(archive, version.end(), header_end):
+    ending = _HEADER_END.search(archive, at + 1, at + _MAX_HEADER_BYTES)
+    if not ending or ending[0] != _BREAK:
         raise _Damage("truncated header")
+    header_end = ending.start()
     header = _FOLDED_LINE.sub(" ", archive[version.end() : header_end].decode(errors="replace"))
     lines = [line.partition(":") for line in header.split("\r\n")]
     fields = {name.lower(): value.strip() for name, _, value in lines}
@@ -124,15 +154,20 @@ def _record(archive: bytes, at: int) -> Record:
     if not archive.startswith(_BREAK, block_end):
         raise _Damage("wrong content length")
     block = archive[block_start:block_end]
-    if not _has_digest(block, fields.get("warc-block-digest", "")):
+    if not _has_digest(block, *_labelled(fields)):
         raise _Damage("wrong block digest")
     return Record(at, block_end + len(_BREAK), fields, block)
 
 
-def _has_digest(content: bytes, labelled: str) -> bool:
+def _labelled(fields: dict[str, str]) -> tuple[str, str]:
+    """The algorithm and the value of a record's block digest, in lower case."""
+    algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
+    return algorithm, stated
+
+
+def _has_digest(content: bytes, algorithm: str, stated: str) -> bool:
     """Digests are written in base32 or hex. A missing one or an unknown algorithm passes."""
-    algorithm, _, stated = labelled.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _ALGORITHMS:
         return True
     actual = hashlib.new(algorithm, content).digest()
     in_base32 = base64.b32encode(actual).decode().lower()

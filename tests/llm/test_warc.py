@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -60,6 +61,34 @@ def test_a_record_within_a_payload_is_content_and_a_member_may_hold_many_records
     assert blocks(salvage(archive)) == blocks(salvage(gzip.compress(archive))) == [record(9), b""]
 
 
+@pytest.mark.parametrize("tail", [b"", b"\xff" * 40_000], ids=["cut off", "overwritten"])
+def test_a_file_gzipped_in_one_piece_keeps_the_records_before_the_damage(tail):
+    member = gzip.compress(b"".join(map(record, range(2000))))
+    damaged = member[: len(member) // 2] + tail
+    *found, gap, last = salvage(damaged + gzip.compress(record(9)))
+    assert 900 < len(found) <= 1000
+    assert blocks(found) == [prose(number, 40).encode() for number in range(len(found))]
+    assert (gap.start, gap.end) == (0, len(damaged)) and last.block == prose(9, 40).encode()
+
+
+def test_a_damaged_member_gives_no_record_that_cannot_be_checked():
+    unchecked = record(0).replace(b"WARC-Block-Digest", b"X-Remark")
+    member = gzip.compress(unchecked + record(1) + record(2))
+    assert blocks(salvage(member[:-30])) == [prose(1, 40).encode()]
+
+
+def test_a_damaged_member_without_compression_gives_each_record_once():
+    member = gzip.compress(record(0) + record(1) + record(2), compresslevel=0)
+    assert blocks(salvage(member[:-30])) == [prose(number, 40).encode() for number in range(2)]
+
+
+def test_a_long_run_of_version_lines_is_passed_in_linear_time():
+    started = time.process_time()
+    gap, last = salvage(b"WARC/1.1\r\n" * 200_000 + record(1))
+    assert gap == Gap(0, last.start, "truncated header") and last.start == 2_000_000
+    assert time.process_time() - started < 20
+
+
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 def test_pages_come_back_with_revisits_of_the_largest_id(spark, tmp_path, setting, threshold):
     setting("spark.sql.autoBroadcastJoinThreshold", threshold)
