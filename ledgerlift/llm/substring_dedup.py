@@ -1,19 +1,21 @@
 """Passages that repeat across documents, exactly or nearly.
 
 1. Compact windows group each document's passages by bands of min-hashes.
-2. A group whose signature other documents share is paired with that signature's first holder
-   only, so a passage that a million documents hold makes a million pairs and no more.
+2. A group whose signature other documents share is paired with that signature's first holder,
+   so a passage that a million documents hold makes a million pairs and no more.
 3. The paired stretches are fetched, and every passage in them is verified by its Jaccard
    similarity. Passages that were not found verbatim in the first holder are then grouped by their
    whole content, so no exact repeat among the later holders is lost.
 4. Two later holders that resemble each other more than the first one share shingles that it lacks.
    Their passages are signed again by the min-hashes of just those, and paired and verified anew.
+5. Passages that still have no source meet the earlier holders of their rarest shingles, in growing
+   batches, until they have one or no holder is left. No number of unlike holders can hide a source.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,20 @@ from ledgerlift.errors import InvalidArgument
 from ledgerlift.llm.arrays import gram_hashes, mix, ranges, runs
 from ledgerlift.llm.compact_windows import Shingles, band_signatures, novel_minima
 from ledgerlift.llm.frames import look_up, replace_spans, require_positive
-from ledgerlift.llm.workers import by_bytes, decoded, map_batches, numbers, utf8
+from ledgerlift.llm.prefix_filter import in_repetitive_passage, probes
+from ledgerlift.llm.workers import Batches, by_bytes, decoded, map_batches, numbers, utf8
 from ledgerlift.operators.hot_keys import find_hot_keys
+from ledgerlift.operators.sizing import task_count
 from ledgerlift.operators.skew import join_dimension
 from ledgerlift.sources.scratch import ScratchCopy, materialize
 
 # Stretches are fetched and paired by the tile in which they start, which bounds their length.
 _TILE_CHARS = 2048
 _PASSAGES_PER_STEP = 10_000
+# The first batch of holders that a passage without a source meets, and how the batches grow.
+_FIRST_HOLDERS, _HOLDERS_GROWTH = 16, 64
+_HOLDERS = "signature long, doc_id long, tile int, at int, repetitive boolean"
+_PROBES = "signature long, earlier long, doc_id long, tile long, start int, end int"
 _SIGNATURES = "signature long, doc_id long, start int, chars int"
 _OUTCOMES = f"kind int, {_SIGNATURES}, source_doc_id long, similarity double"
 # The kinds of outcomes: a similar stretch, a passage's content hash, a min-hash of what is novel.
@@ -47,7 +55,8 @@ class RepeatRule:
     A passage of `min_words` words repeats if its set of shingles has at least the Jaccard
     `similarity` with that of a passage in a document with a smaller id. Exact repeats are always
     found. Others are if all min-hashes of one band agree, which by default has a chance of 0.95
-    for a single passage at the threshold, and more for a longer stretch.
+    for a single passage at the threshold, and more for a longer stretch, however many other
+    documents have that band.
     """
 
     min_words: int = 50
@@ -80,10 +89,14 @@ def find_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
         signed = map_batches(texts, partial(_sign, rule), _SIGNATURES, by_bytes())
         with_first = _verified_pairs(texts, signed, rule, sign_rest=True)
         among_later = _verified_pairs(texts, _signed(with_first, _NOVELTY), rule, sign_rest=False)
-    similar = with_first.union(among_later).where(F.col("kind") == _SIMILAR)
-    exact = _with_first_holder(_signed(with_first, _CONTENT)).where("source.doc_id < doc_id")
-    exact = exact.select("doc_id", "start", "chars", "source.doc_id", F.lit(1.0))
-    return _merged(similar.drop("kind", "signature").union(exact))
+        rest = _signed(with_first, _CONTENT)
+        exact = _with_first_holder(rest).where("source.doc_id < doc_id")
+        exact = exact.select("doc_id", "start", "chars", "source.doc_id", F.lit(1.0))
+        found = _merged(_similar(with_first.union(among_later)).union(exact))
+        found = found.selectExpr(
+            "doc_id", "start", "end - start AS chars", "source_doc_id", "similarity"
+        )
+        return _merged(_with_hidden_sources(texts, rest, materialize(found), rule))
 
 
 def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
@@ -122,6 +135,133 @@ def _verified_pairs(
         return materialize(map_batches(fetched, verify, _OUTCOMES, by_bytes()))
 
 
+def _with_hidden_sources(
+    texts: DataFrame, rest: DataFrame, found: DataFrame, rule: RepeatRule
+) -> DataFrame:
+    """`found`, and what the passages of `rest` that it gives no source repeat of each other."""
+    with (
+        ScratchCopy(_variants(texts, rest)) as variants,
+        ScratchCopy(_ranked_holders(variants.rows, rule)) as holders,
+        ScratchCopy(_with_counts(variants.rows, holders.rows, rule)) as counted,
+    ):
+        parts, waiting, met, upto = [found], counted.rows, 0, _FIRST_HOLDERS
+        while True:
+            found = reduce(DataFrame.union, parts)
+            asking = _probes(waiting, found, rule).where(F.col("earlier") > met)
+            with ScratchCopy(asking, most=F.max("earlier")) as asked:
+                if asked.metrics["most"] is None:
+                    return found
+                batch = holders.rows.where(F.col("earlier").between(met, upto - 1))
+                parts.append(_verified_holders(asked.rows, batch, variants.rows, rule))
+                if asked.metrics["most"] <= upto:
+                    return found.union(parts[-1])
+                places = asked.rows.where(F.col("earlier") > upto).select(_place("doc_id", "tile"))
+                waiting = materialize(waiting.join(places.distinct(), "place", "left_semi"))
+            met, upto = upto, upto * _HOLDERS_GROWTH
+
+
+def _variants(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """The excerpts that hold these passages. Of equal ones, the first stands for all."""
+    start = F.col("start")
+    extents = {"tile": F.floor(start / _TILE_CHARS), "end": start + F.col("chars")}
+    excerpts = _excerpts(texts, passages.withColumns(extents)).groupBy("excerpt")
+    firsts = excerpts.agg(F.min(F.struct("place", "origin")).alias("first"))
+    return firsts.select("first.*", "excerpt")
+
+
+def _ranked_holders(variants: DataFrame, rule: RepeatRule) -> DataFrame:
+    """Where the shingles stand that several documents hold, and how often `earlier` ones do."""
+
+    def cut(batch: pa.RecordBatch) -> Iterator[list]:
+        shingles = Shingles(decoded(batch["text"]), rule.shingle_words)
+        starts, (doc_id, tile) = shingles.bounds[:-1], numbers(batch, "doc_id", "tile")
+        row, at = ranges(starts, shingles.ends - starts)
+        place = [doc_id[row], tile[row], at - starts[row]]
+        repetitive = in_repetitive_passage(shingles, at, rule.width)
+        yield [shingles.hashes[at].view(np.int64), *place, repetitive]
+
+    excerpts = variants.select("place.*", utf8("excerpt").alias("text"))
+    in_order = Window.partitionBy("signature").orderBy("doc_id")
+    ranked = map_batches(excerpts, cut, _HOLDERS, by_bytes()).withColumns(
+        {"earlier": F.rank().over(in_order) - 1, "next": F.lead("doc_id").over(in_order)}
+    )
+    return ranked.where("earlier > 0 OR next IS NOT NULL").drop("next")
+
+
+def _with_counts(variants: DataFrame, holders: DataFrame, rule: RepeatRule) -> DataFrame:
+    """The excerpts of which earlier documents hold enough for a repeat, with the `counts`."""
+    known = holders.where("earlier > 0").withColumn("tile", F.col("tile").cast("long"))
+    counts = known.groupBy("doc_id", "tile")
+    counts = counts.agg(F.collect_list(F.struct("at", "earlier")).alias("counts"))
+    counts = counts.where(F.size("counts") >= rule.similarity * rule.width)
+    return variants.join(counts.select(_place("doc_id", "tile"), "counts"), "place")
+
+
+def _probes(counted: DataFrame, found: DataFrame, rule: RepeatRule) -> DataFrame:
+    """The shingles by which stretches seek a source; inverted, they seek a repetitive one."""
+
+    def choose(batch: pa.RecordBatch) -> Iterator[list]:
+        shingles, chosen = Shingles(decoded(batch["text"]), rule.shingle_words), []
+        every = np.arange(len(shingles.hashes))
+        starts, ends = shingles.span(every, every)
+        places = zip(*numbers(batch, "doc_id", "tile", "origin"))
+        for row, (doc_id, tile, origin) in enumerate(places):
+            own = slice(shingles.bounds[row], shingles.ends[row])
+            hashes, start, end = shingles.hashes[own], starts[own] + origin, ends[own] + origin
+            (at, count), (low, high) = (
+                [field.to_numpy() for field in batch[name][row].values.flatten()]
+                for name in ("counts", "spans")
+            )
+            earlier, reach = np.zeros(len(hashes), np.int64), np.zeros(len(hashes) + 1, np.int64)
+            earlier[at] = count
+            np.maximum.at(reach, np.searchsorted(start, low), np.searchsorted(end, high, "right"))
+            reach, keys = np.maximum.accumulate(reach), hashes.view(np.int64)
+            for first, last, *sought in probes(hashes, earlier, reach, rule.width, rule.similarity):
+                stretch = (doc_id, tile, start[first], end[last])
+                for at, key in zip(sought, (keys, ~keys)):
+                    chosen.append(np.stack(np.broadcast_arrays(key[at], earlier[at], *stretch)))
+        if chosen:
+            yield list(np.hstack(chosen))
+
+    start, end = F.col("start"), F.col("start") + F.col("chars")
+    # An excerpt reaches into the tile after its own.
+    tiles = F.sequence(F.floor(start / _TILE_CHARS) - 1, F.floor(end / _TILE_CHARS))
+    spans = found.withColumn("tile", F.explode(tiles)).groupBy(_place("doc_id", "tile"))
+    spans = spans.agg(F.collect_list(F.struct(start, end.alias("end"))).alias("spans"))
+    excerpts = counted.join(spans, "place", "left").select(
+        *("place.*", "origin", "counts"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        utf8("excerpt").alias("text"),
+    )
+    return map_batches(excerpts, choose, _PROBES, by_bytes())
+
+
+def _verified_holders(
+    asked: DataFrame, holders: DataFrame, variants: DataFrame, rule: RepeatRule
+) -> DataFrame:
+    """What the asking stretches repeat of the earlier excerpts that hold their shingles."""
+    inverted = holders.where("repetitive").withColumn("signature", F.bitwise_not("signature"))
+    sources = holders.union(inverted).selectExpr(
+        "signature", "doc_id AS source_doc_id", "CAST(tile AS long) AS source_tile"
+    )
+    met = join_dimension(asked, sources, "signature").where("source_doc_id < doc_id")
+    met = met.groupBy("doc_id", "tile", "source_doc_id", "source_tile")
+    with ScratchCopy(met.agg(F.min("start").alias("start"), F.max("end").alias("end"))) as pairs:
+        # Pairs are small to store and costly to verify, so their size must not decide the tasks.
+        dealt = pairs.rows.repartition(task_count(asked.sparkSession))
+        fetched = _with_texts(dealt, variants, whole_source=True)
+        verify = partial(_verify, rule, False)
+        return materialize(_similar(map_batches(fetched, verify, _OUTCOMES, _by_both_texts)))
+
+
+def _by_both_texts(batches: Batches) -> Batches:
+    return by_bytes("source_text")(by_bytes()(batches))
+
+
+def _similar(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("kind") == _SIMILAR).drop("kind", "signature")
+
+
 def _signed(outcomes: DataFrame, kind: int) -> DataFrame:
     return outcomes.where(F.col("kind") == kind).select("signature", "doc_id", "start", "chars")
 
@@ -191,18 +331,17 @@ def _excerpts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return once.agg(F.max("text").alias("excerpt"))
 
 
-def _with_texts(pairs: DataFrame, excerpts: DataFrame) -> DataFrame:
+def _with_texts(pairs: DataFrame, excerpts: DataFrame, whole_source: bool = False) -> DataFrame:
     def stretch(start: str, end: str) -> Column:
         position = F.col(start) - F.col("origin") + 1
         return F.substring("excerpt", position, F.col(end) - F.col(start))
 
     source = _place("source_doc_id", "source_tile")
+    source_text = F.col("excerpt") if whole_source else stretch("source_start", "source_end")
     sourced = join_dimension(pairs.select("*", source), excerpts, "place").select(
         _place("doc_id", "tile"),
         *("doc_id", "source_doc_id", "start", "end"),
-        utf8(
-            F.when(F.col("source_doc_id") < F.col("doc_id"), stretch("source_start", "source_end"))
-        ).alias("source_text"),
+        utf8(F.when(F.col("source_doc_id") < F.col("doc_id"), source_text)).alias("source_text"),
     )
     return sourced.join(excerpts, "place").select(
         "doc_id",

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from ledgerlift.llm import RepeatRule, find_repeats, remove_repeats
 from ledgerlift.llm.arrays import mix
 from ledgerlift.llm.compact_windows import Shingles, band_signatures, compact_windows, novel_minima
+from ledgerlift.llm.prefix_filter import probes
 from ledgerlift.llm.queries import read_table, repeated_passages
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -125,6 +126,42 @@ def test_an_unlike_first_holder_hides_no_near_repeat_between_later_ones(spark):
     assert found <= {(3 * seed + 2, 3 * seed + 1) for seed in range(200)} and len(found) >= 180
 
 
+def test_dozens_of_unlike_holders_hide_no_near_repeat(spark):
+    """Each holder has the passage but for two words, so all its shingles have many holders."""
+    draw, rule, texts, expected = random.Random(7), RepeatRule(), [], set()
+
+    def bands(text):
+        shingles = Shingles([text], rule.shingle_words)
+        return {band_signatures(shingles, rule.width, range(at, at + 2))[0][0] for at in (0, 2, 4)}
+
+    for seed in range(40):
+        words, family = prose(seed, 50).split(), []
+        for holder in range(60):
+            unlike = list(words)
+            for place in (draw.randrange(4, 22), draw.randrange(27, 46)):
+                unlike[place] = f"other{holder}"
+            family.append(tuple(unlike))
+        family += [tuple(words), (*words[:24], "changed", *words[25:])]
+        for at, ours in enumerate(family):
+            similar = [theirs for theirs in family[:at] if jaccard(ours, theirs, 5) >= 0.8]
+            if any(bands(" ".join(ours)) & bands(" ".join(theirs)) for theirs in similar):
+                expected.add(len(texts) + at)
+        texts += map(" ".join, family)
+    found = {row[:2] for row in find_repeats(documents(spark, texts)).collect()}
+    assert found <= {(62 * seed + 61, 62 * seed + 60) for seed in range(40)}
+    assert len(expected) > 35 and not expected - {doc_id for doc_id, _ in found}
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(*[st.lists(st.integers(0, 7), min_size=8, max_size=8)] * 2, st.permutations(range(1, 9)))
+def test_the_probes_of_a_passage_meet_every_similar_one(ours, theirs, counts):
+    theirs = {ours[0], *theirs[1:-1], ours[-1]}
+    hashes, earlier = np.array(ours), np.array(counts)[ours]
+    [(_, _, rarest, further)] = probes(hashes, earlier, np.zeros(8, int), 8, 0.6)
+    if len(theirs & set(ours)) / len(theirs | set(ours)) >= 0.6:
+        assert theirs & {*hashes[rarest], *(hashes[further] if len(theirs) < 8 else [])}
+
+
 def test_an_edited_copy_of_an_edited_copy_repeats_the_copy(spark, no_broadcast):
     texts = []
     for seed in range(200):
