@@ -2,8 +2,9 @@
 
 If a passage of n characters occurs in a text with at most k edits, the two share at least
 n + 1 - q(k + 1) q-grams, all on k + 1 neighbouring diagonals. Shared q-grams are therefore counted
-in overlapping bands of diagonals, and only bands that reach this bound are aligned. The filter
-loses no occurrence. Documents are never shuffled; the benchmark comes to them in bounded blocks.
+in overlapping bands of diagonals. The count slides along each band, and only passages that reach
+this bound are aligned. The filter loses no occurrence. Documents are never shuffled; the benchmark
+comes to them in bounded blocks.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ from ledgerlift.sources.scratch import ScratchCopy, materialize
 _ALPHABET = Alphabet(lambda character: character.lower() if character.isalnum() else " ")
 _HITS_PER_STEP = 1_000_000
 _BANDS_PER_STEP = 4096
+# Long items are indexed in overlapping sections, each as long as so many passages.
+_SECTION_PASSAGES = 4
 _OUTSIDE = np.uint32(2**32 - 1)
 _MATCHES = "doc_id long, item_id long, passage long, start long, end long, edits int"
 
@@ -33,10 +36,10 @@ _MATCHES = "doc_id long, item_id long, passage long, start long, end long, edits
 class LeakRule:
     """What counts as a leak. Case is ignored, and all between letters and digits is one space.
 
-    Items are cut into overlapping passages of `passage_chars`, by default some thirteen words. A
-    shorter item is one passage, and one under `min_chars` is too short to be evidence. A passage
-    leaks where it occurs with at most `error_rate` edits per character, but always with fewer edits
-    than it has disjoint q-grams, as the lemma needs.
+    Any `passage_chars` consecutive characters of an item are a passage, by default some thirteen
+    words. A shorter item is one passage, and one under `min_chars` is too short to be evidence. A
+    passage leaks where it occurs with at most `error_rate` edits per character, but always with
+    fewer edits than it has disjoint q-grams, as the lemma needs.
     """
 
     passage_chars: int = 80
@@ -52,29 +55,36 @@ class LeakRule:
         return np.minimum(np.int64(chars * self.error_rate + 1e-9), chars // self.q - 1)
 
     def passages(self, item: str) -> list[str]:
-        """They start so densely that any `passage_chars` copied from the item match one of them."""
+        """All distinct passages of an item."""
+        return self.sections(item, self.passage_chars)
+
+    def sections(self, item: str, chars: int) -> list[str]:
+        """Distinct parts of up to `chars` that overlap so that every passage lies within one."""
         if len(item) < self.min_chars:
             return []
         last = max(len(item) - self.passage_chars, 0)
-        starts = [*range(0, last, 2 * self.edit_budget(self.passage_chars) + 1), last]
-        return list(dict.fromkeys(item[start : start + self.passage_chars] for start in starts))
+        starts = range(0, last + 1, chars - self.passage_chars + 1)
+        return list(dict.fromkeys(item[start : start + chars] for start in starts))
 
 
 class _PassageIndex:
-    """The q-grams of a block of passages."""
+    """The q-grams of a block of sections. A passage is known by its place in their joined codes."""
 
-    def __init__(self, passages: list[str], rule: LeakRule):
+    def __init__(self, sections: list[str], rule: LeakRule):
         self._q, self._chars = rule.q, rule.passage_chars
+        self._span = _SECTION_PASSAGES * self._chars
         self._half_band = int(rule.edit_budget(self._chars)) + 1
-        self._codes = np.array(passages, f"<U{self._chars}").view("<u4").reshape(-1, self._chars)
-        self._lengths = np.array([len(passage) for passage in passages], np.int64)
+        self._codes = np.array(sections, f"<U{self._span}").view("<u4")
+        sizes = np.array([len(section) for section in sections], np.int64)
+        self._lengths = np.minimum(sizes, self._chars)
+        self._last_starts = sizes - self._lengths
         self._budgets = rule.edit_budget(self._lengths)
         self._needed = self._lengths + 1 - rule.q * (self._budgets + 1)
 
-        _, places = ranges(np.arange(len(passages)) * self._chars, self._lengths - rule.q + 1)
-        hashes = gram_hashes(self._codes.ravel(), rule.q)[places]
+        _, places = ranges(np.arange(len(sections)) * self._span, sizes - rule.q + 1)
+        hashes = gram_hashes(self._codes, rule.q)[places]
         order = np.argsort(hashes)
-        self._passage, self._offset = np.divmod(places[order].astype(np.int32), self._chars)
+        self._section, self._offset = np.divmod(places[order].astype(np.int32), self._span)
         self._starts, self._ends = runs(hashes[order])
         self._hashes = hashes[order][self._starts]
         # A sparse table of the hashes' first bits turns most of a text's q-grams away at once.
@@ -83,14 +93,32 @@ class _PassageIndex:
         self._occupied[self._hashes >> self._shift] = True
 
     def occurrences(self, texts: FoldedTexts) -> Iterator[tuple]:
-        """Arrays of text number, passage number, first and last position, and edits."""
-        for text, passage, diagonal in self._bands(texts):
-            for start in range(0, len(text), _BANDS_PER_STEP):
+        """Arrays of text number, section number, passage hash, first and last position, edits."""
+        for candidates in self._candidates(texts):
+            for start in range(0, len(candidates[0]), _BANDS_PER_STEP):
                 part = slice(start, start + _BANDS_PER_STEP)
-                yield self._align(texts, text[part], passage[part], diagonal[part])
-
-    def _bands(self, texts: FoldedTexts) -> Iterator[tuple]:
-        """Text, passage and lowest diagonal of the bands that hold as many q-grams as needed."""
+                yield from self._verified(texts, *(column[part] for column in candidates))
+
+    def _verified(self, texts: FoldedTexts, *candidates: np.ndarray) -> Iterator[tuple]:
+        """Neighbouring passages are aligned only if the part that they all hold is in budget."""
+        text, low, high, diagonal = candidates
+        lengths, budgets = self._lengths[low // self._span], self._budgets[low // self._span]
+        *_, edits = self._align(texts, text, high, lengths - (high - low), diagonal + high - low)
+        groups, places = ranges(low, (high - low + 1) * (edits <= budgets))
+        for start in range(0, len(groups), _BANDS_PER_STEP):
+            part = slice(start, start + _BANDS_PER_STEP)
+            group, place = groups[part], places[part]
+            lowest = diagonal[group] + place - low[group]
+            first, last, edits = self._align(texts, text[group], place, lengths[group], lowest)
+            content = gram_hashes(self._codes[place + np.arange(self._chars)[:, None]], self._chars)
+            columns = text[group], place // self._span, content[0].view("i8"), first, last, edits
+            yield tuple(column[edits <= budgets[group]] for column in columns)
+
+    def _candidates(self, texts: FoldedTexts) -> Iterator[tuple]:
+        """Neighbouring passages that each have as many q-grams in one band as needed.
+
+        Arrays of text number, first and last passage, and the band's lowest diagonal for the first.
+        """
         hashes = gram_hashes(texts.codes, self._q)
         at = np.flatnonzero(self._occupied.take((hashes[1:] >> self._shift).view(np.int64))) + 1
         gram = np.searchsorted(self._hashes, hashes[at], "right") - 1
@@ -99,37 +127,61 @@ class _PassageIndex:
         hits = self._ends[gram] - self._starts[gram]
 
         # Texts are moved apart, so that no band takes hits from two of them.
-        gap = 2 * (self._chars + 2 * self._half_band)
+        gap = 2 * (self._span + 2 * self._half_band)
         moved_bounds = texts.bounds + gap * np.arange(1, len(texts.bounds) + 1)
         at = at + gap * (texts.text_of(at) + 1)
-        per_passage = moved_bounds[-1] // self._half_band + 2
+        per_section = moved_bounds[-1] // self._half_band + 2
         for part in slices_of(hits, _HITS_PER_STEP):
             part = slice(part.start, np.searchsorted(at, at[part.stop - 1] + gap // 2))
             hit, entry = ranges(self._starts[gram[part]], hits[part])
-            halves = (at[part][hit] - self._offset[entry]) // self._half_band
-            halves = np.sort(halves + self._passage[entry] * per_passage)
+            offsets = self._offset[entry]
+            halves = (at[part][hit] - offsets) // self._half_band
+            halves += self._section[entry] * per_section
+            halves, offsets = np.divmod(np.sort(halves * self._span + offsets), self._span)
 
             # A band is two neighbouring halves, so one of them has at least half of its hits.
             starts, ends = runs(halves)
             rich = halves[starts]
-            rich = rich[2 * (ends - starts) >= self._needed[rich // per_passage]]
+            rich = rich[2 * (ends - starts) >= self._needed[rich // per_section]]
             bands = np.union1d(rich - 1, rich)
-            counts = np.searchsorted(halves, bands + 2) - np.searchsorted(halves, bands)
-            bands = bands[counts >= self._needed[bands // per_passage]]
+            starts = np.searchsorted(halves, bands)
+            counts = np.searchsorted(halves, bands + 2) - starts
+            section, half = np.divmod(bands, per_section)
+            band, hit = ranges(starts, counts * (counts >= self._needed[section]))
+            band, low, high = self._slide(section, band, offsets[hit])
 
-            diagonal = bands % per_passage * self._half_band
+            diagonal, origin = half[band] * self._half_band, section[band] * self._span
             text = np.searchsorted(moved_bounds - gap // 2, diagonal, "right") - 1
-            yield text, bands // per_passage, diagonal - gap * (text + 1)
+            yield text, origin + low, origin + high, diagonal - gap * (text + 1) + low
+
+    def _slide(self, sections: np.ndarray, band: np.ndarray, offset: np.ndarray) -> tuple:
+        """From the hits of bands, the passages with enough: band, first and last start of a few."""
+        hits = np.sort(band * self._span + offset)
+        bands = band[runs(band)[0]]
+        owner, start = ranges(np.zeros_like(bands), self._last_starts[sections[bands]] + 1)
+        band = bands[owner]
+        section, opening = sections[band], band * self._span + start
+        closing = opening + self._lengths[section] - self._q
+        counts = np.searchsorted(hits, closing, "right") - np.searchsorted(hits, opening)
+        enough = counts >= self._needed[section]
+        band, start = band[enough], start[enough]
+        starts, ends = runs(band, start // max(self._chars // 2, 1))
+        return band[starts], start[starts], start[ends - 1]
 
     def _align(
-        self, texts: FoldedTexts, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
+        self,
+        texts: FoldedTexts,
+        text: np.ndarray,
+        place: np.ndarray,
+        lengths: np.ndarray,
+        diagonal: np.ndarray,
     ) -> tuple:
-        """Align each whole passage with the best stretch of its band; keep those within budget."""
+        """Align the codes at each `place` with the best stretch of a band: first, last, edits."""
         width = 2 * self._half_band
         at = diagonal + np.arange(self._chars + width)[:, None]
         inside = (at >= texts.bounds[text]) & (at < texts.bounds[text + 1] - 1)
         window = np.where(inside, texts.codes.take(at, mode="clip"), _OUTSIDE)
-        wanted, lengths = self._codes[passage].T.copy(), self._lengths[passage]
+        wanted = self._codes.take(place + np.arange(self._chars)[:, None], mode="clip")
 
         # A cell holds its edits times `width`, plus the lane in which its alignment began.
         lanes = np.arange(width, dtype=np.int32)[:, None]
@@ -144,8 +196,7 @@ class _PassageIndex:
         edits, first_lane = np.divmod(final.min(axis=0), width)
         first = np.maximum(diagonal + first_lane, texts.bounds[text])
         last = np.minimum(diagonal + lengths + final.argmin(axis=0), texts.bounds[text + 1] - 1) - 1
-        found = edits <= self._budgets[passage]
-        return text[found], passage[found], first[found], last[found], edits[found]
+        return first, last, edits
 
 
 def find_leaks(
@@ -157,11 +208,11 @@ def find_leaks(
     """One row for each `doc_id` and `item_id` of which the document holds a passage.
 
     `start` and `end` enclose the matches, in code points of the original text. `passages` counts
-    the item's passages that were found, and `edits` is what the best of them needed.
+    the item's distinct passages that were found, and `edits` is what the best of them needed.
 
-    At most `block_passages` passages are broadcast at a time, and the documents are read once per
-    block. Null and empty texts match nothing. Rows that share an id, or have none, count as one
-    document or item. Columns beside the ids and `text` are ignored.
+    At most as much text as `block_passages` passages hold is broadcast at a time, and the documents
+    are read once per block. Null and empty texts match nothing. Rows that share an id, or have
+    none, count as one document or item. Columns beside the ids and `text` are ignored.
     """
     require_positive(block_passages=block_passages)
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
@@ -186,17 +237,19 @@ def drop_contaminated(
     return look_up(docs, key, materialize(leaking), "left_anti").select("row.*")
 
 
-def _blocks(benchmark: DataFrame, rule: LeakRule, size: int) -> Iterator[pa.Table]:
-    """The benchmark's passages, `size` at a time. There is at least one block."""
+def _blocks(benchmark: DataFrame, rule: LeakRule, passages: int) -> Iterator[pa.Table]:
+    """The benchmark's sections, in at least one block, each as long as `passages` at most."""
+    per_section = min(passages, _SECTION_PASSAGES)
+    size, chars = passages // per_section, per_section * rule.passage_chars
 
     def cut(batch: pa.RecordBatch) -> Iterator[list]:
         items = FoldedTexts(decoded(batch["text"]), _ALPHABET).strings()
-        yield [batch["item_id"], [rule.passages(item) for item in items]]
+        yield [batch["item_id"], [rule.sections(item, chars) for item in items]]
 
     items = benchmark.select(F.col("item_id").cast("long"), utf8().alias("text")).distinct()
-    passages = map_batches(items, cut, "item_id long, passages array<string>", by_bytes())
-    passages = passages.select("item_id", F.explode("passages").alias("text"))
-    numbered = passages.withColumn("number", F.monotonically_increasing_id())
+    sections = map_batches(items, cut, "item_id long, sections array<string>", by_bytes())
+    sections = sections.select("item_id", F.explode("sections").alias("text"))
+    numbered = sections.withColumn("number", F.monotonically_increasing_id())
     with ScratchCopy(numbered, count=F.count("*")) as stored:
         rest = stored.rows
         for _ in range(0, max(stored.metrics["count"], 1), size):
@@ -207,15 +260,15 @@ def _blocks(benchmark: DataFrame, rule: LeakRule, size: int) -> Iterator[pa.Tabl
 
 def _search(texts: DataFrame, block: pa.Table, rule: LeakRule) -> DataFrame:
     """The occurrences of a block's passages, stored so that its index can be released."""
-    names = [block[name].combine_chunks() for name in ("item_id", "number")]
+    names = block["item_id"].combine_chunks()
     context = texts.sparkSession.sparkContext
-    shared = context.broadcast((_PassageIndex(block["text"].to_pylist(), rule), *names))
+    shared = context.broadcast((_PassageIndex(block["text"].to_pylist(), rule), names))
 
     def search(batch: pa.RecordBatch) -> Iterator[list]:
-        index, item_ids, passage_ids = shared.value
+        index, item_ids = shared.value
         folded = FoldedTexts(decoded(batch["text"]), _ALPHABET)
-        for text, passage, first, last, edits in index.occurrences(folded):
-            ids = [batch["doc_id"].take(text), item_ids.take(passage), passage_ids.take(passage)]
+        for text, section, passage, first, last, edits in index.occurrences(folded):
+            ids = [batch["doc_id"].take(text), item_ids.take(section), passage]
             yield [*ids, folded.original(first), folded.original(last) + 1, edits]
 
     try:

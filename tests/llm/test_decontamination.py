@@ -71,6 +71,20 @@ def test_any_eighty_copied_characters_are_found_and_located(spark):
         assert len(plain(text[row.start : row.end])) >= 70
 
 
+def test_every_excerpt_of_an_item_has_the_whole_edit_budget(spark):
+    item, draw, texts = prose(6, 110), random.Random(6), []
+    # Made up for the test: excerpts with eight garbled characters. Digits keep their outer spaces.
+    for start in range(len(item) - 79):
+        garbled = draw.sample(range(1, 79), 8)
+        excerpt = "".join("0" if at in garbled else item[start + at] for at in range(80))
+        texts.append(f"1{excerpt}1")
+    found = sorted(find_leaks(documents(spark, texts), benchmark(spark, [item])).collect())
+    assert len(found) == len(texts)
+    for row in found[::60]:
+        edits = [least_edits(item[at : at + 80], texts[row.doc_id]) for at in range(len(texts))]
+        assert (row.passages, row.edits) == (sum(count <= 8 for count in edits), min(edits))
+
+
 def test_a_passage_cut_over_two_documents_is_in_neither(spark):
     item = prose(2, 40)[:80]
     docs = documents(spark, [item[:40], item[40:]], partitions=1)
