@@ -36,16 +36,23 @@ def look_up(rows: DataFrame, key: Column, entries: DataFrame, how: str = "left")
 
 
 def with_offsets(
-    rows: DataFrame, group: str, order: list[str], weight: Column, name: str
+    rows: DataFrame,
+    group: str,
+    order: list[str],
+    weight: Column,
+    name: str,
+    rank: Column | None = None,
 ) -> DataFrame:
     """Add the summed `weight` of the earlier rows of each row's `group`, which is never null.
 
     Rows are ordered by a hash of the `order` columns and then by those columns. Ranges of the
     hash cut every group into even slices, so a group of any size is spread over all tasks, and the
     result does not depend on their number. `rows` is read twice and shuffled once.
+
+    A `rank` takes the place of the hash, and should be spread as evenly over all 64-bit integers.
     """
     bits = work_shares(rows.sparkSession).bit_length()
-    rank = F.xxhash64(F.lit(name), *order)
+    rank = F.xxhash64(F.lit(name), *order) if rank is None else rank
     sliced = rows.withColumn("_slice", F.shiftright(rank, 64 - bits))
 
     def earlier(value: Column, within: list[str], *by: Column | str) -> Column:

@@ -19,9 +19,11 @@ from ledgerlift.llm.arrays import ranges
 from ledgerlift.llm.frames import require_positive, with_offsets
 from ledgerlift.llm.tokens import tokenize
 from ledgerlift.llm.workers import by_bytes, map_batches, numbers
-from ledgerlift.sources.scratch import ScratchCopy
+from ledgerlift.operators.skew import join_dimension
+from ledgerlift.sources.scratch import ScratchCopy, materialize
 
 _ID_BYTES_PER_STEP = 2 * 2**20
+_ORDER = ["doc_id", "content"]
 _PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
@@ -36,7 +38,7 @@ class DeficitRoundRobin:
     """
 
     def __init__(self, sizes: Sequence[int], shares: Sequence[Fraction], length: int):
-        self.length, self.total = length, sum(sizes)
+        self.sizes, self.length, self.total = list(sizes), length, sum(sizes)
         phases, left = [], list(sizes)
         while any(left):
             weights = [share if size else 0 for share, size in zip(shares, left)]
@@ -103,6 +105,7 @@ def pack_documents(
     `mixture` gives sources their share of every sequence, for as long as they last. The others
     divide the rest by their size. Those that would get fewer than `min_run` tokens per sequence
     share one queue with the null source, so there are about `length / min_run` queues at most.
+    There they take turns by whole documents, each in proportion to its size.
 
     A null or empty text is `end_id` alone. Rows with repeated or null ids are each packed. Columns
     beside `doc_id`, `source` and `text` are ignored.
@@ -117,8 +120,10 @@ def pack_documents(
     encoded = encoded.withColumn("content", F.xxhash64("source", "ids"))
     stored = ScratchCopy(encoded, tokens=F.sum("tokens")).discard_on_exit()
     queue, schedule = _plan(stored.rows, stored.metrics["tokens"] or 0, named, length, min_run)
-    queued = stored.rows.withColumn("queue", queue)
-    queued = with_offsets(queued, "queue", ["doc_id", "content"], F.col("tokens"), "position")
+    rows = stored.rows.withColumn("queue", queue)
+    queued = with_offsets(rows.where("queue > 0"), "queue", _ORDER, F.col("tokens"), "position")
+    if schedule.sizes[0]:
+        queued = queued.unionByName(_interleaved(rows.where("queue = 0")))
 
     def cut(batch: pa.RecordBatch) -> Iterator[list]:
         doc, start, size, *place = schedule.pieces(*numbers(batch, "queue", "position", "tokens"))
@@ -168,6 +173,21 @@ def _plan(
     return F.coalesce(queue, F.lit(0)), schedule
 
 
+def _interleaved(pooled: DataFrame) -> DataFrame:
+    """Add the `position` in the shared queue, ordered by how far into its source each row lies."""
+    # Within a struct, the null source is a source like any other.
+    rows, tokens = pooled.withColumn("origin", F.struct("source")), F.col("tokens")
+    sizes = materialize(rows.groupBy("origin").agg(F.sum(tokens).alias("size")))
+    placed = with_offsets(rows, "origin", _ORDER, tokens, "ahead")
+    placed = join_dimension(placed, sizes, "origin", like=rows)
+    # Each source has its own phase, or all those of a single document would fall on one spot.
+    phase = F.shiftrightunsigned(F.xxhash64("source"), 32) / float(2**32)
+    progress = (F.col("ahead") + phase * tokens) / F.col("size")
+    rank = F.shiftleft(F.floor(progress * (2**52 - 1)) - 2**51, 12)
+    placed = with_offsets(placed, "queue", _ORDER, tokens, "position", rank)
+    return placed.select(*pooled.columns, "position")
+
+
 def _share(amount: np.ndarray, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """amount * part / whole to the nearest integer, exactly, although the product overflows."""
     estimate = (amount * (part / whole)).astype(np.int64)

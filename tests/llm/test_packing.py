@@ -118,6 +118,20 @@ def test_every_sequence_has_the_target_mixture_until_a_source_runs_dry(spark, no
     assert dry > 50 and mix[dry + 1]["web"] == pytest.approx(192, abs=1)
 
 
+def test_sources_that_share_a_queue_are_served_in_proportion(spark, no_broadcast):
+    small, text = [None, *(f"site{number}" for number in range(99))], prose(1, 10)
+    rows = [(at, text, source) for at, source in enumerate(small * 40 + ["web"] * 2000)]
+    pieces = pack_documents(documents(spark, rows), tokenizer_file(), 1).collect()
+    assert_sequences_are_full(pieces, 2048)
+    served, lead = dict.fromkeys(small, 0), 0
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.source != "web" and piece.start == 0:
+            served[piece.source] += 1
+            lead = max(lead, max(served.values()) - min(served.values()))
+    assert set(served.values()) == {40}
+    assert lead == 1
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(1, "twice"), (1, "twice"), (None, "no id", None), (2, None, None)]
     docs = with_clashing_columns(documents(spark, rows))
