@@ -36,7 +36,7 @@ def base_spans(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     ]
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(rules)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -63,6 +63,15 @@ def test_spans_equal_a_plain_search(spark, tmp_path, setting, threshold):
         assert row[1:4] == tuple(map(kinds.count, ("assign", "access", "hex")))
 
 
+def test_an_assignment_is_listed_with_its_name_and_redacted_without(spark, tmp_path):
+    docs, ledger = documents(spark, [f"😀 Token = '{HEX}' password=short"]), tmp_path / "ledger"
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    [row] = document_secrets(spark, str(tmp_path), str(ledger)).collect()
+    assert row.spans == "assign:2:31,hex:11:31"
+    [row] = redact_secrets(docs, SecretLedger(spark, str(ledger)), filler="#").collect()
+    assert row.text == "😀 Token = '#' password=short"
+
+
 def test_only_new_blobs_and_new_rule_versions_are_scanned(spark, tmp_path):
     def history(*rows):
         return spark.createDataFrame(rows, "path string, revision int, text string")
