@@ -4,7 +4,6 @@ Two similar passages differ in few shingles, so of any few more they share at le
 those that the fewest earlier documents hold keeps the holders of a template from all meeting.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,12 +11,14 @@ import numpy as np
 from ledgerlift.llm.arrays import runs
 from ledgerlift.llm.compact_windows import Shingles
 
+_PASSAGES_PER_STEP = 4096
+_ROUNDING = 1e-9
+
 
 def in_repetitive_passage(shingles: Shingles, at: np.ndarray, width: int) -> np.ndarray:
-    """For ascending shingles `at`, whether a passage around each holds some shingle twice."""
-    order = at[np.argsort(shingles.hashes[at], kind="stable")]
-    twice = np.flatnonzero((np.diff(shingles.hashes[order]) == 0) & (np.diff(order) < width))
-    first, second = order[twice], order[twice + 1]
+    """For shingles `at`, by hash and then place, whether a passage around each holds one twice."""
+    twice = np.flatnonzero((np.diff(shingles.hashes[at]) == 0) & (np.diff(at) < width))
+    first, second = at[twice], at[twice + 1]
     text, size = shingles.text_of(first), len(shingles.hashes) + 1
     together = second < shingles.ends[text]
     low = np.maximum(second - width + 1, shingles.bounds[text])[together]
@@ -26,46 +27,87 @@ def in_repetitive_passage(shingles: Shingles, at: np.ndarray, width: int) -> np.
 
 
 def probes(
-    hashes: np.ndarray, earlier: np.ndarray, reach: np.ndarray, width: int, similarity: float
+    hashes: np.ndarray,
+    earlier: np.ndarray,
+    reach: np.ndarray,
+    width: int,
+    similarity: float,
+    repetitive: np.ndarray | None = None,
+    passage: np.ndarray | None = None,
 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """The runs of one text's passages in which a source may still be found.
+    """The runs of passages, of those that start at `passage` or all, that may still find a source.
 
-    Per shingle, `earlier` counts its holders in earlier documents, and a known repeat extends from
-    it to just before the shingle `reach`. Yields each run's first and last shingle, the shingles to
-    look up among all holders, and those to look up among holders `in_repetitive_passage`, whose
-    smaller sets need less overlap.
+    Per shingle, `earlier` counts the earlier documents that hold it, `repetitive` those that may do
+    so `in_repetitive_passage`, and a known repeat extends from it to just before the shingle
+    `reach`. Yields each run's first and last shingle, the shingles to look up among all holders,
+    and those to look up among the repetitive ones, whose smaller sets need less overlap.
     """
-    known, passage = np.flatnonzero(earlier), np.arange(len(hashes) - width + 1)
-    low, high = np.searchsorted(known, passage), np.searchsorted(known, passage + width)
-    passage = passage[high - low >= similarity * width]
-    first, last = known[low[passage]], known[high[passage] - 1]
-    is_open = reach[first] <= last
-    if not is_open.any():
-        return
+    repetitive = earlier if repetitive is None else repetitive
+    passage = np.arange(len(hashes) - width + 1) if passage is None else passage
+    known, known_before = np.flatnonzero(earlier), np.append(0, np.cumsum(earlier > 0))
+    passage = passage[known_before[passage + width] - known_before[passage] >= similarity * width]
+    new_from = _new_from(hashes, width)
+
+    def distinct(at: np.ndarray) -> np.ndarray:
+        changes = [np.bincount(edge, minlength=len(hashes) + 1) for edge in (new_from[at], at + 1)]
+        return np.cumsum(np.subtract(*changes))[passage]
+
+    size = distinct(np.arange(len(hashes)))
+    # The shingles that a passage must share with a source without and with repeated ones.
+    overlaps = np.ceil(
+        [(size + width) * similarity / (1 + similarity) - _ROUNDING, size * similarity - _ROUNDING]
+    )
+    possible = np.stack([distinct(known), distinct(np.flatnonzero(repetitive))]) >= overlaps
+    hopeful = possible.any(axis=0)
+    passage, lengths = passage[hopeful], ((size - overlaps + 1) * possible)[:, hopeful]
+    first, last = known[known_before[passage]], known[known_before[passage + width] - 1]
+    is_open, counts = reach[first] <= last, (earlier, repetitive)
+    marks = [
+        _prefixes(new_from, held, passage, length * is_open, width)
+        for held, length in zip(counts, lengths)
+    ]
+
+    def once(at: np.ndarray, held: np.ndarray) -> np.ndarray:
+        at = at[held[at] > 0]
+        return at[np.unique(hashes[at], return_index=True)[1]]
+
     for start, end in zip(*runs(passage - np.arange(len(passage)))):
         extent = np.arange(first[start], last[end - 1] + 1)
         if len(extent) < width or not is_open[start:end].any():
             continue
-        wanting = passage[start:end][is_open[start:end]]
-        rarest, further = _prefixes(hashes, earlier, wanting, width, similarity)
+        low, high = passage[start], passage[end - 1] + width
+        rarest, further = (
+            once(low + np.flatnonzero(marked[low:high]), held)
+            for marked, held in zip(marks, counts)
+        )
         # A repeat is a passage long, so it also shares a shingle outside any shorter stretch.
         held = np.append(0, np.cumsum(earlier[extent]))
         commonest = np.argmax(held[width - 1 :] - held[: len(held) - width + 1])
-        outside = np.delete(extent, slice(commonest, commonest + width - 1))
-        if earlier[outside].sum() < earlier[rarest].sum():
+        outside = once(np.delete(extent, slice(commonest, commonest + width - 1)), earlier)
+        if earlier[outside].sum() < earlier[rarest].sum() + repetitive[further].sum():
             rarest, further = outside, outside[:0]
-        chosen = (at[earlier[at] > 0] for at in (rarest, further))
-        yield passage[start], passage[end - 1] + width - 1, *chosen
+        if len(rarest) or len(further):
+            yield low, high - 1, rarest, further
+
+
+def _new_from(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each shingle, the first passage in which no equal one precedes it."""
+    order = np.argsort(hashes, kind="stable")
+    again = np.flatnonzero(np.diff(hashes[order]) == 0)
+    after_equal = np.zeros(len(hashes), np.int64)
+    after_equal[order[again + 1]] = order[again] + 1
+    return np.maximum(after_equal, np.arange(len(hashes)) - width + 1)
 
 
 def _prefixes(
-    hashes: np.ndarray, earlier: np.ndarray, passages: np.ndarray, width: int, similarity: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rarest shingles, of which a similar set no smaller has one, and more for smaller sets."""
-    chosen = np.zeros((2, len(hashes)), bool)
-    for start in passages:
-        at = start + np.unique(hashes[start : start + width], return_index=True)[1]
-        at = at[np.argsort(earlier[at], kind="stable")]
-        for marks, overlap in zip(chosen, (2 * similarity / (1 + similarity), similarity)):
-            marks[at[: len(at) - math.ceil(overlap * len(at) - 1e-9) + 1]] = True
-    return np.flatnonzero(chosen[0]), np.flatnonzero(chosen[1] & ~chosen[0])
+    new_from: np.ndarray, held: np.ndarray, passages: np.ndarray, lengths: np.ndarray, width: int
+) -> np.ndarray:
+    """Mark in each passage as many different shingles as `lengths` says, the least `held` ones."""
+    marks, offsets, wanting = np.zeros(len(held), bool), np.arange(width), np.flatnonzero(lengths)
+    never = held.max(initial=0) + 1
+    for some in np.array_split(wanting, len(wanting) // _PASSAGES_PER_STEP + 1):
+        start = passages[some, None]
+        cost = np.where(new_from[start + offsets] <= start, held[start + offsets], never)
+        row, place = np.nonzero(offsets < lengths[some, None])
+        marks[start[row, 0] + np.sort(cost * width + offsets)[row, place] % width] = True
+    return marks

@@ -3,17 +3,19 @@
 import random
 import re
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerlift.llm import RepeatRule, find_repeats, remove_repeats
+from ledgerlift.llm import RepeatRule, find_repeats, remove_repeats, shingle_holders
 from ledgerlift.llm.arrays import mix
 from ledgerlift.llm.compact_windows import Shingles, band_signatures, compact_windows, novel_minima
 from ledgerlift.llm.prefix_filter import probes
 from ledgerlift.llm.queries import read_table, repeated_passages
+from ledgerlift.sources.scratch import materialize
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 
@@ -152,6 +154,48 @@ def test_dozens_of_unlike_holders_hide_no_near_repeat(spark):
     assert len(expected) > 35 and not expected - {doc_id for doc_id, _ in found}
 
 
+def test_near_copies_behind_unlike_holders_are_not_listed_pair_by_pair(spark):
+    draw, texts = random.Random(7), []
+    for seed in range(10):
+        words = prose(seed, 50).split()
+        for holder in range(60):
+            changed = draw.randrange(4, 22), draw.randrange(27, 46)
+            texts.append([f"x{holder}" if at in changed else word for at, word in enumerate(words)])
+        texts += [[*words[:24], f"copy{copy}", *words[25:]] for copy in range(30)]
+    found = find_repeats(documents(spark, list(map(" ".join, texts)))).collect()
+    assert all(row.doc_id % 90 > row.source_doc_id % 90 >= 60 for row in found)
+    assert len({row.doc_id for row in found}) >= 0.95 * 290 and len(found) <= 2 * 290
+
+
+def test_holders_are_ranked_by_document_across_blocks(spark):
+    docs = documents(spark, [f"all all of{number % 70} own{number}" for number in range(2500)])
+    excerpts = docs.selectExpr(
+        *("doc_id", "explode(array(0L, 1L, 2L)) AS tile", "0 AS origin", "BINARY(text) AS text"),
+        "CAST(array() AS array<struct<start: long, end: long>>) AS spans",
+    )
+    blocks = materialize(shingle_holders.in_blocks(excerpts))
+    read = partial(shingle_holders.Excerpts, shingle_words=1, width=4, similarity=0.5)
+    carried = materialize(shingle_holders.carried_counts(blocks, read, 5))
+    ranked = materialize(shingle_holders.rank_holders(blocks, carried, read, 5))
+    common, rare = Shingles(["all of3"], 1).hashes.view(np.int64).tolist()
+    holders = {common: range(2500), ~common: range(2500), rare: range(3, 2500, 70)}
+    asked = spark.createDataFrame([(key,) for key in holders], "signature long")
+    assert sorted(map(tuple, shingle_holders.holders_of(asked, ranked, 1, 5).collect())) == sorted(
+        (key, doc_id, tile)
+        for key, ids in holders.items()
+        for doc_id in ids[:-1][16:1024]
+        for tile in range(3)
+    )
+
+
+def test_a_passage_whose_repeat_would_be_too_short_looks_nothing_up():
+    """Only a source with repeated shingles could bridge the gap, and no holder has any."""
+    earlier = np.array([0] * 5 + [900] * 41 + [0] * 6 + [900] * 41)
+    hashes, nothing = np.arange(len(earlier)), np.zeros_like(earlier)
+    assert list(probes(hashes, earlier, nothing, 46, 0.8, repetitive=earlier))
+    assert not list(probes(hashes, earlier, nothing, 46, 0.8, repetitive=nothing))
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(*[st.lists(st.integers(0, 7), min_size=8, max_size=8)] * 2, st.permutations(range(1, 9)))
 def test_the_probes_of_a_passage_meet_every_similar_one(ours, theirs, counts):
