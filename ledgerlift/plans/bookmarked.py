bookmark_incremental_load: subtract taken rows only once

Symptom: Each run scanned the whole transaction table four to seven times, however few rows had arrived.
Evidence: The new rows were a lazy union with an exceptAll for the bookmark's instant, so every action paid a second scan and a shuffle, even with nothing to subtract: 9 of 19 scans over four runs on 3,072,240 transactions.
Fix: Use a plain filter when no rows were taken at the bookmark; otherwise subtract once and keep that instant's remaining rows in a scratch copy for the length of the run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 449 -> 410 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 4.32 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1383 -> 1096 s, shuffle 4.21 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 50.70 -> 26.08 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 425 -> 428 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 4.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -1,6 +1,7 @@
 """Appending only what has arrived since the last completed run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -19,7 +20,7 @@ from ledgerlift.operators.extract import arrived_before
 from ledgerlift.schemas import ENRICHED_WITH_ID, INT, declare
 from ledgerlift.sources.files import ACCOUNTS, TRANSACTIONS, read_tables
 from ledgerlift.sources.journal import Journal
-from ledgerlift.sources.scratch import work_folder
+from ledgerlift.sources.scratch import ScratchCopy, work_folder
 from ledgerlift.sources.storage import join
 from ledgerlift.sources.tables import ParquetTable
 
@@ -58,22 +59,37 @@ class Arrivals:
         """Hand `write` the new rows before `until`, or all, and the run's number; then move on.
 
         A stopped run is repeated under its number. If nothing can be new, there is no run and the
-        result is false.
+        result is false. The rows can be read only until `write` returns.
         """
         last, loaded_at = self.bookmark(), F.col("loaded_at")
-        rows, start = transactions.select(TRANSACTIONS.schema.names), moment(last.loaded_before)
-        taken = self._taken.read([_slot(last.run_number)])
-        fresh = rows.where(loaded_at > start).union(rows.where(loaded_at == start).exceptAll(taken))
-        end = fresh.agg(F.max(loaded_at)).first()[0] if until is None else parse_moment(until)
-        if end is None or (until is not None and end <= last.loaded_before):
+        if until is not None and parse_moment(until) <= last.loaded_before:
             return False
-        reached = Bookmark(last.run_number + 1, end)
-        write(arrived_before(fresh, until).where(loaded_at <= moment(end)), reached.run_number)
-        at_end = arrived_before(rows, until).where(loaded_at == moment(end))
-        self._taken.append_once(at_end, _slot(reached.run_number))
+        rows = arrived_before(transactions.select(TRANSACTIONS.schema.names), until)
+        with self._not_yet_taken(rows, last) as fresh:
+            end = fresh.agg(F.max(loaded_at)).first()[0] if until is None else parse_moment(until)
+            if end is None:
+                return False
+            reached = Bookmark(last.run_number + 1, end)
+            write(fresh.where(loaded_at <= moment(end)), reached.run_number)
+        self._taken.append_once(rows.where(loaded_at == moment(end)), _slot(reached.run_number))
         self._bookmarks.append(**asdict(reached))
         return True
 
+    @contextmanager
+    def _not_yet_taken(self, rows: DataFrame, last: Bookmark) -> Iterator[DataFrame]:
+        """The rows from a bookmark on, less those that were taken at its very instant.
+
+        The subtraction costs a scan of its own, which every action on the result would repeat.
+        So its outcome is saved, and it is left out where nothing was taken.
+        """
+        loaded_at, start = F.col("loaded_at"), moment(last.loaded_before)
+        taken = self._taken.read([_slot(last.run_number)])
+        if taken.isEmpty():
+            yield rows.where(loaded_at >= start)
+        else:
+            with ScratchCopy(rows.where(loaded_at == start).exceptAll(taken)) as latecomers:
+                yield rows.where(loaded_at > start).union(latecomers.rows)
+
 
 class BookmarkedLoad:
     """A target and its bookmark. Rows are taken by arrival, so late transactions are not missed."""

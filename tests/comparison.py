@@ -66,6 +66,18 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator to which every scan adds the number that it has read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(pass_on, rows.schema), read
+
+
 def largest_partition_share(rows) -> float:
     """The share of all rows that the busiest task of the last stage puts out."""
     placed = rows.withColumn("_task", F.spark_partition_id()).toArrow()

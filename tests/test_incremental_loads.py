@@ -9,7 +9,8 @@ from ledgerlift.plans.landed_files import FileIngest
 from ledgerlift.plans.star_schema import StarSchema
 from ledgerlift.schemas import CUSTOMER
 from ledgerlift.sources.files import CUSTOMERS, LANDED_LINES, TRANSACTIONS, read_tables
-from tests.comparison import assert_matches_sql, assert_same_rows, database
+from ledgerlift.sources.scratch import shared_folder
+from tests.comparison import assert_matches_sql, assert_same_rows, counting_reads, database
 from tests.faults import data_files, stopping_at
 from tests.odd_tables import at
 
@@ -55,6 +56,50 @@ def test_deliveries_that_share_their_time_of_arrival_each_load_once(spark, tmp_p
     assert_same_rows(loaded, [(1, 1), (1, 2), (2, 2), (3, 3), (4, 3)])
 
 
+def test_a_run_scans_for_rows_at_its_bookmark_once_at_most(spark, no_broadcast, tmp_path):
+    days = [at(f"2025-02-0{day}") for day in range(1, 6)]
+    paid = [(key, "A", day, 1.0, day) for key, day in enumerate(days)]
+    customers = spark.createDataFrame([("A", "Ada", True)], CUSTOMER)
+    job, scans = BookmarkedLoad(spark, tmp_path), []
+    for arrived, until in [(4, days[1]), (4, days[2]), (4, days[2]), (4, None), (5, None)]:
+        source, read = counting_reads(spark.createDataFrame(paid[:arrived], TRANSACTIONS.schema))
+        job.run(source, customers, until)
+        scans.append(read.value / arrived)
+    # Two scans for the join, two for an open end, and one if rows were taken at the bookmark.
+    assert scans == [2, 2, 0, 4, 5]
+    loaded = job.target.read().select("transaction_id", "run_number")
+    assert_same_rows(loaded, [(0, 1), (1, 2), (2, 3), (3, 3), (4, 4)])
+
+
+def test_odd_rows_at_the_bookmark_go_to_one_run_and_move_it_on(spark, tmp_path):
+    early, noon, late = (at(f"2025-02-01 {hour}:00") for hour in (11, 12, 13))
+    customers = spark.createDataFrame([("A", None, True), (None, "Nobody", True)], CUSTOMER)
+    paid = [
+        (1, "A", noon, 1.0, early),
+        *[(2, "A", noon, float("nan"), noon)] * 2,
+        (3, None, noon, 1.0, noon),
+        (4, "A", noon, 1.0, None),
+        *[(5, "A", None, None, late)] * 2,
+    ]
+    job, reached = BookmarkedLoad(spark, tmp_path), []
+    for rows, until in [([], None), (paid, noon), ([], None), (paid, None), (paid, None)]:
+        job.run(spark.createDataFrame(rows, TRANSACTIONS.schema), customers, until)
+        reached.append(job.arrivals.bookmark().run_number)
+    assert reached == [0, 1, 1, 2, 2] and job.arrivals.bookmark().loaded_before == late
+    loaded = job.target.read().select("transaction_id", "customer_name", "run_number")
+    assert_same_rows(loaded, [(1, None, 1), (2, None, 2), (2, None, 2)])
+
+
+def test_a_run_leaves_no_scratch_files_even_if_it_fails(spark, sources, tmp_path):
+    before, job = data_files(shared_folder(spark)), BookmarkedLoad(spark, tmp_path)
+    transactions, customers = sources
+    job.run(transactions.where("loaded_at < '2025-03-01'"), customers)
+    with stopping_at(job, "write", after=True):
+        job.run(*sources)
+    job.run(*sources)
+    assert data_files(shared_folder(spark)) == before
+
+
 def test_the_daily_jobs_leave_the_days_before_their_batch_date_alone(spark, small_dir, tmp_path):
     repaired = maintenance.repair_stale_days(spark, small_dir, tmp_path, "2025-06-20").collect()
     reloaded = plans.daily_partition_reload(spark, small_dir, tmp_path, "2025-06-25")
