star_schema_load: find the dimension's changes in one pass

Symptom: A run on an existing dimension aggregated the customers twice, or four times when it filled in placeholders, and read its new members back just to count them.
Evidence: The placeholder probe repeated the join of customers and dimension that finds new members. With the recounts it took 4 scans and 7 stages over two runs on 3,072,240 transactions and 196,200 customers.
Fix: Join to the dimension once and save new ids and awaited records together, counting both while writing. Filling in and numbering work from that saved result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 637 -> 456 s, shuffle 0.82 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 2.14 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 1745 -> 1392 s, shuffle 5.20 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 38.48 -> 12.84 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 618 -> 521 s, shuffle 0.81 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 2.09 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -41,14 +41,15 @@ def top_per_group(rows: DataFrame, keys: list[str], order: list[Column], count:
     return first_rows(rows, *keys)
 
 
-def with_descending_rank(rows: DataFrame, value: str) -> DataFrame:
+def with_descending_rank(rows: DataFrame, value: str, row_count: int | None = None) -> DataFrame:
     """Add `rank`, 1 plus the number of rows with a greater `value`, and `ranked_rows`, the total.
 
-    Unlike `rank()` over an unpartitioned window, it runs in parallel.
+    Unlike `rank()` over an unpartitioned window, it runs in parallel. A known `row_count` saves
+    one pass over the rows.
     """
     one = F.lit(1)
     together = rows.withColumn("_everyone", F.lit(True))
-    counted = OrderedSlices(together, ["_everyone"], [value]).running(
+    counted = OrderedSlices(together, ["_everyone"], [value], row_count).running(
         together, _at_or_below=Running.sum(one), ranked_rows=Running.sum(one, Reach.WHOLE)
     )
     rank = F.col("ranked_rows") - F.col("_at_or_below") + 1

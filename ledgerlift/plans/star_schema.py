@@ -43,13 +43,12 @@ class StarSchema:
 
         def load(arrived: DataFrame, run_number: int) -> None:
             batch = extract_transactions(arrived, self.batch_date)
-            self._add_members(batch, records, run_number)
+            self._update_members(batch, records, run_number)
             self._add_facts(batch, f"run-{run_number}")
 
-        self._fill_in_placeholders(records)
         if not self._arrivals.take(transactions, load, until):
             next_run = self._arrivals.bookmark().run_number + 1
-            self._add_members(transactions.where("false"), records, next_run)
+            self._update_members(transactions.where("false"), records, next_run)
 
     def members_with_fact_rows(self) -> DataFrame:
         """The dimension, with the number of stored facts that have each key."""
@@ -57,24 +56,32 @@ class StarSchema:
         counted = self.members.read().join(counts, "customer_key", "left").fillna(0, "fact_rows")
         return counted.select(*MEMBER.names, "fact_rows")
 
-    def _fill_in_placeholders(self, records: DataFrame) -> None:
+    def _update_members(self, batch: DataFrame, records: DataFrame, run_number: int) -> None:
+        """One comparison with the dimension finds both the new ids and the awaited records."""
+        ids = records.join(batch.select("customer_id").distinct(), "customer_id", "full")
+        ids = ids.where("customer_id IS NOT NULL").fillna(True, "placeholder")
+        stored = self.members.read().select("customer_id", F.col("placeholder").alias("waiting"))
+        new, awaited = F.col("waiting").isNull(), F.col("waiting") & ~F.col("placeholder")
+        changes = ids.join(stored, "customer_id", "left").where(new | awaited)
+        with ScratchCopy(changes, new=F.count_if(new), awaited=F.count_if(awaited)) as saved:
+            if saved.metrics["awaited"]:
+                self._fill_in_placeholders(saved.rows.where(awaited).drop("waiting"))
+            newcomers = saved.rows.where(new).drop("waiting")
+            self._add_members(newcomers, saved.metrics["new"], run_number)
+
+    def _fill_in_placeholders(self, awaited: DataFrame) -> None:
         members = self.members.read()
         waiting = members.where("placeholder").drop("customer_name", "placeholder")
-        filled = waiting.join(records, "customer_id")
-        if not filled.isEmpty():
-            others = members.join(filled.select("customer_id"), "customer_id", "left_anti")
-            self.members.rewrite_all(others.unionByName(filled))
+        others = members.join(awaited.select("customer_id"), "customer_id", "left_anti")
+        self.members.rewrite_all(others.unionByName(waiting.join(awaited, "customer_id")))
 
-    def _add_members(self, batch: DataFrame, records: DataFrame, run_number: int) -> None:
+    def _add_members(self, newcomers: DataFrame, row_count: int, run_number: int) -> None:
         last_key = self.members.count()
-        ids = records.join(batch.select("customer_id").distinct(), "customer_id", "full")
-        ids = ids.where("customer_id IS NOT NULL").fillna(True, "placeholder")
-        with ScratchCopy(ids.join(self.members.read(), "customer_id", "left_anti")) as new:
-            key = last_key + 1 + F.col("ranked_rows") - F.col("rank")
-            numbered = with_descending_rank(new.rows, "customer_id").withColumns(
-                {"customer_key": key, "first_run": F.lit(run_number)}
-            )
-            self.members.append_once(numbered, f"keys-after-{last_key}")
+        key = last_key + 1 + F.col("ranked_rows") - F.col("rank")
+        numbered = with_descending_rank(newcomers, "customer_id", row_count).withColumns(
+            {"customer_key": key, "first_run": F.lit(run_number)}
+        )
+        self.members.append_once(numbered, f"keys-after-{last_key}")
 
     def _add_facts(self, batch: DataFrame, load: str) -> None:
         keys = self.members.read().select("customer_id", "customer_key")

@@ -143,6 +143,40 @@ def test_a_placeholder_is_filled_in_when_its_record_comes(spark, tmp_path):
     assert_same_rows(star.members_with_fact_rows(), expected)
 
 
+def test_a_star_schema_run_reads_the_customers_once(spark, tmp_path):
+    star, now = StarSchema(spark, tmp_path), at("2025-02-01")
+    paid = spark.createDataFrame([(1, "B", now, 1.0, now)], TRANSACTIONS.schema)
+    star.run(paid, spark.createDataFrame([], CUSTOMER))
+    records = [("B", "Bo", True), ("A", "Al", True)]
+    customers, read = counting_reads(spark.createDataFrame(records, CUSTOMER))
+    star.run(paid, customers)
+    assert read.value == len(records)
+
+
+def test_a_star_schema_takes_empty_null_and_repeated_rows(spark, tmp_path):
+    star, paid = StarSchema(spark, tmp_path), []
+    deliveries = [
+        ([], []),
+        (["B", "B", "C", "D", None], [("E", "Ed"), (None, "Nobody")]),
+        (["", "D", None], [("A", None), ("B", None), ("C", "Cy"), ("C", "Cat"), ("E", "Eve")]),
+    ]
+    for day, (payers, records) in enumerate(deliveries, 1):
+        now = at(f"2025-02-0{day}")
+        paid += [(day, payer, now, 1.0, now) for payer in payers]
+        customers = spark.createDataFrame([(*record, None) for record in records], CUSTOMER)
+        star.run(spark.createDataFrame(paid, TRANSACTIONS.schema), customers)
+    expected = [
+        ("B", 1, None, 1, False, 2),
+        ("C", 2, "Cy", 1, False, 1),
+        ("D", 3, None, 1, True, 2),
+        ("E", 4, "Ed", 1, False, 0),
+        ("", 5, None, 2, True, 1),
+        ("A", 6, None, 2, False, 0),
+    ]
+    assert_same_rows(star.members_with_fact_rows(), expected)
+    assert star.facts.read().where("customer_key IS NULL").count() == 2
+
+
 def test_a_reload_replaces_its_days_and_no_others(spark, sources, tmp_path):
     transactions, customers = sources
     target = daily_table(spark, tmp_path)
