star_schema_load: extract each run's batch once

Symptom: Each run scanned the whole transaction history three times for the same batch.
Evidence: The batch was a lazy filter read by the search for new ids, the hot-key sample and the fact join: 6 of 8 scans over two runs, each of all 3,072,240 rows, for batches of 991,072 and 518,746.
Fix: Write the filtered batch once to shared scratch storage, feed all three steps from it, and remove it when the facts are stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 637 -> 456 s, shuffle 0.82 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 2.14 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 1745 -> 1392 s, shuffle 5.20 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 38.48 -> 12.84 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 618 -> 521 s, shuffle 0.81 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 2.09 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -43,8 +43,10 @@ class StarSchema:
 
         def load(arrived: DataFrame, run_number: int) -> None:
             batch = extract_transactions(arrived, self.batch_date)
-            self._update_members(batch, records, run_number)
-            self._add_facts(batch, f"run-{run_number}")
+            # New ids, hot keys and facts would each scan the source's whole history for the batch.
+            with ScratchCopy(batch.drop("loaded_at")) as saved:
+                self._update_members(saved.rows, records, run_number)
+                self._add_facts(saved.rows, f"run-{run_number}")
 
         if not self._arrivals.take(transactions, load, until):
             next_run = self._arrivals.bookmark().run_number + 1

@@ -153,6 +153,15 @@ def test_a_star_schema_run_reads_the_customers_once(spark, tmp_path):
     assert read.value == len(records)
 
 
+def test_members_and_facts_come_from_one_scan_of_the_source(spark, no_broadcast, tmp_path):
+    star, now = StarSchema(spark, tmp_path), at("2025-02-01")
+    paid = [*[(1, "B", now, 1.0, now)] * 50, (2, None, now, 1.0, now), (3, "C", now, None, now)]
+    source, read = counting_reads(spark.createDataFrame(paid, TRANSACTIONS.schema))
+    star.run(source, spark.createDataFrame([], CUSTOMER), "2025-03-01")
+    assert read.value == len(paid) and star.facts.count() == 51
+    assert_same_rows(star.members_with_fact_rows(), [("B", 1, None, 1, True, 50)])
+
+
 def test_a_star_schema_takes_empty_null_and_repeated_rows(spark, tmp_path):
     star, paid = StarSchema(spark, tmp_path), []
     deliveries = [
